@@ -1,0 +1,321 @@
+"""Progress records, one per micro-batch: throughput, latency, backlog and completeness."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from streamgauge.functions import clock, conversions
+from streamgauge.operators.joins import lookup
+from streamgauge.operators.ordered import merge_spans, with_preceding
+
+# The name under which monitored streams report `cnt` and `avg_value` for each batch.
+METRIC_NAME = "metric"
+
+# Ordered work is split into chunks of this many batch ids or milliseconds of duration.
+CHUNK_WIDTH = 16_384
+
+
+def once(progress: DataFrame, *columns: Column | str) -> DataFrame:
+    """`run_id`, `batch_id` and the given columns, with copies of a record dropped."""
+    return progress.select("run_id", "batch_id", *columns).distinct()
+
+
+def metric(name: str = METRIC_NAME) -> Column:
+    """The fields that a batch reported under the metric name, as text; null without them."""
+    return F.try_element_at("observed_metrics", F.lit(name))
+
+
+def metric_figures(name: str = METRIC_NAME) -> list[Column]:
+    """The metric's `cnt` and `avg_value` as numbers. An empty batch has no mean."""
+    return [
+        conversions.bigint(metric(name)["cnt"]).alias("cnt"),
+        conversions.double(metric(name)["avg_value"]).alias("avg_value"),
+    ]
+
+
+def is_behind() -> Column:
+    """Whether rows came in faster than the batch processed them; null if a rate is unusable."""
+    incoming = conversions.finite(F.col("input_rows_per_second"))
+    return incoming > conversions.finite(F.col("processed_rows_per_second"))
+
+
+def observed_metrics(progress: DataFrame, name: str = METRIC_NAME) -> DataFrame:
+    """One typed row for each batch that reported the metric, with its query's identity."""
+    measured = progress.where(metric(name).isNotNull())
+    return once(measured, "query_id", "query_name", "ts", *metric_figures(name))
+
+
+def run_totals(progress: DataFrame, name: str = METRIC_NAME) -> DataFrame:
+    """Roll the per-batch metric up to one row per run.
+
+    `overall_avg_value` gives every batch the same weight, `weighted_avg_value` every row. A batch
+    without a mean adds its rows but isn't counted.
+    """
+    weight = F.when(F.isnotnull("avg_value"), F.col("cnt"))
+    weighted_sum = F.sum(F.col("avg_value") * F.col("cnt"))
+    return (
+        once(progress, *metric_figures(name))
+        .groupBy("run_id")
+        .agg(
+            F.coalesce(F.sum("cnt"), F.lit(0)).alias("total_rows"),
+            F.count("avg_value").alias("num_batches"),
+            F.coalesce(F.avg("avg_value"), F.lit(0.0)).alias("overall_avg_value"),
+            F.try_divide(weighted_sum, F.sum(weight)).alias("weighted_avg_value"),
+        )
+    )
+
+
+def hourly_throughput(progress: DataFrame) -> DataFrame:
+    """Batches, rows, busy time and rates of each query, by the hour in which batches start."""
+    batches = once(
+        progress,
+        "query_id",
+        clock.utc_hour("ts").alias("hour_start"),
+        "num_input_rows",
+        "batch_duration",
+        conversions.finite(F.col("input_rows_per_second")).alias("input_rate"),
+    )
+    input_rows, busy_ms = F.sum("num_input_rows"), F.sum("batch_duration")
+    return batches.groupBy("query_id", "hour_start").agg(
+        F.count("*").alias("batches"),
+        F.count_if(F.col("num_input_rows") == 0).alias("empty_batches"),
+        F.count_distinct("run_id").alias("runs"),
+        input_rows.alias("input_rows"),
+        busy_ms.alias("busy_ms"),
+        _per_second(input_rows, busy_ms).alias("rows_per_busy_second"),
+        F.max("input_rate").alias("peak_input_rate"),
+    )
+
+
+def duration_percentiles(
+    progress: DataFrame, percents: tuple[int, ...] = (50, 95, 99)
+) -> DataFrame:
+    """Exact nearest-rank percentiles of non-empty batches' durations, per query name and day.
+
+    Ranks come from a running count over the histogram of durations, so that no task holds all
+    durations of a group.
+    """
+    group = ["query_name", "batch_date"]
+    batches = once(
+        progress.where("num_input_rows > 0"),
+        "query_name",
+        clock.utc_date("ts").alias("batch_date"),
+        "batch_duration",
+    )
+    histogram = batches.groupBy(*group, "batch_duration").agg(
+        F.count("*").alias("equal"), F.min(F.struct("run_id", "batch_id")).alias("example")
+    )
+    ranked = with_preceding(
+        histogram,
+        group,
+        order=["batch_duration"],
+        chunk=F.floor(F.col("batch_duration") / CHUNK_WIDTH),
+        shorter=(F.sum, F.col("equal")),
+    )
+    # Wrapped in a struct, the null name joins like any other.
+    sizes = batches.groupBy(F.struct(*group).alias("group")).agg(F.count("*").alias("batches"))
+    sized = lookup(
+        ranked.withColumn("group", F.struct(*group)), sizes, ["group"], ["batch_duration"]
+    )
+
+    def percentile(percent: int) -> Column:
+        reaches_rank = F.expr(f"(coalesce(shorter, 0) + equal) * 100 >= {percent} * batches")
+        return F.min(F.when(reaches_rank, F.col("batch_duration"))).alias(f"p{percent}_ms")
+
+    slowest = F.max_by("example", "batch_duration")
+    return sized.groupBy(*group, "batches").agg(
+        *map(percentile, percents),
+        F.max("batch_duration").alias("max_ms"),
+        slowest["run_id"].alias("slowest_run_id"),
+        slowest["batch_id"].alias("slowest_batch_id"),
+    )
+
+
+def phase_breakdown(progress: DataFrame) -> DataFrame:
+    """Where each query's batch time goes. The entry `triggerExecution` is the whole, no phase."""
+    phases = F.filter(
+        F.map_entries("duration_ms"),
+        lambda entry: entry["value"].isNotNull() & (entry["key"] != "triggerExecution"),
+    )
+    by_length = F.transform(
+        "phases", lambda entry: F.struct(F.bitwise_not(entry["value"]), entry["key"].alias("name"))
+    )
+    timed = (
+        once(progress, "query_id", F.sort_array(phases).alias("phases"))
+        .withColumn("longest", F.array_min(by_length)["name"])
+        .select("query_id", "longest", F.inline("phases").alias("phase", "ms"))
+    )
+    query_ms = F.sum(F.sum("ms")).over(Window.partitionBy("query_id"))
+    return timed.groupBy("query_id", "phase").agg(
+        F.count("*").alias("batches"),
+        F.sum("ms").alias("total_ms"),
+        F.max("ms").alias("max_ms"),
+        F.try_divide(F.sum("ms"), query_ms).alias("time_share"),
+        F.count_if(F.col("phase") == F.col("longest")).alias("longest_in"),
+    )
+
+
+def backlog_episodes(progress: DataFrame, min_batches: int = 3) -> DataFrame:
+    """Stretches of consecutive batches in which a run takes in rows faster than it works."""
+    behind = once(
+        progress.where(is_behind()),
+        "ts",
+        "batch_duration",
+        "num_input_rows",
+        "input_rows_per_second",
+    )
+    spans = behind.withColumns(
+        {
+            "low": F.col("batch_id"),
+            "high": F.col("batch_id"),
+            "first": F.struct("batch_id", "ts"),
+            "last": F.struct("batch_id", clock.plus_millis("ts", "batch_duration").alias("end")),
+        }
+    )
+    episodes = merge_spans(
+        spans,
+        ["run_id"],
+        gap=1,
+        chunk_width=CHUNK_WIDTH,
+        first=F.min,
+        last=F.max,
+        num_input_rows=F.sum,
+        input_rows_per_second=F.max,
+    )
+    return episodes.selectExpr(
+        "run_id",
+        "low as first_batch_id",
+        "high as last_batch_id",
+        "high - low + 1 as batches",
+        "first.ts as started_at",
+        "last.end as ended_at",
+        "num_input_rows as input_rows",
+        "input_rows_per_second as peak_input_rate",
+    ).where(F.col("batches") >= min_batches)
+
+
+def batch_id_gaps(progress: DataFrame) -> DataFrame:
+    """Ranges of a query's batch ids that no run reported, and ids that several runs reported."""
+    reported = (
+        once(progress, "query_id").groupBy("query_id", "batch_id").agg(F.count("*").alias("runs"))
+    )
+    batch_id, previous_id = F.col("batch_id"), F.col("previous_id")
+    in_order = with_preceding(
+        reported,
+        ["query_id"],
+        order=["batch_id"],
+        chunk=F.floor(batch_id / CHUNK_WIDTH),
+        previous_id=(F.max, batch_id),
+    )
+
+    def finding(kind: str, first: Column, last: Column, runs: Column) -> Column:
+        return F.struct(
+            first.alias("first_batch_id"),
+            last.alias("last_batch_id"),
+            F.lit(kind).alias("kind"),
+            (last - first + 1).alias("batch_count"),
+            runs.cast("bigint").alias("runs"),
+        )
+
+    missing = finding("missing", previous_id + 1, batch_id - 1, F.lit(0))
+    replayed = finding("replayed", batch_id, batch_id, F.col("runs"))
+    findings = F.array(
+        F.when(previous_id + 1 < batch_id, missing), F.when(F.col("runs") > 1, replayed)
+    )
+    return in_order.select("query_id", F.inline(findings)).where("kind is not null")
+
+
+def offset_breaks(progress: DataFrame) -> DataFrame:
+    """Sources that a batch doesn't begin reading where the query's batch before ended.
+
+    Of a batch id that was replayed, the latest record counts.
+    """
+    kept = (
+        progress.groupBy("query_id", "batch_id")
+        .agg(F.max_by(F.struct("run_id", "sources"), F.struct("ts", "run_id")).alias("batch"))
+        .select("query_id", "batch_id", "batch.run_id", F.posexplode("batch.sources"))
+        .selectExpr("query_id", "batch_id", "pos + 1 as source_no", "run_id", "col.*")
+    )
+    earlier = kept.selectExpr(
+        "query_id",
+        "try_add(batch_id, 1) as batch_id",
+        "source_no",
+        "run_id as previous_run_id",
+        "end_offset as previous_end_offset",
+    )
+    return (
+        kept.join(earlier, ["query_id", "batch_id", "source_no"])
+        .where("previous_end_offset != start_offset")
+        .selectExpr(
+            "query_id",
+            "batch_id",
+            "source_no",
+            "run_id",
+            "description",
+            "previous_end_offset",
+            "start_offset",
+            "run_id != previous_run_id as after_restart",
+        )
+    )
+
+
+def feature_throughput(progress: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Processing speed of each query name on each cluster feature, and relative to its mean."""
+    working = progress.where("num_input_rows > 0 and batch_duration > 0")
+    per_session = (
+        once(working, "query_name", "session_id", "num_input_rows", "batch_duration")
+        .groupBy("query_name", "session_id")
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum("num_input_rows").alias("rows"),
+            F.sum("batch_duration").alias("ms"),
+        )
+    )
+    features = sessions.select("session_id", "cluster_feature")
+    feature = F.coalesce(F.lower("cluster_feature"), F.lit("unknown"))
+    rows, ms, same_name = F.sum("rows"), F.sum("ms"), Window.partitionBy("query_name")
+    usual_speed = _per_second(F.sum(rows).over(same_name), F.sum(ms).over(same_name))
+    return (
+        lookup(per_session, features, ["session_id"], spread_by=["query_name"])
+        .groupBy("query_name", feature.alias("cluster_feature"))
+        .agg(
+            F.sum("batches").alias("batches"),
+            F.count("*").alias("sessions"),
+            rows.alias("input_rows"),
+            _per_second(rows, ms).alias("rows_per_second"),
+            (_per_second(rows, ms) / usual_speed).alias("relative_speed"),
+        )
+    )
+
+
+def status_updates(progress: DataFrame) -> DataFrame:
+    """Each distinct record as a status row of its own, ready for `combine_status`."""
+    return progress.selectExpr(
+        "query_id",
+        "query_name",
+        "run_id as last_run_id",
+        "batch_id as last_batch_id",
+        "ts as last_ts",
+        "num_input_rows as last_input_rows",
+        "ts as first_ts",
+        "1L as batches",
+        "num_input_rows as input_rows",
+    )
+
+
+def combine_status(updates: DataFrame) -> DataFrame:
+    """One status row per query: the state of the latest row and the totals of all of them."""
+    state = F.struct("query_name", "last_run_id", "last_batch_id", "last_ts", "last_input_rows")
+    return (
+        updates.groupBy("query_id")
+        .agg(
+            F.max_by(state, F.struct("last_ts", "last_batch_id", "last_run_id")).alias("state"),
+            F.min("first_ts").alias("first_ts"),
+            F.sum("batches").alias("batches"),
+            F.sum("input_rows").alias("input_rows"),
+        )
+        .select("query_id", "state.*", "first_ts", "batches", "input_rows")
+    )
+
+
+def _per_second(rows: Column, millis: Column) -> Column:
+    return F.try_divide(rows * 1_000.0, millis)

@@ -1,0 +1,43 @@
+"""Dropping the copies that at-least-once exporters put into a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# How long after a row's arrival a copy of it, or its partner in a join, can still turn up.
+DEFAULT_MEMORY = "30 days"
+
+
+def without_copies(
+    stream: DataFrame, identity: Sequence[str], memory: str = DEFAULT_MEMORY
+) -> DataFrame:
+    """Each identity once, across batches and restarts, with the time it `arrived_at`.
+
+    The watermark that bounds the state is on the time of arrival, never on the event's own time,
+    so no row is ever dropped for being late.
+    """
+    return (
+        _thinned(stream, list(identity))
+        .withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", memory)
+        .dropDuplicatesWithinWatermark(list(identity))
+    )
+
+
+def _thinned(stream: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop copies within each Arrow batch, before any shuffle.
+
+    Streaming deduplication has no map-side step, so an exporter stuck resending one record would
+    otherwise send all those rows to a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(identity)).append_column("row", [np.arange(len(batch))])
+            firsts = keys.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(first_copies, stream.schema)

@@ -2,38 +2,38 @@
 
 Spark's own casts are too forgiving for telemetry: they read "2025" as a timestamp, " 7 " as a
 number and "NaN" as a double. Each conversion here checks the exact form of the text first.
+`padding` is a pattern for white space that may lead the text; by default none may.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZONED_ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d))Z?\z"
-)
-_SLASH_TIME = r"\A(\d\d)/(\d\d)/(\d{4}), (\d\d:\d\d:\d\d)\z"
-_WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d*)\z"
-_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_ZONED_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
+_SLASH_TIME = r"(\d\d)/(\d\d)/(\d{4}), (\d\d:\d\d:\d\d)"
+_WHOLE_NUMBER = r"-?(?:0|[1-9]\d*)"
+_JSON_NUMBER = rf"{_WHOLE_NUMBER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
-def iso_time(text: Column | str) -> Column:
+def iso_time(text: Column | str, padding: str = "") -> Column:
     """Read `yyyy-MM-dd[ T]HH:mm:ss[.ffffff][Z|+HH:mm]`. Text without a zone is UTC."""
     # The appended Z is the zone of text that has none; the pattern drops it from all other text.
-    return F.try_to_timestamp(F.regexp_extract(F.concat(text, F.lit("Z")), _ZONED_ISO_TIME, 1))
+    zoned = F.regexp_extract(F.concat(text, F.lit("Z")), rf"\A{padding}({_ZONED_ISO_TIME})Z?\z", 1)
+    return F.try_to_timestamp(zoned)
 
 
 def iso_or_slash_time(text: Column | str) -> Column:
     """Read ISO time text, or the `MM/dd/yyyy, HH:mm:ss` in UTC that older senders write."""
-    return iso_time(F.regexp_replace(text, _SLASH_TIME, "$3-$1-$2 $4"))
+    return iso_time(F.regexp_replace(text, rf"\A{_SLASH_TIME}\z", "$3-$1-$2 $4"))
 
 
-def bigint(text: Column | str) -> Column:
+def bigint(text: Column, padding: str = "") -> Column:
     """Read a JSON number that is only digits and fits 64 bits; "2.0" isn't one."""
-    return F.regexp_substr(text, F.lit(_WHOLE_NUMBER)).try_cast("bigint")
+    return F.when(text.rlike(rf"\A{padding}{_WHOLE_NUMBER}\z"), text.try_cast("bigint"))
 
 
-def double(text: Column | str) -> Column:
+def double(text: Column, padding: str = "") -> Column:
     """Read a JSON number within the range of a double."""
-    return finite(F.regexp_substr(text, F.lit(_JSON_NUMBER)).try_cast("double"))
+    return F.when(text.rlike(rf"\A{padding}{_JSON_NUMBER}\z"), finite(text.try_cast("double")))
 
 
 def finite(number: Column) -> Column:

@@ -24,7 +24,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_CONVERSIONS: dict[str, Callable[[Column], Column]] = {
+_CONVERSIONS = {
     "timestamp": conversions.iso_time,
     "bigint": conversions.bigint,
     "double": conversions.double,
@@ -78,34 +78,24 @@ def key_name(key: Column | str) -> Column:
     return _unmarked(key)
 
 
-def subtree(path: Column, value: Column) -> Column:
-    """The value and all fields nested in it at any depth, as an array of (path, value).
+def all_fields(parsed: Column) -> Column:
+    """The fields of the object and of the objects in it at any depth, as an array of (key, value).
 
-    Arrays aren't opened.
+    Arrays aren't opened. A key is a single string, cheap to group by, that `key_path` decodes.
     """
 
-    def children(node: Column) -> Column:
-        entries = F.transform(F.array(nested(node["value"])), unique_fields)[0]
-        return F.transform(
-            F.map_entries(entries),
-            lambda entry: F.struct(
-                F.array_append(node["path"], key_name(entry["key"])).alias("path"),
-                entry["value"].alias("value"),
-            ),
-        )
-
-    def open_level(found: Column, level: Column) -> Column:
-        def is_at_level(node: Column) -> Column:
-            return F.size(node["path"]) == F.size(path) + level
-
-        parents = F.filter(found, lambda node: is_at_level(node) & is_object(node["value"]))
-        deeper = F.concat(found, F.flatten(F.transform(parents, children)))
-        return F.when(is_at_level(F.element_at(found, -1)), deeper).otherwise(found)
+    def with_inner_fields(top: Column) -> Column:
+        objects = F.filter(top, lambda entry: is_object(entry["value"]))
+        return F.concat(top, F.flatten(F.transform(objects, _inner_fields)))
 
-    itself = F.array(F.struct(path.alias("path"), value.alias("value")))
-    # Objects can't nest deeper than there are opening braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(value, F.lit("[{]")) - 1)
-    return F.when(is_object(value), F.aggregate(levels, itself, open_level)).otherwise(itself)
+    return _bound(F.map_entries(unique_fields(parsed)), with_inner_fields)
+
+
+def key_path(key: Column) -> Column:
+    """The names, from the outermost on, that lead to the field of a key from `all_fields`."""
+    return F.when(key.startswith(_MARK), F.array(key_name(key))).otherwise(
+        F.from_json(key, "array<string>")
+    )
 
 
 def nested(value: Column, names: Iterable[str] | None = None) -> Column:
@@ -156,9 +146,10 @@ def bare_double(value: Column) -> Column:
 
 def text(value: Column) -> Column:
     """A string's content, or the compact JSON text of any other value."""
-    return F.when(is_string(value), _unmarked(value)).otherwise(
-        F.regexp_replace(value, rf'(?<!\\)"{_MARK}', '"')
-    )
+    # In compact JSON only an opening or an escaped quote can have a space after it. The escaped
+    # ones get a spare space first, and then every quote loses one.
+    inner = _replaced(_replaced(value, '\\"', f'\\"{_MARK}'), f'"{_MARK}', '"')
+    return F.when(is_string(value), _unmarked(value)).otherwise(inner)
 
 
 def json_text(value: Column) -> Column:
@@ -180,7 +171,7 @@ def convert(value: Column, type_name: str) -> Column:
         return F.transform(elements(value), text)
     if type_name == "boolean":
         return F.when(value.isin("true", "false"), value == "true")
-    return _CONVERSIONS[type_name](F.when(is_string(value), _unmarked(value)).otherwise(value))
+    return _CONVERSIONS[type_name](value, f"{_MARK}?")
 
 
 def typed_field(parsed: Column | str, name: str, type_name: str = "string") -> Column:
@@ -188,10 +179,45 @@ def typed_field(parsed: Column | str, name: str, type_name: str = "string") -> C
     return convert(field(parsed, name), type_name)
 
 
+def _inner_fields(outer: Column) -> Column:
+    """All fields inside one top-level entry, keyed by their paths as JSON."""
+
+    def node(parent_path: Column, entry: Column) -> Column:
+        path = F.array_append(parent_path, key_name(entry["key"]))
+        return F.struct(path.alias("path"), entry["value"].alias("value"))
+
+    def children(parent: Column) -> Column:
+        entries = F.map_entries(_bound(nested(parent["value"]), unique_fields))
+        return F.transform(entries, lambda entry: node(parent["path"], entry))
+
+    def open_level(found: Column, depth: Column) -> Column:
+        parents = F.filter(found, lambda at: (F.size(at["path"]) == depth) & is_object(at["value"]))
+        goes_this_deep = F.size(F.element_at(found, -1)["path"]) == depth
+        deeper = F.concat(found, F.flatten(F.transform(parents, children)))
+        return F.when(goes_this_deep, deeper).otherwise(found)
+
+    # Objects can't nest deeper than there are opening braces.
+    depths = F.sequence(F.lit(1), F.regexp_count(outer["value"], F.lit("[{]")))
+    start = F.array(node(F.array(), outer)).cast("array<struct<path: array<string>, value: string>>")
+    inner = F.filter(F.aggregate(depths, start, open_level), lambda _, position: position > 0)
+    return F.transform(
+        inner, lambda at: F.struct(F.to_json(at["path"]).alias("key"), at["value"].alias("value"))
+    )
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _unmarked(marked: Column | str) -> Column:
     return F.substr(marked, F.lit(len(_MARK) + 1))
 
 
+def _replaced(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def _object_type(names: Iterable[str] | None) -> T.DataType:
     if names is None:
         return T.MapType(T.StringType(), T.StringType())
@@ -203,8 +229,7 @@ def _parse(
 ) -> Column:
     # A space after an opening quote marks the string, after a closing quote it is white space,
     # and after an escaped quote it is taken out again.
-    spaced = F.replace(document, F.lit('"'), F.lit(f'"{_MARK}'))
-    marked = F.replace(spaced, F.lit(f'\\"{_MARK}'), F.lit('\\"'))
+    marked = _replaced(_replaced(document, '"', f'"{_MARK}'), f'\\"{_MARK}', '\\"')
     framed = F.concat(F.lit('{"content":['), marked, F.lit(',null],"closed":true}'))
     frame_type = (
         T.StructType()
@@ -217,5 +242,4 @@ def _parse(
         is_whole = frame["broken"].isNull() & frame["closed"] & (F.size(frame["content"]) == 2)
         return F.when(is_whole, accept(frame["content"][0]))
 
-    # Going through a one-element array binds the parse to a variable, so that it runs once.
-    return F.transform(F.array(F.from_json(framed, frame_type, _STRICT)), content)[0]
+    return _bound(F.from_json(framed, frame_type, _STRICT), content)

@@ -12,7 +12,7 @@ from streamgauge.functions.conventions import as_dimensions, free_column_name
 from streamgauge.operators import uploads as metric_uploads
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.storage.versioned import VersionedTable
-from streamgauge.storage.workspace import materialize, new_folder
+from streamgauge.storage.workspace import materialize
 
 # Rules are configuration and become table schemas, so they are read into memory up to this size.
 MAX_RULE_COLUMNS = 100_000
@@ -113,10 +113,7 @@ def load_all_streams(uploads: DataFrame, rules: DataFrame, store: TelemetryStore
     by_stream = read_rules(rules)
     stream_no = F.array_position(F.lit(list(by_stream)).cast("array<string>"), F.col("stream_name"))
     known = metric_uploads.distinct_uploads(uploads.where(stream_no > 0))
-    numbered = known.withColumn("stream_no", stream_no)
-    folder = new_folder(uploads.sparkSession, "uploads").path
-    numbered.write.partitionBy("stream_no").parquet(folder)
-    by_number = uploads.sparkSession.read.schema(numbered.schema).parquet(folder)
+    by_number = materialize(known.withColumn("stream_no", stream_no), "stream_no")
     for number, (stream_name, rule) in enumerate(by_stream.items(), start=1):
         elements = metric_uploads.element_rows(by_number.where(F.col("stream_no") == number))
         store.upload(stream_name, conformed_rows(elements, rule), "sent_at")

@@ -35,6 +35,7 @@ def assign_templates(records: DataFrame, min_values: int = 3) -> DataFrame:
             F.regexp_extract_all("message", F.lit(_WORD), 0).alias("words"),
             F.split("message", _WORD).alias("gaps"),
         )
+        .withColumn("shape", F.xxhash64("gaps"))
     )
     drafts = materialize(_drafts(messages, min_values))
     templates = materialize(_rendered(_confirmed(drafts, min_values)))
@@ -45,9 +46,7 @@ def assign_templates(records: DataFrame, min_values: int = 3) -> DataFrame:
 def _drafts(messages: DataFrame, min_values: int) -> DataFrame:
     """Each message with the places `suspected` to vary, and a hash of the rest as its `draft`."""
     word = ["shape", "place", "word"]
-    placed = messages.select(
-        "digest", F.xxhash64("gaps").alias("shape"), F.posexplode("words").alias("place", "word")
-    )
+    placed = messages.select("digest", "shape", F.posexplode("words").alias("place", "word"))
     common = materialize(placed.groupBy(*word).count().where(F.col("count") >= min_values))
     # A message's list is as long as the message, however many others there are.
     counted = (
@@ -67,7 +66,7 @@ def _drafts(messages: DataFrame, min_values: int) -> DataFrame:
         .selectExpr(
             *messages.columns,
             "array_except(transform(words, (word, place) -> place), fixed) as suspected",
-            "xxhash64(gaps, fixed, transform(fixed, place -> words[place])) as draft",
+            "xxhash64(shape, fixed, transform(fixed, place -> words[place])) as draft",
         )
     )
 
@@ -75,9 +74,11 @@ def _drafts(messages: DataFrame, min_values: int) -> DataFrame:
 def _confirmed(drafts: DataFrame, min_values: int) -> DataFrame:
     """Keep as `variables` only the suspected places that do vary among a draft's messages."""
     variables = (
-        drafts.select("draft", "words", F.explode("suspected").alias("place"))
+        drafts.selectExpr(
+            "draft", "inline(transform(suspected, at -> struct(at, words[at]))) as (place, word)"
+        )
         .groupBy("draft", "place")
-        .agg(F.count_distinct(F.expr("words[place]")).alias("values"))
+        .agg(F.count_distinct("word").alias("values"))
         .where(F.col("values") >= min_values)
         .groupBy("draft")
         .agg(F.collect_list("place").alias("variables"))

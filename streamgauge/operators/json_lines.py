@@ -33,10 +33,11 @@ def field_rows(objects: DataFrame, *carried: str, source: str = "record") -> Dat
     return entries.select(*carried, json_values.key_name("key").alias("name"), "value")
 
 
-def path_rows(objects: DataFrame, *carried: str) -> DataFrame:
-    """One row per field of each `record` at any depth: the carried columns, `path` and `value`."""
-    tree = json_values.subtree(F.array("name"), F.col("value"))
-    return field_rows(objects, *carried).select(*carried, F.inline(tree))
+def deep_field_rows(objects: DataFrame, *carried: str) -> DataFrame:
+    """One row per field of each `record` at any depth: the carried columns, `key` and `value`."""
+    listed = objects.select(*carried, json_values.all_fields(F.col("record")).alias("fields"))
+    # An inner explode would add a filter on the list's size, and with it a second computation.
+    return listed.select(*carried, F.inline_outer("fields")).where("key is not null")
 
 
 def is_blank() -> Column:

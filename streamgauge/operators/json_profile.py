@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock, json_values
 from streamgauge.operators.joins import lookup
-from streamgauge.operators.json_lines import field_rows, object_lines, path_rows
+from streamgauge.operators.json_lines import deep_field_rows, field_rows, object_lines
 from streamgauge.operators.ordered import with_preceding
 from streamgauge.storage.workspace import materialize
 
@@ -35,10 +35,10 @@ def path_types(lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     return (
-        path_rows(object_lines(lines))
-        .groupBy("path", F.when(json_values.is_filled(value), value_type(value)).alias("type"))
+        deep_field_rows(object_lines(lines))
+        .groupBy("key", F.when(json_values.is_filled(value), value_type(value)).alias("type"))
         .agg(F.count("*").alias("present"), F.count_if(value.isNull()).alias("nulls"))
-        .groupBy("path")
+        .groupBy(json_values.key_path(F.col("key")).alias("path"))
         .agg(
             F.collect_set("type").alias("types"),
             F.sum("present").alias("lines_present"),
@@ -81,14 +81,10 @@ def schema_history(lines: DataFrame) -> DataFrame:
 
     Version n of the schema is all rows with a `schema_version` of at most n.
     """
-    per_file = (
-        path_rows(object_lines(lines), "file_path")
-        .select("file_path", F.array_join("path", ".").alias("field_path"))
-        .distinct()
-    )
+    per_file = deep_field_rows(object_lines(lines), "file_path").drop("value").distinct()
     origins = materialize(
-        lookup(per_file, file_arrivals(lines), ["file_path"], spread_by=["field_path"])
-        .groupBy("field_path")
+        lookup(per_file, file_arrivals(lines), ["file_path"], spread_by=["key"])
+        .groupBy(F.array_join(json_values.key_path(F.col("key")), ".").alias("field_path"))
         .agg(F.min("arrival").alias("arrival"))
     )
     versions = with_preceding(

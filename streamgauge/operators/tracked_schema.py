@@ -1,5 +1,6 @@
 """A schema that is inferred from JSON lines, only ever grows, and turns objects into columns."""
 
+import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,13 +24,14 @@ MAX_FIELDS = 1_000
 
 Path = tuple[str, ...]
 
+_TEXTS = T.ArrayType(T.StringType())
 _LEAF_TYPES = {
     "string": T.StringType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
     "timestamp": T.TimestampType(),
-    "array": T.ArrayType(T.StringType()),
+    "array": _TEXTS,
 }
 _RESCUED_TYPE = T.ArrayType(T.StructType().add("path", "string").add("value", "string"))
 
@@ -42,6 +44,11 @@ class TrackedField:
     type: str
     column: str
 
+    @property
+    def dotted(self) -> str:
+        """The path as text, such as `meter.signal`."""
+        return ".".join(self.path)
+
 
 @dataclass(frozen=True)
 class TrackedSchema:
@@ -128,19 +135,19 @@ class TrackedSchema:
 
     def columns(self) -> list[Column]:
         """The table's columns, computed from a converted row. The last is the rescued column."""
-        misfits = [
-            F.when(
-                F.isnull(self._typed(field.path)) & F.isnotnull(self._raw(field)),
-                _rescue(F.lit(".".join(field.path)), F.col(self._raw(field))),
-            )
-            for field in self.fields
-        ]
-        listed = F.array(*misfits).cast(_RESCUED_TYPE)
+        misfits = ", ".join(
+            f"if(_typed_{number} is null, _raw_{number}, null)" for number in range(len(self.fields))
+        )
+        paths = F.from_json(F.lit(json.dumps([field.dotted for field in self.fields])), _TEXTS)
+        values = F.expr(f"array({misfits})").cast(_TEXTS)
+        known = F.arrays_zip(paths.alias("path"), values.alias("value"))
         overflow = map(self._unknown_values, self._object_paths() if self.is_full else ())
         rescued = F.transform(
-            F.concat(F.array_compact(listed), *overflow),
+            F.filter(F.concat(known, *overflow), lambda misfit: misfit["value"].isNotNull()),
             lambda misfit: _rescue(misfit["path"], json_values.json_text(misfit["value"])),
         )
+        may_have_any = F.expr(f"{self.is_full} or coalesce({misfits or 'null'}) is not null")
+        rescued = F.when(may_have_any, rescued).otherwise(F.array()).cast(_RESCUED_TYPE)
         return [*self._columns_below(()), rescued.alias(RESCUED)]
 
     def struct(self, leading: T.StructType) -> T.StructType:

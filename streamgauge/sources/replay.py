@@ -48,8 +48,8 @@ class Replay:
         self.schema = rows.schema
         self.delivered: list[int] = []
         self._waiting = folder / "waiting"
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.save(self._waiting.path, self.file_format, **EXACT_TIMES)
+        numbered = rows.withColumn("delivery", delivery)
+        self._waiting.write_rows(numbered, "delivery", file_format=self.file_format, **EXACT_TIMES)
         numbers = (int(name.partition("=")[2]) for name in self._waiting.names())
         self.pending = deque(sorted(numbers))
         self.landing.make_folder()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streamgauge.storage.sizing import spread_if_small
+
 SCHEMAS = {
     "trip_lines": "line_id bigint, file_path string, landed_at timestamp, body string",
     "rate_ticks": "value bigint, ts timestamp, batch_no int",
@@ -51,10 +53,14 @@ SCHEMAS = {
         declared_at timestamp""",
 }
 
+# Tables of raw text, which costs far more to parse than to read, and their unique keys.
+RAW_TEXT_KEYS = {"trip_lines": "line_id", "event_log_lines": "line_id", "counter_files": "file_id"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread_if_small(rows, RAW_TEXT_KEYS[name]) if name in RAW_TEXT_KEYS else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,11 +1,17 @@
-"""Small metadata files on whatever file system Spark can reach (local, HDFS, object stores)."""
+"""Files and folders on whatever file system Spark can reach (local, HDFS, object stores)."""
 
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from streamgauge.session import default_settings
+
+# Opening a file takes longer than writing a small one, so even small writes should use all cores.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB"}
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,13 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def write_rows(
+        self, rows: DataFrame, *partitions: str, file_format: str = "parquet", **options: str
+    ) -> None:
+        """Have Spark write the rows to this new folder, with a subfolder per partition value."""
+        with default_settings(self.spark, _WRITE_SETTINGS):
+            rows.write.save(self.path, file_format, partitionBy=partitions, **_NO_MARKER, **options)
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. Nothing is ever overwritten."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

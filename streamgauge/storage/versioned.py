@@ -119,7 +119,7 @@ class VersionedTable:
         change = f"data/{uuid4().hex}"
         # Rebalancing gives small partitions one file each, and splits large ones over many tasks.
         arranged = rows.withColumn(_LABEL, self.label).hint("rebalance", _LABEL)
-        arranged.write.partitionBy(_LABEL).parquet((self.root / change).path)
+        (self.root / change).write_rows(arranged, _LABEL)
         return self._folders_of(change)
 
     def _folders_of(self, change: str) -> dict[str, str]:

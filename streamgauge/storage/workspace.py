@@ -27,14 +27,14 @@ def new_folder(spark: SparkSession, label: str) -> Location:
     return Location(spark, root) / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute the rows once into a work table and read them from there.
 
     This cuts the lineage, and gives later joins the rows' true size to choose a strategy by.
     """
-    path = new_folder(rows.sparkSession, "work").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, "work")
+    folder.write_rows(rows, *partitions)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

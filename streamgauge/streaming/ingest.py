@@ -126,12 +126,10 @@ class JsonIngest:
 
     def _writer(self) -> DataStreamWriter:
         schema, lines = self.schema(), parsed_lines(self.source.stream())
-        if self.fatal_error is not None:
-            lines = _failing_on(lines, self.fatal_error)
-        objects = observed(lines.where("record is not null"), {"cnt": F.count("*"), **self.metric})
-        converted = schema.converted(objects)
+        objects = lines.where(_unless_failing(F.lit(self.fatal_error), F.isnotnull("record")))
+        converted = schema.converted(observed(objects, {"cnt": F.count("*"), **self.metric}))
         if not schema.is_full:
-            converted = _failing_on(converted, _unknown_field_error(schema))
+            converted = converted.where(_unless_failing(_unknown_field_error(schema), F.lit(True)))
         return (
             converted.select(*self.source.origin.names, *schema.columns())
             .writeStream.format("parquet")
@@ -159,6 +157,9 @@ def _unknown_field_error(schema: TrackedSchema) -> Column:
     return F.when(F.size(names) > 0, message)
 
 
-def _failing_on(rows: DataFrame, error: Column) -> DataFrame:
-    """Fail at the first row with an error message. Unlike a column, a filter is never pruned."""
-    return rows.where(F.assert_true(error.isNull(), error).isNull())
+def _unless_failing(error: Column, keep: Column) -> Column:
+    """A filter condition that fails at the first row with an error message, and else is `keep`.
+
+    An unused column would be pruned, and of two filters either may run first.
+    """
+    return F.when(error.isNotNull(), F.raise_error(error)).otherwise(keep)

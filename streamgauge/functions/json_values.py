@@ -108,6 +108,12 @@ def elements(value: Column) -> Column:
     return F.from_json(F.when(value.startswith("["), value), "array<string>")
 
 
+def mapped(value: Column, convert_inner: Callable[[Column], Column]) -> Column:
+    """An object as a map from its plain names to converted values; null for any other kind."""
+    named = F.transform_keys(_bound(nested(value), unique_fields), lambda key, _: key_name(key))
+    return F.transform_values(named, lambda _, inner: convert_inner(inner))
+
+
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object, as opposed to a string that looks like one."""
     return value.startswith("{")
@@ -198,7 +204,8 @@ def _inner_fields(outer: Column) -> Column:
 
     # Objects can't nest deeper than there are opening braces.
     depths = F.sequence(F.lit(1), F.regexp_count(outer["value"], F.lit("[{]")))
-    start = F.array(node(F.array(), outer)).cast("array<struct<path: array<string>, value: string>>")
+    top = F.array(node(F.array(), outer))
+    start = top.cast("array<struct<path: array<string>, value: string>>")
     inner = F.filter(F.aggregate(depths, start, open_level), lambda _, position: position > 0)
     return F.transform(
         inner, lambda at: F.struct(F.to_json(at["path"]).alias("key"), at["value"].alias("value"))

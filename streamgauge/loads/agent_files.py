@@ -5,27 +5,33 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from streamgauge.functions.clock import utc_date
 from streamgauge.operators import counters, event_logs
 from streamgauge.operators.json_lines import is_malformed
+from streamgauge.sinks.parquet import append_table
 from streamgauge.storage.files import Location
-from streamgauge.storage.versioned import VersionedTable
 
 
-def load_counter_dumps(files: DataFrame, table: VersionedTable, quarantine: Location) -> None:
-    """Append the records of whole dump files to the table, and unreadable files to quarantine."""
+def load_counter_dumps(files: DataFrame, table: Location, quarantine: Location) -> DataFrame:
+    """Append the records of whole dump files to a table by `event_date`, and return the table.
+
+    Unreadable files go to the quarantine, whole and with their path.
+    """
     dumps = counters.parsed_dumps(files)
-    table.append(counters.dump_rows(dumps))
-    unreadable = dumps.where("records is null").select("file_id", "file_path", "body")
-    unreadable.write.parquet(quarantine.path, mode="append")
-
-
-def load_event_logs(lines: DataFrame, table: VersionedTable, logger: logging.Logger) -> None:
-    """Append the lifecycle events in event-log lines to the table, and log the broken lines."""
-    counts = Observation()
-    log = event_logs.parsed_log(lines).observe(
-        counts, F.count("*").alias("lines"), F.count_if(is_malformed()).alias("malformed_lines")
-    )
-    table.append(event_logs.lifecycle_events(log))
-    logger.info(
-        "%(lines)d event-log lines read, %(malformed_lines)d malformed", counts.get, extra=counts.get
-    )
+    append_table(dumps.where("records is null").select("file_id", "file_path", "body"), quarantine)
+    rows = counters.dump_rows(dumps).withColumn("event_date", utc_date("event_time"))
+    return append_table(rows, table, "event_date")
+
+
+def load_event_logs(lines: DataFrame, table: Location, logger: logging.Logger) -> DataFrame:
+    """Append the lifecycle events in event-log lines to a table by `kind`, and return the table.
+
+    Broken lines are counted on the way and logged.
+    """
+    observation = Observation()
+    figures = (F.count("*").alias("lines"), F.count_if(is_malformed()).alias("malformed_lines"))
+    log = event_logs.parsed_log(lines).observe(observation, *figures)
+    stored = append_table(event_logs.lifecycle_events(log), table, "kind")
+    counts = observation.get
+    logger.info("%(lines)d lines read, %(malformed_lines)d malformed", counts, extra=counts)
+    return stored

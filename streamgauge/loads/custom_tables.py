@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from streamgauge.functions import json_values
 from streamgauge.functions.conventions import as_dimensions, free_column_name
 from streamgauge.operators import uploads as metric_uploads
+from streamgauge.sinks.parquet import append_table
 from streamgauge.sinks.telemetry import TelemetryStore
-from streamgauge.storage.versioned import VersionedTable
+from streamgauge.storage.files import Location
 from streamgauge.storage.workspace import materialize
 
 # Rules are configuration and become table schemas, so they are read into memory up to this size.
@@ -72,14 +73,13 @@ def conformed_rows(elements: DataFrame, rule: Sequence[RuleColumn]) -> DataFrame
     )
 
 
-def issue_receipts(uploads: DataFrame, rules: DataFrame, quarantine: VersionedTable) -> DataFrame:
+def issue_receipts(uploads: DataFrame, rules: DataFrame, quarantine: Location) -> DataFrame:
     """One receipt per upload. Refused uploads go to the quarantine with their body and reason."""
     is_refused = F.col("status").isin("unknown_stream", "malformed")
-    receipts = materialize(
-        metric_uploads.receipts(uploads, rules).withColumn("body", F.when(is_refused, F.col("body")))
-    )
+    refused_body = F.when(is_refused, F.col("body"))
+    receipts = materialize(metric_uploads.receipts(uploads, rules).withColumn("body", refused_body))
     refused = receipts.where(is_refused).withColumnRenamed("status", "reason")
-    quarantine.append(refused.drop("rows_accepted"))
+    append_table(refused.drop("rows_accepted"), quarantine)
     return receipts.select("upload_id", "stream_name", "status", "rows_accepted", "tries")
 
 

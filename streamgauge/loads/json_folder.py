@@ -50,19 +50,13 @@ def load_folder(
         rows = schema.converted(object_lines(lines)).select(*schema.columns())
         rows = retyped(rows, time_columns, strict)
         # A bare count would let the optimizer skip the conversions, and their errors with them.
-        record_count, *time_counts = rows.agg(
-            F.count("*"), *(F.count(exact_column(name)) for name in time_columns)
-        ).first()
+        valid_times = (F.count(exact_column(name)).alias(f"valid_{name}") for name in time_columns)
+        counts = rows.agg(F.count("*").alias("row_count"), *valid_times).first().asDict()
     logger.info(
         "Batch load of JSON files succeeded",
-        extra={
-            "event": "batch_loaded",
-            "taxidata_ingestion_status": "success",
-            "row_count": record_count,
-            **{f"valid_{name}": count for name, count in zip(time_columns, time_counts, strict=True)},
-        },
+        extra={"event": "batch_loaded", "taxidata_ingestion_status": "success", **counts},
     )
-    return LoadedFolder(rows, schema, record_count)
+    return LoadedFolder(rows, schema, counts["row_count"])
 
 
 def retyped(rows: DataFrame, time_columns: Sequence[str], strict: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches
 
 
 def fit_durations(progress: DataFrame, min_batches: int = 10) -> DataFrame:

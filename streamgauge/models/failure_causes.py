@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
 from streamgauge.functions.conventions import has_level
-from streamgauge.operators import counters, lineage, logs, runs
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches, counters, lineage, logs, runs
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.operators.ordered import with_recent_events
 from streamgauge.storage.workspace import materialize
@@ -32,7 +31,8 @@ def rank_causes(
     often failed runs than clean ones show at least that grade of signs. A failure without any
     sign is 'unexplained'. Stops for a schema change explain themselves and are left out.
     """
-    ended = runs.outcomes(run_ends, "query_id", "session_id").where("status != 'schema_change'")
+    outcomes = runs.outcomes(run_ends, "query_id", "session_id")
+    ended = materialize(outcomes.where("status != 'schema_change'"))
     datasets = lineage.flows(progress)
     watched = with_recent_events(
         _subjects(ended, datasets, sessions),

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.conversions import finite
-from streamgauge.operators import progress as batches
-from streamgauge.operators import runs
+from streamgauge.operators import batches, runs
 from streamgauge.storage.history import History
 
 EARLY_BATCHES = 3

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches
 from streamgauge.storage.workspace import materialize_measured
 
 # The search ends once at most this share of the queries would still change class.

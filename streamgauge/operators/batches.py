@@ -91,8 +91,8 @@ def duration_percentiles(
 ) -> DataFrame:
     """Exact nearest-rank percentiles of non-empty batches' durations, per query name and day.
 
-    Ranks come from a running count over the histogram of durations, so that no task holds all
-    durations of a group.
+    The histogram of a group's durations is cut into chunks of bounded size. Running totals over
+    the chunks tell which of them holds a rank, so no task sorts all durations of a group.
     """
     group = ["query_name", "batch_date"]
     batches = once(
@@ -101,32 +101,36 @@ def duration_percentiles(
         clock.utc_date("ts").alias("batch_date"),
         "batch_duration",
     )
-    histogram = batches.groupBy(*group, "batch_duration").agg(
-        F.count("*").alias("equal"), F.min(F.struct("run_id", "batch_id")).alias("example")
-    )
-    ranked = with_preceding(
-        histogram,
-        group,
-        order=["batch_duration"],
-        chunk=F.floor(F.col("batch_duration") / CHUNK_WIDTH),
-        shorter=(F.sum, F.col("equal")),
+    slowest_first = F.struct(F.bitwise_not("batch_duration"), "run_id", "batch_id")
+    chunks = (
+        batches.groupBy(*group, "batch_duration")
+        .agg(F.count("*").alias("size"), F.min(slowest_first).alias("slowest"))
+        .groupBy(*group, F.floor(F.col("batch_duration") / CHUNK_WIDTH).alias("chunk"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("batch_duration", "size"))).alias("bins"),
+            F.sum("size").alias("size"),
+            F.min("slowest").alias("slowest"),
+            F.max("batch_duration").alias("longest"),
+        )
     )
-    # Wrapped in a struct, the null name joins like any other.
-    sizes = batches.groupBy(F.struct(*group).alias("group")).agg(F.count("*").alias("batches"))
-    sized = lookup(
-        ranked.withColumn("group", F.struct(*group)), sizes, ["group"], ["batch_duration"]
+    whole_group = Window.partitionBy(*group)
+    ranked = chunks.withColumns(
+        {
+            "batches": F.sum("size").over(whole_group),
+            "shorter": F.sum("size").over(whole_group.orderBy("chunk")) - F.col("size"),
+        }
     )
 
     def percentile(percent: int) -> Column:
-        reaches_rank = F.expr(f"(coalesce(shorter, 0) + equal) * 100 >= {percent} * batches")
-        return F.min(F.when(reaches_rank, F.col("batch_duration"))).alias(f"p{percent}_ms")
+        rank = F.expr(f"({percent} * batches + 99) div 100 - shorter")
+        found = F.when(rank.between(1, F.col("size")), _duration_at(rank, F.col("bins")))
+        return F.max(found).alias(f"p{percent}_ms")
 
-    slowest = F.max_by("example", "batch_duration")
-    return sized.groupBy(*group, "batches").agg(
+    return ranked.groupBy(*group, "batches").agg(
         *map(percentile, percents),
-        F.max("batch_duration").alias("max_ms"),
-        slowest["run_id"].alias("slowest_run_id"),
-        slowest["batch_id"].alias("slowest_batch_id"),
+        F.max("longest").alias("max_ms"),
+        F.min("slowest")["run_id"].alias("slowest_run_id"),
+        F.min("slowest")["batch_id"].alias("slowest_batch_id"),
     )
 
 
@@ -317,5 +321,18 @@ def combine_status(updates: DataFrame) -> DataFrame:
     )
 
 
+def _duration_at(rank: Column, bins: Column) -> Column:
+    """The duration of that rank, counted from 1, in a sorted histogram."""
+
+    def place(left: Column, duration: Column) -> Column:
+        return F.struct(left.alias("left"), duration.alias("duration"))
+
+    def advance(at: Column, next_bin: Column) -> Column:
+        moved = place(at["left"] - next_bin["size"], next_bin["batch_duration"])
+        return F.when(at["left"] > 0, moved).otherwise(at)
+
+    return F.aggregate(bins, place(rank, F.lit(None).cast("bigint")), advance)["duration"]
+
+
 def _per_second(rows: Column, millis: Column) -> Column:
     return F.try_divide(rows * 1_000.0, millis)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock, json_values
 from streamgauge.functions.conversions import finite, iso_time
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches
 from streamgauge.operators.joins import lookup
 from streamgauge.operators.json_lines import computed_once
 from streamgauge.operators.ordered import with_preceding, with_recent_events
@@ -51,7 +51,8 @@ def flattened(samples: DataFrame, *carried: str) -> DataFrame:
 def usable(samples: DataFrame, *carried: str) -> DataFrame:
     """The samples that say when, where, what and how much. Copies stay, and streams work too."""
     essential = ["event_time", "computer", "counter_name", "counter_value"]
-    return flattened(samples, *carried).select("sample_id", *essential, *carried).dropna()
+    flat = flattened(samples, *carried).select("sample_id", *essential, *carried)
+    return computed_once(flat, "event_time", F.col("event_time")).dropna()
 
 
 def cpu_readings(samples: DataFrame) -> DataFrame:
@@ -134,15 +135,11 @@ def batch_cpu(
     max_age_seconds: int = 15 * clock.MINUTE,
 ) -> DataFrame:
     """Each micro-batch with the latest CPU reading of its session's host, unless that is stale."""
-    hosted = lookup(
-        batches.once(progress, "batch_duration", "session_id", "ts"),
-        sessions.select("session_id", "computer"),
-        ["session_id"],
-        spread_by=["run_id", "batch_id"],
-    )
-    readings = cpu_readings(samples).groupBy("computer", "ts").agg(
-        F.max(F.struct("ts", "sample_id", "cpu_percent")).alias("reading")
-    )
+    hosts = sessions.select("session_id", "computer")
+    located = lookup(progress, hosts, ["session_id"], spread_by=["run_id", "batch_id"])
+    hosted = batches.once(located, "batch_duration", "computer", "ts")
+    reading = F.max(F.struct("ts", "sample_id", "cpu_percent")).alias("reading")
+    readings = cpu_readings(samples).groupBy("computer", "ts").agg(reading)
     return with_recent_events(
         hosted, readings, "computer", max_age_seconds, latest=["reading"]
     ).selectExpr(

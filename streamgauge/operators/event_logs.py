@@ -1,10 +1,14 @@
 """Streaming queries as seen in Spark's event logs, which need no code in the monitored job."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamgauge.functions import clock, json_values
 from streamgauge.operators.json_lines import computed_once, field_rows, parsed_lines
+from streamgauge.sources.tables import SCHEMAS
 
 # How the class names of the three lifecycle events end.
 EVENT_CLASSES = {
@@ -25,12 +29,36 @@ EVENT_FIELDS = {
     "error_class": ("errorClassOnException", "string"),
 }
 
+# In the same form: what only progress events have, and what they say of sources and the sink.
+PROGRESS_FIELDS = {
+    "batch_duration": ("batchDuration", "bigint"),
+    "input_rows_per_second": ("inputRowsPerSecond", "double"),
+    "processed_rows_per_second": ("processedRowsPerSecond", "double"),
+}
+SOURCE_FIELDS = {
+    "description": ("description", "string"),
+    "start_offset": ("startOffset", "string"),
+    "end_offset": ("endOffset", "string"),
+    "num_input_rows": ("numInputRows", "bigint"),
+}
+SINK_FIELDS = {
+    "description": ("description", "string"),
+    "num_output_rows": ("numOutputRows", "bigint"),
+}
+
 
 def parsed_log(lines: DataFrame) -> DataFrame:
     """Event-log lines with their `record`: the form that the other operators here start from."""
     return parsed_lines(lines, ["Event", "progress"])
 
 
+def streaming_log(lines: DataFrame) -> DataFrame:
+    """Like `parsed_log`, but without parsing the mass of lines about jobs, stages and tasks."""
+    # Only a Unicode escape could hide the class name from a plain search.
+    body = F.col("body")
+    return parsed_log(lines.where(body.contains("$Query") | body.contains("\\u")))
+
+
 def lifecycle_events(log: DataFrame) -> DataFrame:
     """One typed row per started, progress and terminated event."""
     return _first_events(log, session_id=F.col("session_id"), **_typed(*EVENT_FIELDS)).select(
@@ -45,9 +73,8 @@ def run_summaries(log: DataFrame) -> DataFrame:
     """
     events = _first_events(
         log,
-        **_typed("query_name", "ts", "num_input_rows", "error_class"),
+        **_typed("query_name", "ts", "num_input_rows", "batch_duration", "error_class"),
         crashed=json_values.field("event", "exception").isNotNull(),
-        batch_duration=json_values.typed_field("event", "batchDuration", "bigint"),
     )
 
     def of(kind: str, value: Column) -> Column:
@@ -68,6 +95,39 @@ def run_summaries(log: DataFrame) -> DataFrame:
     )
 
 
+def progress_records(log: DataFrame) -> DataFrame:
+    """The progress events in the columns of the archived progress table.
+
+    With these, every report on progress also covers jobs that export no telemetry of their own.
+    Events that lack a batch id, query id, time, duration or row count can't be used.
+    """
+    structured = ("durationMs", "sources", "sink", "observedMetrics")
+    events = _first_events(
+        log,
+        session_id=F.col("session_id"),
+        **_typed("query_id", "query_name", "ts", "num_input_rows", *PROGRESS_FIELDS),
+        **{name: json_values.field("event", name) for name in structured},
+    )
+    required = ["batch_id", "query_id", "ts", "batch_duration", "num_input_rows"]
+    sources = F.transform(json_values.elements(F.col("sources")), _as_object)
+    metrics = json_values.mapped(F.col("observedMetrics"), _as_object)
+    unpacked = {
+        "exported_at": clock.plus_millis("ts", "batch_duration"),
+        "duration_ms": json_values.mapped(
+            F.col("durationMs"), lambda value: json_values.convert(value, "bigint")
+        ),
+        "sources": F.transform(sources, lambda source: _as_struct(source, SOURCE_FIELDS)),
+        "sink": _as_struct(_as_object(F.col("sink")), SINK_FIELDS),
+        "observed_metrics": F.transform_values(metrics, lambda _, metric: _metric_texts(metric)),
+    }
+    return (
+        events.where("kind = 'progress'")
+        .dropna(subset=required)
+        .withColumns(unpacked)
+        .select(StructType.fromDDL(SCHEMAS["query_progress"]).names)
+    )
+
+
 def metric_rows(log: DataFrame) -> DataFrame:
     """One row per field of every metric that a batch observed.
 
@@ -90,6 +150,20 @@ def metric_rows(log: DataFrame) -> DataFrame:
     )
 
 
+def _as_object(value: Column) -> Column:
+    return json_values.nested(value)
+
+
+def _as_struct(parsed: Column, fields: Mapping[str, tuple[str, str]]) -> Column:
+    typed = (json_values.typed_field(parsed, *field).alias(name) for name, field in fields.items())
+    return F.when(parsed.isNotNull(), F.struct(*typed))
+
+
+def _metric_texts(metric: Column) -> Column:
+    values = F.map_from_entries(_metric_fields(metric))
+    return F.transform_values(values, lambda _, value: json_values.text(value))
+
+
 def _metric_fields(metric: Column) -> Column:
     """A plain or packed metric as an array of (name, value); null if it can't be unpacked."""
     schema, values = json_values.field(metric, "schema"), json_values.field(metric, "values")
@@ -121,7 +195,8 @@ def _metric_fields(metric: Column) -> Column:
 
 
 def _typed(*columns: str) -> dict[str, Column]:
-    return {column: json_values.typed_field("event", *EVENT_FIELDS[column]) for column in columns}
+    fields = EVENT_FIELDS | PROGRESS_FIELDS
+    return {column: json_values.typed_field("event", *fields[column]) for column in columns}
 
 
 def _first_events(log: DataFrame, **details: Column) -> DataFrame:

@@ -81,7 +81,8 @@ def schema_history(lines: DataFrame) -> DataFrame:
 
     Version n of the schema is all rows with a `schema_version` of at most n.
     """
-    per_file = deep_field_rows(object_lines(lines), "file_path").drop("value").distinct()
+    fields = deep_field_rows(object_lines(lines), "file_path")
+    per_file = materialize(fields.drop("value").distinct())
     origins = materialize(
         lookup(per_file, file_arrivals(lines), ["file_path"], spread_by=["key"])
         .groupBy(F.array_join(json_values.key_path(F.col("key")), ".").alias("field_path"))

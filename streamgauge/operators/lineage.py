@@ -3,27 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.functions import clock
 from streamgauge.functions.conventions import dataset_of
 from streamgauge.operators import graphs
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.storage.workspace import materialize
 
 
-def flows(progress: DataFrame, per: str = "query_id") -> DataFrame:
-    """The distinct (`source`, `sink`) datasets of each query or run; null where there is none.
+def flows(progress: DataFrame) -> DataFrame:
+    """The distinct (`source`, `sink`) datasets of each query; null where there is none.
 
     Batches repeat the same descriptions, so the result is tiny next to the progress records. It
     is stored, because every graph job reads it several times.
     """
     described = progress.select(
-        per, F.col("sink.description").alias("sink"), F.explode_outer("sources.description")
+        "query_id", F.col("sink.description").alias("sink"), F.explode_outer("sources.description")
     ).distinct()
     named = described.select(
-        per, dataset_of(F.col("col")).alias("source"), dataset_of(F.col("sink")).alias("sink")
+        "query_id",
+        dataset_of(F.col("col")).alias("source"),
+        dataset_of(F.col("sink")).alias("sink"),
     )
     return materialize(named)
 
 
+def freshness(progress: DataFrame) -> DataFrame:
+    """When each dataset last gained rows, and whether a query has read from it since.
+
+    Rows are written when their batch ends, and read when a batch starts. `age_seconds` runs up
+    to the end of the latest batch of all.
+    """
+    moving = progress.where("num_input_rows > 0")
+    batch_end = clock.plus_millis("ts", "batch_duration")
+    uses = stacked(
+        moving.select("query_id", "sink.description", batch_end.alias("written_at")),
+        moving.selectExpr("query_id", "explode(sources.description) description", "ts as read_at"),
+    )
+    written_at, read_at = F.max("written_at"), F.max("read_at")
+    now = progress.agg(F.max(batch_end)).scalar()
+    return (
+        uses.groupBy(dataset_of(F.col("description")).alias("dataset"), "query_id")
+        .agg(written_at.alias("written_at"), read_at.alias("read_at"))
+        .where("dataset is not null")
+        .groupBy("dataset")
+        .agg(
+            F.count("written_at").alias("writers"),
+            F.count("read_at").alias("readers"),
+            written_at.alias("last_written_at"),
+            read_at.alias("last_read_at"),
+            F.coalesce(written_at > read_at, written_at.isNotNull()).alias("has_unread_rows"),
+        )
+        .withColumn("age_seconds", clock.whole_seconds_between("last_written_at", now))
+    )
+
+
 def dataset_closure(progress: DataFrame) -> DataFrame:
     """Every dataset with everything `downstream` of it, and the fewest `hops` to there."""
     edges = flows(progress).selectExpr("source", "sink as target")
@@ -63,9 +96,7 @@ def query_groups(progress: DataFrame) -> DataFrame:
     same queries as all pairs would.
     """
     touches = flows(progress).selectExpr("query_id", "stack(2, source, sink) as dataset")
-    anchors = (
-        touches.where("dataset is not null").groupBy("dataset").agg(F.min("query_id").alias("anchor"))
-    )
+    anchors = touches.dropna().groupBy("dataset").agg(F.min("query_id").alias("anchor"))
     edges = lookup(touches, anchors, ["dataset"], spread_by=["query_id"], how="inner")
     component = graphs.components(edges.selectExpr("query_id as source", "anchor as target"))
     # A dataset is counted once, with the query that anchors it.

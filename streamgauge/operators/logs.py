@@ -7,7 +7,7 @@ from streamgauge.functions import clock, json_values
 from streamgauge.functions.conventions import dimension, has_level, is_error
 from streamgauge.functions.conversions import iso_or_slash_time
 from streamgauge.operators.json_lines import computed_once
-from streamgauge.operators.ordered import with_recent_events
+from streamgauge.operators.ordered import near_probes, with_recent_events
 
 TRACES = "traces"
 EXCEPTIONS = "exceptions"
@@ -189,7 +189,7 @@ def with_log_context(moments: DataFrame, records: DataFrame, seconds: int) -> Da
     is_warning = has_level("warning")
     warning = F.when(is_warning, F.struct("ts", "record_id", "message"))
     logged = once(
-        records,
+        near_probes(records, moments, "session_id", seconds, spread_by=["record_id"]),
         "session_id",
         "ts",
         is_warning.cast("int").alias("warnings"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import MICROS_PER_SECOND, slot_number
+from streamgauge.operators.joins import lookup
 
 # An aggregate that can be applied to its own results and skips nulls: F.sum, F.min or F.max.
 Reducer = Callable[[str], Column]
@@ -80,6 +81,19 @@ def merge_spans(
     return _fuse(regrouped, [*keys, "_chunk"], gap, reducers).drop("_chunk")
 
 
+def near_probes(
+    events: DataFrame, probes: DataFrame, key: str, seconds: int, spread_by: Sequence[str]
+) -> DataFrame:
+    """Only the events in time slots that `with_recent_events` would look at for these probes.
+
+    Where probes are rare, this spares nearly all events the shuffles that follow.
+    """
+    slot = slot_number("ts", seconds)
+    watched = probes.select(key, F.explode(F.array(slot - 1, slot)).alias("_slot")).distinct()
+    slotted = events.withColumn("_slot", slot)
+    return lookup(slotted, watched, [key, "_slot"], spread_by, "semi").drop("_slot")
+
+
 def with_recent_events(
     probes: DataFrame,
     events: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.conventions import as_dimensions, result_table_name
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.sources.landing import EXACT_TIMES
 from streamgauge.sources.tables import SCHEMAS

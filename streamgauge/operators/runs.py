@@ -4,12 +4,12 @@ A query keeps its id across restarts, and each start opens a new run. Any of a r
 progress and end may be missing from the telemetry.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
 from streamgauge.functions.conventions import end_status
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.operators.ordered import merge_spans, with_preceding
 
@@ -41,6 +41,24 @@ def lifecycle(run_starts: DataFrame, progress: DataFrame, run_ends: DataFrame) -
     )
 
 
+def summaries(run_starts: DataFrame, progress: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """Each terminated run's identity, metric totals and duration; zeros if it had no batch."""
+    starts = run_starts.select("run_id", "query_name", "ts").distinct()
+    totals = batches.run_totals(progress)
+    return (
+        outcomes(run_ends, "query_id")
+        .join(starts, "run_id", "left")
+        .join(totals, "run_id", "left")
+        .fillna(0, ["total_rows", "num_batches", "overall_avg_value"])
+        .select(
+            "query_name",
+            "query_id",
+            *totals.columns,
+            clock.seconds_between("ts", "seen_at").alias("total_time_taken"),
+        )
+    )
+
+
 def restart_history(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
     """Each started run with why the query's run before it ended, and the downtime between."""
     cause = (
@@ -61,6 +79,62 @@ def restart_history(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
     )
 
 
+def availability(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """Each query's time up, its time down after crashes, and the share of the first in both.
+
+    Only runs with a start and an end count as time up, and only crashes that were followed by a
+    restart as time down. The pause after a clean stop is planned, and counts as neither.
+    """
+    has_recovered = F.col("previous.status") != "finished"
+    up = F.greatest(clock.seconds_between("ts", "seen_at"), F.lit(0.0))
+    pause = F.greatest(clock.seconds_between("previous.seen_at", "ts"), F.lit(0.0))
+    down = F.when(has_recovered, pause)
+    up_seconds, down_seconds = F.sum(up), F.coalesce(F.sum(down), F.lit(0.0))
+    return (
+        _attempts(run_starts, run_ends)
+        .groupBy("query_id")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("status") != "finished").alias("crashes"),
+            F.count_if(has_recovered).alias("recoveries"),
+            up_seconds.alias("up_seconds"),
+            down_seconds.alias("down_seconds"),
+            F.avg(down).alias("mean_recovery_seconds"),
+            F.try_divide(up_seconds, up_seconds + down_seconds).alias("availability"),
+        )
+    )
+
+
+def root_causes(run_ends: DataFrame) -> DataFrame:
+    """Crashed runs, grouped by the class of the innermost exception and the method that threw it.
+
+    The outer exceptions mostly say no more than that a job was aborted.
+    """
+    innermost = F.substring_index("exception_text", "\nCaused by: ", -1)
+
+    def extracted(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(innermost, pattern, 1), F.lit(""))
+
+    crashes = run_ends.where("exception_text is not null").select(
+        "run_id",
+        "query_id",
+        "seen_at",
+        extracted(r"\A([\w.$]+)(?::|\n|\z)").alias("root_exception"),
+        extracted(r"\n\tat ([^\s(]+)").alias("thrown_in"),
+    )
+    return (
+        crashes.distinct()
+        .groupBy("root_exception", "thrown_in")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_distinct("query_id").alias("queries"),
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            F.max(F.struct("seen_at", "run_id"))["run_id"].alias("latest_run_id"),
+        )
+    )
+
+
 def crash_loops(
     run_starts: DataFrame,
     run_ends: DataFrame,

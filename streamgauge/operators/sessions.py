@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.conventions import is_error, result_table_name
-from streamgauge.operators import logs, runs
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches, logs, runs
 from streamgauge.operators.joins import lookup, stacked
 
 

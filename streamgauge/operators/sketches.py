@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
 from streamgauge.functions.conventions import dimension, is_error
-from streamgauge.operators import progress as batches
+from streamgauge.operators import batches
 
 # Distinct counts use 2^14 registers or entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -94,9 +94,10 @@ def active_sessions(records: DataFrame, trailing_days: int = 7) -> DataFrame:
 
     One sketch per notebook and day is merged into the trailing windows that the day falls in.
     """
+    notebook = dimension("notebook_name").alias("notebook_name")
     daily = (
         records.where("session_id is not null")
-        .groupBy(dimension("notebook_name").alias("notebook_name"), clock.utc_date("ts").alias("day"))
+        .groupBy(notebook, clock.utc_date("ts").alias("day"))
         .agg(
             F.theta_sketch_agg("session_id", SKETCH_BITS).alias("active"),
             F.theta_sketch_agg(F.when(is_error(), F.col("session_id")), SKETCH_BITS).alias("hit"),

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +62,8 @@ class TrackedSchema:
         """A stored version, by default the latest; the empty schema if there is none."""
         version = version or history.latest_version()
         stored = history.read(version) if version else []
-        return cls(tuple(TrackedField(**entry | {"path": tuple(entry["path"])}) for entry in stored))
+        fields = (TrackedField(tuple(one["path"]), one["type"], one["column"]) for one in stored)
+        return cls(tuple(fields))
 
     def save(self, history: History) -> None:
         """Store this schema as the next version."""
@@ -105,16 +107,15 @@ class TrackedSchema:
         return TrackedSchema(tuple(known.values()))
 
     def converted(self, objects: DataFrame) -> DataFrame:
-        """Add working columns for each field of `record`; `unknown_names` and `columns` use them."""
+        """Add the working columns that `unknown_names` and `columns` need, taken from `record`."""
         by_depth = sorted(self.fields, key=lambda field: len(field.path))
         for _, same_depth in groupby(by_depth, key=lambda field: len(field.path)):
             level = list(same_depth)
-            objects = objects.withColumns(
-                {
-                    self._raw(field): json_values.field(self._typed(field.path[:-1]), field.path[-1])
-                    for field in level
-                }
-            )
+            sent = {
+                self._raw(field): json_values.field(self._typed(field.path[:-1]), field.path[-1])
+                for field in level
+            }
+            objects = objects.withColumns(sent)
             leaves = {}
             for field in level:
                 name, value = self._typed(field.path), F.col(self._raw(field))
@@ -136,7 +137,8 @@ class TrackedSchema:
     def columns(self) -> list[Column]:
         """The table's columns, computed from a converted row. The last is the rescued column."""
         misfits = ", ".join(
-            f"if(_typed_{number} is null, _raw_{number}, null)" for number in range(len(self.fields))
+            f"if({self._typed(field.path)} is null, {self._raw(field)}, null)"
+            for field in self.fields
         )
         paths = F.from_json(F.lit(json.dumps([field.dotted for field in self.fields])), _TEXTS)
         values = F.expr(f"array({misfits})").cast(_TEXTS)
@@ -208,12 +210,15 @@ class TrackedSchema:
     def _names_below(self, parent: Path) -> Sequence[str]:
         return [field.path[-1] for field in self.fields if field.path[:-1] == parent]
 
+    @cached_property
+    def _positions(self) -> dict[Path, int]:
+        return {field.path: position for position, field in enumerate(self.fields)}
+
     def _raw(self, field: TrackedField) -> str:
-        return f"_raw_{self.fields.index(field)}"
+        return f"_raw_{self._positions[field.path]}"
 
     def _typed(self, path: Path) -> str:
-        paths = [field.path for field in self.fields]
-        return f"_typed_{paths.index(path)}" if path else "record"
+        return f"_typed_{self._positions[path]}" if path else "record"
 
 
 def _rescue(path: Column, value: Column) -> Column:

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT DISTINCT *, $iso_time(time_generated) AS generated_at, $iso_time(sample_time) AS sampled_at
+    SELECT DISTINCT
+        *, $iso_time(time_generated) AS generated_at, $iso_time(sample_time) AS sampled_at
     FROM counter_samples
 )
 SELECT

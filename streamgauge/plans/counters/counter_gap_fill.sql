@@ -9,7 +9,8 @@ WITH slots AS (
     GROUP BY ALL
 ),
 followed AS (
-    SELECT *, lead(slot, 1, slot + 1) OVER (PARTITION BY computer, counter_name ORDER BY slot) AS next
+    SELECT
+        *, lead(slot, 1, slot + 1) OVER (PARTITION BY computer, counter_name ORDER BY slot) AS next
     FROM slots
 ),
 grid AS (SELECT *, unnest(range(slot, least(next, slot + 13))) AS covered FROM followed)

@@ -28,9 +28,8 @@ def counter_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load multi-line JSON dumps of nested records into a flat, typed counter table."""
     folder = new_folder(spark, "counter-dumps")
-    table = VersionedTable(folder / "counters", utc_date("event_time"))
-    load_counter_dumps(read_table(spark, data_dir, "counter_files"), table, folder / "quarantine")
-    return table.read()
+    files = read_table(spark, data_dir, "counter_files")
+    return load_counter_dumps(files, folder / "counters", folder / "quarantine").drop("event_date")
 
 
 def counter_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from streamgauge.loads.agent_files import load_event_logs
 from streamgauge.operators import event_logs
 from streamgauge.sinks.job_log import job_logger
+from streamgauge.sinks.parquet import append_table
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.replay import LineReplay
 from streamgauge.sources.tables import read_table
-from streamgauge.storage.versioned import VersionedTable
 from streamgauge.storage.workspace import new_folder
 
 
@@ -18,20 +18,36 @@ def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "event-logs")
     files = LineReplay(_lines(spark, data_dir), F.lit(1), folder / "input")
     files.deliver_next()
-    table = VersionedTable(folder / "lifecycle", F.col("kind"))
     with job_logger(TelemetryStore(folder / "telemetry"), "event_log_ingest") as logger:
-        load_event_logs(files.source.read(), table, logger)
-    return table.read()
+        return load_event_logs(files.source.read(), folder / "lifecycle", logger)
 
 
 def event_log_observed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the plain and the packed shape of per-batch metrics into one long table."""
-    return event_logs.metric_rows(event_logs.parsed_log(_lines(spark, data_dir)))
+    return event_logs.metric_rows(event_logs.streaming_log(_lines(spark, data_dir)))
 
 
 def event_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every run's name, outcome, batches, rows and wall time from event logs alone."""
-    return event_logs.run_summaries(event_logs.parsed_log(_lines(spark, data_dir)))
+    return event_logs.run_summaries(event_logs.streaming_log(_lines(spark, data_dir)))
+
+
+def event_log_progress_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a progress table from event logs, for jobs that export no telemetry themselves."""
+    records = event_logs.progress_records(event_logs.streaming_log(_lines(spark, data_dir)))
+    return append_table(records, new_folder(spark, "progress")).select(
+        "run_id",
+        "batch_id",
+        "query_id",
+        "session_id",
+        "ts",
+        "batch_duration",
+        "num_input_rows",
+        "processed_rows_per_second",
+        F.col("duration_ms.addBatch").alias("add_batch_ms"),
+        F.get("sources.description", 0).alias("source_description"),
+        F.col("sink.description").alias("sink_description"),
+    )
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
 from streamgauge.functions.conventions import typed_dimensions
-from streamgauge.operators import progress as batches
-from streamgauge.operators import records, trips
+from streamgauge.operators import batches, records, trips
 from streamgauge.operators.joins import stacked
 from streamgauge.operators.json_lines import is_malformed, parsed_lines
 from streamgauge.operators.logs import TRACES
@@ -102,9 +101,9 @@ def trip_stream_schema_evolution(
     with _replayed(spark, data_dir, delivery) as job:
         job.replay.deliver_next()
         job.ingest.run(job.monitor, feed=job.replay.deliver_next)
-    paths = ("total_amount", "congestion_surcharge", "airport_fee", "meter.firmware", "meter.signal")
+    added_later = ("congestion_surcharge", "airport_fee", "meter.firmware", "meter.signal")
     return job.ingest.table().select(
-        "line_id", delivery.alias("delivery"), *_stored(job.ingest, *paths)
+        "line_id", delivery.alias("delivery"), *_stored(job.ingest, "total_amount", *added_later)
     )
 
 
@@ -117,9 +116,8 @@ def trip_stream_resume(
     batch has been written but nothing is committed.
     """
     with _replayed(spark, data_dir, delivery_number("landed_at", [cutoff])) as job:
-        is_last_line = F.col("line_id") == job.lines.agg(
-            F.max(F.when(F.col("landed_at") >= cutoff, F.col("line_id")))
-        ).first()[0]
+        later_lines = job.lines.where(F.col("landed_at") >= cutoff)
+        is_last_line = F.col("line_id") == later_lines.agg(F.max("line_id")).first()[0]
         crashing = replace(job.ingest, fatal_error=F.when(is_last_line, "recovery drill"))
         seen_after_run = []
         for run_no, ingest in enumerate([job.ingest, crashing, job.ingest, job.ingest], start=1):
@@ -132,11 +130,12 @@ def trip_stream_resume(
 
     run_numbers = spark.range(1, len(seen_after_run) + 1).selectExpr("int(id) as run_no")
     table_rows = F.count("line_id")
+    rows_before = F.lag(table_rows, default=0).over(Window.orderBy("run_no"))
     return (
         stacked(run_numbers, *seen_after_run)
         .groupBy("run_no")
         .agg(
-            (table_rows - F.lag(table_rows, 1, 0).over(Window.orderBy("run_no"))).alias("rows_added"),
+            (table_rows - rows_before).alias("rows_added"),
             table_rows.alias("table_rows"),
             F.count_distinct("line_id").alias("distinct_lines"),
             F.count_distinct("file_path").alias("files"),
@@ -158,7 +157,8 @@ def trip_stream_fatal_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("day").isin(job.replay.delivered), "failed")
         .otherwise("pending")
     )
-    landed = parsed_lines(job.lines, names=[]).select("landed_at", is_malformed().alias("malformed"))
+    parsed = parsed_lines(job.lines, names=[])
+    landed = parsed.select("landed_at", is_malformed().alias("malformed"))
     return (
         stacked(landed, job.ingest.table().select("landed_at", "line_id"))
         .groupBy(day.alias("day"), clock.utc_date("landed_at").alias("landed_date"))
@@ -167,7 +167,8 @@ def trip_stream_fatal_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("malformed").alias("malformed_lines"),
             F.count("line_id").alias("table_rows"),
         )
-        .select("landed_date", status.alias("status"), "line_count", "malformed_lines", "table_rows")
+        .withColumn("status", status)
+        .select("landed_date", "status", "line_count", "malformed_lines", "table_rows")
     )
 
 
@@ -196,7 +197,7 @@ def observed_approx_metrics(
     with _replayed(spark, data_dir, delivery_number("landed_at", cutoffs)) as job:
         job.ingest.learn_schema(job.lines)
         replace(job.ingest, metric=metric).run(job.monitor, feed=job.replay.deliver_next)
-    _, progress, _ = job.monitor.events()
+    progress = job.monitor.events().query_progress
     return (
         progress.select(batches.metric().alias("reported"))
         .selectExpr(

@@ -11,6 +11,11 @@ def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.dataset_closure(read_table(spark, data_dir, "query_progress"))
 
 
+def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long ago each dataset was written, and whether anybody has read it since."""
+    return lineage.freshness(read_table(spark, data_dir, "query_progress"))
+
+
 def failure_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each query that is down after a failure, find all queries that depend on it."""
     down = runs.down_queries(*read_tables(spark, data_dir, "run_starts", "run_ends"))

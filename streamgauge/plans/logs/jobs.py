@@ -11,9 +11,9 @@ from streamgauge.models.log_volume import forecast_volume
 from streamgauge.operators import logs, sketches
 from streamgauge.plans.backfill import backfilled
 from streamgauge.plans.periods import EXPORT_CUTOFFS, PURGE_TIME, SECOND_WEEK
+from streamgauge.sinks.parquet import append_table
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.tables import read_table
-from streamgauge.storage.versioned import VersionedTable
 from streamgauge.storage.workspace import new_folder
 from streamgauge.streaming import live_logs
 
@@ -50,9 +50,7 @@ def log_retention_purge(
     store = _exported(spark, data_dir)
     before = store.records()
     store.expire(as_of, {logs.TRACES: keep_traces, logs.EXCEPTIONS: keep_exceptions})
-    counts = VersionedTable(store.root / "purge_counts")
-    counts.append(logs.purge_report(before, store.records()))
-    return counts.read()
+    return append_table(logs.purge_report(before, store.records()), store.root / "purge_counts")
 
 
 def log_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,5 +12,6 @@ SELECT
     NULL::DOUBLE AS number_value
 FROM attributes
 UNION ALL
-SELECT record_id, key, 'body', if($kind(value) = 'number', NULL, value->>'$'), $double(value::VARCHAR)
+SELECT
+    record_id, key, 'body', if($kind(value) = 'number', NULL, value->>'$'), $double(value::VARCHAR)
 FROM in_body ANTI JOIN attributes USING (record_id, key)

@@ -8,8 +8,11 @@ WITH records AS (
     GROUP BY ALL
 )
 SELECT
-    CASE grouping(user_name, notebook_name) WHEN 0 THEN 'notebook' WHEN 1 THEN 'user' ELSE 'total' END
-        AS scope,
+    CASE grouping(user_name, notebook_name)
+        WHEN 0 THEN 'notebook'
+        WHEN 1 THEN 'user'
+        ELSE 'total'
+    END AS scope,
     user_name,
     notebook_name,
     count(*) AS records,

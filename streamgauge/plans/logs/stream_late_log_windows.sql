@@ -1,4 +1,6 @@
-WITH records AS (SELECT DISTINCT record_id, ts, exported_at, $hour(ts) AS hour_start FROM log_records)
+WITH records AS (
+    SELECT DISTINCT record_id, ts, exported_at, $hour(ts) AS hour_start FROM log_records
+)
 SELECT
     hour_start,
     count(*) FILTER (exported_at <= hour_start + INTERVAL 70 MINUTES) AS on_time_records,

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from streamgauge.functions.conventions import typed_dimensions
 from streamgauge.loads.totals import RunningTotals
 from streamgauge.models.batch_duration import fit_durations
+from streamgauge.models.metric_levels import flag_outliers
 from streamgauge.models.workloads import workload_classes
-from streamgauge.operators import progress, records, sketches
+from streamgauge.operators import batches, records, sketches
 from streamgauge.operators.logs import TRACES
 from streamgauge.plans.periods import EXPORT_CUTOFFS
 from streamgauge.sinks.telemetry import TelemetryStore
@@ -21,7 +22,7 @@ from streamgauge.storage.workspace import new_folder
 
 def run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every run's total rows, counted batches and both overall averages, and list them."""
-    totals = progress.run_totals(_progress(spark, data_dir))
+    totals = batches.run_totals(_progress(spark, data_dir))
     store = TelemetryStore(new_folder(spark, "telemetry"))
     store.export(records.summary_records(totals))
     return store.records(TRACES).select(*typed_dimensions(**dict(totals.dtypes)))
@@ -39,10 +40,10 @@ def progress_metric_rows(
 
 
 def progress_observed_metrics(
-    spark: SparkSession, data_dir: str, metric_name: str = progress.METRIC_NAME
+    spark: SparkSession, data_dir: str, metric_name: str = batches.METRIC_NAME
 ) -> DataFrame:
     """Extract a named metric from all progress records, as typed rows per batch."""
-    return progress.observed_metrics(_progress(spark, data_dir), metric_name)
+    return batches.observed_metrics(_progress(spark, data_dir), metric_name)
 
 
 def progress_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +65,12 @@ def progress_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_throughput_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each query's hourly batches, rows, busy time and rates."""
-    return progress.hourly_throughput(_progress(spark, data_dir))
+    return batches.hourly_throughput(_progress(spark, data_dir))
 
 
 def batch_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact daily percentiles of batch duration per query name, and the slowest batch."""
-    return progress.duration_percentiles(_progress(spark, data_dir))
+    return batches.duration_percentiles(_progress(spark, data_dir))
 
 
 def approx_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,28 +80,28 @@ def approx_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_phase_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each query's batch time goes, phase by phase."""
-    return progress.phase_breakdown(_progress(spark, data_dir))
+    return batches.phase_breakdown(_progress(spark, data_dir))
 
 
 def query_backlog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a run takes in rows faster than it processes them."""
-    return progress.backlog_episodes(_progress(spark, data_dir))
+    return batches.backlog_episodes(_progress(spark, data_dir))
 
 
 def progress_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that telemetry is complete: batch ids never reported, or reported by several runs."""
-    return progress.batch_id_gaps(_progress(spark, data_dir))
+    return batches.batch_id_gaps(_progress(spark, data_dir))
 
 
 def source_offset_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find batches that don't read on from the batch before, a sign of skipped or re-read input."""
-    return progress.offset_breaks(_progress(spark, data_dir))
+    return batches.offset_breaks(_progress(spark, data_dir))
 
 
 def cluster_feature_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each query name's speed across cluster features, to see which one it needs."""
     sessions = read_table(spark, data_dir, "app_sessions")
-    return progress.feature_throughput(_progress(spark, data_dir), sessions)
+    return batches.feature_throughput(_progress(spark, data_dir), sessions)
 
 
 def query_status_upsert(
@@ -112,12 +113,12 @@ def query_status_upsert(
     """Upsert each query's latest state and totals from deliveries, the second of them twice."""
     table = VersionedTable(new_folder(spark, "query-status"), bucket_of("query_id", buckets))
     status = RunningTotals(
-        table, ["run_id", "batch_id"], progress.status_updates, progress.combine_status
+        table, ["run_id", "batch_id"], batches.status_updates, batches.combine_status
     )
-    batches = _progress(spark, data_dir).select(
+    progress = _progress(spark, data_dir).select(
         "run_id", "batch_id", "query_id", "query_name", "ts", "num_input_rows", "exported_at"
     )
-    sent = deliveries(batches, "exported_at", cutoffs)
+    sent = deliveries(progress, "exported_at", cutoffs)
     for delivery in sent + sent[1:2]:
         status.apply(delivery)
     return table.read()
@@ -128,6 +129,11 @@ def batch_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_durations(_progress(spark, data_dir))
 
 
+def observed_metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag batches whose observed mean is far from their query's usual one, a sign of bad data."""
+    return flag_outliers(_progress(spark, data_dir))
+
+
 def query_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort queries into four workload classes by batch size and duration."""
     return workload_classes(_progress(spark, data_dir))

@@ -11,7 +11,7 @@ from streamgauge.operators import logs, records, runs
 from streamgauge.plans.backfill import backfilled
 from streamgauge.plans.periods import SECOND_WEEK
 from streamgauge.sinks.telemetry import TelemetryStore
-from streamgauge.sources.tables import read_tables
+from streamgauge.sources.tables import read_table, read_tables
 from streamgauge.storage.history import History
 from streamgauge.storage.workspace import materialize, new_folder
 from streamgauge.streaming import live_runs
@@ -44,6 +44,16 @@ def query_restart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.restart_history(*read_tables(spark, data_dir, "run_starts", "run_ends"))
 
 
+def query_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each query's availability and its mean time to recover from a crash."""
+    return runs.availability(*read_tables(spark, data_dir, "run_starts", "run_ends"))
+
+
+def run_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group crashed runs by their innermost exception, to see which fault is worth fixing."""
+    return runs.root_causes(read_table(spark, data_dir, "run_ends"))
+
+
 def query_crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find queries that fail again and again shortly after each restart."""
     return runs.crash_loops(*read_tables(spark, data_dir, "run_starts", "run_ends"))

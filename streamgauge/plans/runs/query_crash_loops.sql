@@ -12,7 +12,8 @@ WITH runs AS (
     WINDOW attempts AS (PARTITION BY starts.query_id ORDER BY ts, run_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (NOT continues) OVER (PARTITION BY query_id ORDER BY ts, run_id) AS loop
+    SELECT
+        *, count(*) FILTER (NOT continues) OVER (PARTITION BY query_id ORDER BY ts, run_id) AS loop
     FROM runs
 )
 SELECT

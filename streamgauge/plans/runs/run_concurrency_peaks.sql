@@ -3,7 +3,9 @@ WITH runs AS (
     FROM (SELECT DISTINCT * FROM run_starts) JOIN (SELECT DISTINCT * FROM run_ends) USING (run_id)
     WHERE seen_at > ts
 ),
-instants AS (SELECT hour_start, ts AS instant FROM runs UNION SELECT hour_start, hour_start FROM runs),
+instants AS (
+    SELECT hour_start, ts AS instant FROM runs UNION SELECT hour_start, hour_start FROM runs
+),
 levels AS (
     SELECT instants.*, count(*) AS active, count(*) FILTER (ts = instant) AS starts
     FROM instants JOIN runs ON ts <= instant AND instant < seen_at

@@ -1,8 +1,8 @@
-"""Jobs that report on `app_sessions`."""
+"""Jobs that report on sessions, and on how well their exporters deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.operators import sessions
+from streamgauge.operators import exporters, sessions
 from streamgauge.sources.tables import read_table, read_tables
 
 
@@ -11,6 +11,12 @@ def user_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.table_name_clashes(read_table(spark, data_dir, "app_sessions"))
 
 
+def telemetry_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each feed and day how late and how often the exporters deliver its records."""
+    feeds = ("log_records", "query_progress", "counter_samples")
+    return exporters.delivery_quality(*read_tables(spark, data_dir, *feeds))
+
+
 def session_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one health line per session: its logs, runs, processed rows and uploads."""
     activity = ("log_records", "run_starts", "run_ends", "query_progress", "metric_uploads")

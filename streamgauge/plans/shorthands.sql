@@ -86,8 +86,10 @@ nullif(regexp_extract(@x, '(?s)^[^\[]*\[(/.*)\]$', 1), '')
         $iso_time(j->>'tpep_dropoff_datetime') AS dropoff,
         CASE
             WHEN j IS NULL AND NOT is_blank THEN 'malformed'
-            WHEN pickup IS NULL AND (j->>'tpep_pickup_datetime') IS NOT NULL THEN 'bad_pickup_time'
-            WHEN dropoff IS NULL AND (j->>'tpep_dropoff_datetime') IS NOT NULL THEN 'bad_dropoff_time'
+            WHEN pickup IS NULL AND (j->>'tpep_pickup_datetime') IS NOT NULL
+                THEN 'bad_pickup_time'
+            WHEN dropoff IS NULL AND (j->>'tpep_dropoff_datetime') IS NOT NULL
+                THEN 'bad_dropoff_time'
         END AS reason
     FROM (SELECT *, $object(body) AS j FROM @x)
 )
@@ -111,7 +113,10 @@ nullif(regexp_extract(@x, '(?s)^[^\[]*\[(/.*)\]$', 1), '')
 -- $upload_elements
 (
     SELECT *, generate_subscripts(items, 1)::INTEGER AS row_no, unnest(items) AS j
-    FROM (SELECT upload_id, stream_name, sent_at, $objects(body) AS items FROM (SELECT DISTINCT * FROM @x))
+    FROM (
+        SELECT upload_id, stream_name, sent_at, $objects(body) AS items
+        FROM (SELECT DISTINCT * FROM @x)
+    )
 )
 
 -- $first_events

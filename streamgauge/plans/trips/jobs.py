@@ -15,6 +15,7 @@ from streamgauge.operators import json_profile, trips
 from streamgauge.operators.joins import stacked
 from streamgauge.plans.periods import WEEKLY_CUTOFFS
 from streamgauge.sinks.job_log import job_logger, logging_failure
+from streamgauge.sinks.parquet import append_table
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.replay import deliveries, restore_lines
 from streamgauge.sources.tables import read_table
@@ -75,9 +76,8 @@ def trip_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the schema's history: which file brought which fields, in which version."""
-    schema_location = VersionedTable(new_folder(spark, "schema"), utc_date("landed_at"))
-    schema_location.append(json_profile.schema_history(_lines(spark, data_dir)))
-    return schema_location.read()
+    history = json_profile.schema_history(_lines(spark, data_dir))
+    return append_table(history, new_folder(spark, "schema"))
 
 
 def trip_field_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:

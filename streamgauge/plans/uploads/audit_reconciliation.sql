@@ -19,5 +19,6 @@ SELECT DISTINCT ON (upload_id, row_no)
         WHEN reported_rows = num_input_rows THEN 'agrees'
         ELSE 'differs'
     END AS status
-FROM claims LEFT JOIN query_progress AS batches ON batches.query_id = claims.query_id AND ts = reported_at
+FROM claims
+LEFT JOIN query_progress AS batches ON batches.query_id = claims.query_id AND ts = reported_at
 ORDER BY batch_id DESC, run_id DESC

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.functions.clock import utc_date
 from streamgauge.loads import custom_tables
 from streamgauge.operators import uploads
 from streamgauge.operators.records import AUDIT_STREAM
@@ -25,7 +24,7 @@ def metric_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse every upload and say why, keeping the refused ones in quarantine."""
-    quarantine = VersionedTable(new_folder(spark, "refused-uploads"), utc_date("sent_at"))
+    quarantine = new_folder(spark, "refused-uploads")
     return custom_tables.issue_receipts(*_uploads_and_rules(spark, data_dir), quarantine)
 
 

@@ -4,7 +4,8 @@ cells AS (
     SELECT upload_id, row_no, column_name, stream_name, column_type, value->>'$' AS sent
     FROM elements
     JOIN rule_columns USING (stream_name)
-    LEFT JOIN (SELECT * RENAME (key AS column_name) FROM members) USING (upload_id, row_no, column_name)
+    LEFT JOIN (SELECT * RENAME (key AS column_name) FROM members)
+        USING (upload_id, row_no, column_name)
     WHERE declared_at <= sent_at
 ),
 typed AS (

@@ -19,7 +19,7 @@ SELECT
         WHEN count($any_time(value->>'$')) THEN 'timestamp'
         ELSE 'string'
     END,
-    (last_ordinal + row_number() OVER (PARTITION BY stream_name ORDER BY min(sent_at), key))::INTEGER,
+    (last_ordinal + row_number() OVER (PARTITION BY stream_name ORDER BY min(sent_at), key))::INT,
     true
 FROM members JOIN rules USING (stream_name)
 WHERE NOT list_contains(declared, lower(key))

@@ -58,6 +58,10 @@ class TelemetryStore:
         if any(map(has_expired_records, self._logs.snapshot().partitions)):
             self._logs.rewrite(has_expired_records, survivors)
 
+    def compact(self, max_folders: int = 8) -> None:
+        """Merge the small files of the days to which more than that many exports have added."""
+        self._logs.compact(max_folders)
+
     def reclaimable_folders(self) -> list[str]:
         """The folders of expired and rewritten days, for storage housekeeping to delete."""
         return self._logs.unreferenced_folders()

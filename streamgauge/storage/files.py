@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Literal
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,16 @@ class Location:
         draft.move_to(self)
 
     def write_rows(
-        self, rows: DataFrame, *partitions: str, file_format: str = "parquet", **options: str
+        self,
+        rows: DataFrame,
+        *partitions: str,
+        file_format: str = "parquet",
+        mode: Literal["error", "append"] = "error",
+        **options: str,
     ) -> None:
-        """Have Spark write the rows to this new folder, with a subfolder per partition value."""
+        """Have Spark write the rows to this folder, with a subfolder per partition value."""
         with default_settings(self.spark, _WRITE_SETTINGS):
-            rows.write.save(self.path, file_format, partitionBy=partitions, **_NO_MARKER, **options)
+            rows.write.save(self.path, file_format, mode, partitions, **_NO_MARKER, **options)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. Nothing is ever overwritten."""

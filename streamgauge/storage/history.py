@@ -1,6 +1,7 @@
 """A folder of numbered JSON documents, of which the highest is current."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from streamgauge.storage.files import Location
@@ -13,15 +14,24 @@ class History:
         self.folder = folder
 
     def latest_version(self) -> int:
-        """The highest version, or 0 before the first."""
-        return max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
+        """The highest version, or 0 before the first.
+
+        A stream adds a version with every batch, so the folder is searched and never listed.
+        """
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        first_missing = bisect_left(
+            range(beyond), True, beyond // 2 + 1, key=lambda number: not self._file(number).exists()
+        )
+        return first_missing - 1
 
     def read(self, version: int) -> Any:
         """The document as of that version."""
         return json.loads(self._file(version).read_text())
 
     def publish(self, version: int, document: Any) -> None:
-        """Add a version. Raises `FileExistsError` if another writer got there first."""
+        """Add the next version. Raises `FileExistsError` if another writer got there first."""
         self._file(version).publish_text(json.dumps(document))
 
     def _file(self, version: int) -> Location:

@@ -96,13 +96,20 @@ class VersionedTable:
         if self.snapshot().partitions:
             touched = set(rows.agg(F.collect_set(self.label)).first()[0])
         self.rewrite(
-            touched.__contains__,
+            lambda label: label in touched,
             lambda stored: combine(rows if stored is None else rows.unionByName(stored)),
             **notes,
         )
 
+    def compact(self, max_folders: int = 8) -> None:
+        """Rewrite the partitions that many small appends have scattered over more folders."""
+        partitions = self.snapshot().partitions
+        scattered = {label for label, names in partitions.items() if len(names) > max_folders}
+        if scattered:
+            self.rewrite(lambda label: label in scattered, lambda stored: stored)
+
     def unreferenced_folders(self) -> list[str]:
-        """Folders outside the current version, which storage housekeeping may reclaim."""
+        """Folders outside the current version. Unless a job is using the table, they can go."""
         in_use = {name for names in self.snapshot().partitions.values() for name in names}
         written = [
             name

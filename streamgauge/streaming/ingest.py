@@ -115,8 +115,8 @@ class JsonIngest:
 
     def table(self) -> DataFrame:
         """The rows committed so far, with all columns. Older rows read newer columns as null."""
-        target = self.locations.target
-        return target.spark.read.schema(self.schema().struct(self.source.origin)).parquet(target.path)
+        target, columns = self.locations.target, self.schema().struct(self.source.origin)
+        return target.spark.read.schema(columns).parquet(target.path)
 
     def _store(self, wider: TrackedSchema) -> bool:
         is_new = wider != self.schema()

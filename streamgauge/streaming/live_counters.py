@@ -36,8 +36,8 @@ class CpuAlerts(LiveTable):
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         def recomputed(stored: DataFrame | None, first_day: date) -> DataFrame:
             is_redone = F.col("ts") >= datetime.combine(first_day, time(), UTC)
-            readings = self.journal().where(is_redone)
-            samples = readings.selectExpr("computer", "ts", "sample_id", "cpu_percent", "1L as weight")
+            readings = self.journal().select("computer", "ts", "sample_id", "cpu_percent")
+            samples = readings.where(is_redone).withColumn("weight", F.lit(1).cast("bigint"))
             if stored is not None:
                 digests = stored.select("computer", F.inline("digests"))
                 samples = samples.unionByName(digests.where(~is_redone))
@@ -49,7 +49,7 @@ class CpuAlerts(LiveTable):
         return self.table.read().drop("digests")
 
     def _alerts(self, samples: DataFrame) -> DataFrame:
-        """Every low sample ends an episode; an episode with a high sample is an alert from there."""
+        """Every low sample ends an episode, which is an alert from its first high sample on."""
         is_low = F.col("cpu_percent") <= self.resolve_at
         is_high = F.col("cpu_percent") >= self.fire_at
         in_order = with_preceding(
@@ -122,7 +122,7 @@ class ComputerSilences(LiveTable):
         self.rewrite_since(fresh, clock.utc_date("ts"), with_new_heartbeats, **notes)
 
     def read(self) -> DataFrame:
-        """A computer's last spell counts as followed by silence up to the latest heartbeat of all."""
+        """After its last spell, a computer counts as silent up to the latest heartbeat of all."""
         last_spells = self.table.read(lambda label: label == UNDATED)
         now = last_spells.agg(F.max("silent_from")).scalar()
         return (

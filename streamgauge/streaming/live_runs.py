@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
+from streamgauge.operators.batches import metric_figures
 from streamgauge.operators.joins import stacked
-from streamgauge.operators.progress import metric_figures
 from streamgauge.storage.files import Location
 from streamgauge.storage.versioned import bucket_of
 from streamgauge.streaming.copies import DEFAULT_MEMORY, without_copies
@@ -30,7 +30,9 @@ class RunSummaries(LiveTable):
     ):
         events = stacked(
             run_starts.selectExpr("'started' as kind", "run_id", "query_name", "ts as started_at"),
-            progress.select(F.lit("progress").alias("kind"), "run_id", "batch_id", *metric_figures()),
+            progress.select(
+                F.lit("progress").alias("kind"), "run_id", "batch_id", *metric_figures()
+            ),
             run_ends.selectExpr(
                 "'terminated' as kind", "run_id", "seen_at", "exception_text is not null as failed"
             ),
@@ -45,8 +47,9 @@ class RunSummaries(LiveTable):
             "num_batches": "bigint(avg_value is not null)",
             "sum_of_means": "coalesce(avg_value, 0)",
         }
+        increments = (f"{definition} as {name}" for name, definition in totals.items())
         self.table.merge(
-            fresh.selectExpr("run_id", *facts, *(f"{sql} as {name}" for name, sql in totals.items())),
+            fresh.selectExpr("run_id", *facts, *increments),
             lambda rows: rows.groupBy("run_id").agg(
                 *(F.max(name).alias(name) for name in facts),
                 *(F.sum(name).alias(name) for name in totals),

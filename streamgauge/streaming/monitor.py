@@ -1,24 +1,20 @@
 """Running streaming queries while capturing their start, progress and termination as tables.
 
-A Python `StreamingQueryListener` would need a callback port, and would mix the events of all
-queries in the session. The monitor asks only its own query for reports, and spools them to
-shared storage, from where the operators for archived telemetry take over.
+The monitor asks its own query for reports. So unlike a listener it needs no callback port, and
+never sees the other queries of the session.
 """
 
 import json
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamgauge.session import default_settings
-from streamgauge.sources.tables import SCHEMAS
 from streamgauge.storage.files import Location
+from streamgauge.streaming.events import EventSpool, QueryEvents, now_text
 
 STREAM_SETTINGS = {
     # Far more reports than a query can make between two polls.
@@ -34,7 +30,6 @@ STREAM_SETTINGS = {
 }
 
 POLL_SECONDS = 1.0
-SPOOL_SIZE = 500
 
 
 class LostReportError(RuntimeError):
@@ -52,11 +47,7 @@ class QueryMonitor:
         self.after_batches = after_batches
         self.batches = 0
         self._last_batch_id: int | None = None
-        self._unspooled: dict[str, list[dict]] = {
-            "run_starts": [],
-            "query_progress": [],
-            "run_ends": [],
-        }
+        self._spool = EventSpool(folder)
 
     def drain(self, writer: DataStreamWriter, feed: Callable[[], bool] | None = None) -> None:
         """Run the query until its input is drained.
@@ -85,46 +76,42 @@ class QueryMonitor:
                     return
                 self._poll(query)
 
-    def events(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The captured starts, progress records and ends, with the archived tables' columns."""
-        starts, progress, ends = (self._table(name) for name in self._unspooled)
-        return starts, progress, ends
+    def events(self) -> QueryEvents:
+        """The captured starts, progress records and ends."""
+        return self._spool.tables()
 
     @contextmanager
     def _watching(self, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-        spark, started_at = self.folder.spark, _now()
+        spark, started_at = self.folder.spark, now_text()
         # A stream keeps its first partition count for life, and no adaptive planning corrects it.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with default_settings(spark, STREAM_SETTINGS | partitions):
             query = writer.start()
-        identity = {"run_id": str(query.runId), "query_id": str(query.id)}
         self._last_batch_id = None
-        self._note("run_starts", {**identity, "query_name": query.name, "ts": started_at})
-        failure: dict[str, str | None] = {}
+        self._spool.started(query.runId, query.id, query.name, started_at)
+        exception_text = error_class = None
         try:
             yield query
         except BaseException as error:
-            failure["exception_text"] = f"{type(error).__name__}: {error}"
-            if isinstance(error, PySparkException):
-                failure["error_class"] = error.getCondition()
+            exception_text = f"{type(error).__name__}: {error}"
+            error_class = error.getCondition() if isinstance(error, PySparkException) else None
             raise
         finally:
             query.stop()
-            self._note("run_ends", {**identity, **failure, "seen_at": _now()})
             try:
                 self._poll(query)
             finally:
-                self._spool()
+                self._spool.terminated(query.runId, query.id, exception_text, error_class)
 
     def _poll(self, query: StreamingQuery) -> None:
-        batches_before = self.batches
-        for report in self._new_reports(query):
+        reports = self._new_reports(query)
+        for report in reports:
             previous, self._last_batch_id = self._last_batch_id, report["batchId"]
             if previous is not None and report["batchId"] != previous + 1:
-                raise LostReportError(f"no reports between batch {previous} and {report['batchId']}")
-            self._note("query_progress", _progress_record(report))
+                raise LostReportError(f"the report of batch {previous + 1} is gone")
+            self._spool.progressed(report)
             self.batches += 1
-        if self.batches > batches_before:
+        if reports:
             self.after_batches()
 
     def _new_reports(self, query: StreamingQuery) -> list[dict]:
@@ -138,54 +125,3 @@ class QueryMonitor:
             if "addBatch" in report["durationMs"]:
                 reports.append(report)
         return reports[::-1]
-
-    def _note(self, table: str, event: dict) -> None:
-        self._unspooled[table].append(event)
-        if len(self._unspooled[table]) >= SPOOL_SIZE:
-            self._spool()
-
-    def _spool(self) -> None:
-        for table, events in self._unspooled.items():
-            if events:
-                lines = "\n".join(map(json.dumps, events))
-                (self.folder / table / f"{uuid4().hex}.json").publish_text(lines)
-                events.clear()
-
-    def _table(self, name: str) -> DataFrame:
-        (self.folder / name).make_folder()
-        return self.folder.spark.read.schema(SCHEMAS[name]).json((self.folder / name).path)
-
-
-def _now() -> str:
-    return datetime.now(UTC).isoformat()
-
-
-def _progress_record(report: dict) -> dict:
-    """Spark's progress report in the columns of the archived progress table."""
-    return {
-        "run_id": report["runId"],
-        "batch_id": report["batchId"],
-        "query_id": report["id"],
-        "query_name": report.get("name"),
-        "ts": report["timestamp"],
-        "exported_at": _now(),
-        "batch_duration": report["batchDuration"],
-        "num_input_rows": report["numInputRows"],
-        "input_rows_per_second": report.get("inputRowsPerSecond"),
-        "processed_rows_per_second": report.get("processedRowsPerSecond"),
-        "duration_ms": report["durationMs"],
-        "sources": [
-            {
-                "description": source["description"],
-                "start_offset": source.get("startOffset"),
-                "end_offset": source.get("endOffset"),
-                "num_input_rows": source["numInputRows"],
-            }
-            for source in report["sources"]
-        ],
-        "sink": {
-            "description": report["sink"]["description"],
-            "num_output_rows": report["sink"]["numOutputRows"],
-        },
-        "observed_metrics": report.get("observedMetrics", {}),
-    }

@@ -45,6 +45,19 @@ def run_monitored_ingest(
     return ingest
 
 
+def resume_monitored_ingest(
+    source: LandingFolder,
+    locations: IngestLocations,
+    store: TelemetryStore,
+    labels: records.AuditLabels = records.AuditLabels(),
+) -> JsonIngest:
+    """Stream only the files that earlier calls on these locations haven't seen, and audit that."""
+    with job_logger(store, JOB_NAME) as logger:
+        ingest = trip_ingest(source, locations, logger)
+        run_and_publish(ingest, store, labels=labels)
+    return ingest
+
+
 def trip_ingest(
     source: LandingFolder, locations: IngestLocations, logger: logging.Logger
 ) -> JsonIngest:
@@ -107,8 +120,7 @@ def upload_audit(
     """
     if not monitor.batches:
         return
-    _, progress, _ = monitor.events()
-    row = records.query_audit_rows(progress, table_name, labels)
+    row = records.query_audit_rows(monitor.events().query_progress, table_name, labels)
     try:
         store.upload(records.AUDIT_STREAM, row, dated_by="TimeGenerated")
     except Exception:

@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.operators.progress import METRIC_NAME
+from streamgauge.operators.batches import METRIC_NAME
 
 
 def count_and_mean(value: Column | str) -> dict[str, Column]:

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from streamgauge.operators import progress as batches
 from streamgauge.operators import records, runs
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.rate import DEFAULT_ROWS_PER_SECOND, counting_stream
@@ -50,7 +49,7 @@ def watch_stream(
         events = monitor.events()
         logged = records.event_records(*events, records.MEAN_VALUE_WORDING)
         if summarize:
-            logged = logged.unionByName(records.summary_records(run_summaries(*events)))
+            logged = logged.unionByName(records.summary_records(runs.summaries(*events)))
         store.export(logged)
 
 
@@ -63,14 +62,3 @@ def watch_counting_stream(
     """Watch a live counting stream for a while: a check that telemetry flows end to end."""
     stream = counting_stream(store.root.spark, rows_per_second)
     watch_stream(stream, store, sink=sink, seconds=seconds)
-
-
-def run_summaries(run_starts: DataFrame, progress: DataFrame, run_ends: DataFrame) -> DataFrame:
-    """Each captured run's identity, totals and duration. A run without batches has zeros."""
-    durations = runs.lifecycle(run_starts, progress, run_ends).select("run_id", "total_time_taken")
-    return (
-        run_starts.select("run_id", "query_name", "query_id")
-        .join(batches.run_totals(progress), "run_id", "left")
-        .fillna(0, ["total_rows", "num_batches", "overall_avg_value"])
-        .join(durations, "run_id")
-    )

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import utc_date
 from streamgauge.operators import counters, event_logs
-from streamgauge.operators.json_lines import is_malformed
+from streamgauge.operators.json_lines import is_malformed, parsed_lines
 from streamgauge.sinks.parquet import append_table
 from streamgauge.storage.files import Location
 
@@ -26,12 +26,11 @@ def load_counter_dumps(files: DataFrame, table: Location, quarantine: Location)
 def load_event_logs(lines: DataFrame, table: Location, logger: logging.Logger) -> DataFrame:
     """Append the lifecycle events in event-log lines to a table by `kind`, and return the table.
 
-    Broken lines are counted on the way and logged.
+    Broken lines fail nothing; their number is logged.
     """
-    observation = Observation()
+    events = event_logs.lifecycle_events(lines)
+    stored = append_table(events, table, "kind")
     figures = (F.count("*").alias("lines"), F.count_if(is_malformed()).alias("malformed_lines"))
-    log = event_logs.parsed_log(lines).observe(observation, *figures)
-    stored = append_table(event_logs.lifecycle_events(log), table, "kind")
-    counts = observation.get
+    counts = parsed_lines(lines, names=[]).agg(*figures).first().asDict()
     logger.info("%(lines)d lines read, %(malformed_lines)d malformed", counts, extra=counts)
     return stored

@@ -36,7 +36,7 @@ class RunningTotals:
         """Merge the records that no earlier delivery had into the partitions that they touch."""
         current = self.table.snapshot()
         ledgers = current.notes.get("ledgers", [])
-        fresh = delivery.distinct()
+        fresh = delivery.dropDuplicates(self.identity)
         if overlapping := self._overlapping(ledgers, delivery):
             fresh = fresh.join(self._read(overlapping, delivery), self.identity, "anti")
 

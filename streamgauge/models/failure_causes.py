@@ -23,6 +23,7 @@ def rank_causes(
     samples: DataFrame,
     sessions: DataFrame,
     lookback_seconds: int = 15 * clock.MINUTE,
+    upstream_lookback_seconds: int = 6 * clock.HOUR,
 ) -> DataFrame:
     """For each failed run, the causes of which there were signs shortly before, likeliest first.
 
@@ -30,17 +31,18 @@ def rank_causes(
     runs that finished cleanly. A cause's `score` is its likelihood ratio: how many times more
     often failed runs than clean ones show at least that grade of signs. A failure without any
     sign is 'unexplained'. Stops for a schema change explain themselves and are left out.
+
+    Trouble takes its time to flow downstream, so upstream failures have a lookback of their own.
     """
     outcomes = runs.outcomes(run_ends, "query_id", "session_id")
     ended = materialize(outcomes.where("status != 'schema_change'"))
-    datasets = lineage.flows(progress)
-    watched = with_recent_events(
-        _subjects(ended, datasets, sessions),
-        _signs(ended, datasets, progress, records, samples),
-        "subject",
-        lookback_seconds,
-        sums=["signs"],
-        latest=["last_sign"],
+    watched = stacked(
+        _with_signs(
+            _own_subjects(ended, sessions),
+            _own_signs(progress, records, samples),
+            lookback_seconds,
+        ),
+        _with_upstream_failures(ended, lineage.flows(progress), upstream_lookback_seconds),
     )
     evidence = materialize(
         watched.where("signs > 0")
@@ -75,59 +77,60 @@ def _subject(cause: str, name: str) -> Column:
     return F.expr(f"struct('{cause}' as cause, string({name}) as name) as subject")
 
 
-def _subjects(ended: DataFrame, datasets: DataFrame, sessions: DataFrame) -> DataFrame:
-    """For each ended run, the things whose recent trouble could have brought it down."""
-    run = ("run_id", "status", F.col("seen_at").alias("ts"))
-    # A query that reads its own output isn't its own upstream.
-    inputs = datasets.drop("sink").dropna().subtract(datasets.drop("source"))
-    reading = lookup(ended, inputs, ["query_id"], ["run_id"], "inner")
+def _watching(ended: DataFrame, cause: str, name: str) -> DataFrame:
+    """Each ended run with a subject whose recent trouble could have brought it down."""
+    return ended.select("run_id", "status", F.col("seen_at").alias("ts"), _subject(cause, name))
+
+
+def _signs(sightings: DataFrame, cause: str, name: str, detail: Column) -> DataFrame:
+    """Each sighting as a sign of trouble, with its subject, its time and a line about it."""
+    return sightings.select(
+        _subject(cause, name),
+        "ts",
+        F.struct("ts", detail.alias("detail")).alias("last_sign"),
+        F.lit(1).alias("signs"),
+    )
+
+
+def _with_signs(watching: DataFrame, signs: DataFrame, seconds: int) -> DataFrame:
+    return with_recent_events(
+        watching, signs, "subject", seconds, sums=["signs"], latest=["last_sign"]
+    )
+
+
+def _own_subjects(ended: DataFrame, sessions: DataFrame) -> DataFrame:
     hosted = lookup(ended, sessions.select("session_id", "computer"), ["session_id"], ["run_id"])
     return stacked(
-        reading.select(*run, _subject("upstream_failure", "source")),
-        hosted.select(*run, _subject("host_overload", "computer")),
-        ended.select(*run, _subject("backlog", "run_id")),
-        ended.select(*run, _subject("log_warnings", "session_id")),
+        _watching(hosted, "host_overload", "computer"),
+        _watching(ended, "backlog", "run_id"),
+        _watching(ended, "log_warnings", "session_id"),
     )
 
 
-def _signs(
-    ended: DataFrame,
-    datasets: DataFrame,
-    progress: DataFrame,
-    records: DataFrame,
-    samples: DataFrame,
-) -> DataFrame:
-    """Every sign of trouble, with its subject, its time and a line that describes it."""
-    outputs = datasets.select("query_id", "sink").dropna().distinct()
-    failures = ended.where("status = 'failed'").withColumnRenamed("seen_at", "ts")
-    sightings = [
-        (
-            lookup(failures, outputs, ["query_id"], ["run_id"], "inner"),
-            _subject("upstream_failure", "sink"),
-            F.format_string("query %s failed while writing %s", "query_id", "sink"),
-        ),
-        (
-            counters.cpu_readings(samples).where(f"cpu_percent >= {OVERLOAD_PERCENT}").distinct(),
-            _subject("host_overload", "computer"),
-            F.format_string("%s was at %.1f percent CPU", "computer", "cpu_percent"),
-        ),
-        (
-            batches.once(progress.where(batches.is_behind()), "ts"),
-            _subject("backlog", "run_id"),
-            F.format_string("batch %d fell behind its input", "batch_id"),
-        ),
-        (
-            logs.once(records.where(has_level("warning")), "session_id", "ts", "message"),
-            _subject("log_warnings", "session_id"),
-            F.col("message"),
-        ),
-    ]
+def _own_signs(progress: DataFrame, records: DataFrame, samples: DataFrame) -> DataFrame:
+    overloads = counters.cpu_readings(samples).where(F.col("cpu_percent") >= OVERLOAD_PERCENT)
+    overload = F.format_string("%s was at %.1f percent CPU", "computer", "cpu_percent")
+    behind = batches.once(progress.where(batches.is_behind()), "ts")
+    warnings = logs.once(records.where(has_level("warning")), "session_id", "ts", "message")
     return stacked(
-        *(
-            rows.select(subject, "ts", F.struct("ts", detail.alias("detail")).alias("last_sign"))
-            for rows, subject, detail in sightings
-        )
-    ).withColumn("signs", F.lit(1))
+        _signs(overloads.distinct(), "host_overload", "computer", overload),
+        _signs(behind, "backlog", "run_id", F.format_string("batch %d fell behind", "batch_id")),
+        _signs(warnings, "log_warnings", "session_id", F.col("message")),
+    )
+
+
+def _with_upstream_failures(ended: DataFrame, datasets: DataFrame, seconds: int) -> DataFrame:
+    outputs = datasets.select("query_id", "sink").dropna().distinct()
+    # A query that reads its own output isn't its own upstream.
+    inputs = datasets.select("query_id", "source").dropna().subtract(outputs)
+    reading = lookup(ended, inputs, ["query_id"], ["run_id"], "inner")
+    writing = lookup(ended.where("status = 'failed'"), outputs, ["query_id"], ["run_id"], "inner")
+    failure = F.format_string("query %s failed while writing %s", "query_id", "sink")
+    return _with_signs(
+        _watching(reading, "upstream_failure", "source"),
+        _signs(writing.withColumnRenamed("seen_at", "ts"), "upstream_failure", "sink", failure),
+        seconds,
+    )
 
 
 def _likelihood_ratios(evidence: DataFrame, ended: DataFrame) -> DataFrame:

@@ -58,14 +58,16 @@ def _drafts(messages: DataFrame, min_values: int) -> DataFrame:
     level = """coalesce(
         get(filter(common, (entry, at) -> entry.count = get(common, at + 1).count), 0).count,
         get(common, 0).count)"""
-    fixed = "coalesce(sort_array(filter(common, entry -> entry.count >= level).place), array())"
+    # A message that has no word in common with others is a constant: all of its words are fixed.
+    places = "transform(words, (word, place) -> place)"
+    fixed = f"coalesce(sort_array(filter(common, entry -> entry.count >= level).place), {places})"
     return (
         messages.join(counted, "digest", "left")
         .transform(computed_once, "level", F.expr(level))
         .withColumn("fixed", F.expr(fixed))
         .selectExpr(
             *messages.columns,
-            "array_except(transform(words, (word, place) -> place), fixed) as suspected",
+            f"array_except({places}, fixed) as suspected",
             "xxhash64(shape, fixed, transform(fixed, place -> words[place])) as draft",
         )
     )

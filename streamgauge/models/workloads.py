@@ -55,7 +55,7 @@ def workload_classes(progress: DataFrame, classes: int = 4) -> DataFrame:
 
     def centre(axis: int) -> Column:
         coordinates = F.lit([centres[label][axis] for label in ranked]).cast("array<double>")
-        return F.element_at(coordinates, F.col("cluster_no"))
+        return F.get(coordinates, F.col("cluster_no") - 1)
 
     return points.withColumn("cluster_no", number).withColumns(
         {"centre_rows": centre(0), "centre_duration": centre(1)}

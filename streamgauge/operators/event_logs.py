@@ -47,32 +47,20 @@ SINK_FIELDS = {
 }
 
 
-def parsed_log(lines: DataFrame) -> DataFrame:
-    """Event-log lines with their `record`: the form that the other operators here start from."""
-    return parsed_lines(lines, ["Event", "progress"])
-
-
-def streaming_log(lines: DataFrame) -> DataFrame:
-    """Like `parsed_log`, but without parsing the mass of lines about jobs, stages and tasks."""
-    # Only a Unicode escape could hide the class name from a plain search.
-    body = F.col("body")
-    return parsed_log(lines.where(body.contains("$Query") | body.contains("\\u")))
-
-
-def lifecycle_events(log: DataFrame) -> DataFrame:
+def lifecycle_events(lines: DataFrame) -> DataFrame:
     """One typed row per started, progress and terminated event."""
-    return _first_events(log, session_id=F.col("session_id"), **_typed(*EVENT_FIELDS)).select(
+    return _first_events(lines, session_id=F.col("session_id"), **_typed(*EVENT_FIELDS)).select(
         "line_id", "session_id", "kind", *EVENT_FIELDS
     )
 
 
-def run_summaries(log: DataFrame) -> DataFrame:
+def run_summaries(lines: DataFrame) -> DataFrame:
     """Each run's name, outcome, batches, rows and wall time.
 
     Terminated events have no time, so a run lasts until the end of its latest batch.
     """
     events = _first_events(
-        log,
+        lines,
         **_typed("query_name", "ts", "num_input_rows", "batch_duration", "error_class"),
         crashed=json_values.field("event", "exception").isNotNull(),
     )
@@ -95,7 +83,7 @@ def run_summaries(log: DataFrame) -> DataFrame:
     )
 
 
-def progress_records(log: DataFrame) -> DataFrame:
+def progress_records(lines: DataFrame) -> DataFrame:
     """The progress events in the columns of the archived progress table.
 
     With these, every report on progress also covers jobs that export no telemetry of their own.
@@ -103,7 +91,7 @@ def progress_records(log: DataFrame) -> DataFrame:
     """
     structured = ("durationMs", "sources", "sink", "observedMetrics")
     events = _first_events(
-        log,
+        lines,
         session_id=F.col("session_id"),
         **_typed("query_id", "query_name", "ts", "num_input_rows", *PROGRESS_FIELDS),
         **{name: json_values.field("event", name) for name in structured},
@@ -128,14 +116,14 @@ def progress_records(log: DataFrame) -> DataFrame:
     )
 
 
-def metric_rows(log: DataFrame) -> DataFrame:
+def metric_rows(lines: DataFrame) -> DataFrame:
     """One row per field of every metric that a batch observed.
 
     Depending on the Spark version a metric is a plain object, or packed: two strings of JSON,
     `schema` with the field names and `values` with the values in the same order.
     """
     identity = ("run_id", "batch_id", "metric_name")
-    batches = _first_events(log, metrics=json_values.field("event", "observedMetrics"))
+    batches = _first_events(lines, metrics=json_values.field("event", "observedMetrics"))
     observed = computed_once(
         batches.where("kind = 'progress' and batch_id is not null"),
         "record",
@@ -199,8 +187,12 @@ def _typed(*columns: str) -> dict[str, Column]:
     return {column: json_values.typed_field("event", *fields[column]) for column in columns}
 
 
-def _first_events(log: DataFrame, **details: Column) -> DataFrame:
+def _first_events(lines: DataFrame, **details: Column) -> DataFrame:
     """The first line of each `kind`, `run_id` and `batch_id`, with details of its `event`."""
+    # Most lines are about jobs, stages and tasks, and aren't worth parsing. Only a Unicode escape
+    # could hide an event's class from this search.
+    could_be_event = F.col("body").contains("$Query") | F.col("body").contains("\\u")
+    log = parsed_lines(lines.where(could_be_event), ["Event", "progress"])
     event_class = json_values.typed_field("record", "Event")
     kind = F.coalesce(
         *(F.when(event_class.endswith(ending), kind) for kind, ending in EVENT_CLASSES.items())

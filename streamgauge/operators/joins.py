@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.storage.sizing import fits_broadcast
@@ -21,6 +21,16 @@ def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def may_be_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
+    """A test that every key with that share of the rows passes, and at most `1 / share` keys do.
+
+    It takes one pass over the rows, with a frequency sketch of the keys' hashes.
+    """
+    key_hash = F.xxhash64(*key)
+    suspects = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
+    return key_hash.isin(suspects)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -36,9 +46,7 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    key_hash = F.xxhash64(*on)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1)
+    salts = F.when(may_be_frequent(facts, on, HOT_SHARE), SALTS).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from streamgauge.functions import clock
 from streamgauge.functions.conventions import dimension, is_error
 from streamgauge.operators import batches
+from streamgauge.operators.joins import may_be_frequent
+from streamgauge.storage.workspace import materialize
 
 # Distinct counts use 2^14 registers or entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -13,10 +15,6 @@ SKETCH_BITS = 14
 # The rank of an approximate percentile is off by at most one in this many rows.
 PERCENTILE_ACCURACY = 2_000
 
-# The frequency sketch counts this many items, and errs by under 0.0005 of all rows.
-TRACKED_ITEMS = 6_000
-SKETCH_MERGERS = 256
-
 
 def latency_percentiles(progress: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
     """Approximate batch-duration percentiles per query name and for the whole platform."""
@@ -61,32 +59,16 @@ def frequent_messages(records: DataFrame, min_share: float = 0.0045) -> DataFram
     A frequency sketch over the messages' hashes names a bounded set of suspects. A second scan
     counts only those, so the mass of rare and long messages is never shuffled.
     """
-    sent = records.where("message is not null").select(
-        "message", F.xxhash64("message").alias("hash")
-    )
-    suspect_count = min(int(2 / min_share), TRACKED_ITEMS)
-    total, suspects = (
-        sent.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(hash, {TRACKED_ITEMS})").alias("sketch"),
-        )
-        .agg(
-            F.sum("rows"),
-            F.expr(
-                f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}),"
-                f" {suspect_count}).item"
-            ),
+    sent = records.where("message is not null")
+    is_suspect = may_be_frequent(sent, ["message"], min_share)
+    # The other messages form a single group, which completes the total.
+    counts = materialize(
+        sent.groupBy(F.when(is_suspect, F.col("message")).alias("message")).agg(
+            F.count("*").alias("estimated_count")
         )
-        .first()
-    )
-    return (
-        sent.where(F.col("hash").isin(suspects))
-        .groupBy("message")
-        .agg(F.count("*").alias("estimated_count"))
-        .where(F.col("estimated_count") >= min_share * (total or 0))
     )
+    total = counts.agg(F.sum("estimated_count")).scalar()
+    return counts.where(F.isnotnull("message") & (F.col("estimated_count") >= min_share * total))
 
 
 def active_sessions(records: DataFrame, trailing_days: int = 7) -> DataFrame:

@@ -24,17 +24,17 @@ def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_log_observed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the plain and the packed shape of per-batch metrics into one long table."""
-    return event_logs.metric_rows(event_logs.streaming_log(_lines(spark, data_dir)))
+    return event_logs.metric_rows(_lines(spark, data_dir))
 
 
 def event_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every run's name, outcome, batches, rows and wall time from event logs alone."""
-    return event_logs.run_summaries(event_logs.streaming_log(_lines(spark, data_dir)))
+    return event_logs.run_summaries(_lines(spark, data_dir))
 
 
 def event_log_progress_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a progress table from event logs, for jobs that export no telemetry themselves."""
-    records = event_logs.progress_records(event_logs.streaming_log(_lines(spark, data_dir)))
+    records = event_logs.progress_records(_lines(spark, data_dir))
     return append_table(records, new_folder(spark, "progress")).select(
         "run_id",
         "batch_id",

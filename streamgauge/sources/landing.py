@@ -58,6 +58,20 @@ class LandingFolder:
         )
 
 
+def read_event_logs(folder: Location) -> DataFrame:
+    """The lines of a folder of Spark event logs, rolling or not, like the archived event logs.
+
+    Files don't number their lines, so the ids are hashes: of the line, and of its application.
+    """
+    application = F.regexp_replace("source_file", r"/events_\d+_[^/]*$", "")
+    lines = LandingFolder(folder).read()
+    return lines.select(
+        F.xxhash64("source_file", "body").alias("line_id"),
+        F.xxhash64(application).alias("session_id"),
+        "body",
+    )
+
+
 def read_whole_files(folder: Location) -> DataFrame:
     """One row per file of multi-line documents: `file_id`, `file_path` and all of its `body`."""
     files = folder.spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)

@@ -16,9 +16,11 @@ from streamgauge.session import default_settings
 from streamgauge.storage.files import Location
 from streamgauge.streaming.events import EventSpool, QueryEvents, now_text
 
+# While a query runs, Spark is asked to keep far more reports than it can make between two polls.
+RETENTION_SETTING = "spark.sql.streaming.numRecentProgressUpdates"
+RETAINED_REPORTS = 10_000
+
 STREAM_SETTINGS = {
-    # Far more reports than a query can make between two polls.
-    "spark.sql.streaming.numRecentProgressUpdates": "1000",
     # State is kept off the heap, and checkpointed as changes instead of whole snapshots.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +48,7 @@ class QueryMonitor:
         self.folder = folder
         self.after_batches = after_batches
         self.batches = 0
-        self._last_batch_id: int | None = None
+        self._last_batch_id = -1
         self._spool = EventSpool(folder)
 
     def drain(self, writer: DataStreamWriter, feed: Callable[[], bool] | None = None) -> None:
@@ -85,13 +87,19 @@ class QueryMonitor:
         spark, started_at = self.folder.spark, now_text()
         # A stream keeps its first partition count for life, and no adaptive planning corrects it.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, STREAM_SETTINGS | partitions):
-            query = writer.start()
-        self._last_batch_id = None
+        with default_settings(spark, {RETENTION_SETTING: str(RETAINED_REPORTS)}):
+            with default_settings(spark, STREAM_SETTINGS | partitions):
+                query = writer.start()
+            with self._recording(query, started_at):
+                yield query
+
+    @contextmanager
+    def _recording(self, query: StreamingQuery, started_at: str) -> Iterator[None]:
+        self._last_batch_id = -1
         self._spool.started(query.runId, query.id, query.name, started_at)
         exception_text = error_class = None
         try:
-            yield query
+            yield
         except BaseException as error:
             exception_text = f"{type(error).__name__}: {error}"
             error_class = error.getCondition() if isinstance(error, PySparkException) else None
@@ -106,10 +114,8 @@ class QueryMonitor:
     def _poll(self, query: StreamingQuery) -> None:
         reports = self._new_reports(query)
         for report in reports:
-            previous, self._last_batch_id = self._last_batch_id, report["batchId"]
-            if previous is not None and report["batchId"] != previous + 1:
-                raise LostReportError(f"the report of batch {previous + 1} is gone")
             self._spool.progressed(report)
+            self._last_batch_id = report["batchId"]
             self.batches += 1
         if reports:
             self.after_batches()
@@ -120,8 +126,12 @@ class QueryMonitor:
         recent, reports = query._jsq.recentProgress(), []
         for position in reversed(range(len(recent))):
             report = json.loads(recent[position].json())
-            if self._last_batch_id is not None and report["batchId"] <= self._last_batch_id:
+            if report["batchId"] <= self._last_batch_id:
                 break
             if "addBatch" in report["durationMs"]:
                 reports.append(report)
+        # A resumed run starts at any batch id, so a gap is a loss only if Spark's buffer is full.
+        is_full = len(recent) >= int(self.folder.spark.conf.get(RETENTION_SETTING)) - 1
+        if is_full and reports and reports[-1]["batchId"] > self._last_batch_id + 1:
+            raise LostReportError(f"the reports before batch {reports[-1]['batchId']} are gone")
         return reports[::-1]

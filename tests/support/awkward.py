@@ -34,7 +34,7 @@ ANY_VALUES = [
     *BAD_NUMBER_TEXTS,
 ]
 NAMES = [None, "", "orders", "Orders", "50%d 'off'"]
-LEVELS = [None, "", "info", "DEBUG", " debug", "Warning ", "error", " ERROR ", "exception", "error\n"]
+LEVELS = [None, "", "info", " Debug", "Warning ", "error", " ERROR ", "exception", "error\n"]
 COMPUTERS = [None, "host-a", "host-a", "HOST-A", ""]
 EXCEPTIONS = [
     *(None, None, "", "x.Timeout: slow\n\tat x.Read.run(Read.scala:1)", "unknownfieldexception"),

@@ -5,11 +5,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from streamgauge.loads.agent_files import load_counter_dumps, load_event_logs
 from streamgauge.operators.logs import EXCEPTIONS, TRACES
 from streamgauge.plans.registry import all_jobs
 from streamgauge.session import build_session
+from streamgauge.sinks.job_log import job_logger
 from streamgauge.sinks.telemetry import TelemetryStore
-from streamgauge.sources.landing import LandingFolder
+from streamgauge.sources.landing import LandingFolder, read_event_logs, read_whole_files
 from streamgauge.sources.rate import DEFAULT_ROWS_PER_SECOND
 from streamgauge.storage.files import Location
 from streamgauge.streaming import monitored_ingest, observed_stream
@@ -48,6 +50,15 @@ def _parser() -> ArgumentParser:
         "--incremental", action="store_true", help="add only what is new since the last such run"
     )
 
+    dumps = command("load-counters", _load_counters)
+    dumps.add_argument("--source", required=True, help="the folder of multi-line JSON dumps")
+    dumps.add_argument("--target", required=True, help="the folder of the counter table")
+    dumps.add_argument("--quarantine", required=True, help="the table for unreadable files")
+
+    events = command("load-event-logs", _load_event_logs)
+    events.add_argument("--source", required=True, help="the folder of uncompressed event logs")
+    events.add_argument("--target", required=True, help="the folder of the lifecycle table")
+
     watch = command("watch", _watch)
     watch.add_argument("--rows-per-second", type=int, default=DEFAULT_ROWS_PER_SECOND)
     watch.add_argument("--seconds", type=float, default=observed_stream.DEFAULT_SECONDS)
@@ -57,7 +68,7 @@ def _parser() -> ArgumentParser:
     maintain.add_argument("--trace-days", type=float, required=True)
     maintain.add_argument("--exception-days", type=float, required=True)
 
-    for writer in (ingest, watch, maintain):
+    for writer in (ingest, events, watch, maintain):
         writer.add_argument("--telemetry", required=True, help="the telemetry store's folder")
     return parser
 
@@ -89,6 +100,19 @@ def _ingest(options: Namespace) -> None:
     print(f"{ingest.table().count()} rows in {ingest.locations.target.path}")
 
 
+def _load_counters(options: Namespace) -> None:
+    """Append a folder of counter dumps to a flat counter table."""
+    files = read_whole_files(_location(options.source))
+    load_counter_dumps(files, _location(options.target), _location(options.quarantine))
+
+
+def _load_event_logs(options: Namespace) -> None:
+    """Append the streaming events in a folder of Spark event logs to a lifecycle table."""
+    lines = read_event_logs(_location(options.source))
+    with job_logger(_store(options), "event_log_ingest") as logger:
+        load_event_logs(lines, _location(options.target), logger)
+
+
 def _watch(options: Namespace) -> None:
     """Watch a live counting stream, to check that telemetry reaches the store."""
     observed_stream.watch_counting_stream(

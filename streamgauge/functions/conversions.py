@@ -2,7 +2,7 @@
 
 Spark's own casts are too forgiving for telemetry: they read "2025" as a timestamp, " 7 " as a
 number and "NaN" as a double. Each conversion here checks the exact form of the text first.
-`padding` is a pattern for white space that may lead the text; by default none may.
+`padding` is white space that the text starts with; by default it has none.
 """
 
 from pyspark.sql import Column

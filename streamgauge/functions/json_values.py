@@ -24,11 +24,6 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_CONVERSIONS = {
-    "timestamp": conversions.iso_time,
-    "bigint": conversions.bigint,
-    "double": conversions.double,
-}
 
 
 def parse_object(document: Column | str, names: Iterable[str] | None = None) -> Column:
@@ -142,12 +137,12 @@ def kind(value: Column) -> Column:
 
 def bare_bigint(value: Column) -> Column:
     """The value if it is an unquoted whole number within 64 bits, else null."""
-    return conversions.bigint(value)
+    return F.when(_is_number(value) & ~value.contains("."), value.try_cast("bigint"))
 
 
 def bare_double(value: Column) -> Column:
     """The value if it is an unquoted number within the range of a double, else null."""
-    return conversions.double(value)
+    return F.when(_is_number(value), conversions.finite(value.try_cast("double")))
 
 
 def text(value: Column) -> Column:
@@ -177,7 +172,13 @@ def convert(value: Column, type_name: str) -> Column:
         return F.transform(elements(value), text)
     if type_name == "boolean":
         return F.when(value.isin("true", "false"), value == "true")
-    return _CONVERSIONS[type_name](value, f"{_MARK}?")
+    if type_name == "timestamp":
+        return conversions.iso_time(value, _MARK)
+    quoted, bare = {
+        "bigint": (conversions.bigint, bare_bigint),
+        "double": (conversions.double, bare_double),
+    }[type_name]
+    return F.when(is_string(value), quoted(value, _MARK)).otherwise(bare(value))
 
 
 def typed_field(parsed: Column | str, name: str, type_name: str = "string") -> Column:
@@ -212,6 +213,11 @@ def _inner_fields(outer: Column) -> Column:
     )
 
 
+def _is_number(value: Column) -> Column:
+    """Whether the value starts with a minus or a digit. The parser has checked the rest."""
+    return value.between("-", ":")
+
+
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]

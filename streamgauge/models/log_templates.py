@@ -32,6 +32,7 @@ def assign_templates(records: DataFrame, min_values: int = 3) -> DataFrame:
         .distinct()
         .select(
             F.unhex(F.sha2("message", 256)).alias("digest"),
+            F.xxhash64("message").alias("handle"),
             F.regexp_extract_all("message", F.lit(_WORD), 0).alias("words"),
             F.split("message", _WORD).alias("gaps"),
         )
@@ -45,13 +46,15 @@ def assign_templates(records: DataFrame, min_values: int = 3) -> DataFrame:
 
 def _drafts(messages: DataFrame, min_values: int) -> DataFrame:
     """Each message with the places `suspected` to vary, and a hash of the rest as its `draft`."""
-    word = ["shape", "place", "word"]
-    placed = messages.select("digest", "shape", F.posexplode("words").alias("place", "word"))
-    common = materialize(placed.groupBy(*word).count().where(F.col("count") >= min_values))
+    # Words and messages travel as short hashes. A collision can blur a template, but loses no text.
+    placed = messages.select("handle", "shape", F.posexplode("words")).selectExpr(
+        "handle", "pos as place", "xxhash64(shape, pos, col) as word"
+    )
+    common = materialize(placed.groupBy("word").count().where(F.col("count") >= min_values))
     # A message's list is as long as the message, however many others there are.
     counted = (
-        lookup(placed, common, word, spread_by=["digest"], how="inner")
-        .groupBy("digest")
+        lookup(placed, common, ["word"], spread_by=["handle"], how="inner")
+        .groupBy("handle")
         .agg(F.sort_array(F.collect_list(F.struct("count", "place")), asc=False).alias("common"))
     )
     # Fixed words are at least as common as the commonest pair of words with equal counts.
@@ -62,13 +65,13 @@ def _drafts(messages: DataFrame, min_values: int) -> DataFrame:
     places = "transform(words, (word, place) -> place)"
     fixed = f"coalesce(sort_array(filter(common, entry -> entry.count >= level).place), {places})"
     return (
-        messages.join(counted, "digest", "left")
+        messages.join(counted, "handle", "left")
         .transform(computed_once, "level", F.expr(level))
         .withColumn("fixed", F.expr(fixed))
         .selectExpr(
             *messages.columns,
             f"array_except({places}, fixed) as suspected",
-            "xxhash64(shape, fixed, transform(fixed, place -> words[place])) as draft",
+            "xxhash64(shape, fixed, transform(fixed, place -> get(words, place))) as draft",
         )
     )
 

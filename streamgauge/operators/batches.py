@@ -231,34 +231,37 @@ def batch_id_gaps(progress: DataFrame) -> DataFrame:
 def offset_breaks(progress: DataFrame) -> DataFrame:
     """Sources that a batch doesn't begin reading where the query's batch before ended.
 
-    Of a batch id that was replayed, the latest record counts.
+    Of a batch id that was replayed, the latest record counts. Each record is sent to its own id
+    and to the next, so that a single grouping both picks and pairs the records.
     """
-    kept = (
-        progress.groupBy("query_id", "batch_id")
-        .agg(F.max_by(F.struct("run_id", "sources"), F.struct("ts", "run_id")).alias("batch"))
-        .select("query_id", "batch_id", "batch.run_id", F.posexplode("batch.sources"))
-        .selectExpr("query_id", "batch_id", "pos + 1 as source_no", "run_id", "col.*")
-    )
-    earlier = kept.selectExpr(
+    sides = progress.selectExpr(
         "query_id",
-        "try_add(batch_id, 1) as batch_id",
-        "source_no",
-        "run_id as previous_run_id",
-        "end_offset as previous_end_offset",
+        "struct(ts, run_id) as recency",
+        """stack(
+            2,
+            batch_id, true, sources.start_offset, sources.description,
+            try_add(batch_id, 1), false, sources.end_offset, null
+        ) as (batch_id, is_later, offsets, descriptions)""",
     )
+    side = F.struct("recency", "offsets", "descriptions")
     return (
-        kept.join(earlier, ["query_id", "batch_id", "source_no"])
-        .where("previous_end_offset != start_offset")
+        sides.groupBy("query_id", "batch_id")
+        .agg(
+            F.max(F.when(F.col("is_later"), side)).alias("later"),
+            F.max(F.when(~F.col("is_later"), side)).alias("earlier"),
+        )
+        .select("*", F.posexplode("later.offsets").alias("pos", "start_offset"))
         .selectExpr(
             "query_id",
             "batch_id",
-            "source_no",
-            "run_id",
-            "description",
-            "previous_end_offset",
+            "pos + 1 as source_no",
+            "later.recency.run_id",
+            "get(later.descriptions, pos) as description",
+            "get(earlier.offsets, pos) as previous_end_offset",
             "start_offset",
-            "run_id != previous_run_id as after_restart",
+            "later.recency.run_id != earlier.recency.run_id as after_restart",
         )
+        .where("previous_end_offset != start_offset")
     )
 
 

@@ -274,7 +274,7 @@ def _attempts(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
         started.join(outcomes(run_ends, "error_class"), "run_id", "left"),
         ["query_id"],
         order=["ts", "run_id"],
-        chunk=clock.slot_number("ts", clock.HOUR),
+        chunk=clock.slot_number("ts", 5 * clock.MINUTE),
         earlier_runs=(F.sum, F.lit(1)),
         previous=(F.max, F.struct("ts", "run_id", "status", "seen_at")),
     ).withColumn("attempt_no", F.expr("coalesce(earlier_runs, 0) + 1"))

@@ -35,10 +35,10 @@ def backfilled(
     spark: SparkSession,
     data_dir: str,
     make_job: Callable[..., LiveJob],
-    tables: Sequence[str],
     cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS,
+    **tables: Sequence[str],
 ) -> DataFrame:
-    """Replay tables, cut by their time of arrival, into `make_job(root, *streams)`.
+    """Replay the given columns of each table, cut by arrival, into `make_job(root, *streams)`.
 
     The job is stopped after the first delivery. A new instance, which shares only the root
     folder with it, then takes the other deliveries as one micro-batch each.
@@ -49,8 +49,9 @@ def backfilled(
             read_table(spark, data_dir, name),
             delivery_number(ARRIVAL_TIMES[name], cutoffs),
             folder / name,
+            columns,
         )
-        for name in tables
+        for name, columns in tables.items()
     ]
 
     def deliver() -> bool:

@@ -68,12 +68,12 @@ def counter_seasonal_anomalies(
 
 def stream_counter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire and resolve CPU alerts from the counter stream, with two thresholds against flapping."""
-    return backfilled(spark, data_dir, live_counters.CpuAlerts, ["counter_samples"])
+    return backfilled(spark, data_dir, live_counters.CpuAlerts, counter_samples=["*"])
 
 
 def stream_computer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat samples as heartbeats, and report each silence of more than fifteen minutes."""
-    return backfilled(spark, data_dir, live_counters.ComputerSilences, ["counter_samples"])
+    return backfilled(spark, data_dir, live_counters.ComputerSilences, counter_samples=["*"])
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,18 +113,20 @@ def trip_stream_resume(
     """Show what readers see after a clean run, a crash, the restart, and a run without input.
 
     A recovery drill. The second run is made to fail at the very last line, when most of its
-    batch has been written but nothing is committed.
+    batch has been written but nothing is committed. Only runs that commit leave an audit row.
     """
     with _replayed(spark, data_dir, delivery_number("landed_at", [cutoff])) as job:
         later_lines = job.lines.where(F.col("landed_at") >= cutoff)
         is_last_line = F.col("line_id") == later_lines.agg(F.max("line_id")).first()[0]
         crashing = replace(job.ingest, fatal_error=F.when(is_last_line, "recovery drill"))
-        seen_after_run = []
+        table_name, seen_after_run = catalog.own_table_name(spark), []
         for run_no, ingest in enumerate([job.ingest, crashing, job.ingest, job.ingest], start=1):
             if run_no in job.replay.pending:
                 job.replay.deliver_next()
+            monitor = QueryMonitor(job.monitor.folder / f"run-{run_no}")
             with _expecting("recovery drill"):
-                ingest.run(job.monitor)
+                ingest.run(monitor)
+                monitored_ingest.upload_audit(monitor, job.store, ingest.logger, table_name)
             rows = ingest.table().select("line_id", "file_path")
             seen_after_run.append(rows.withColumn("run_no", F.lit(run_no)))
 

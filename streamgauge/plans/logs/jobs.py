@@ -114,23 +114,25 @@ def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the log stream exactly once across a restart, and count the stored rows per hour."""
-    stored = backfilled(spark, data_dir, live_logs.LogRouter, ["log_records"], EXPORT_CUTOFFS)
+    stored = backfilled(spark, data_dir, live_logs.LogRouter, EXPORT_CUTOFFS, log_records=["*"])
     return logs.hourly_inventory(stored)
 
 
 def stream_late_log_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the log stream per hour, set late records aside and show how far exporters lag."""
-    return backfilled(spark, data_dir, live_logs.HourlyLogCounts, ["log_records"])
+    return backfilled(spark, data_dir, live_logs.HourlyLogCounts, log_records=["*"])
 
 
 def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each sliding ten minutes in which a notebook's share of errors is high."""
-    return backfilled(spark, data_dir, live_logs.ErrorRateAlerts, ["log_records"])
+    columns = ["record_id", "ts", "level", "dimensions"]
+    return backfilled(spark, data_dir, live_logs.ErrorRateAlerts, log_records=columns)
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each session's stream of errors into incidents, one notice per burst."""
-    return backfilled(spark, data_dir, live_logs.ErrorBursts, ["log_records"])
+    columns = ["record_id", "session_id", "ts", "level", "exception_type"]
+    return backfilled(spark, data_dir, live_logs.ErrorBursts, log_records=columns)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,9 +94,22 @@ def run_failure_prediction(
 
 def stream_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live totals of all runs from their event streams, and summarise the terminated ones."""
-    return backfilled(spark, data_dir, live_runs.RunSummaries, EVENT_TABLES)
+    return backfilled(
+        spark,
+        data_dir,
+        live_runs.RunSummaries,
+        run_starts=["run_id", "query_name", "ts"],
+        query_progress=["run_id", "batch_id", "observed_metrics"],
+        run_ends=["run_id", "seen_at", "exception_text"],
+    )
 
 
 def stream_first_progress_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streams of starts and progress to find runs with no batch in their first minute."""
-    return backfilled(spark, data_dir, live_runs.FirstProgress, ["run_starts", "query_progress"])
+    return backfilled(
+        spark,
+        data_dir,
+        live_runs.FirstProgress,
+        run_starts=["run_id", "query_id", "ts"],
+        query_progress=["run_id", "batch_id", "ts"],
+    )

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from streamgauge.sources.landing import EXACT_TIMES, LandingFolder
 from streamgauge.storage.files import Location
 
+# Compressed lines can't be split between tasks, so no file may grow large.
+_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": "250000", **EXACT_TIMES}
+
 
 def delivery_number(ts: str, cutoffs: Sequence[datetime]) -> Column:
     """1 for times before the first cutoff, 2 from there to the second, and so on."""
@@ -30,7 +33,8 @@ def deliveries(rows: DataFrame, ts: str, cutoffs: Sequence[datetime]) -> list[Da
 def restore_lines(lines: DataFrame, folder: Location) -> LandingFolder:
     """Write the bodies of archived lines out as plain files of lines, all at once."""
     # To JSON both line breaks mean the same, but only a line feed would cut the line in two.
-    lines.select(F.replace("body", F.lit("\n"), F.lit("\r"))).write.text(folder.path)
+    bodies = lines.select(F.replace("body", F.lit("\n"), F.lit("\r")))
+    folder.write_rows(bodies, file_format="text", **_OPTIONS)
     return LandingFolder(folder)
 
 
@@ -43,13 +47,15 @@ class Replay:
 
     file_format = "parquet"
 
-    def __init__(self, rows: DataFrame, delivery: Column, folder: Location):
+    def __init__(
+        self, rows: DataFrame, delivery: Column, folder: Location, columns: Sequence[str] = ("*",)
+    ):
+        numbered = rows.select(*columns, delivery.alias("delivery"))
         self.landing = folder / "landing"
-        self.schema = rows.schema
+        self.schema = numbered.drop("delivery").schema
         self.delivered: list[int] = []
         self._waiting = folder / "waiting"
-        numbered = rows.withColumn("delivery", delivery)
-        self._waiting.write_rows(numbered, "delivery", file_format=self.file_format, **EXACT_TIMES)
+        self._waiting.write_rows(numbered, "delivery", file_format=self.file_format, **_OPTIONS)
         numbers = (int(name.partition("=")[2]) for name in self._waiting.names())
         self.pending = deque(sorted(numbers))
         self.landing.make_folder()

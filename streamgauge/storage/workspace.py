@@ -45,12 +45,6 @@ def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, also giving the number of rows."""
-    stored, figures = materialize_measured(rows, rows_written=F.count("*"))
-    return stored, figures["rows_written"]
-
-
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="streamgauge-", ignore_cleanup_errors=True)

@@ -56,7 +56,8 @@ def test_an_array_of_objects_may_hold_nothing_else(spark):
 
 
 def test_conversions_follow_the_text_forms(spark):
-    values = [*ANY_VALUES, *TEXTS, *TIME_TEXTS, *BAD_TIME_TEXTS, 2**63 - 1, -(2**63), "-0"]
+    extremes = [2**63 - 1, -(2**63), 10**400, 9e18, "-0"]
+    values = [*ANY_VALUES, *TEXTS, *TIME_TEXTS, *BAD_TIME_TEXTS, *extremes]
     conversions = (plain.bigint, plain.double, plain.timestamp, plain.text)
     converted = object_lines(lines_of(spark, [{"v": value} for value in values])).select(
         "line_id",

@@ -37,7 +37,7 @@ def bigint(value):
 
 def double(value):
     is_number = re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", text(value) or "")
-    return float(value) if is_number and math.isfinite(float(value)) else None
+    return float(value) if is_number and math.isfinite(float(text(value))) else None
 
 
 def timestamp(value):

@@ -25,6 +25,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# The parser respells 1741082400.5 as 1.7410824005E9. Senders write such sizes without an exponent.
+_NEEDLESS_EXPONENT = r"\A-?[\d.]+E(?:-4|\d|1[0-5])\z"
+
 
 def parse_object(document: Column | str, names: Iterable[str] | None = None) -> Column:
     """The object that the text holds, or null unless it is exactly one JSON object.
@@ -51,12 +54,12 @@ def parse_elements(document: Column) -> Column:
 def field(parsed: Column | str, name: Column | str) -> Column:
     """The object's value under exactly that name; null if it is absent or JSON null."""
     parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    return parsed[_MARK + name if isinstance(name, str) else F.concat(F.lit(_MARK), name)]
+    return parsed[key_of(name) if isinstance(name, str) else F.concat(F.lit(_MARK), name)]
 
 
 def field_names(parsed: Column | str, without: Iterable[str] = ()) -> Column:
     """The distinct names of the object's fields, except the given ones."""
-    excluded = F.lit([_MARK + name for name in without]).cast("array<string>")
+    excluded = F.lit([key_of(name) for name in without]).cast("array<string>")
     return F.transform(F.array_except(F.map_keys(parsed), excluded), key_name)
 
 
@@ -68,6 +71,11 @@ def unique_fields(parsed: Column) -> Column:
     return F.when(F.size(distinct_keys) == F.size(keys), parsed).otherwise(rebuilt)
 
 
+def key_of(name: str) -> str:
+    """The key under which an object holds the field of that name."""
+    return _MARK + name
+
+
 def key_name(key: Column | str) -> Column:
     """The field name that a key of an exploded object stands for."""
     return _unmarked(key)
@@ -142,7 +150,10 @@ def bare_bigint(value: Column) -> Column:
 
 def bare_double(value: Column) -> Column:
     """The value if it is an unquoted number within the range of a double, else null."""
-    return F.when(_is_number(value), conversions.finite(value.try_cast("double")))
+    number = value.try_cast("double")
+    # The parser has checked the range, except that of whole numbers with hundreds of digits.
+    in_range = F.when(F.octet_length(value) < 300, number).otherwise(conversions.finite(number))
+    return F.when(_is_number(value), in_range)
 
 
 def text(value: Column) -> Column:
@@ -150,7 +161,12 @@ def text(value: Column) -> Column:
     # In compact JSON only an opening or an escaped quote can have a space after it. The escaped
     # ones get a spare space first, and then every quote loses one.
     inner = _replaced(_replaced(value, '\\"', f'\\"{_MARK}'), f'"{_MARK}', '"')
-    return F.when(is_string(value), _unmarked(value)).otherwise(inner)
+    digits = value.try_cast("decimal(38, 21)").cast("string")
+    return (
+        F.when(is_string(value), _unmarked(value))
+        .when(value.rlike(_NEEDLESS_EXPONENT), F.regexp_replace(digits, r"(?<!\.)0+\z", ""))
+        .otherwise(inner)
+    )
 
 
 def json_text(value: Column) -> Column:
@@ -234,7 +250,7 @@ def _replaced(text: Column | str, old: str, new: str) -> Column:
 def _object_type(names: Iterable[str] | None) -> T.DataType:
     if names is None:
         return T.MapType(T.StringType(), T.StringType())
-    return T.StructType([T.StructField(_MARK + name, T.StringType()) for name in names])
+    return T.StructType([T.StructField(key_of(name), T.StringType()) for name in names])
 
 
 def _parse(

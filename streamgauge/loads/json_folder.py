@@ -11,6 +11,7 @@ from streamgauge.functions.conventions import exact_column
 from streamgauge.functions.conversions import iso_time
 from streamgauge.operators.json_lines import object_lines
 from streamgauge.operators.tracked_schema import TrackedSchema
+from streamgauge.operators.typed_rows import RowConverter
 from streamgauge.sinks.job_log import logging_failure
 from streamgauge.sources.landing import LandingFolder
 
@@ -47,7 +48,8 @@ def load_folder(
         expected = {(name,): type_name for name, type_name in (declared or {}).items()}
         as_text = dict.fromkeys(time_columns, "string")
         schema = TrackedSchema().with_fields(expected).widened(lines, {**(hints or {}), **as_text})
-        rows = schema.converted(object_lines(lines)).select(*schema.columns())
+        converter = RowConverter(schema)
+        rows = converter.prepared(object_lines(lines)).select(*converter.columns())
         rows = retyped(rows, time_columns, strict)
         # A bare count would let the optimizer skip the conversions, and their errors with them.
         valid_times = (F.count(exact_column(name)).alias(f"valid_{name}") for name in time_columns)

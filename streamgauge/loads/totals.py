@@ -1,50 +1,54 @@
 """Tables of running totals, fed by deliveries that may be late, repeated or overlapping."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from streamgauge.storage.versioned import VersionedTable
-
-Transform = Callable[[DataFrame], DataFrame]
+from streamgauge.functions.clock import utc_date
+from streamgauge.operators import batches, counters
+from streamgauge.storage.files import Location
+from streamgauge.storage.versioned import Transform, VersionedTable
 
 
+@dataclass(frozen=True)
 class RunningTotals:
     """Adds each record to a table exactly once, however often it is delivered.
 
     `as_updates` turns records into rows of the table, and `combine` reduces such rows by key.
+    Name that key as `moving_key` if updates can move its row to another partition.
+
     Counted records are kept in ledgers, one per delivery, and a ledger only takes effect through
     the commit that adds its records to the table. Copies of a record share its `exported_at`, so
     a delivery is checked against just the ledgers that overlap it in that time.
     """
 
-    def __init__(
-        self,
-        table: VersionedTable,
-        identity: Sequence[str],
-        as_updates: Transform,
-        combine: Transform,
-    ):
-        self.table = table
-        self.identity = list(identity)
-        self.as_updates = as_updates
-        self.combine = combine
+    table: VersionedTable
+    identity: Sequence[str]
+    as_updates: Transform
+    combine: Transform
+    moving_key: str | None = None
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge the records that no earlier delivery had into the partitions that they touch."""
         current = self.table.snapshot()
         ledgers = current.notes.get("ledgers", [])
-        fresh = delivery.dropDuplicates(self.identity)
+        identity = list(self.identity)
+        fresh = delivery.dropDuplicates(identity)
         if overlapping := self._overlapping(ledgers, delivery):
-            fresh = fresh.join(self._read(overlapping, delivery), self.identity, "anti")
+            fresh = fresh.join(self._read(overlapping, delivery), identity, "anti")
 
         folder, span = f"ledgers/{uuid4().hex}", Observation()
         fresh.observe(span, *_export_span()).write.parquet((self.table.root / folder).path)
         added = [{"folder": folder, **span.get}] if span.get["first"] is not None else []
-        if added or not current.version:
-            updates = self.as_updates(self._read(added, delivery))
+        if current.version and not added:
+            return
+        updates = self.as_updates(self._read(added, delivery))
+        if self.moving_key:
+            self.table.upsert(updates, self.moving_key, self.combine, ledgers=ledgers + added)
+        else:
             self.table.merge(updates, self.combine, ledgers=ledgers + added)
 
     def _overlapping(self, ledgers: list[dict], delivery: DataFrame) -> list[dict]:
@@ -58,6 +62,20 @@ class RunningTotals:
         return like.sparkSession.read.schema(like.schema).parquet(*paths)
 
 
+def query_status(root: Location) -> RunningTotals:
+    """Each query's latest state and totals, by its last day of activity. Takes progress records."""
+    table = VersionedTable(root, utc_date("last_ts"))
+    return RunningTotals(
+        table, ["run_id", "batch_id"], batches.status_updates, batches.combine_status, "query_id"
+    )
+
+
+def counter_hours(root: Location) -> RunningTotals:
+    """The hourly roll-up of host counters. Takes usable samples with their `delivery` number."""
+    table = VersionedTable(root, utc_date("hour_start"))
+    return RunningTotals(table, ["sample_id"], counters.hourly_updates, counters.combine_hours)
+
+
 def _export_span() -> list[Column]:
     micros = F.unix_micros("exported_at")
     return [F.min(micros).alias("first"), F.max(micros).alias("last")]

@@ -15,9 +15,9 @@ from streamgauge.storage.history import History
 EARLY_BATCHES = 3
 
 # What is known of a run after its early batches. The load, input rate over processing rate, is
-# capped as a feature so that one absurd rate can't bend the fit.
+# damped as a feature so that one absurd rate can't bend the fit.
 FEATURES = {
-    "mean_load": "least(coalesce(avg(load), 0), 4)",
+    "log_load": "log1p(least(coalesce(avg(load), 0), 1000))",
     "load_unknown": "double(count(load) = 0)",
     "log_rows": "log1p(greatest(avg(num_input_rows), 0))",
     "log_duration": "log1p(greatest(avg(batch_duration), 0))",

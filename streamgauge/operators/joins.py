@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.storage.sizing import fits_broadcast
+from streamgauge.storage.sizing import MAX_SKETCHES, fits_broadcast
 
 # A key counts as hot from this share of the rows on, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
@@ -27,8 +27,8 @@ def may_be_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column
     It takes one pass over the rows, with a frequency sketch of the keys' hashes.
     """
     key_hash = F.xxhash64(*key)
-    suspects = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    return key_hash.isin(suspects)
+    hashes = rows.select(key_hash.alias("key")).coalesce(MAX_SKETCHES)
+    return key_hash.isin(hashes.freqItems(["key"], share).first()[0])
 
 
 def lookup(

@@ -13,6 +13,9 @@ from streamgauge.operators import batches
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.operators.ordered import merge_spans, with_preceding
 
+# The sweep over all runs has no key to spread it, so its chunks must be short enough for a rush.
+SWEEP_CHUNK_SECONDS = 30
+
 
 def outcomes(run_ends: DataFrame, *columns: str) -> DataFrame:
     """One row per terminated run: `run_id`, `seen_at`, its `status` and the given columns."""
@@ -238,7 +241,7 @@ def concurrency_peaks(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
         changes,
         keys=[],
         order=["instant"],
-        chunk=clock.slot_number("instant", 5 * clock.MINUTE),
+        chunk=clock.slot_number("instant", SWEEP_CHUNK_SECONDS),
         before=(F.sum, F.col("change")),
     )
     active = F.expr("coalesce(before, 0) + change")

@@ -7,6 +7,7 @@ from streamgauge.functions import clock
 from streamgauge.functions.conventions import dimension, is_error
 from streamgauge.operators import batches
 from streamgauge.operators.joins import may_be_frequent
+from streamgauge.storage.sizing import MAX_SKETCHES
 from streamgauge.storage.workspace import materialize
 
 # Distinct counts use 2^14 registers or entries, for a standard error of 0.8 percent.
@@ -42,6 +43,7 @@ def dimension_cardinality(records: DataFrame) -> DataFrame:
     hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
     return (
         records.select(F.explode("dimensions").alias("dimension_key", "value"))
+        .coalesce(MAX_SKETCHES)
         .groupBy("dimension_key")
         .agg(
             F.count("*").alias("entries"),
@@ -79,6 +81,7 @@ def active_sessions(records: DataFrame, trailing_days: int = 7) -> DataFrame:
     notebook = dimension("notebook_name").alias("notebook_name")
     daily = (
         records.where("session_id is not null")
+        .coalesce(MAX_SKETCHES)
         .groupBy(notebook, clock.utc_date("ts").alias("day"))
         .agg(
             F.theta_sketch_agg("session_id", SKETCH_BITS).alias("active"),

@@ -1,23 +1,19 @@
-"""A schema that is inferred from JSON lines, only ever grows, and turns objects into columns."""
+"""A schema that is inferred from JSON lines, stored in versions, and only ever grows."""
 
-import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamgauge.functions import json_values
 from streamgauge.functions.conventions import exact_column, free_column_name
-from streamgauge.operators.json_lines import computed_once
 from streamgauge.operators.json_profile import common_type, path_types
 from streamgauge.storage.history import History
 
 # The column that lists, as (path, JSON text), the values of a row that fit no other column.
 RESCUED = "_rescued"
+RESCUED_TYPE = T.ArrayType(T.StructType().add("path", "string").add("value", "string"))
 
 # A sender that uses ids as field names must not grow the table without end. Once a schema has
 # this many fields it is full, and further fields are kept in the rescued column.
@@ -25,16 +21,14 @@ MAX_FIELDS = 1_000
 
 Path = tuple[str, ...]
 
-_TEXTS = T.ArrayType(T.StringType())
 _LEAF_TYPES = {
     "string": T.StringType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
     "timestamp": T.TimestampType(),
-    "array": _TEXTS,
+    "array": T.ArrayType(T.StringType()),
 }
-_RESCUED_TYPE = T.ArrayType(T.StructType().add("path", "string").add("value", "string"))
 
 
 @dataclass(frozen=True)
@@ -45,11 +39,6 @@ class TrackedField:
     type: str
     column: str
 
-    @property
-    def dotted(self) -> str:
-        """The path as text, such as `meter.signal`."""
-        return ".".join(self.path)
-
 
 @dataclass(frozen=True)
 class TrackedSchema:
@@ -74,6 +63,11 @@ class TrackedSchema:
         """Whether the schema takes no more fields."""
         return len(self.fields) >= MAX_FIELDS
 
+    @property
+    def types(self) -> dict[Path, str]:
+        """Each field's type, in the form that `with_fields` takes."""
+        return {field.path: field.type for field in self.fields}
+
     def widened(
         self, lines: DataFrame, hints: Mapping[str, str], reserved: Collection[str] = ()
     ) -> "TrackedSchema":
@@ -106,55 +100,21 @@ class TrackedSchema:
                 known[path] = TrackedField(path, type_name, free_column_name(path[-1], taken))
         return TrackedSchema(tuple(known.values()))
 
-    def converted(self, objects: DataFrame) -> DataFrame:
-        """Add the working columns that `unknown_names` and `columns` need, taken from `record`."""
-        by_depth = sorted(self.fields, key=lambda field: len(field.path))
-        for _, same_depth in groupby(by_depth, key=lambda field: len(field.path)):
-            level = list(same_depth)
-            sent = {
-                self._raw(field): json_values.field(self._typed(field.path[:-1]), field.path[-1])
-                for field in level
-            }
-            objects = objects.withColumns(sent)
-            leaves = {}
-            for field in level:
-                name, value = self._typed(field.path), F.col(self._raw(field))
-                if field.type == "struct":
-                    objects = computed_once(objects, name, json_values.nested(value))
-                else:
-                    leaves[name] = json_values.convert(value, field.type)
-            objects = objects.withColumns(leaves)
-        return objects
-
-    def unknown_names(self) -> Column:
-        """The names, at any depth, in a converted row that this schema has no field for."""
-        per_object = [
-            json_values.field_names(self._typed(path), without=self._names_below(path))
-            for path in self._object_paths()
-        ]
-        return F.flatten(F.array_compact(F.array(*per_object)))
+    def below(self, parent: Path) -> list[TrackedField]:
+        """The fields directly inside an object; the empty path stands for the whole line."""
+        return [field for field in self.fields if field.path[:-1] == parent]
 
-    def columns(self) -> list[Column]:
-        """The table's columns, computed from a converted row. The last is the rescued column."""
-        misfits = ", ".join(
-            f"if({self._typed(field.path)} is null, {self._raw(field)}, null)"
-            for field in self.fields
-        )
-        paths = F.from_json(F.lit(json.dumps([field.dotted for field in self.fields])), _TEXTS)
-        values = F.expr(f"array({misfits})").cast(_TEXTS)
-        known = F.arrays_zip(paths.alias("path"), values.alias("value"))
-        overflow = map(self._unknown_values, self._object_paths() if self.is_full else ())
-        rescued = F.transform(
-            F.filter(F.concat(known, *overflow), lambda misfit: misfit["value"].isNotNull()),
-            lambda misfit: _rescue(misfit["path"], json_values.json_text(misfit["value"])),
-        )
-        may_have_any = F.expr(f"{self.is_full} or coalesce({misfits or 'null'}) is not null")
-        rescued = F.when(may_have_any, rescued).otherwise(F.array()).cast(_RESCUED_TYPE)
-        return [*self._columns_below(()), rescued.alias(RESCUED)]
+    def stored_below(self, parent: Path) -> list[TrackedField]:
+        """Those of them with a column. Parquet has no empty structs, so `{}` alone gets none."""
+        return [
+            field
+            for field in self.below(parent)
+            if field.type != "struct" or self.stored_below(field.path)
+        ]
 
     def struct(self, leading: T.StructType) -> T.StructType:
-        """The type of a table that has the leading columns, followed by `columns`."""
-        rescued = T.StructField(RESCUED, _RESCUED_TYPE)
+        """The type of a table that has the leading columns, then the fields, then the rescued."""
+        rescued = T.StructField(RESCUED, RESCUED_TYPE)
         return T.StructType([*leading, *self._struct_below(()), rescued])
 
     def stored_value(self, dotted_path: str, type_name: str) -> Column:
@@ -168,58 +128,10 @@ class TrackedSchema:
             value = value[by_path[path[:depth]].column]
         return value
 
-    def _stored_below(self, parent: Path) -> list[TrackedField]:
-        """Parquet has no empty structs, so an object only gets a column with its first field."""
-        return [
-            field
-            for field in self.fields
-            if field.path[:-1] == parent
-            and (field.type != "struct" or self._stored_below(field.path))
-        ]
-
-    def _columns_below(self, parent: Path) -> list[Column]:
-        columns = []
-        for field in self._stored_below(parent):
-            value = F.col(self._typed(field.path))
-            if field.type == "struct":
-                value = F.when(value.isNotNull(), F.struct(*self._columns_below(field.path)))
-            columns.append(value.alias(field.column))
-        return columns
-
     def _struct_below(self, parent: Path) -> T.StructType:
         struct = T.StructType()
-        for field in self._stored_below(parent):
+        for field in self.stored_below(parent):
             is_leaf = field.type != "struct"
             data_type = _LEAF_TYPES[field.type] if is_leaf else self._struct_below(field.path)
             struct.add(field.column, data_type)
         return struct
-
-    def _unknown_values(self, parent: Path) -> Column:
-        names = json_values.field_names(self._typed(parent), without=self._names_below(parent))
-        return F.transform(
-            F.coalesce(names, F.array()),
-            lambda name: _rescue(
-                F.concat_ws(".", *map(F.lit, parent), name),
-                json_values.field(self._typed(parent), name),
-            ),
-        )
-
-    def _object_paths(self) -> list[Path]:
-        return [(), *(field.path for field in self.fields if field.type == "struct")]
-
-    def _names_below(self, parent: Path) -> Sequence[str]:
-        return [field.path[-1] for field in self.fields if field.path[:-1] == parent]
-
-    @cached_property
-    def _positions(self) -> dict[Path, int]:
-        return {field.path: position for position, field in enumerate(self.fields)}
-
-    def _raw(self, field: TrackedField) -> str:
-        return f"_raw_{self._positions[field.path]}"
-
-    def _typed(self, path: Path) -> str:
-        return f"_typed_{self._positions[path]}" if path else "record"
-
-
-def _rescue(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))

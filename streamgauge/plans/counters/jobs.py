@@ -6,39 +6,53 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.functions.clock import utc_date
 from streamgauge.loads.agent_files import load_counter_dumps
-from streamgauge.loads.totals import RunningTotals
+from streamgauge.loads.totals import counter_hours
 from streamgauge.models.counter_seasons import fit_levels, flag_anomalies
 from streamgauge.operators import counters
 from streamgauge.plans.backfill import backfilled
 from streamgauge.plans.periods import EXPORT_CUTOFFS, SECOND_WEEK
 from streamgauge.sources.replay import deliveries
 from streamgauge.sources.tables import read_table, read_tables
-from streamgauge.storage.versioned import VersionedTable
 from streamgauge.storage.workspace import materialize, new_folder
 from streamgauge.streaming import live_counters
 
 
 def counter_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the nested samples and give each an event time."""
+    """Flatten the nested samples and give each an event time.
+
+    One row per sample. The event time is `time_generated` or, where that can't be read,
+    `sample_time`; `time_source` says which. Values that aren't finite become null.
+    """
     return counters.flattened(_samples(spark, data_dir)).distinct()
 
 
 def counter_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load multi-line JSON dumps of nested records into a flat, typed counter table."""
+    """Load multi-line JSON dumps of nested records into a flat, typed counter table.
+
+    One row per record. A bad value is null and spoils nothing else, while a file that can't be read
+    goes to a quarantine as a whole.
+    """
     folder = new_folder(spark, "counter-dumps")
     files = read_table(spark, data_dir, "counter_files")
     return load_counter_dumps(files, folder / "counters", folder / "quarantine").drop("event_date")
 
 
 def counter_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample counters to a five-minute grid for charts, bridging short silences."""
+    """Resample counters to a five-minute grid for charts, bridging short silences.
+
+    One row per computer, counter and slot, with the mean of its samples. An empty slot between two
+    others repeats the last mean for up to an hour, and is marked as filled.
+    """
     return counters.resampled(_samples(spark, data_dir))
 
 
 def batch_host_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach its host's latest CPU reading to every micro-batch, to relate slowness to load."""
+    """Attach its host's latest CPU reading to every micro-batch, to relate slowness to load.
+
+    One row per batch. A reading counts if it is at most fifteen minutes older than the batch's
+    start; without one the batch keeps its row.
+    """
     tables = read_tables(spark, data_dir, "query_progress", "app_sessions", "counter_samples")
     return counters.batch_cpu(*tables)
 
@@ -46,20 +60,27 @@ def batch_host_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_hourly_merge(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = EXPORT_CUTOFFS
 ) -> DataFrame:
-    """Maintain an hourly roll-up, merging late samples into hours that were already written."""
-    table = VersionedTable(new_folder(spark, "counter-hours"), utc_date("hour_start"))
-    rollup = RunningTotals(table, ["sample_id"], counters.hourly_updates, counters.combine_hours)
+    """Maintain an hourly roll-up, merging late samples into hours that were already written.
+
+    One row per computer, counter and hour, with count, minimum, maximum and mean, and the first and
+    last delivery that added to it. A sample counts once however often it is delivered.
+    """
+    rollup = counter_hours(new_folder(spark, "counter-hours"))
     usable = counters.usable(_samples(spark, data_dir), "exported_at")
     for number, delivery in enumerate(deliveries(usable, "exported_at", cutoffs), start=1):
         rollup.apply(delivery.withColumn("delivery", F.lit(number)))
-    hours = table.read().withColumn("value_sum", F.col("value_sum") / F.col("samples"))
+    hours = rollup.table.read().withColumn("value_sum", F.col("value_sum") / F.col("samples"))
     return hours.withColumnRenamed("value_sum", "avg_value")
 
 
 def counter_seasonal_anomalies(
     spark: SparkSession, data_dir: str, train_before: datetime = SECOND_WEEK
 ) -> DataFrame:
-    """Learn each counter's normal level by hour of day, and flag later samples far from it."""
+    """Learn each counter's normal level by hour of day, and flag later samples far from it.
+
+    One row per sample from `train_before` on. It is an anomaly if it lies more than three standard
+    deviations from the mean of the earlier samples, of which there must be ten.
+    """
     usable = counters.usable(_samples(spark, data_dir)).distinct()
     is_training = F.col("event_time") < train_before
     levels = materialize(fit_levels(usable.where(is_training)))
@@ -67,12 +88,20 @@ def counter_seasonal_anomalies(
 
 
 def stream_counter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire and resolve CPU alerts from the counter stream, with two thresholds against flapping."""
+    """Fire and resolve CPU alerts from the counter stream, with two thresholds against flapping.
+
+    An alert fires at 90 percent and resolves at 70. One row per alert, with its times, its number
+    of samples and its peak. Samples count in the order of their event times.
+    """
     return backfilled(spark, data_dir, live_counters.CpuAlerts, counter_samples=["*"])
 
 
 def stream_computer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treat samples as heartbeats, and report each silence of more than fifteen minutes."""
+    """Treat samples as heartbeats, and report each silence of more than fifteen minutes.
+
+    One row per silence. That of a computer which hasn't come back lasts up to the latest heartbeat
+    of all, and a late sample splits or cancels a silence.
+    """
     return backfilled(spark, data_dir, live_counters.ComputerSilences, counter_samples=["*"])
 
 

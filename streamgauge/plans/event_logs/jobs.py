@@ -14,7 +14,11 @@ from streamgauge.storage.workspace import new_folder
 
 
 def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load event-log files into one typed table of started, progress and terminated events."""
+    """Load event-log files into one typed table of started, progress and terminated events.
+
+    One row per event; of repeated lines the first counts. Other event classes are skipped, and
+    malformed lines are counted and logged.
+    """
     folder = new_folder(spark, "event-logs")
     files = LineReplay(_lines(spark, data_dir), F.lit(1), folder / "input")
     files.deliver_next()
@@ -23,17 +27,27 @@ def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_observed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the plain and the packed shape of per-batch metrics into one long table."""
+    """Bring the plain and the packed shape of per-batch metrics into one long table.
+
+    One row per run, batch, metric and field, with the value if it is a number.
+    """
     return event_logs.metric_rows(_lines(spark, data_dir))
 
 
 def event_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every run's name, outcome, batches, rows and wall time from event logs alone."""
+    """Rebuild every run's name, outcome, batches, rows and wall time from event logs alone.
+
+    One row per run. Terminated events carry no time, so the wall time ends with the latest batch.
+    """
     return event_logs.run_summaries(_lines(spark, data_dir))
 
 
 def event_log_progress_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a progress table from event logs, for jobs that export no telemetry themselves."""
+    """Fill a progress table from event logs, for jobs that export no telemetry themselves.
+
+    The table has all columns of `query_progress`, so the other jobs can read it. The result shows
+    the main ones, one row per batch.
+    """
     records = event_logs.progress_records(_lines(spark, data_dir))
     return append_table(records, new_folder(spark, "progress")).select(
         "run_id",

@@ -51,7 +51,12 @@ class _ReplayedIngest:
 def monitored_ingest_job(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS
 ) -> DataFrame:
-    """Run batch load, monitored stream and audit upload, and list the telemetry they stored."""
+    """Run batch load, monitored stream and audit upload, and list the telemetry they stored.
+
+    The main job. The batch load finds the schema, the stream appends one micro-batch per delivery,
+    and the audit row goes to the custom metrics table. The result has one row per stored record,
+    numbered in the order of events, with the row count that the record reports.
+    """
     folder = new_folder(spark, "monitored-ingest")
     lines = read_table(spark, data_dir, "trip_lines")
     replay = LineReplay(lines, delivery_number("landed_at", cutoffs), folder / "input")
@@ -85,7 +90,12 @@ def monitored_ingest_job(
 
 
 def trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all landed lines incrementally into the user's result table, each line once."""
+    """Ingest all landed lines incrementally into the user's result table, each line once.
+
+    Starts from a fresh table, checkpoint and schema, and stops when the input is drained. The table
+    gets all fields of every line that is a JSON object; the result shows a few of them. The two
+    times stay text here, as they were sent.
+    """
     with _replayed(spark, data_dir, F.lit(1)) as job:
         job.replay.deliver_next()
         monitored_ingest.ingest_as_result_table(job.ingest, job.monitor)
@@ -96,7 +106,12 @@ def trip_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_stream_schema_evolution(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = TRIP_CUTOFFS
 ) -> DataFrame:
-    """Keep ingesting as later deliveries bring new fields, without losing or doubling a row."""
+    """Keep ingesting as later deliveries bring new fields, without losing or doubling a row.
+
+    The schema starts from the first delivery alone. Each unknown field stops the stream, which
+    stores a wider schema and replays the batch. The result has one row per ingested line, with its
+    delivery and the fields that senders added over time.
+    """
     delivery = delivery_number("landed_at", cutoffs)
     with _replayed(spark, data_dir, delivery) as job:
         job.replay.deliver_next()
@@ -146,7 +161,11 @@ def trip_stream_resume(
 
 
 def trip_stream_fatal_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest strictly, day by day, up to the first malformed line, and show what was kept."""
+    """Ingest strictly, day by day, up to the first malformed line, and show what was kept.
+
+    The failing day commits nothing and isn't retried. The result has one row per landing day:
+    whether it is committed, failed or still pending, its lines, and its rows in the table.
+    """
     day = clock.slot_number("landed_at", clock.DAY)
     with _replayed(spark, data_dir, day) as job, _expecting(MALFORMED_LINE):
         job.replay.deliver_next()
@@ -177,7 +196,11 @@ def trip_stream_fatal_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_stream_audit_upload(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS
 ) -> DataFrame:
-    """Run the ingest, and append an audit row made from its own progress to the custom table."""
+    """Run the ingest, and append an audit row made from its own progress to the custom table.
+
+    The result is that row: the last batch's input rows and rate, the input rows of the whole run,
+    the source, the sink and the query's identity. Without any batch there is none.
+    """
     with _replayed(spark, data_dir, delivery_number("landed_at", cutoffs)) as job:
         job.ingest.learn_schema(job.lines)
         job.ingest.run(job.monitor, feed=job.replay.deliver_next)
@@ -189,7 +212,11 @@ def trip_stream_audit_upload(
 def observed_approx_metrics(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS
 ) -> DataFrame:
-    """Report approximate distinct zones and a fare percentile for each batch of the ingest."""
+    """Report approximate distinct zones and a fare percentile for each batch of the ingest.
+
+    Exact distinct counts and percentiles would need a shuffle, which an observation can't have, so
+    the stream keeps sketches. The result has one row per micro-batch that held trips.
+    """
     zone, amount = trips.typed("pickup_zone", "total_amount").values()
     metric = {
         "distinct_zones": F.hll_sketch_estimate(F.hll_sketch_agg(zone, SKETCH_BITS)),
@@ -213,7 +240,11 @@ def observed_approx_metrics(
 
 
 def observed_rate_stream(spark: SparkSession, data_dir: str, sink: str = "noop") -> DataFrame:
-    """Log the row count and mean of every micro-batch of a counting stream, and list them."""
+    """Log the row count and mean of every micro-batch of a counting stream, and list them.
+
+    The ticks are replayed with one micro-batch per `batch_no` and reach `sink` unchanged. The
+    result is read back from traces, with each report's message and its query's identity.
+    """
     reports = _watched_ticks(spark, data_dir, sink, summarize=False)
     return reports.where("dimensions.event = 'progress'").select(
         "batch_no",
@@ -224,7 +255,11 @@ def observed_rate_stream(spark: SparkSession, data_dir: str, sink: str = "noop")
 
 
 def observed_run_summary(spark: SparkSession, data_dir: str, sink: str = "noop") -> DataFrame:
-    """Log one summary of a counting stream's run when it terminates, and show it."""
+    """Log one summary of a counting stream's run when it terminates, and show it.
+
+    The totals come from the stream's own batch reports. `overall_avg_value` gives every batch the
+    same weight, and `weighted_avg_value` every row.
+    """
     reports = _watched_ticks(spark, data_dir, sink, summarize=True)
     return reports.where("dimensions.event = 'run_summary'").select(
         *typed_dimensions(

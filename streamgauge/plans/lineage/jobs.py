@@ -7,21 +7,37 @@ from streamgauge.sources.tables import read_table, read_tables
 
 
 def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything downstream of each dataset, at any depth."""
+    """List everything downstream of each dataset, at any depth.
+
+    Each batch links the datasets that it reads to the one that it writes. One row per pair of an
+    upstream and a downstream dataset, with the fewest hops between them. Circles are fine.
+    """
     return lineage.dataset_closure(read_table(spark, data_dir, "query_progress"))
 
 
 def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long ago each dataset was written, and whether anybody has read it since."""
+    """Show how long ago each dataset was written, and whether anybody has read it since.
+
+    One row per dataset through which rows moved, with its number of writing and reading queries.
+    Old datasets with readers point at a dead writer, unread ones at a dead reader.
+    """
     return lineage.freshness(read_table(spark, data_dir, "query_progress"))
 
 
 def failure_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each query that is down after a failure, find all queries that depend on it."""
+    """For each query that is down after a failure, find all queries that depend on it.
+
+    A query is down if its latest run crashed and none has started since. One row per such query and
+    query that it feeds, directly or not, with the length of the shortest chain.
+    """
     down = runs.down_queries(*read_tables(spark, data_dir, "run_starts", "run_ends"))
     return lineage.downstream_impact(down, read_table(spark, data_dir, "query_progress"))
 
 
 def lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the queries that shared datasets tie together, and that must be moved together."""
+    """Group the queries that shared datasets tie together, and that must be moved together.
+
+    One row per query. A group is named after its lowest query id, and comes with its number of
+    queries and datasets.
+    """
     return lineage.query_groups(read_table(spark, data_dir, "query_progress"))

@@ -19,7 +19,11 @@ from streamgauge.streaming import live_logs
 
 
 def log_export_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export errors to the exceptions table and all else from info upward to traces."""
+    """Export errors to the exceptions table and all else from info upward to traces.
+
+    The result is read back from the two tables, one row per record, with copies dropped and levels
+    normalised. Only exceptions keep their exception type, message and stack.
+    """
     return (
         _exported(spark, data_dir)
         .records()
@@ -46,7 +50,11 @@ def log_retention_purge(
     keep_traces: timedelta = timedelta(days=7),
     keep_exceptions: timedelta = timedelta(days=12),
 ) -> DataFrame:
-    """Expire old traces and exceptions, and keep daily counts of what was removed."""
+    """Expire old traces and exceptions, and keep daily counts of what was removed.
+
+    A record expires by its own time, not by that of its export. One row per destination and day,
+    with its records before and after the purge and the oldest one that is left.
+    """
     store = _exported(spark, data_dir)
     before = store.records()
     store.expire(as_of, {logs.TRACES: keep_traces, logs.EXCEPTIONS: keep_exceptions})
@@ -54,38 +62,66 @@ def log_retention_purge(
 
 
 def log_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each record's time in the two printed formats, and read one of them back."""
+    """Render each record's time in the two printed formats, and read one of them back.
+
+    One row per record. The day-first text is for display only. The slash text is what the custom
+    metrics table accepts, and reading it back shows that it drops the fraction.
+    """
     return logs.time_texts(_records(spark, data_dir))
 
 
 def log_dimension_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring dimensions sent as attributes and those sent inside the message into one shape."""
+    """Bring dimensions sent as attributes and those sent inside the message into one shape.
+
+    Some loggers put their dimensions into a JSON message, under `custom_dimensions`, where no
+    filter finds them. One row per record and key, with its origin and a text or number value.
+    """
     return logs.dimension_rows(_records(spark, data_dir))
 
 
 def log_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count messages by what is left of them once ids and numbers are masked."""
+    """Count messages by what is left of them once ids and numbers are masked.
+
+    One row per pattern of a message's first line, with its records, its sessions, when it was first
+    and last seen, and an example. `log_template_mining` needs no masking rules.
+    """
     return logs.message_patterns(_records(spark, data_dir))
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn message templates from the logs, and give each record its own and its values."""
+    """Learn message templates from the logs, and give each record its own and its values.
+
+    One row per record. Putting its `parameters`, a JSON list, in place of the `<*>` marks of its
+    `template` gives back the whole message.
+    """
     assigned = assign_templates(_records(spark, data_dir))
     return assigned.withColumn("parameters", F.to_json("parameters"))
 
 
 def exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group exceptions into problems by type and innermost frame, with their reach."""
+    """Group exceptions into problems by type and innermost frame, with their reach.
+
+    Line numbers are ignored, so that a problem stays one problem when code moves. One row per
+    group, with its records, its sessions, its time span and its latest message.
+    """
     return logs.exception_groups(_records(spark, data_dir))
 
 
 def notebook_step_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the daily successes and failures of each notebook step."""
+    """Count the daily successes and failures of each notebook step.
+
+    Steps mark their log records with dimensions. One row per notebook, day and step (batch read,
+    display or stream), with the failure rate and the time of the last failure.
+    """
     return logs.step_outcomes(_records(spark, data_dir))
 
 
 def log_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute log volume, and the waste from repeated delivery, to users and notebooks."""
+    """Attribute log volume, and the waste from repeated delivery, to users and notebooks.
+
+    Records and bytes of text at three scopes: per user and notebook, per user, and in total.
+    Further copies of a record are counted apart.
+    """
     sessions = read_table(spark, data_dir, "app_sessions")
     return logs.volume_rollup(_records(spark, data_dir), sessions)
 
@@ -93,44 +129,76 @@ def log_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_volume_forecast(
     spark: SparkSession, data_dir: str, start: datetime = SECOND_WEEK
 ) -> DataFrame:
-    """Forecast hourly log volume a week ahead, to plan the log store's quota."""
+    """Forecast hourly log volume a week ahead, to plan the log store's quota.
+
+    The daily rhythm is learned from the week before `start` alone. One row per hour of the week
+    after, with the forecast next to the actual count.
+    """
     return forecast_volume(_records(spark, data_dir), start)
 
 
 def approx_dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each dimension's distinct values, to find keys that would swamp the store."""
+    """Estimate each dimension's distinct values, to find keys that would swamp the store.
+
+    One row per key, with exact counts of its entries and null entries. The estimate of distinct
+    values has a standard error of under one percent.
+    """
     return sketches.dimension_cardinality(_records(spark, data_dir))
 
 
 def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that flood the exporter."""
+    """Find the messages that flood the exporter.
+
+    One row per message that makes up about half a percent of all rows sent, or more. Copies count,
+    since each was sent.
+    """
     return sketches.frequent_messages(_records(spark, data_dir))
 
 
 def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each notebook's daily and weekly active sessions, and those hit by errors."""
+    """Estimate each notebook's daily and weekly active sessions, and those hit by errors.
+
+    One row per notebook and day with records. The weekly figures cover that day and the six before
+    it, and count a session once however many days it was active.
+    """
     return sketches.active_sessions(_records(spark, data_dir))
 
 
 def stream_log_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the log stream exactly once across a restart, and count the stored rows per hour."""
+    """Route the log stream exactly once across a restart, and count the stored rows per hour.
+
+    Copies may come in any later micro-batch and are still dropped. One row per destination and
+    hour; its stored rows and its distinct records agree unless something was stored twice.
+    """
     stored = backfilled(spark, data_dir, live_logs.LogRouter, EXPORT_CUTOFFS, log_records=["*"])
     return logs.hourly_inventory(stored)
 
 
 def stream_late_log_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the log stream per hour, set late records aside and show how far exporters lag."""
+    """Count the log stream per hour, set late records aside and show how far exporters lag.
+
+    A record is late if it was exported more than ten minutes after its hour ended. One row per
+    hour, with its timely and late records and the longest lag.
+    """
     return backfilled(spark, data_dir, live_logs.HourlyLogCounts, log_records=["*"])
 
 
 def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each sliding ten minutes in which a notebook's share of errors is high."""
+    """Alert on each sliding ten minutes in which a notebook's share of errors is high.
+
+    Windows start every five minutes. One is an alert if it has at least five errors that are at
+    least a fifth of its records, so later records can also cancel an alert.
+    """
     columns = ["record_id", "ts", "level", "dimensions"]
     return backfilled(spark, data_dir, live_logs.ErrorRateAlerts, log_records=columns)
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each session's stream of errors into incidents, one notice per burst."""
+    """Fold each session's stream of errors into incidents, one notice per burst.
+
+    Errors at most two minutes apart belong together, and a late one can join two incidents. One row
+    per incident, with its span, its size and its first error.
+    """
     columns = ["record_id", "session_id", "ts", "level", "exception_type"]
     return backfilled(spark, data_dir, live_logs.ErrorBursts, log_records=columns)
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.functions.conventions import typed_dimensions
-from streamgauge.loads.totals import RunningTotals
+from streamgauge.loads.totals import query_status
 from streamgauge.models.batch_duration import fit_durations
 from streamgauge.models.metric_levels import flag_outliers
 from streamgauge.models.workloads import workload_classes
@@ -16,12 +16,15 @@ from streamgauge.plans.periods import EXPORT_CUTOFFS
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.replay import deliveries
 from streamgauge.sources.tables import read_table
-from streamgauge.storage.versioned import VersionedTable, bucket_of
 from streamgauge.storage.workspace import new_folder
 
 
 def run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every run's total rows, counted batches and both overall averages, and list them."""
+    """Log every run's total rows, counted batches and both overall averages, and list them.
+
+    The figures come from the metric that each batch observed. A batch without a mean adds its rows
+    but isn't counted, and a run without the metric has zeros.
+    """
     totals = batches.run_totals(_progress(spark, data_dir))
     store = TelemetryStore(new_folder(spark, "telemetry"))
     store.export(records.summary_records(totals))
@@ -31,7 +34,11 @@ def run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def progress_metric_rows(
     spark: SparkSession, data_dir: str, labels: records.AuditLabels = records.AuditLabels()
 ) -> DataFrame:
-    """Append every run's audit row, made from its last progress, to the custom metrics table."""
+    """Append every run's audit row, made from its last progress, to the custom metrics table.
+
+    One row per run, with the last batch's rows, rate, source and sink, the rows of the whole run,
+    the constant `labels`, and the result table of the user whose session ran it.
+    """
     sessions = read_table(spark, data_dir, "app_sessions")
     rows = records.run_audit_rows(_progress(spark, data_dir), sessions, labels)
     store = TelemetryStore(new_folder(spark, "telemetry"))
@@ -42,12 +49,20 @@ def progress_metric_rows(
 def progress_observed_metrics(
     spark: SparkSession, data_dir: str, metric_name: str = batches.METRIC_NAME
 ) -> DataFrame:
-    """Extract a named metric from all progress records, as typed rows per batch."""
+    """Extract a named metric from all progress records, as typed rows per batch.
+
+    One row per batch that reported the metric, with its query's identity. A figure that is no
+    number, such as the mean of an empty batch, is null.
+    """
     return batches.observed_metrics(_progress(spark, data_dir), metric_name)
 
 
 def progress_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each measured batch's whole progress record as JSON, and read fields back from it."""
+    """Store each measured batch's whole progress record as JSON, and read fields back from it.
+
+    The payloads go to traces, so that questions nobody thought of yet can be answered later. One
+    row per batch, with its payload and a few values parsed from the stored text.
+    """
     store = TelemetryStore(new_folder(spark, "telemetry"))
     store.export(records.payload_records(_progress(spark, data_dir)))
     restored = store.records(TRACES).withColumn("record", records.restored_progress("message"))
@@ -64,78 +79,120 @@ def progress_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_throughput_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each query's hourly batches, rows, busy time and rates."""
+    """Report each query's hourly batches, rows, busy time and rates.
+
+    A batch belongs to the hour in which it starts. The speed is rows over busy time, not the mean
+    of the reported rates, which small batches would distort.
+    """
     return batches.hourly_throughput(_progress(spark, data_dir))
 
 
 def batch_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact daily percentiles of batch duration per query name, and the slowest batch."""
+    """Give exact daily percentiles of batch duration per query name, and the slowest batch.
+
+    Empty batches are left out. The median and the 95th and 99th percentiles are durations that
+    occurred; nothing is interpolated.
+    """
     return batches.duration_percentiles(_progress(spark, data_dir))
 
 
 def approx_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate batch-duration percentiles per query name and for the whole platform."""
+    """Estimate batch-duration percentiles per query name and for the whole platform.
+
+    For dashboards over long histories. The median and the 95th and 99th percentiles cover all
+    batches, empty ones too, and their ranks are off by at most 0.05 percent.
+    """
     return sketches.latency_percentiles(_progress(spark, data_dir))
 
 
 def batch_phase_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each query's batch time goes, phase by phase."""
+    """Show where each query's batch time goes, phase by phase.
+
+    One row per query and phase, with its total and longest time, its share of all phases, and the
+    number of batches in which it took longest.
+    """
     return batches.phase_breakdown(_progress(spark, data_dir))
 
 
 def query_backlog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a run takes in rows faster than it processes them."""
+    """Find the stretches in which a run takes in rows faster than it processes them.
+
+    One row per stretch of at least three batches with consecutive ids, with its time span, its rows
+    and its peak input rate.
+    """
     return batches.backlog_episodes(_progress(spark, data_dir))
 
 
 def progress_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that telemetry is complete: batch ids never reported, or reported by several runs."""
+    """Check that telemetry is complete: batch ids never reported, or reported by several runs.
+
+    Batch ids count on across a query's runs. One row per missing range between two reported ids,
+    and one per id that was replayed.
+    """
     return batches.batch_id_gaps(_progress(spark, data_dir))
 
 
 def source_offset_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find batches that don't read on from the batch before, a sign of skipped or re-read input."""
+    """Find batches that don't read on from the batch before, a sign of skipped or re-read input.
+
+    One row per batch and source whose start offset differs from the end offset before it, with both
+    offsets and whether a restart lay between them.
+    """
     return batches.offset_breaks(_progress(spark, data_dir))
 
 
 def cluster_feature_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each query name's speed across cluster features, to see which one it needs."""
+    """Compare each query name's speed across cluster features, to see which one it needs.
+
+    One row per query name and feature of the session's cluster, over batches that did work.
+    `relative_speed` is above 1 where the name runs faster than it does overall.
+    """
     sessions = read_table(spark, data_dir, "app_sessions")
     return batches.feature_throughput(_progress(spark, data_dir), sessions)
 
 
 def query_status_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    cutoffs: Sequence[datetime] = EXPORT_CUTOFFS,
-    buckets: int = 8,
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = EXPORT_CUTOFFS
 ) -> DataFrame:
-    """Upsert each query's latest state and totals from deliveries, the second of them twice."""
-    table = VersionedTable(new_folder(spark, "query-status"), bucket_of("query_id", buckets))
-    status = RunningTotals(
-        table, ["run_id", "batch_id"], batches.status_updates, batches.combine_status
-    )
+    """Upsert each query's latest state and totals from deliveries, the second of them twice.
+
+    One row per query. A late record adds to the totals without replacing a newer state, and the
+    repeated delivery shows that retries change nothing.
+    """
+    status = query_status(new_folder(spark, "query-status"))
     progress = _progress(spark, data_dir).select(
         "run_id", "batch_id", "query_id", "query_name", "ts", "num_input_rows", "exported_at"
     )
     sent = deliveries(progress, "exported_at", cutoffs)
     for delivery in sent + sent[1:2]:
         status.apply(delivery)
-    return table.read()
+    return status.table.read()
 
 
 def batch_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each query's fixed overhead and cost per row."""
+    """Learn each query's fixed overhead and cost per row.
+
+    A least-squares line of batch duration on batch size, with the share of variance that it
+    explains. A query needs ten batches, and two different sizes among them.
+    """
     return fit_durations(_progress(spark, data_dir))
 
 
 def observed_metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag batches whose observed mean is far from their query's usual one, a sign of bad data."""
+    """Flag batches whose observed mean is far from their query's usual one, a sign of bad data.
+
+    One row per batch with a mean. Its score is the distance in standard deviations, and beyond
+    three it is an outlier. Queries with few measured batches get no scores.
+    """
     return flag_outliers(_progress(spark, data_dir))
 
 
 def query_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort queries into four workload classes by batch size and duration."""
+    """Sort queries into four workload classes by batch size and duration.
+
+    The classes help to choose cluster sizes. One row per query that did work, with its point in log
+    space, its class, numbered from the smallest batches up, and that class's centre.
+    """
     return workload_classes(_progress(spark, data_dir))
 
 

@@ -20,12 +20,20 @@ EVENT_TABLES = ("run_starts", "query_progress", "run_ends")
 
 
 def run_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's name, outcome, batches and total time taken."""
+    """Give each run's name, outcome, batches and total time taken.
+
+    One row per run of which any event arrived. It is open, finished, failed or stopped for a schema
+    change, and what a lost event would have told is null.
+    """
     return runs.lifecycle(*read_tables(spark, data_dir, *EVENT_TABLES))
 
 
 def listener_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every recorded start, measured batch and termination to traces, and list the records."""
+    """Log every recorded start, measured batch and termination to traces, and list the records.
+
+    These are the records that a monitored query leaves live, made here from archived events. A
+    termination carries no name, so it gets that of its run's start.
+    """
     store = TelemetryStore(new_folder(spark, "telemetry"))
     store.export(records.event_records(*read_tables(spark, data_dir, *EVENT_TABLES)))
     return store.records(logs.TRACES).selectExpr(
@@ -40,42 +48,74 @@ def listener_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_restart_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each query's starts with their cause and the downtime before them."""
+    """List each query's starts with their cause and the downtime before them.
+
+    One row per started run, numbered within its query. The cause is how the run before ended:
+    cleanly, for a schema change, by a failure, or without a word.
+    """
     return runs.restart_history(*read_tables(spark, data_dir, "run_starts", "run_ends"))
 
 
 def query_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each query's availability and its mean time to recover from a crash."""
+    """Give each query's availability and its mean time to recover from a crash.
+
+    One row per query. Time down runs from a crash to the next start; the pause after a clean stop
+    is planned and doesn't count.
+    """
     return runs.availability(*read_tables(spark, data_dir, "run_starts", "run_ends"))
 
 
 def run_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group crashed runs by their innermost exception, to see which fault is worth fixing."""
+    """Group crashed runs by their innermost exception, to see which fault is worth fixing.
+
+    One row per exception class and throwing method, with the runs and queries it hit, when it was
+    first and last seen, and the latest run to look into.
+    """
     return runs.root_causes(read_table(spark, data_dir, "run_ends"))
 
 
 def query_crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find queries that fail again and again shortly after each restart."""
+    """Find queries that fail again and again shortly after each restart.
+
+    One row per loop of at least three crashed runs in a row, each started within ten minutes of the
+    crash before, with how many of them were schema changes.
+    """
     return runs.crash_loops(*read_tables(spark, data_dir, "run_starts", "run_ends"))
 
 
 def stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that started, never reported an end and have gone quiet."""
+    """Find runs that started, never reported an end and have gone quiet.
+
+    Quiet means no event for more than thirty minutes before the latest event of all. A run is
+    superseded if its query has started again since, so that probably only its end was lost.
+    """
     return runs.stalled(*read_tables(spark, data_dir, *EVENT_TABLES))
 
 
 def run_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most runs active at once in each hour, for capacity planning."""
+    """Find the most runs active at once in each hour, for capacity planning.
+
+    Only runs with a start and a later end count. One row per hour in which one starts, with the
+    peak and the first instant at which it was reached.
+    """
     return runs.concurrency_peaks(*read_tables(spark, data_dir, "run_starts", "run_ends"))
 
 
 def failed_run_log_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each crashed run's session logged in the five minutes before."""
+    """Show what each crashed run's session logged in the five minutes before.
+
+    One row per crashed run, with the number of records, warnings and errors in that time, and the
+    last warning.
+    """
     return logs.failed_run_context(*read_tables(spark, data_dir, "run_ends", "log_records"))
 
 
 def failure_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each failure's likely causes: upstream failure, host overload, backlog, warnings."""
+    """Rank each failure's likely causes: upstream failure, host overload, backlog, warnings.
+
+    One row per failed run and cause of which there were signs, with the latest sign. The score says
+    how much more often such signs precede failures than clean stops.
+    """
     tables = ("run_ends", "query_progress", "log_records", "counter_samples", "app_sessions")
     return rank_causes(*read_tables(spark, data_dir, *tables))
 
@@ -83,7 +123,12 @@ def failure_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_failure_prediction(
     spark: SparkSession, data_dir: str, train_before: datetime = SECOND_WEEK
 ) -> DataFrame:
-    """Learn from earlier runs, and score later ones by their risk of failing."""
+    """Learn from earlier runs, and score later ones by their risk of failing.
+
+    A logistic regression on the load, size and duration of a run's first three batches. The model
+    is stored, and one row per run that ended from `train_before` on shows its risk next to what
+    happened.
+    """
     labelled = materialize(labelled_runs(*read_tables(spark, data_dir, *EVENT_TABLES)))
     is_training = F.col("seen_at") < train_before
     models = History(new_folder(spark, "failure-model"))
@@ -93,7 +138,11 @@ def run_failure_prediction(
 
 
 def stream_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live totals of all runs from their event streams, and summarise the terminated ones."""
+    """Keep live totals of all runs from their event streams, and summarise the terminated ones.
+
+    One row per terminated run, with its name, outcome, rows, batches, mean and duration. Events
+    that arrive after the end still correct the summary.
+    """
     return backfilled(
         spark,
         data_dir,
@@ -105,7 +154,11 @@ def stream_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_progress_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the streams of starts and progress to find runs with no batch in their first minute."""
+    """Join the streams of starts and progress to find runs with no batch in their first minute.
+
+    One row per start, silent or progressing, with the number of its early batches and the first of
+    them. Progress may arrive before its start.
+    """
     return backfilled(
         spark,
         data_dir,

@@ -7,17 +7,29 @@ from streamgauge.sources.tables import read_table, read_tables
 
 
 def user_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each user's result table name, and show who would overwrite whose table."""
+    """Derive each user's result table name, and show who would overwrite whose table.
+
+    Everything but ASCII letters and digits becomes an underscore, and table names ignore case, so
+    different users can end up with one table. One row per user.
+    """
     return sessions.table_name_clashes(read_table(spark, data_dir, "app_sessions"))
 
 
 def telemetry_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each feed and day how late and how often the exporters deliver its records."""
+    """Show for each feed and day how late and how often the exporters deliver its records.
+
+    The feeds are logs, progress and counters. Their lag and their repeated rows tell what grace
+    period and what memory for copies the live jobs need.
+    """
     feeds = ("log_records", "query_progress", "counter_samples")
     return exporters.delivery_quality(*read_tables(spark, data_dir, *feeds))
 
 
 def session_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one health line per session: its logs, runs, processed rows and uploads."""
+    """Give one health line per session: its logs, runs, processed rows and uploads.
+
+    One row per session that any table mentions. Each table is counted on its own and without
+    copies, so none multiplies another's figures.
+    """
     activity = ("log_records", "run_starts", "run_ends", "query_progress", "metric_uploads")
     return sessions.health_overview(*read_tables(spark, data_dir, "app_sessions", *activity))

@@ -26,7 +26,11 @@ STEP_MARKS = ("taxidata_ingestion_status", "read_data_files_error", "dataframe_d
 
 
 def trip_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the folder of JSON trips with inferred columns and real timestamps, and log that."""
+    """Load the folder of JSON trips with inferred columns and real timestamps, and log that.
+
+    One row per line that is a JSON object, repeats included, in the columns that every trip is
+    expected to have. A value that is missing or doesn't convert is null and costs no row.
+    """
     folder = new_folder(spark, "batch-ingest")
     source = restore_lines(_lines(spark, data_dir), folder / "landing")
     with job_logger(TelemetryStore(folder / "telemetry"), "trip_batch_ingest") as logger:
@@ -65,38 +69,65 @@ def trip_batch_failure_capture(
 
 
 def trip_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first twenty typed trips together with the number of all records."""
+    """Show the first twenty typed trips together with the number of all records.
+
+    A quick look at a landing folder before loading it. First means lowest `line_id`.
+    """
     return trips.preview(_lines(spark, data_dir))
 
 
 def trip_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every field from all lines, and count how often it occurs."""
+    """Infer the type of every field from all lines, and count how often it occurs.
+
+    One row per field, nested ones under a dotted path. Whole numbers widen to double and any other
+    mix of types to string, so a string where a number is expected points at dirty values.
+    """
     return json_profile.inferred_fields(_lines(spark, data_dir))
 
 
 def trip_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the schema's history: which file brought which fields, in which version."""
+    """Store the schema's history: which file brought which fields, in which version.
+
+    Files count in the order in which they landed, and each one with an unseen field makes a new
+    version. One row per field at any depth, with its version and that version's size.
+    """
     history = json_profile.schema_history(_lines(spark, data_dir))
     return append_table(history, new_folder(spark, "schema"))
 
 
 def trip_field_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow day by day how well each field is filled, to see fields appear or thin out."""
+    """Follow day by day how well each field is filled, to see fields appear or thin out.
+
+    One row per landing day and top-level field, also on days that lack the field, with its fill
+    rate and that of the day before. Null and the empty string don't count as filled.
+    """
     return json_profile.daily_fill(_lines(spark, data_dir))
 
 
 def trip_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that the core schema would lose: unknown fields and wrong types."""
+    """List the values that the core schema would lose: unknown fields and wrong types.
+
+    One row per line and top-level field that doesn't fit, with the reason and the value as JSON
+    text, from which it can be restored once the schema has caught up.
+    """
     return json_profile.misfit_values(_lines(spark, data_dir), trips.CORE_TYPES)
 
 
 def trip_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that repeat earlier ones under a new path, and so would be loaded twice."""
+    """Find files that repeat earlier ones under a new path, and so would be loaded twice.
+
+    One row per file with trips. It is new, overlapping or resent, by how many of its lines an
+    earlier file had letter for letter, and names the file that most of those came from.
+    """
     return trips.resent_files(_lines(spark, data_dir))
 
 
 def trip_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split lines into a typed table and a quarantine, so that one bad value fails no load."""
+    """Split lines into a typed table and a quarantine, so that one bad value fails no load.
+
+    A line is rejected if it is malformed or has a time that can't be read. The result is both
+    tables together: accepted lines with their times, rejected ones with reason and raw text.
+    """
     folder = new_folder(spark, "quarantine")
     with job_logger(TelemetryStore(folder / "telemetry"), "trip_row_quarantine") as logger:
         tables = loads.load_with_quarantine(_lines(spark, data_dir), folder / "trips", logger)
@@ -104,7 +135,11 @@ def trip_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file wholly or not at all, and report its verdict and the rows that arrived."""
+    """Load each file wholly or not at all, and report its verdict and the rows that arrived.
+
+    One bad line refuses its file and leaves an error record, while the other files still load. One
+    row per file, with the number of its bad lines and the first of them.
+    """
     folder = new_folder(spark, "strict-load")
     target = VersionedTable(folder / "trips", utc_date("landed_at"))
     store = TelemetryStore(folder / "telemetry")
@@ -114,14 +149,22 @@ def trip_file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_observed_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure a load before and after its filter, to tell the rows read from the rows kept."""
+    """Measure a load before and after its filter, to tell the rows read from the rows kept.
+
+    The load keeps trips with two valid times. The result has a row for the source and one for the
+    sink, each with its count, its mean total amount and its number of missing amounts.
+    """
     return loads.load_measured(_lines(spark, data_dir), new_folder(spark, "measured-load"))
 
 
 def trip_late_merge(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS
 ) -> DataFrame:
-    """Merge deliveries with late and re-sent trips into a table that holds each trip once."""
+    """Merge deliveries with late and re-sent trips into a table that holds each trip once.
+
+    Vendor, times and zones identify a trip, and the line that landed last wins. Only the pickup
+    days that a delivery touches are rewritten. Lines without both times go to a quarantine.
+    """
     merged = loads.MergedTrips(new_folder(spark, "late-merge"))
     for delivery in deliveries(_lines(spark, data_dir), "landed_at", cutoffs):
         merged.apply(delivery)

@@ -12,7 +12,11 @@ from streamgauge.storage.workspace import new_folder
 
 
 def metric_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append uploaded audit rows to their table, in the five columns of its first rule."""
+    """Append uploaded audit rows to their table, in the five columns of its first rule.
+
+    One row per element of each readable upload, retries dropped. Values that don't fit are null,
+    undeclared fields are counted, and unreadable uploads leave an error record.
+    """
     store = TelemetryStore(new_folder(spark, "telemetry"))
     sent = read_table(spark, data_dir, "metric_uploads")
     custom_tables.load_stream(sent, AUDIT_STREAM, custom_tables.FIRST_AUDIT_RULE, store)
@@ -23,20 +27,32 @@ def metric_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or refuse every upload and say why, keeping the refused ones in quarantine."""
+    """Accept or refuse every upload and say why, keeping the refused ones in quarantine.
+
+    One receipt per upload, with its number of tries. It is refused if its stream had no rule yet or
+    its body isn't a JSON array of objects.
+    """
     quarantine = new_folder(spark, "refused-uploads")
     return custom_tables.issue_receipts(*_uploads_and_rules(spark, data_dir), quarantine)
 
 
 def metric_rule_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill one table per stream by the rule in force, and list how each value fared."""
+    """Fill one table per stream by the rule in force, and list how each value fared.
+
+    One row per uploaded element and column that was declared when it was sent. The value is
+    missing, invalid or ok, and if ok it stands in the result column of its type.
+    """
     sent, rules = _uploads_and_rules(spark, data_dir)
     store = TelemetryStore(new_folder(spark, "telemetry"))
     return uploads.conformed_values(custom_tables.load_all_streams(sent, rules, store), rules)
 
 
 def metric_rule_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend each rule by the fields that senders really upload, and make it the current one."""
+    """Extend each rule by the fields that senders really upload, and make it the current one.
+
+    One row per column of the new rules. Declared columns never change. Added ones follow in the
+    order of their first upload, with the narrowest type that fits all their values.
+    """
     evolved = uploads.evolved_rules(*_uploads_and_rules(spark, data_dir))
     current_rules = VersionedTable(new_folder(spark, "rules"))
     current_rules.overwrite(evolved)
@@ -44,12 +60,20 @@ def metric_rule_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_rule_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where senders and rules disagree: undeclared fields, unsent columns, wrong types."""
+    """Show where senders and rules disagree: undeclared fields, unsent columns, wrong types.
+
+    One row per stream and field that is declared or sent, with how often and when it was sent and
+    how many of its values don't fit the declared type.
+    """
     return uploads.drift_report(*_uploads_and_rules(spark, data_dir))
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check uploaded audit rows against the progress records that they claim to describe."""
+    """Check uploaded audit rows against the progress records that they claim to describe.
+
+    An audit row names its batch by query id and time. One row per audit row, which agrees or
+    differs in its row count, has no such batch, or can't be read.
+    """
     tables = read_tables(spark, data_dir, "metric_uploads", "query_progress")
     return uploads.reconciled_audits(*tables)
 

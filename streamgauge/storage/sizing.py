@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame
 # Below this many stored bytes per core, a table's few row groups would leave most cores idle.
 SMALL_BYTES_PER_CORE = 8 * 2**20
 
+# Each scanning task sends its sketch of a group to a single merging task. Scans for sketches are
+# coalesced to this many tasks, so that the merge doesn't grow with the table.
+MAX_SKETCHES = 10_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which starts from the size of their files."""

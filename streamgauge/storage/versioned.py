@@ -23,6 +23,8 @@ UNDATED = "undated"
 
 _LABEL = "partition_label"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -35,7 +37,7 @@ class Snapshot:
 
 
 class VersionedTable:
-    """A table at `root`, laid out by the `partition` expression (a day, or one of few buckets).
+    """A table at `root`, laid out by the `partition` expression, usually a day.
 
     Keyword arguments of the writing methods are notes that commit together with the rows, such
     as how far the input was consumed. Appends may run side by side; a rewrite raises
@@ -88,18 +90,17 @@ class VersionedTable:
         """Replace all rows."""
         self.rewrite(lambda label: True, lambda stored: rows, **notes)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        """Upsert: `combine` reduces the rows, together with the partitions they fall in, by key."""
-        touched = set()
-        if self.snapshot().partitions:
-            touched = set(rows.agg(F.collect_set(self.label)).first()[0])
-        self.rewrite(
-            lambda label: label in touched,
-            lambda stored: combine(rows if stored is None else rows.unionByName(stored)),
-            **notes,
-        )
+    def merge(self, rows: DataFrame, combine: Transform, **notes: Any) -> None:
+        """Let `combine` reduce the rows by key, together with the partitions that they fall in."""
+        self._merge(rows, combine, lambda: rows, notes)
+
+    def upsert(self, rows: DataFrame, key: str, combine: Transform, **notes: Any) -> None:
+        """Like `merge`, for a layout in which a key's row moves, such as by its last activity.
+
+        A scan of the keys finds the partitions to rewrite, so those of dormant keys stay put.
+        """
+        keys = rows.select(key).distinct()
+        self._merge(rows, combine, lambda: self.read().join(keys, key, "semi"), notes)
 
     def compact(self, max_folders: int = 8) -> None:
         """Rewrite the partitions that many small appends have scattered over more folders."""
@@ -118,6 +119,22 @@ class VersionedTable:
         ]
         return [(self.root / name).path for name in written if name not in in_use]
 
+    def _merge(
+        self,
+        rows: DataFrame,
+        combine: Transform,
+        affected: Callable[[], DataFrame],
+        notes: dict[str, Any],
+    ) -> None:
+        touched = set()
+        if self.snapshot().partitions:
+            touched = set(affected().agg(F.collect_set(self.label)).first()[0])
+        self.rewrite(
+            lambda label: label in touched,
+            lambda stored: combine(rows if stored is None else rows.unionByName(stored)),
+            **notes,
+        )
+
     def _read(self, base: Snapshot, labels: Collection[str]) -> DataFrame:
         paths = [(self.root / name).path for label in labels for name in base.partitions[label]]
         return self.root.spark.read.schema(base.schema).parquet(*paths)
@@ -152,11 +169,6 @@ class VersionedTable:
         self._history.publish(base.version + 1, manifest)
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A partition expression for tables whose rows have no natural day."""
-    return F.pmod(F.xxhash64(key), buckets)
-
-
 def _with_new_columns(stored: StructType, incoming: StructType) -> StructType:
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in incoming:

@@ -6,7 +6,6 @@ from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from streamgauge.storage.files import Location
 

@@ -14,6 +14,7 @@ from streamgauge.functions.clock import HOUR
 from streamgauge.functions.conventions import SCHEMA_CHANGE_MARK
 from streamgauge.operators.json_lines import is_malformed, parsed_lines
 from streamgauge.operators.tracked_schema import TrackedSchema
+from streamgauge.operators.typed_rows import RowConverter
 from streamgauge.sources.landing import LandingFolder
 from streamgauge.storage.files import Location
 from streamgauge.storage.history import History
@@ -106,12 +107,17 @@ class JsonIngest:
 
     def learn_schema(self, lines: DataFrame) -> bool:
         """Store a new schema version if the lines have new fields, and say whether they did."""
-        return self._store(self.schema().widened(lines, self.hints, self.source.origin.names))
+        known, reserved = self.schema(), self.source.origin.names
+        wider = known.widened(lines, self.hints, reserved)
+        if wider.is_full:
+            # This is the last chance for hinted fields that haven't turned up yet.
+            hinted = {tuple(path.split(".")): self.hints[path] for path in sorted(self.hints)}
+            wider = known.with_fields(hinted | wider.types, reserved)
+        return self._store(wider)
 
     def adopt_schema(self, found: TrackedSchema) -> bool:
         """Like `learn_schema`, for fields that were already inferred elsewhere."""
-        types = {tracked.path: tracked.type for tracked in found.fields}
-        return self._store(self.schema().with_fields(types, self.source.origin.names))
+        return self._store(self.schema().with_fields(found.types, self.source.origin.names))
 
     def table(self) -> DataFrame:
         """The rows committed so far, with all columns. Older rows read newer columns as null."""
@@ -127,11 +133,13 @@ class JsonIngest:
     def _writer(self) -> DataStreamWriter:
         schema, lines = self.schema(), parsed_lines(self.source.stream())
         objects = lines.where(_unless_failing(F.lit(self.fatal_error), F.isnotnull("record")))
-        converted = schema.converted(observed(objects, {"cnt": F.count("*"), **self.metric}))
+        converter = RowConverter(schema)
+        rows = converter.prepared(observed(objects, {"cnt": F.count("*"), **self.metric}))
         if not schema.is_full:
-            converted = converted.where(_unless_failing(_unknown_field_error(schema), F.lit(True)))
+            checked_file = _unless_failing(_unknown_field_error(converter), F.col("source_file"))
+            rows = rows.withColumn("source_file", checked_file)
         return (
-            converted.select(*self.source.origin.names, *schema.columns())
+            rows.select(*self.source.origin.names, *converter.columns())
             .writeStream.format("parquet")
             .queryName(self.name)
             .option("path", self.locations.target.path)
@@ -146,8 +154,8 @@ class JsonIngest:
         )
 
 
-def _unknown_field_error(schema: TrackedSchema) -> Column:
-    names = schema.unknown_names()
+def _unknown_field_error(converter: RowConverter) -> Column:
+    names = converter.unknown_fields()["path"]
     message = F.format_string(
         f"{SCHEMA_CHANGE_MARK}: file %s of %d has the new fields %s",
         "source_file",
@@ -157,9 +165,9 @@ def _unknown_field_error(schema: TrackedSchema) -> Column:
     return F.when(F.size(names) > 0, message)
 
 
-def _unless_failing(error: Column, keep: Column) -> Column:
-    """A filter condition that fails at the first row with an error message, and else is `keep`.
+def _unless_failing(error: Column, value: Column) -> Column:
+    """The value, but the query fails at the first row that has an error message.
 
-    An unused column would be pruned, and of two filters either may run first.
+    The check must be part of a column or a condition that is used, or it would be pruned.
     """
-    return F.when(error.isNotNull(), F.raise_error(error)).otherwise(keep)
+    return F.when(error.isNotNull(), F.raise_error(error)).otherwise(value)

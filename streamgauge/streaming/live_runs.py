@@ -9,7 +9,6 @@ from streamgauge.functions import clock
 from streamgauge.operators.batches import metric_figures
 from streamgauge.operators.joins import stacked
 from streamgauge.storage.files import Location
-from streamgauge.storage.versioned import bucket_of
 from streamgauge.streaming.copies import DEFAULT_MEMORY, without_copies
 from streamgauge.streaming.live_table import LiveTable
 
@@ -17,16 +16,12 @@ from streamgauge.streaming.live_table import LiveTable
 class RunSummaries(LiveTable):
     """Live totals of all runs, read as one summary per terminated run.
 
-    Events may come in any order: those that follow a run's end still correct its summary.
+    Events may come in any order: those that follow a run's end still correct its summary. The
+    table is laid out by the day of termination, so a batch mostly rewrites just the open runs.
     """
 
     def __init__(
-        self,
-        root: Location,
-        run_starts: DataFrame,
-        progress: DataFrame,
-        run_ends: DataFrame,
-        buckets: int = 8,
+        self, root: Location, run_starts: DataFrame, progress: DataFrame, run_ends: DataFrame
     ):
         events = stacked(
             run_starts.selectExpr("'started' as kind", "run_id", "query_name", "ts as started_at"),
@@ -38,7 +33,7 @@ class RunSummaries(LiveTable):
             ),
         )
         entries = without_copies(events, ["kind", "run_id", "batch_id"])
-        super().__init__(root, entries, bucket_of("run_id", buckets))
+        super().__init__(root, entries, clock.utc_date("seen_at"))
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         facts = ("query_name", "started_at", "seen_at", "failed")
@@ -48,8 +43,9 @@ class RunSummaries(LiveTable):
             "sum_of_means": "coalesce(avg_value, 0)",
         }
         increments = (f"{definition} as {name}" for name, definition in totals.items())
-        self.table.merge(
+        self.table.upsert(
             fresh.selectExpr("run_id", *facts, *increments),
+            "run_id",
             lambda rows: rows.groupBy("run_id").agg(
                 *(F.max(name).alias(name) for name in facts),
                 *(F.sum(name).alias(name) for name in totals),

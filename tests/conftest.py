@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # Half an hour off UTC, with a clock change inside the data: results must not notice.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -56,7 +56,7 @@ def test_an_array_of_objects_may_hold_nothing_else(spark):
 
 
 def test_conversions_follow_the_text_forms(spark):
-    extremes = [2**63 - 1, -(2**63), 10**400, 9e18, "-0"]
+    extremes = [2**63 - 1, -(2**63), 10**400, "-0", 1741082400.5, -2e7, 0.0005]
     values = [*ANY_VALUES, *TEXTS, *TIME_TEXTS, *BAD_TIME_TEXTS, *extremes]
     conversions = (plain.bigint, plain.double, plain.timestamp, plain.text)
     converted = object_lines(lines_of(spark, [{"v": value} for value in values])).select(
@@ -70,6 +70,15 @@ def test_conversions_follow_the_text_forms(spark):
     assert_same_rows(converted, expected)
 
 
+def test_a_whole_number_with_an_exponent_is_a_double_only(spark):
+    parsed = object_lines(lines_of(spark, ['{"v": 9e18}']))
+    types = ("bigint", "double", "string")
+    whole, number, text = parsed.select(
+        *(json_values.typed_field("record", "v", name) for name in types)
+    ).first()
+    assert (whole, number, json.loads(text)) == (None, 9e18, 9e18)
+
+
 def test_a_number_beyond_doubles_is_still_a_number(spark):
     value = json_values.field("record", "v")
     parsed = object_lines(lines_of(spark, ['{"v": -1e999}']))

@@ -5,12 +5,12 @@ from itertools import permutations
 import pytest
 
 from streamgauge.loads import custom_tables
-from streamgauge.loads.totals import RunningTotals
+from streamgauge.loads.totals import query_status
 from streamgauge.loads.trips import MergedTrips, load_measured, load_valid_files
-from streamgauge.operators import batches, uploads
+from streamgauge.operators import uploads
 from streamgauge.operators.logs import EXCEPTIONS
 from streamgauge.operators.trips import DROPOFF, PICKUP
-from streamgauge.storage.versioned import VersionedTable, bucket_of
+from streamgauge.storage.versioned import VersionedTable
 from tests.support.compare import tuples
 from tests.support.rows import at, frame, progress, rule_column, trip_line, upload
 
@@ -50,9 +50,7 @@ def test_merging_a_delivery_of_trips_again_changes_nothing(spark, folder):
 
 @pytest.fixture
 def status(folder):
-    table = VersionedTable(folder, bucket_of("query_id", 4))
-    identity = ["run_id", "batch_id"]
-    return RunningTotals(table, identity, batches.status_updates, batches.combine_status)
+    return query_status(folder)
 
 
 def delivery(spark, batch_ids):
@@ -72,7 +70,7 @@ def test_a_delivery_whose_merge_was_lost_counts_when_it_is_retried(spark, status
         raise OSError("storage is away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(status.table, "merge", crash)
+        patch.setattr(status.table, "upsert", crash)
         status.apply(delivery(spark, [0, 1]))
     status.apply(delivery(spark, [0, 1]))
     assert tuples(status.table.read().select("batches")) == [(2,)]

@@ -38,6 +38,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table.unreferenced_folders() == [(table.root / before.partitions["1"][0]).path]
 
 
+def test_an_upsert_moves_a_row_and_leaves_dormant_partitions_alone(spark, folder):
+    table = VersionedTable(folder, F.col("amount"))
+    table.append(spark.range(1, 4).withColumn("amount", F.col("id")))
+    before = table.snapshot().partitions
+    table.upsert(amounts(spark, 0, 2), "id", summed)
+    assert tuples(table.read()) == [(0, 1), (1, 2), (2, 2), (3, 3)]
+    assert table.unreferenced_folders() == [(folder / before["1"][0]).path]
+
+
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
     breaking = amounts(spark, 0, 100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(SparkRuntimeException):

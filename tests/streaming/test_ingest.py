@@ -71,6 +71,13 @@ def test_a_value_of_the_wrong_type_is_rescued_and_stops_nothing(folder, ingest,
     assert (ingest.table().count(), schema_versions(ingest)) == (2, 1)
 
 
+def test_hundreds_of_fields_and_objects_get_their_columns(folder, ingest, monitor):
+    land(folder, "in/wide.json", {f"gate_{number}": {"toll": number} for number in range(300)})
+    ingest.run(monitor)
+    tolls = ingest.table().selectExpr("gate_0.toll as lowest", "gate_299.toll as highest")
+    assert tuples(tolls) == [(None, None), (0, 299)]
+
+
 def test_fields_beyond_a_full_schema_are_rescued(folder, ingest, monitor, monkeypatch):
     monkeypatch.setattr(tracked_schema, "MAX_FIELDS", 4)
     ingest.run(monitor)
@@ -80,6 +87,15 @@ def test_fields_beyond_a_full_schema_are_rescued(folder, ingest, monitor, monkey
     assert tuples(rescued) == [(1, "b", '{"c":2}'), (1, "meter.d", '"x"')]
 
 
+def test_a_schema_that_fills_up_keeps_room_for_hinted_fields(folder, ingest, monitor, monkeypatch):
+    monkeypatch.setattr(tracked_schema, "MAX_FIELDS", 3)
+    hinted = replace(ingest, hints={"tip": "double"})
+    hinted.run(monitor)
+    land(folder, "in/second.json", {"id": 2, "tip": "0.5"})
+    hinted.run(monitor)
+    assert tuples(hinted.table().select("id", "tip")) == [(1, None), (2, 0.5)]
+
+
 def test_another_error_is_raised_at_once_and_commits_nothing(folder, ingest, monitor):
     strict = replace(ingest, fatal_error=malformed_line_error())
     strict.run(monitor)

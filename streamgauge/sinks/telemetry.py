@@ -1,9 +1,10 @@
 """The log store: a traces table, an exceptions table, and one custom table per metric stream."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import utc_date
@@ -59,16 +60,18 @@ class TelemetryStore:
             self._logs.rewrite(has_expired_records, survivors)
 
     def compact(self, max_folders: int = 8) -> None:
-        """Merge the small files of the days to which more than that many exports have added."""
-        self._logs.compact(max_folders)
+        """In every table, merge the small files of the days that got more than so many appends."""
+        for table in self._tables():
+            table.compact(max_folders)
 
     def reclaimable_folders(self) -> list[str]:
         """The folders of expired and rewritten days, for storage housekeeping to delete."""
-        return self._logs.unreferenced_folders()
+        return [folder for table in self._tables() for folder in table.unreferenced_folders()]
 
-    def upload(self, stream_name: str, rows: DataFrame, dated_by: Column | str) -> None:
-        """Append rows to a stream's custom table, laid out by the day of the `dated_by` time."""
-        VersionedTable(self._custom_root(stream_name), utc_date(dated_by)).append(rows)
+    def upload(self, stream_name: str, rows: DataFrame, dated_by: str) -> None:
+        """Append rows to a stream's custom table, laid out by the day of the `dated_by` column."""
+        table = VersionedTable(self._custom_root(stream_name), utc_date(dated_by))
+        table.append(rows, dated_by=dated_by)
 
     def has_custom_table(self, stream_name: str) -> bool:
         """Whether anything was ever uploaded to the stream."""
@@ -78,6 +81,13 @@ class TelemetryStore:
         """The rows of a stream's custom table. Raises `FileNotFoundError` if it has none."""
         return VersionedTable(self._custom_root(stream_name)).read()
 
+    def _tables(self) -> Iterator[VersionedTable]:
+        yield self._logs
+        for name in (self.root / "custom").names():
+            root = self.root / "custom" / name
+            if dated_by := VersionedTable(root).snapshot().notes.get("dated_by"):
+                yield VersionedTable(root, utc_date(dated_by))
+
     def _custom_root(self, stream_name: str) -> Location:
         return self.root / "custom" / f"stream-{quote(stream_name, safe='')}"
 

@@ -41,6 +41,16 @@ def test_records_expire_by_destination_and_purging_again_removes_nothing(spark,
         assert tuples(store.records().select("record_id")) == [(2,), (3,), (9,)]
 
 
+def test_compaction_merges_the_files_of_logs_and_custom_tables(spark, store):
+    for number in range(3):
+        store.export(frame(spark, "log_records", [log_record(number)]))
+        store.upload("ticks", frame(spark, "rate_ticks", [{"ts": at()}]), dated_by="ts")
+    store.compact(max_folders=2)
+    for table in (store.records(), store.custom_table("ticks")):
+        assert (table.count(), len(table.inputFiles())) == (3, 1)
+    assert len(store.reclaimable_folders()) == 6
+
+
 def test_a_stream_name_cannot_leave_the_store(spark, store, folder):
     store.upload("../../outside", frame(spark, "rate_ticks", [{"ts": at()}]), dated_by="ts")
     assert store.custom_table("../../outside").count() == 1

@@ -110,7 +110,7 @@ def _load_event_logs(options: Namespace) -> None:
     """Append the streaming events in a folder of Spark event logs to a lifecycle table."""
     lines = read_event_logs(_location(options.source))
     with job_logger(_store(options), "event_log_ingest") as logger:
-        load_event_logs(lines, _location(options.target), logger)
+        load_event_logs(lines, _location(options.target), logger, add_up_sources=True)
 
 
 def _watch(options: Namespace) -> None:

@@ -23,12 +23,14 @@ def load_counter_dumps(files: DataFrame, table: Location, quarantine: Location)
     return append_table(rows, table, "event_date")
 
 
-def load_event_logs(lines: DataFrame, table: Location, logger: logging.Logger) -> DataFrame:
+def load_event_logs(
+    lines: DataFrame, table: Location, logger: logging.Logger, add_up_sources: bool = False
+) -> DataFrame:
     """Append the lifecycle events in event-log lines to a table by `kind`, and return the table.
 
     Broken lines fail nothing; their number is logged.
     """
-    events = event_logs.lifecycle_events(lines)
+    events = event_logs.lifecycle_events(lines, add_up_sources)
     stored = append_table(events, table, "kind")
     figures = (F.count("*").alias("lines"), F.count_if(is_malformed()).alias("malformed_lines"))
     counts = parsed_lines(lines, names=[]).agg(*figures).first().asDict()

@@ -87,13 +87,13 @@ def load_stream(
     uploads: DataFrame, stream_name: str, rule: Sequence[RuleColumn], store: TelemetryStore
 ) -> None:
     """Append one stream's uploads to its table. Unreadable ones are logged and stop nothing."""
-    own = metric_uploads.distinct_uploads(uploads.where(F.col("stream_name") == stream_name))
-    store.upload(stream_name, conformed_rows(metric_uploads.element_rows(own), rule), "sent_at")
+    own = uploads.where(F.col("stream_name") == stream_name)
+    elements = metric_uploads.element_rows(metric_uploads.distinct_uploads(own))
+    store.upload(stream_name, conformed_rows(elements, rule), "sent_at")
+    unreadable = metric_uploads.parsed(own).where("elements is null").drop("elements", "body")
     details = {name: F.col(name) for name in ("upload_id", "stream_name", "tries")}
     store.export(
-        metric_uploads.parsed(own)
-        .where("elements is null")
-        .select(
+        metric_uploads.distinct_uploads(unreadable).select(
             "session_id",
             F.current_timestamp().alias("ts"),
             F.lit("error").alias("level"),

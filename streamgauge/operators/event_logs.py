@@ -1,6 +1,10 @@
-"""Streaming queries as seen in Spark's event logs, which need no code in the monitored job."""
+"""Streaming queries as seen in Spark's event logs, which need no code in the monitored job.
 
-from collections.abc import Mapping
+Listeners that write such logs state each batch's input rows and rates. Spark itself states them
+only per source; with `add_up_sources`, the sum over the sources stands in for a missing total.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,22 +50,26 @@ SINK_FIELDS = {
     "num_output_rows": ("numOutputRows", "bigint"),
 }
 
+# The columns that are totals over a batch's sources.
+SOURCE_TOTALS = ("num_input_rows", "input_rows_per_second", "processed_rows_per_second")
+
 
-def lifecycle_events(lines: DataFrame) -> DataFrame:
+def lifecycle_events(lines: DataFrame, add_up_sources: bool = False) -> DataFrame:
     """One typed row per started, progress and terminated event."""
-    return _first_events(lines, session_id=F.col("session_id"), **_typed(*EVENT_FIELDS)).select(
-        "line_id", "session_id", "kind", *EVENT_FIELDS
-    )
+    details = _typed(EVENT_FIELDS, add_up_sources)
+    events = _first_events(lines, session_id=F.col("session_id"), **details)
+    return events.select("line_id", "session_id", "kind", *EVENT_FIELDS)
 
 
-def run_summaries(lines: DataFrame) -> DataFrame:
+def run_summaries(lines: DataFrame, add_up_sources: bool = False) -> DataFrame:
     """Each run's name, outcome, batches, rows and wall time.
 
     Terminated events have no time, so a run lasts until the end of its latest batch.
     """
+    details = ("query_name", "ts", "num_input_rows", "batch_duration", "error_class")
     events = _first_events(
         lines,
-        **_typed("query_name", "ts", "num_input_rows", "batch_duration", "error_class"),
+        **_typed(details, add_up_sources),
         crashed=json_values.field("event", "exception").isNotNull(),
     )
 
@@ -89,11 +97,12 @@ def progress_records(lines: DataFrame) -> DataFrame:
     With these, every report on progress also covers jobs that export no telemetry of their own.
     Events that lack a batch id, query id, time, duration or row count can't be used.
     """
+    details = ("query_id", "query_name", "ts", "num_input_rows", *PROGRESS_FIELDS)
     structured = ("durationMs", "sources", "sink", "observedMetrics")
     events = _first_events(
         lines,
         session_id=F.col("session_id"),
-        **_typed("query_id", "query_name", "ts", "num_input_rows", *PROGRESS_FIELDS),
+        **_typed(details, add_up_sources=True),
         **{name: json_values.field("event", name) for name in structured},
     )
     required = ["batch_id", "query_id", "ts", "batch_duration", "num_input_rows"]
@@ -119,7 +128,7 @@ def progress_records(lines: DataFrame) -> DataFrame:
 def metric_rows(lines: DataFrame) -> DataFrame:
     """One row per field of every metric that a batch observed.
 
-    Depending on the Spark version a metric is a plain object, or packed: two strings of JSON,
+    Depending on who wrote the log, a metric is a plain object, or packed: two strings of JSON,
     `schema` with the field names and `values` with the values in the same order.
     """
     identity = ("run_id", "batch_id", "metric_name")
@@ -131,7 +140,8 @@ def metric_rows(lines: DataFrame) -> DataFrame:
     )
     named = field_rows(observed, "run_id", "batch_id").withColumnRenamed("name", "metric_name")
     metrics = computed_once(named, "record", json_values.nested(F.col("value")))
-    return metrics.select(*identity, F.inline(_metric_fields(F.col("record")))).select(
+    fields = _metric_fields(F.col("record"), _is_packed(F.col("record")))
+    return metrics.select(*identity, F.inline(fields)).select(
         *identity,
         F.col("name").alias("field_name"),
         json_values.convert(F.col("value"), "double").alias("field_value"),
@@ -148,11 +158,18 @@ def _as_struct(parsed: Column, fields: Mapping[str, tuple[str, str]]) -> Column:
 
 
 def _metric_texts(metric: Column) -> Column:
-    values = F.map_from_entries(_metric_fields(metric))
+    # Spark's own log packs a metric too, but without quoting the two parts.
+    has_schema = json_values.is_object(json_values.field(metric, "schema"))
+    values = F.map_from_entries(_metric_fields(metric, _is_packed(metric) | has_schema))
     return F.transform_values(values, lambda _, value: json_values.text(value))
 
 
-def _metric_fields(metric: Column) -> Column:
+def _is_packed(metric: Column) -> Column:
+    schema, values = json_values.field(metric, "schema"), json_values.field(metric, "values")
+    return json_values.is_string(schema) & json_values.is_string(values)
+
+
+def _metric_fields(metric: Column, is_packed: Column) -> Column:
     """A plain or packed metric as an array of (name, value); null if it can't be unpacked."""
     schema, values = json_values.field(metric, "schema"), json_values.field(metric, "values")
     described = json_values.parse_object(json_values.text(schema), ["fields"])
@@ -178,13 +195,25 @@ def _metric_fields(metric: Column) -> Column:
         distinct_names = F.array_distinct(F.array_compact(lists["names"]))
         return F.when(lists["values"].isNotNull(), F.transform(distinct_names, first_named))
 
-    is_packed = json_values.is_string(schema) & json_values.is_string(values)
     return F.transform(F.array(F.when(is_packed, unpacked).otherwise(plain)), paired)[0]
 
 
-def _typed(*columns: str) -> dict[str, Column]:
+def _typed(columns: Iterable[str], add_up_sources: bool = False) -> dict[str, Column]:
     fields = EVENT_FIELDS | PROGRESS_FIELDS
-    return {column: json_values.typed_field("event", *fields[column]) for column in columns}
+    values = {column: json_values.typed_field("event", *fields[column]) for column in columns}
+    if add_up_sources:
+        for column in values.keys() & SOURCE_TOTALS:
+            values[column] = F.coalesce(values[column], _sum_over_sources(*fields[column]))
+    return values
+
+
+def _sum_over_sources(name: str, type_name: str) -> Column:
+    parts = F.transform(
+        json_values.elements(json_values.field("event", "sources")),
+        lambda source: json_values.typed_field(json_values.nested(source, [name]), name, type_name),
+    )
+    nothing = F.lit(None).cast(type_name)
+    return F.aggregate(parts, nothing, lambda total, part: F.coalesce(total + part, total, part))
 
 
 def _first_events(lines: DataFrame, **details: Column) -> DataFrame:
@@ -201,7 +230,7 @@ def _first_events(lines: DataFrame, **details: Column) -> DataFrame:
         F.col("kind") == "progress", json_values.nested(json_values.field("record", "progress"))
     ).otherwise(json_values.parse_object("body"))
     events = computed_once(log.withColumn("kind", kind).where("kind is not null"), "event", event)
-    key = _typed("run_id", "batch_id")
+    key = _typed(["run_id", "batch_id"])
     kept = [value.alias(name) for name, value in details.items() if name not in key]
     return (
         events.withColumns(key)

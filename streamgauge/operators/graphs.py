@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from streamgauge.operators.joins import lookup
 from streamgauge.storage.workspace import materialize, materialize_measured
 
+# A search stops doubling its stride before hubs would blow the jumps up beyond this factor.
+MAX_JUMPS_PER_EDGE = 8
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The fewest `hops` from each `source` to every other node that it reaches, as `target`.
@@ -38,20 +41,24 @@ def distances_from(origins: DataFrame, edges: DataFrame, steps_per_pass: int = 8
     """The fewest `hops` from each `origin` to every `node` that it reaches, itself included.
 
     A breadth-first search from all origins at once, which visits nothing that they don't reach.
+    While that stays cheap, each pass doubles the stride of a step, so long chains take few passes.
     """
-    edges = materialize(edges.distinct())
-    frontier = visited = materialize(
-        origins.distinct().selectExpr("origin", "origin as node", "0 as hops", "true as is_new")
-    )
+    jumps, sizes = materialize_measured(edges.distinct(), edges=F.count("*"))
+    visited = materialize(origins.distinct().selectExpr("origin", "origin as node", "0 as hops"))
+    covered, stride, may_double = 0, 1, True
     while True:
+        reached = visited.where(F.col("hops") > covered - stride).withColumn("is_new", F.lit(True))
         for _ in range(steps_per_pass):
-            frontier = _search_step(frontier, edges)
+            reached = _search_step(reached, jumps, stride)
         found, figures = materialize_measured(
-            frontier.join(visited, ["origin", "node"], "anti"), open_ends=F.count_if("is_new")
+            reached.drop("is_new").join(visited, ["origin", "node"], "anti"), deepest=F.max("hops")
         )
-        visited, frontier = visited.unionByName(found), found.where("is_new")
-        if not figures["open_ends"]:
-            return visited.drop("is_new")
+        visited, covered = visited.unionByName(found), covered + steps_per_pass * stride
+        if figures["deepest"] != covered:
+            return visited
+        may_double = may_double and _two_step_walks(jumps) <= MAX_JUMPS_PER_EDGE * sizes["edges"]
+        if may_double:
+            jumps, stride = materialize(_doubled(jumps)), 2 * stride
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -74,19 +81,34 @@ def components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high as node", "low as component")
 
 
-def _search_step(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the neighbours of the newest nodes; afterwards only first-time nodes are new."""
+def _search_step(reached: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
+    """Add what the newest nodes jump to; afterwards only first-time nodes are new."""
+    here_and_there = f"stack(2, node, hops, false, target, hops + {stride}, true)"
     return (
-        reached.join(edges, F.expr("is_new and node = source"), "left")
-        .selectExpr(
-            "origin", "stack(2, node, hops, false, target, hops + 1, true) as (node, hops, is_new)"
-        )
+        reached.join(jumps, F.expr("is_new and node = source"), "left")
+        .selectExpr("origin", f"{here_and_there} as (node, hops, is_new)")
         .where("node is not null")
         .groupBy("origin", "node")
         .agg(F.min("hops").alias("hops"), F.min("is_new").alias("is_new"))
     )
 
 
+def _two_step_walks(jumps: DataFrame) -> int:
+    """How many rows `_doubled` would have to form, counted from the nodes' degrees."""
+    degrees = (
+        jumps.selectExpr("stack(2, target, 1, 0, source, 0, 1) as (node, inward, outward)")
+        .groupBy("node")
+        .agg((F.sum("inward") * F.sum("outward")).alias("walks"))
+    )
+    return degrees.agg(F.sum("walks")).first()[0]
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    first = jumps.selectExpr("source", "target as middle")
+    second = jumps.selectExpr("source as middle", "target")
+    return first.join(second, "middle").drop("middle").distinct()
+
+
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 

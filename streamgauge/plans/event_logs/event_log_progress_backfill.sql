@@ -5,8 +5,14 @@ SELECT
     session_id,
     $iso_time(j->>'timestamp') AS ts,
     $bigint(j->>'batchDuration') AS batch_duration,
-    $bigint(j->>'numInputRows') AS num_input_rows,
-    $double(j->>'processedRowsPerSecond') AS processed_rows_per_second,
+    coalesce(
+        $bigint(j->>'numInputRows'),
+        list_sum([$bigint(part) FOR part IN (j->>'$.sources[*].numInputRows')])::BIGINT
+    ) AS num_input_rows,
+    coalesce(
+        $double(j->>'processedRowsPerSecond'),
+        list_sum([$double(part) FOR part IN (j->>'$.sources[*].processedRowsPerSecond')])
+    ) AS processed_rows_per_second,
     $bigint(j->>'$.durationMs.addBatch') AS add_batch_ms,
     j->>'$.sources[0].description' AS source_description,
     j->>'$.sink.description' AS sink_description

@@ -26,5 +26,5 @@ SELECT
     error_class,
     coalesce(batches, 0) AS batches,
     coalesce(input_rows, 0) AS input_rows,
-    floor((last_end - epoch_us(ts)) / 1000)::BIGINT AS duration_ms
+    floor((last_end - epoch_us(ts)) * 0.001)::BIGINT AS duration_ms
 FROM starts FULL JOIN ends USING (run_id) FULL JOIN totals USING (run_id)

@@ -89,11 +89,9 @@ def ingest_as_result_table(
     """Drain an ingest and put it in place of the user's prior result table; return that name."""
     target = ingest.locations.target
     table_name = catalog.own_table_name(target.spark)
-    name_is_free = catalog.drop_result_table(target.spark, table_name)
+    catalog.drop_result_table(target.spark, table_name)
     ingest.run(monitor, feed)
-    if name_is_free:
-        catalog.register_result_table(table_name, target, ingest.table().schema)
-    else:
+    if not catalog.register_result_table(table_name, target, ingest.table().schema):
         ingest.logger.warning("%s is no result of an ingest and was left as it is", table_name)
     ingest.log_success()
     return table_name

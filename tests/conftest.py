@@ -21,20 +21,21 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # Half an hour off UTC, with a clock change inside the data: results must not notice.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("streamgauge-tests", "local[2]", settings)
+    session = build_session("streamgauge-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def sample_root():
-    """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """The middle one of the three sizes of sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import pytest
 
 from streamgauge.plans.registry import all_jobs
+from tests.support.side_by_side import results_by_name
 
 # Jobs whose result has rows even then: records of their own steps, or a fixed grid.
 ROWS_WITHOUT_INPUT = {
@@ -15,7 +16,11 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    yield from results_by_name(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = all_jobs()[name](spark, empty_dir)
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_on_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -5,16 +5,27 @@ import pytest
 from streamgauge.plans.expected_sql import expected_sql
 from streamgauge.plans.registry import all_jobs
 from tests.support.compare import assert_matches_sql
+from tests.support.side_by_side import results_by_name
 
-JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if expected_sql(job)}
+JOBS_WITH_SQL = [name for name, job in all_jobs().items() if expected_sql(job)]
 
-pytestmark = pytest.mark.parametrize("job", JOBS_WITH_SQL.values(), ids=JOBS_WITH_SQL)
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    yield from results_by_name(request, spark, sample_dir)
 
-def test_on_sample_tables(spark, sample_root, job):
-    data_dir = str(sample_root / "sf0.01")
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    yield from results_by_name(request, spark, awkward_dir, no_broadcast)
 
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, job):
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_on_sample_tables(sample_results, sample_dir, name):
+    assert_matches_sql(sample_results[name].result(), name, sample_dir)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_on_awkward_tables_without_broadcasts(awkward_results, awkward_dir, name):
+    assert_matches_sql(awkward_results[name].result(), name, awkward_dir)

@@ -42,7 +42,9 @@ def test_shortest_paths(edges):
     assert_same_rows(graphs.shortest_paths(edges).select("source", "target", "hops"), expected)
 
 
-def test_distances_from_some_origins(spark, edges):
+@pytest.mark.parametrize("jumps_per_edge", [0, 8], ids=["single steps", "doubling strides"])
+def test_distances_from_some_origins(spark, edges, monkeypatch, jumps_per_edge):
+    monkeypatch.setattr(graphs, "MAX_JUMPS_PER_EDGE", jumps_per_edge)
     origins = [LONG_CHAIN[0][0], LONG_CHAIN[20][0], 200, 290, TANGLE[0][0], 400, 999]
     starts = local_table(spark, [{"origin": origin} for origin in origins], "origin int")
     expected = [
@@ -54,6 +56,17 @@ def test_distances_from_some_origins(spark, edges):
     assert_same_rows(reached.select("origin", "node", "hops"), expected)
 
 
+def test_strides_skip_no_node_of_a_long_circle_with_shortcuts(spark):
+    links = [*pairwise([*range(400), 0]), (30, 37), (100, 103), (250, 240)]
+    rows = [{"source": source, "target": target} for source, target in links]
+    reached = graphs.distances_from(
+        spark.range(1).toDF("origin"),
+        local_table(spark, rows, "source bigint, target bigint"),
+        steps_per_pass=3,
+    )
+    assert_same_rows(reached.select("node", "hops"), hops_from(0, links).items())
+
+
 def test_components(edges):
     both_ways = EDGES + [(target, source) for source, target in EDGES]
     lowest = {node: min(hops_from(node, both_ways)) for node in dict(both_ways)}

@@ -63,12 +63,16 @@ def test_only_the_pause_after_a_crash_is_downtime(spark):
 
 
 def test_reports_on_progress_also_run_on_event_logs(spark):
-    described = json.dumps({"fields": [{"name": "avg_value"}, {"name": "cnt"}]})
-    metrics = [{"cnt": 1, "avg_value": 10}, {"schema": described, "values": "[2.0, 3]"}]
+    described = {"fields": [{"name": "avg_value"}, {"name": "cnt"}]}
+    metrics = [
+        {"cnt": 1, "avg_value": 10},
+        {"schema": json.dumps(described), "values": "[2.0, 3]"},
+        {"schema": described, "values": [6.0, 4]},
+    ]
     batch = {
         **{"id": "query", "runId": "a", "timestamp": "2025-03-03T00:00:00Z"},
-        **{"batchDuration": 5, "numInputRows": 2, "durationMs": {"addBatch": 4}},
-        "sources": [{"description": "Files[/in]", "endOffset": {"logOffset": 1}}],
+        **{"batchDuration": 5, "durationMs": {"addBatch": 4}},
+        "sources": [{"numInputRows": 2, "endOffset": {"logOffset": 1}}, {"numInputRows": 3}, {}],
     }
     events = [
         {
@@ -78,7 +82,10 @@ def test_reports_on_progress_also_run_on_event_logs(spark):
         for batch_id, metric in enumerate(metrics)
     ]
     lines = [{"line_id": line, "body": json.dumps(event)} for line, event in enumerate(events)]
-    restored = event_logs.progress_records(frame(spark, "event_log_lines", lines))
+    log = frame(spark, "event_log_lines", lines)
+    summary = event_logs.run_summaries(log, add_up_sources=True)
+    assert_same_rows(summary.select("batches", "input_rows"), [(3, 15)])
+    restored = event_logs.progress_records(log)
     assert restored.dtypes == frame(spark, "query_progress", []).dtypes
-    assert_same_rows(batches.run_totals(restored), [("a", 4, 2, 6.0, 4.0)])
-    assert_same_rows(restored.selectExpr("sources[0].end_offset"), [('{"logOffset":1}',)] * 2)
+    assert_same_rows(batches.run_totals(restored), [("a", 8, 3, 6.0, 5.0)])
+    assert_same_rows(restored.selectExpr("sources[0].end_offset"), [('{"logOffset":1}',)] * 3)

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from streamgauge.plans.registry import all_jobs
 from streamgauge.sources.replay import Replay
 from streamgauge.sources.tables import read_table
 from streamgauge.streaming.live_counters import ComputerSilences, CpuAlerts
@@ -55,8 +54,7 @@ def test_rows_and_their_copies_may_arrive_in_any_order(spark, awkward_dir, folde
     while sum(replay.deliver_next() for replay in replays):
         job = make_job(folder / "job", *(replay.stream() for replay in replays))
         job.drain()
-    assert not job.read().isEmpty()
-    assert_matches_sql(job.read(), all_jobs()[name], awkward_dir)
+    assert_matches_sql(job.read().toArrow(), name, awkward_dir)
 
 
 def test_a_copy_after_a_restart_is_not_routed_again(after_each):

@@ -241,7 +241,7 @@ def _event_log_lines(chance):
         "numInputRows": [0, 5, "6", 1.5],
         "processedRowsPerSecond": [1.5, "NaN"],
         "durationMs": [{"addBatch": 4}, {"addBatch": "x"}, []],
-        "sources": [[{"description": "Files[/in]", "endOffset": {"at": 1}}], [], [7], "none"],
+        "sources": [[{"description": "Files[/in]", "numInputRows": 2}] * 2, [{}], [], [7], "none"],
         "sink": [{"description": "Sink[/out]"}, 7],
         "observedMetrics": [None, *({"metric": one, "other": {"n": 1}} for one in metrics)],
     }

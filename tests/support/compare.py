@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from streamgauge.plans.expected_sql import expected_sql
+from streamgauge.plans.registry import all_jobs
 from streamgauge.sources.tables import SCHEMAS
 
 
@@ -16,7 +17,7 @@ def dicts(rows):
 
 def tuples(rows):
     """A DataFrame's rows as tuples in a fixed order."""
-    return in_order(tuple(row.values()) for row in dicts(rows))
+    return _arrow_tuples(rows.toArrow())
 
 
 def in_order(rows):
@@ -38,21 +39,29 @@ def in_order(rows):
 
 def assert_same_rows(actual, expected):
     """A DataFrame has exactly the expected tuples."""
-    found, wanted = tuples(actual), in_order(expected)
-    for found_row, wanted_row in zip(found, wanted, strict=False):
-        assert found_row == tuple(map(_roughly, wanted_row)), f"{found_row} isn't {wanted_row}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    _assert_same(tuples(actual), in_order(expected))
 
 
-def assert_matches_sql(actual, job, data_dir):
-    """A DataFrame has the columns and rows that DuckDB gets from the job's SQL."""
+def assert_matches_sql(actual, job_name, data_dir):
+    """An Arrow table has the columns and the rows, at least one, that the job's SQL gives."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(expected_sql(job)).to_arrow_table()
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, [tuple(row.values()) for row in expected.to_pylist()])
+        expected = database.sql(expected_sql(all_jobs()[job_name])).to_arrow_table()
+    assert len(expected) > 0
+    assert actual.column_names == expected.column_names
+    _assert_same(_arrow_tuples(actual), _arrow_tuples(expected))
+
+
+def _arrow_tuples(table):
+    return in_order(tuple(row.values()) for row in table.to_pylist(maps_as_pydicts="strict"))
+
+
+def _assert_same(found, wanted):
+    for found_row, wanted_row in zip(found, wanted, strict=False):
+        assert found_row == tuple(map(_roughly, wanted_row)), f"{found_row} isn't {wanted_row}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def _roughly(value):

@@ -32,6 +32,21 @@ def test_incremental_ingests_add_up_and_a_fresh_one_starts_over(folder, store, c
     assert tuples(audit_rows(store).select("RunInputRowsCount")) == [(1,), (1,), (2,)]
 
 
+def test_agent_files_load_from_folders(spark, folder):
+    def locations(*names):
+        return [f"--{name}={(folder / name).path}" for name in names]
+
+    batch = {"runId": "a", "batchId": 0, "sources": [{"numInputRows": 4}]}
+    land(folder, "source/file", {"Event": "x$QueryProgressEvent", "progress": batch})
+    main(["load-event-logs", *locations("source", "target", "telemetry")])
+    assert tuples(spark.read.parquet((folder / "target").path).select("num_input_rows")) == [(4,)]
+
+    land(folder, "dumps/file", [{"Computer": "host"}])
+    dumps, table = (folder / "dumps").path, (folder / "counters").path
+    main(["load-counters", "--source", dumps, "--target", table, *locations("quarantine")])
+    assert tuples(spark.read.parquet(table).select("computer")) == [("host",)]
+
+
 def test_maintenance_expires_records_and_lists_their_folders(spark, store, capsys):
     store.export(frame(spark, "log_records", [log_record(1), log_record(2, datetime.now(UTC))]))
     main(["maintain", "--telemetry", store.root.path, "--trace-days=7", "--exception-days=12"])

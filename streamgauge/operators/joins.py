@@ -10,7 +10,9 @@ from streamgauge.storage.sizing import MAX_SKETCHES, fits_broadcast
 
 # A key counts as hot from this share of the rows on, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
-SALTS = 256
+
+# A hot key is spread over as many salts as the cluster has cores, but at least this many.
+MIN_SALTS = 256
 
 
 def stacked(*parts: DataFrame) -> DataFrame:
@@ -41,12 +43,14 @@ def lookup(
     """Join each fact to the dimension's row for its key.
 
     A small dimension is broadcast. With a large one, a pass over the facts finds the hot keys,
-    null among them. Their facts are salted by the `spread_by` columns, which should differ
-    within a key, and only their dimension rows are repeated for each salt.
+    null among them, and only their dimension rows are repeated for each salt. A fact's salt comes
+    from its `spread_by` columns and its partition, which sets even exact copies apart, and is the
+    same when a lost task is run again.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    salts = F.when(may_be_frequent(facts, on, HOT_SHARE), SALTS).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    hot_salts = max(MIN_SALTS, facts.sparkSession.sparkContext.defaultParallelism)
+    salts = F.when(may_be_frequent(facts, on, HOT_SHARE), hot_salts).otherwise(1)
+    salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts).cast("int")
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return facts.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")

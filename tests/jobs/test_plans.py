@@ -41,6 +41,7 @@ def test_ordered_work_is_chunked_forms_no_pairs_and_stays_in_the_jvm(plan_of, na
     [
         ("batch_duration_percentiles", "GreaterThan(num_input_rows,0)", "observed_metrics"),
         ("batch_host_counters", "EqualTo(additional_context.counter_name,cpu_percent)", "level"),
+        ("failed_run_log_context", "IsNotNull(exception_text)", "stack"),
         ("log_message_patterns", "IsNotNull(message)", "stack"),
         ("run_root_causes", "IsNotNull(exception_text)", "error_class"),
     ],

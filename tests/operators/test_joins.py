@@ -33,6 +33,13 @@ def test_a_hot_key_reaches_several_tasks(spark, no_broadcast, facts, labels):
         assert len({task for key, task in placed if key == hot_key}) > 1
 
 
+def test_copies_of_one_fact_reach_several_tasks(spark, no_broadcast, labels):
+    copies = spark.range(100, numPartitions=10).selectExpr("id div 100 as key")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = lookup(copies, labels, ["key"], spread_by=["key"])
+        assert len(set(tuples(joined.select(F.spark_partition_id())))) > 1
+
+
 def test_only_a_small_side_is_broadcast(spark, facts, labels, capsys):
     lookup(facts, labels, ["key"], spread_by=["id"]).explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out

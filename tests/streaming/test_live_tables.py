@@ -95,6 +95,22 @@ def test_a_late_heartbeat_cancels_a_silence(after_each):
     assert [tuples(job.read().select("silent_seconds")) for job in runs] == [[(1_800,)], []]
 
 
+def test_a_live_table_follows_an_endless_stream_for_a_while(spark, folder):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 5).load()
+    errors = ticks.selectExpr(
+        "value as record_id",
+        "1L as session_id",
+        "timestamp as ts",
+        "'error' as level",
+        "'KeyError' as exception_type",
+    )
+    bursts = ErrorBursts(folder, errors)
+    while not bursts.monitor.batches:
+        bursts.run_for(seconds=5)
+    ((count, first_id),) = tuples(bursts.read().select("errors", "first_record_id"))
+    assert (count, first_id) == (bursts.journal().count(), 0)
+
+
 def test_a_crash_before_the_table_is_updated_is_made_up_for(after_each, monkeypatch):
     def crash(*_, **__):
         raise OSError("storage is away")

@@ -50,6 +50,20 @@ def test_a_run_may_have_more_batches_than_spark_keeps_reports(spark, store, repl
     assert not spark.streams.active
 
 
+def test_records_reach_the_store_during_the_run_and_only_once(store, replay, monkeypatch):
+    monkeypatch.setattr("streamgauge.streaming.observed_stream.EXPORT_SECONDS", 0)
+    stored_so_far = []
+
+    def feed_twice():
+        stored_so_far.append(store.records().count())
+        return len(replay.delivered) < 2 and replay.deliver_next()
+
+    watch_stream(replay.stream(), store, sink="noop", feed=feed_twice)
+    assert stored_so_far == [0, 2, 3]
+    counts = dict(tuples(store.records().groupBy("dimensions.event").count()))
+    assert counts == {"started": 1, "progress": 2, "terminated": 1, "run_summary": 1}
+
+
 def test_a_lost_report_is_an_error_and_no_smaller_total(spark, store, replay, monkeypatch):
     while replay.deliver_next():
         continue

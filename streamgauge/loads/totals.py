@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import utc_date
 from streamgauge.operators import batches, counters
+from streamgauge.operators.dedup import drop_copies
 from streamgauge.storage.files import Location
 from streamgauge.storage.versioned import Transform, VersionedTable
 
@@ -35,10 +36,9 @@ class RunningTotals:
         """Merge the records that no earlier delivery had into the partitions that they touch."""
         current = self.table.snapshot()
         ledgers = current.notes.get("ledgers", [])
-        identity = list(self.identity)
-        fresh = delivery.dropDuplicates(identity)
+        fresh = drop_copies(delivery, self.identity)
         if overlapping := self._overlapping(ledgers, delivery):
-            fresh = fresh.join(self._read(overlapping, delivery), identity, "anti")
+            fresh = fresh.join(self._read(overlapping, delivery), list(self.identity), "anti")
 
         folder, span = f"ledgers/{uuid4().hex}", Observation()
         fresh.observe(span, *_export_span()).write.parquet((self.table.root / folder).path)

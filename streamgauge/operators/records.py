@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.conventions import as_dimensions, result_table_name
 from streamgauge.operators import batches
+from streamgauge.operators.dedup import drop_copies
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.sources.landing import EXACT_TIMES
 from streamgauge.sources.tables import SCHEMAS
@@ -96,7 +97,7 @@ def summary_records(summaries: DataFrame) -> DataFrame:
 
 def payload_records(progress: DataFrame) -> DataFrame:
     """One log record per measured batch, whose message is the whole progress record as JSON."""
-    measured = progress.where(batches.metric().isNotNull()).dropDuplicates(["run_id", "batch_id"])
+    measured = drop_copies(progress.where(batches.metric().isNotNull()), ["run_id", "batch_id"])
     payload = F.to_json(F.struct(*progress.columns), EXACT_TIMES)
     stamped = measured.withColumn("event", F.lit("progress_payload"))
     return _info_records(stamped, payload, "event", "run_id", "batch_id")

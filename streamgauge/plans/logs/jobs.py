@@ -9,6 +9,7 @@ from streamgauge.functions.conventions import dimension
 from streamgauge.models.log_templates import assign_templates
 from streamgauge.models.log_volume import forecast_volume
 from streamgauge.operators import logs, sketches
+from streamgauge.operators.dedup import drop_copies
 from streamgauge.plans.backfill import backfilled
 from streamgauge.plans.periods import EXPORT_CUTOFFS, PURGE_TIME, SECOND_WEEK
 from streamgauge.sinks.parquet import append_table
@@ -209,5 +210,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _exported(spark: SparkSession, data_dir: str) -> TelemetryStore:
     store = TelemetryStore(new_folder(spark, "telemetry"))
-    store.export(_records(spark, data_dir).dropDuplicates(["record_id"]))
+    store.export(drop_copies(_records(spark, data_dir), ["record_id"]))
     return store

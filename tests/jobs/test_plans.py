@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from streamgauge.operators.dedup import drop_copies
 from streamgauge.plans.registry import all_jobs
+from streamgauge.sources.tables import read_table
 
 # Jobs that depend on the order within a run, query, session or computer, or across all of them.
 ORDERED_JOBS = [
@@ -36,6 +38,12 @@ def test_ordered_work_is_chunked_forms_no_pairs_and_stays_in_the_jvm(plan_of, na
     assert not re.search("CartesianProduct|NestedLoop|Broadcast|Python|Arrow", plan)
 
 
+def test_copies_are_thinned_out_before_the_shuffle(spark, awkward_dir, capsys):
+    drop_copies(read_table(spark, awkward_dir, "log_records"), ["record_id"]).explain()
+    _, _, before_the_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "WindowGroupLimit" in before_the_shuffle
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [

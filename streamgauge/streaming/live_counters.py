@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
 from streamgauge.operators import counters
+from streamgauge.operators.joins import lookup
 from streamgauge.operators.ordered import merge_spans, with_preceding
 from streamgauge.storage.files import Location
 from streamgauge.storage.versioned import UNDATED
+from streamgauge.storage.workspace import materialize
 from streamgauge.streaming.copies import without_copies
 from streamgauge.streaming.live_table import LiveTable
 
@@ -19,9 +21,9 @@ class CpuAlerts(LiveTable):
     """Alerts that fire at a high CPU reading and resolve only at a clearly lower one.
 
     The table is laid out by the day of resolution, open alerts last. A late sample can change
-    everything after it, so a fold goes over the journal again from that sample's day on. What an
-    alert saw before that day isn't read again: it keeps one digest per day, which stands in for
-    that day's samples as a single sample with a weight.
+    everything after it, so a fold goes over its computer's journal again from that hour on. What
+    an alert saw before then isn't read again: it keeps one digest per hour, which stands in for
+    that hour's samples as a single sample with a weight.
     """
 
     def __init__(
@@ -34,14 +36,22 @@ class CpuAlerts(LiveTable):
         super().__init__(root, entries, clock.utc_date("resolved_at"))
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
+        first_hour = clock.utc_hour(F.min("ts")).alias("redo_from")
+        touched = materialize(fresh.groupBy("computer").agg(first_hour))
+
         def recomputed(stored: DataFrame | None, first_day: date) -> DataFrame:
-            is_redone = F.col("ts") >= datetime.combine(first_day, time(), UTC)
-            readings = self.journal().select("computer", "ts", "sample_id", "cpu_percent")
-            samples = readings.where(is_redone).withColumn("weight", F.lit(1).cast("bigint"))
-            if stored is not None:
-                digests = stored.select("computer", F.inline("digests"))
-                samples = samples.unionByName(digests.where(~is_redone))
-            return self._alerts(samples)
+            recent = self.journal().where(F.col("ts") >= datetime.combine(first_day, time(), UTC))
+            samples = lookup(recent, touched, ["computer"], ["sample_id"], "inner").selectExpr(
+                "computer", "redo_from", "ts", "sample_id", "cpu_percent", "1L as weight"
+            )
+            redone = samples.where("ts >= redo_from")
+            if stored is None:
+                return self._alerts(redone)
+            alerts = lookup(stored, touched, ["computer"], ["fired_sample_id"])
+            is_settled = F.expr("redo_from is null or (resolved_at < redo_from) is true")
+            digests = alerts.where(~is_settled).select("computer", "redo_from", F.inline("digests"))
+            revised = self._alerts(redone.unionByName(digests.where("ts < redo_from")))
+            return revised.unionByName(alerts.where(is_settled).drop("redo_from"))
 
         self.rewrite_since(fresh, clock.utc_date("ts"), recomputed, **notes)
 
@@ -61,7 +71,7 @@ class CpuAlerts(LiveTable):
             position=(F.sum, F.col("weight")),
         ).fillna(0, ["episode", "position"])
         place = F.struct("position", "ts", "sample_id")
-        days = in_order.groupBy("computer", "episode", clock.utc_date("ts")).agg(
+        hours = in_order.groupBy("computer", "episode", clock.utc_hour("ts")).agg(
             F.min(place).alias("first"),
             F.min(F.when(is_high, place)).alias("fired"),
             F.max(F.when(~is_low, F.expr("position + weight"))).alias("end"),
@@ -69,11 +79,11 @@ class CpuAlerts(LiveTable):
             F.max(F.when(is_low, F.col("ts"))).alias("resolved_at"),
         )
         return (
-            days.groupBy("computer", "episode")
+            hours.groupBy("computer", "episode")
             .agg(
                 F.min("fired").alias("fired"),
                 *(F.max(name).alias(name) for name in ("end", "peak", "resolved_at")),
-                F.collect_list(F.struct("first", "end", "peak")).alias("days"),
+                F.collect_list(F.struct("first", "end", "peak")).alias("hours"),
             )
             .where("fired is not null")
             .selectExpr(
@@ -83,11 +93,11 @@ class CpuAlerts(LiveTable):
                 "resolved_at",
                 "end - fired.position as samples",
                 "peak as peak_value",
-                """transform(filter(days, day -> day.end > fired.position), day -> struct(
-                    greatest(day.first, fired).ts as ts,
-                    greatest(day.first, fired).sample_id as sample_id,
-                    day.peak as cpu_percent,
-                    day.end - greatest(day.first, fired).position as weight
+                """transform(filter(hours, hour -> hour.end > fired.position), hour -> struct(
+                    greatest(hour.first, fired).ts as ts,
+                    greatest(hour.first, fired).sample_id as sample_id,
+                    hour.peak as cpu_percent,
+                    hour.end - greatest(hour.first, fired).position as weight
                 )) as digests""",
             )
         )

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from streamgauge.sources.replay import Replay
+from streamgauge.functions.conversions import iso_time
+from streamgauge.sources.replay import Replay, delivery_number
 from streamgauge.sources.tables import read_table
 from streamgauge.streaming.live_counters import ComputerSilences, CpuAlerts
 from streamgauge.streaming.live_logs import (
@@ -57,6 +58,28 @@ def test_rows_and_their_copies_may_arrive_in_any_order(spark, awkward_dir, folde
     assert_matches_sql(job.read().toArrow(), name, awkward_dir)
 
 
+def test_alerts_carry_over_from_batch_to_batch(spark, awkward_dir, folder):
+    samples = read_table(spark, awkward_dir, "counter_samples")
+    timed = samples.withColumn("sampled_at", iso_time("sample_time"))
+    cutoffs = [at(days=7, minutes=minute) for minute in (-130, -50, 20, 100)]
+    replay = Replay(timed, F.coalesce(delivery_number("sampled_at", cutoffs), F.lit(1)), folder)
+    alerts = CpuAlerts(folder / "job", replay.stream())
+    alerts.drain(feed=replay.deliver_next)
+    assert_matches_sql(alerts.read().toArrow(), "stream_counter_alerts", awkward_dir)
+
+
+def test_a_late_sample_leaves_other_computers_and_earlier_hours_as_they_were(after_each):
+    values = [99.0, 60.0, 91.0, 80.0, 92.0, 85.0]
+    samples = [cpu_sample(n, at(minutes=40 * n), value) for n, value in enumerate(values)]
+    other, late = cpu_sample(8, at(), 95.0, "other"), cpu_sample(9, at(minutes=190), 10.0)
+    *_, alerts = after_each(CpuAlerts, "counter_samples", [*samples, other], [late])
+    assert tuples(alerts.read().drop("computer", "fired_at")) == [
+        (0, at(minutes=40), 1, 99.0),
+        (2, at(minutes=190), 3, 92.0),
+        (8, None, 1, 95.0),
+    ]
+
+
 def test_a_copy_after_a_restart_is_not_routed_again(after_each):
     first, late = log_record(1, at(days=9)), log_record(2, at(days=-900), level="Error")
     *_, router = after_each(LogRouter, "log_records", [first, first], [first, late])

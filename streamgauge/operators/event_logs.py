@@ -149,6 +149,7 @@ def metric_rows(lines: DataFrame) -> DataFrame:
 
 
 def _as_object(value: Column) -> Column:
+    """`nested` with a single parameter; `transform` would fill a second one with the index."""
     return json_values.nested(value)
 
 

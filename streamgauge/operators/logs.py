@@ -1,5 +1,7 @@
 """Application log records: routing, dimensions, and reports on errors and volume."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ MESSAGE_MASKS = (
 )
 
 _STACK_FRAME = r'(?dm)^ *File "(.*)", line \d+, in (.*)$'
+_PROBLEM = ("exception_type", "frame_file", "frame_function")
 
 
 def route(records: DataFrame) -> DataFrame:
@@ -101,22 +104,35 @@ def message_patterns(records: DataFrame) -> DataFrame:
 
 def exception_groups(records: DataFrame) -> DataFrame:
     """Group error records into problems by exception type and innermost stack frame."""
-    frames = F.regexp_extract_all("stack", F.lit(_STACK_FRAME), 0)
-    errors = once(
-        records.where(is_error()),
-        "session_id",
-        "ts",
-        "exception_type",
-        "exception_message",
-        F.try_element_at(frames, F.lit(-1)).alias("frame"),
+    latest_message = F.max_by("exception_message", F.struct("ts", "record_id"))
+    errors = _located_errors(records, "session_id", "exception_message")
+    return errors.groupBy(*_PROBLEM).agg(*_reach(), latest_message.alias("latest_message"))
+
+
+def exception_trends(
+    records: DataFrame, changed_at: datetime, span: timedelta, min_score: float = 3
+) -> DataFrame:
+    """Each problem's records in equal spans before and after a change, and its `trend`.
+
+    Without a real trend a record is as likely to fall on either side, and `score` is the
+    difference in standard deviations of that coin toss.
+    """
+    ts = F.col("ts")
+    errors = _located_errors(records.where((ts >= changed_at - span) & (ts < changed_at + span)))
+    before, after = F.count_if(ts < changed_at), F.count_if(ts >= changed_at)
+    score = (after - before) / F.sqrt(after + before)
+    trend = (
+        F.when(before == 0, "new")
+        .when(after == 0, "gone")
+        .when(score >= min_score, "rising")
+        .when(score <= -min_score, "falling")
+        .otherwise("steady")
     )
-    return errors.groupBy(
-        "exception_type",
-        F.regexp_extract("frame", _STACK_FRAME, 1).alias("frame_file"),
-        F.regexp_extract("frame", _STACK_FRAME, 2).alias("frame_function"),
-    ).agg(
-        *_reach(),
-        F.max_by("exception_message", F.struct("ts", "record_id")).alias("latest_message"),
+    return errors.groupBy(*_PROBLEM).agg(
+        before.alias("records_before"),
+        after.alias("records_after"),
+        score.alias("score"),
+        trend.alias("trend"),
     )
 
 
@@ -249,6 +265,18 @@ def purge_report(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _located_errors(records: DataFrame, *carried: str) -> DataFrame:
+    """Each error record once, with the file and the function of its innermost stack frame."""
+    frames = F.regexp_extract_all("stack", F.lit(_STACK_FRAME), 0)
+    innermost = F.try_element_at(frames, F.lit(-1)).alias("frame")
+    return once(records.where(is_error()), "ts", "exception_type", innermost, *carried).withColumns(
+        {
+            "frame_file": F.regexp_extract("frame", _STACK_FRAME, 1),
+            "frame_function": F.regexp_extract("frame", _STACK_FRAME, 2),
+        }
+    )
+
+
 def _reach() -> list[Column]:
     return [
         F.count("*").alias("records"),

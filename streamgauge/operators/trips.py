@@ -90,6 +90,24 @@ def preview(lines: DataFrame, size: int = 20) -> DataFrame:
     return typed_trips(first, *shown).select("line_id", *shown, record_count.alias("record_count"))
 
 
+def landing_lag(lines: DataFrame, late_after_seconds: int = clock.DAY) -> DataFrame:
+    """Per landing day, how long after their dropoff the trips with two valid times landed."""
+    lag = clock.seconds_between(DROPOFF, "landed_at")
+    return (
+        typed_trips(lines, *TIME_COLUMNS)
+        .dropna(subset=TIME_COLUMNS)
+        .groupBy(clock.utc_date("landed_at").alias("landed_date"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(lag > late_after_seconds).alias("late_trips"),
+            F.count_if(lag < 0).alias("future_trips"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+            F.count_distinct(clock.utc_date(PICKUP)).alias("pickup_days"),
+        )
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """For each file, how many of its trips an earlier file brought, and which file mostly did.
 

@@ -108,6 +108,20 @@ def exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.exception_groups(_records(spark, data_dir))
 
 
+def exception_trends(
+    spark: SparkSession,
+    data_dir: str,
+    changed_at: datetime = SECOND_WEEK,
+    span: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """Compare each problem's errors before and after a release, to catch regressions.
+
+    One row per exception type and innermost frame. It is new, gone, steady, or rising or falling
+    by more than chance would explain.
+    """
+    return logs.exception_trends(_records(spark, data_dir), changed_at, span)
+
+
 def notebook_step_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the daily successes and failures of each notebook step.
 

@@ -104,6 +104,15 @@ def trip_field_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_profile.daily_fill(_lines(spark, data_dir))
 
 
+def trip_landing_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow day by day how late trips land, to know when a day's figures can be trusted.
+
+    One row per landing day, with the trips that are over a day late or dated in the future, and
+    the number of pickup days that a merge of that day has to rewrite.
+    """
+    return trips.landing_lag(_lines(spark, data_dir))
+
+
 def trip_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the core schema would lose: unknown fields and wrong types.
 

@@ -33,7 +33,9 @@ def deliveries(rows: DataFrame, ts: str, cutoffs: Sequence[datetime]) -> list[Da
 def restore_lines(lines: DataFrame, folder: Location) -> LandingFolder:
     """Write the bodies of archived lines out as plain files of lines, all at once."""
     # To JSON both line breaks mean the same, but only a line feed would cut the line in two.
-    bodies = lines.select(F.replace("body", F.lit("\n"), F.lit("\r")))
+    unbroken = F.replace("body", F.lit("\n"), F.lit("\r"))
+    # Readers drop a byte order mark from a file's first line only, unless a space shields it.
+    bodies = lines.select(F.regexp_replace(unbroken, r"\A\uFEFF", " $0"))
     folder.write_rows(bodies, file_format="text", **_OPTIONS)
     return LandingFolder(folder)
 

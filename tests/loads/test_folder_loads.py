@@ -9,8 +9,9 @@ from streamgauge.loads.agent_files import load_counter_dumps, load_event_logs
 from streamgauge.loads.json_folder import load_folder
 from streamgauge.operators.logs import EXCEPTIONS, TRACES
 from streamgauge.sources.landing import LandingFolder, read_event_logs, read_whole_files
+from streamgauge.sources.replay import restore_lines
 from tests.support.compare import dicts, tuples
-from tests.support.rows import at, land
+from tests.support.rows import at, frame, land, trip_line
 
 
 def test_times_are_retyped_in_place_and_other_fields_are_inferred(folder, logger):
@@ -37,6 +38,13 @@ def test_a_failed_load_logs_its_error_and_no_success(folder, store, logger, sour
     assert tuples(flags) == [(EXCEPTIONS, "true")]
 
 
+def test_an_archived_line_loads_alike_wherever_it_stands_in_its_file(spark, folder, logger):
+    bodies = ["\ufeff{}", '{"km":\n1}', '{"note": "a\nb"}', "\ufeff{}"]
+    lines = frame(spark, "trip_lines", [trip_line(*numbered) for numbered in enumerate(bodies)])
+    loaded = load_folder(restore_lines(lines, folder / "in"), logger)
+    assert tuples(loaded.rows.select("km")) == [(1,)]
+
+
 def test_unreadable_counter_dumps_are_quarantined_whole(spark, folder):
     record = {"Time": "2025-03-03T00:00:00Z", "AdditionalContext": {"CounterValue": "1.5"}}
     dump = json.dumps([record, record], indent=2)

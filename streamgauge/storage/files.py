@@ -25,6 +25,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def uri(self) -> str:
+        """The absolute, escaped address with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._file_system.exists(self._hadoop_path)
@@ -33,6 +43,12 @@ class Location:
         """Create the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def make_new_folder(self) -> None:
+        """Create a folder for one writer's files. An empty one will do, but none that holds any."""
+        if self.names():
+            raise FileExistsError(f"{self.path} holds files already")
+        self.make_folder()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if it doesn't exist."""
         if not self.exists():
@@ -50,12 +66,16 @@ class Location:
             stream.close()
 
     def publish_text(self, content: str) -> None:
+        """Like `publish_bytes`, in UTF-8."""
+        self.publish_bytes(content.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

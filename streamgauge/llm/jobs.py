@@ -4,14 +4,20 @@ import os
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgauge.llm.decontamination import benchmark_matches
+from streamgauge.llm.jaccard_join import similarity_groups
+from streamgauge.llm.line_dedup import remove_similar_lines
 from streamgauge.llm.mixing import Source, Weights, mix_sources
+from streamgauge.llm.permutation_index import PermutationIndex
+from streamgauge.llm.quality import QualityModel
 from streamgauge.llm.steps import store
 from streamgauge.llm.substring_dedup import remove_repeated_passages
 from streamgauge.llm.tables import read_corpus_table
 from streamgauge.llm.token_files import read_token_files, write_token_files
+from streamgauge.llm.toxicity import ToxicityModel
 from streamgauge.llm.warc import read_warc, write_warc
 from streamgauge.operators.joins import lookup
 from streamgauge.storage.workspace import new_folder
@@ -52,12 +58,64 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest vectors for every hundredth one, at a recall that is measured first."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.where("vec_id % 100 = 0")
+    index = PermutationIndex.build(vectors)
+    return index.search(queries, 10, index.share_for_recall(queries, 10))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents, with a third of the labels held out from learning."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(1, folds=3)
+    return _predictions(QualityModel.fit(docs, labels.where(~held_out)).score(docs), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of all documents, with a fifth of the labels held out from learning."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, folds=5)
+    return _predictions(ToxicityModel.fit(docs, labels.where(~held_out)).score(docs), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    return similarity_groups(read_corpus_table(spark, data_dir, "documents"), 3, 0.9)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every line whose tokens are at least 80% like those of an earlier line."""
+    return remove_similar_lines(read_corpus_table(spark, data_dir, "documents"), 0.8)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to weights of 1, 2 and 3, and tell how many words each document gives."""
     mix = mix_sources(read_corpus_table(spark, data_dir, "documents"), rotating_weights)
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, how many, and the closest one."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    matches = benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    found = matches.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest")
+    )
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "n_items is not null as contaminated",
+            "coalesce(n_items, 0) as n_items",
+            "closest.item_id",
+            "closest.edits",
+        )
+    )
+
+
 def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token ids, and digest what the files hold for each."""
     return packed_token_digests(read_corpus_table(spark, data_dir, "documents"))
@@ -78,3 +136,12 @@ def packed_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     write_token_files(docs, folder, vocabulary, END_OF_DOCUMENT_ID)
     stored = read_token_files(folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -1,8 +1,10 @@
 """The corpus tables, and the rules for their keys that all operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgauge.llm.steps import store
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -23,10 +25,19 @@ def one_row_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     Of rows that share a key, the one with the greatest values stands. Whether any do is found out
     from the key column alone, so that a table with a sound key is not shuffled.
     """
-    keyed = rows.select(F.col(key).cast("bigint").alias(key), *columns).dropna(subset=key)
-    if keyed.groupBy(key).count().where("count > 1").isEmpty():
-        return keyed
-    return keyed.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    keyed = rows.select(F.col(key).cast("bigint").alias(key), *columns)
+    return _greatest_per_key(keyed, key, F.struct(*columns))
+
+
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """Like `one_row_per_key`, with all columns as they are. The greatest text stands."""
+    return _greatest_per_key(docs, "doc_id", F.struct("text", F.to_json(F.struct("*"))))
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `doc_id` isn't among the unwanted."""
+    ids = store(unwanted.select("doc_id").distinct()).join_side()
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -42,3 +53,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     )
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return one_row_per_key(docs, "doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def _greatest_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    keyed = rows.where(F.col(key).isNotNull())
+    if keyed.groupBy(key).count().where("count > 1").isEmpty():
+        return keyed
+    return keyed.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")

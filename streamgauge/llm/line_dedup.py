@@ -3,13 +3,15 @@
 The join is PPJoin (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 Each line's tokens are ordered by rarity. Similar lines must share one of their first few tokens,
 have similar lengths, and have enough tokens left behind the shared one. A bitmap of token parities
-bounds the overlap further (Sandes et al., 2020), and what passes is verified on the tokens
-themselves. All of it is written in Spark's own functions, and runs no Python on the executors.
+bounds the overlap further (Sandes et al., 2020), and what passes is verified on the whole
+sets. All of it is written in Spark's own functions, and runs no Python on the executors.
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.llm.candidate_lists import (
@@ -20,12 +22,12 @@ from streamgauge.llm.candidate_lists import (
     reaches,
     tiles_for,
 )
-from streamgauge.llm.steps import Stored, store
+from streamgauge.llm.steps import Stored, broadcast_if_few, store
 from streamgauge.llm.tables import one_row_per_key
 from streamgauge.operators.joins import lookup
 from streamgauge.storage.sizing import estimated_bytes, spread_if_small
 
-# Tokens are counted in at most this many cells, and every task gets one byte for each.
+# Tokens are counted in at most this many cells, and every task gets eight bytes for each.
 MAX_CELLS = 2**22
 
 # From this many lines on, a family of look-alikes is settled before the join.
@@ -51,35 +53,34 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     line without any always stays. Returns `doc_id`, `n_lines`, `n_removed` and the kept `text`.
 
     A null text has no lines and stays null. Rows without an id are left out, and a repeated id
-    counts once. Filters work on 56-bit hashes of tokens, which are taken to differ within a line.
+    counts once. Tokens are compared by their 64-bit hashes.
     """
     share = exact_fraction(threshold)
     docs = one_row_per_key(docs, "doc_id", "text")
-    cells = min(MAX_CELLS, 2 ** (estimated_bytes(docs) // 512 + 1024).bit_length())
+    cells = min(MAX_CELLS, 2 ** (estimated_bytes(docs) // 1024 + 1024).bit_length())
     docs = spread_if_small(docs, "doc_id")
-    lines = store(_first_of_each_set(_profiles(docs, cells, share))).rows
+    profiles = store(_profiles(docs, cells, share)).rows.where("size > 0")
+    copies = store(_later_copies(profiles))
+    lines = profiles.drop("set_hash").join(copies.join_side(), _LINE, "anti")
     settled = _verified(docs, _family_pairs(lines, share), share)
     flagged = lines.join(settled.join_side().withColumn("open", F.lit(False)), _LINE, "left")
     matched = _verified(docs, _candidate_pairs(flagged.fillna(True, "open"), share), share)
-    kept = (
-        lines.join(settled.join_side(), _LINE, "anti")
-        .join(matched.join_side(), _LINE, "anti")
-        .groupBy("doc_id")
-        .agg(F.collect_list("line_no").alias("kept"))
-    )
-    return _without_other_lines(docs.join(kept, "doc_id", "left"))
+    return _without_lines(docs, copies, settled, matched)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _tokens(text: str) -> Column:
-    """The tokens with their repeats. Splitting at one fixed character is much the faster way."""
-    column = F.col(text)
-    has_other_space = column.rlike(r"[\x09\x0B-\x0D]")
-    spaced = F.when(has_other_space, F.regexp_replace(column, r"\s", " ")).otherwise(column)
-    return F.array_remove(F.split(spaced, " "), "")
+def _split_at_space(text: Column) -> Column:
+    """The tokens of a text without line feeds, and empty strings. One fixed separator is fastest."""
+    has_other_space = reduce(or_, map(text.contains, "\t\v\f\r"))
+    return F.split(F.when(has_other_space, F.regexp_replace(text, r"\s", " ")).otherwise(text), " ")
+
+
+def _token_set(line: str) -> Column:
+    hashes = F.transform(_split_at_space(F.col(line)), lambda token: F.xxhash64(token))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _level(count: Column) -> Column:
@@ -89,15 +90,16 @@ def _level(count: Column) -> Column:
 
 def _frequency_levels(docs: DataFrame, cells: int) -> Column:
     """An array that tells for each cell how often its tokens occur in the whole corpus."""
-    tokens = _lines(docs).select(F.explode_outer(_tokens("line")).alias("token"))
-    counts = tokens.groupBy(F.pmod(F.hash("token"), cells).alias("id")).count()
+    unbroken = F.replace("text", F.lit("\n"), F.lit(" "))
+    tokens = docs.select(unbroken.alias("text")).select(F.explode_outer(_split_at_space(F.col("text"))))
+    counts = tokens.groupBy(F.xxhash64("col").bitwiseAND(cells - 1).alias("id")).count()
     levels = (
         docs.sparkSession.range(cells)
         .join(counts, "id", "left")
         .select((F.col("id") * 128 + _level(F.coalesce("count", F.lit(0)))).alias("entry"))
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
-    table = levels.select(F.transform("entries", lambda entry: (entry % 128).cast("tinyint")))
+    table = levels.select(F.transform("entries", lambda entry: F.shiftleft(entry % 128, 56)))
     return store(table.toDF("levels")).rows.scalar()
 
 
@@ -108,21 +110,22 @@ def _profiles(docs: DataFrame, cells: int, share: Fraction) -> DataFrame:
     """
 
     def code(token: Column) -> Column:
-        level = F.get("levels", F.pmod(F.hash(token), cells)).cast("bigint")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 8))
+        # Only an array that can hold no null is sorted without boxing its numbers.
+        level = F.coalesce(F.get("levels", token.bitwiseAND(cells - 1).cast("int")), F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(token, 8))
 
     needed = F.expr(f"(size * {share.numerator}L + {share.denominator - 1}) div {share.denominator}")
     return (
         _lines(docs)
         .withColumn("levels", _frequency_levels(docs, cells))
-        .select(*_LINE, F.sort_array(F.array_distinct(F.transform(_tokens("line"), code))))
+        .select(*_LINE, F.sort_array(F.transform(_token_set("line"), code)))
         .toDF(*_LINE, "codes")
         .withColumn("size", F.size("codes"))
         .select(
             *_LINE,
             "size",
             F.xxhash64("codes").alias("set_hash"),
-            F.slice("codes", 1, (F.col("size") - needed + _hits("size")).cast("int")).alias("prefix"),
+            F.slice("codes", 1, (F.col("size") - needed + _hits(F.col("size"))).cast("int")).alias("prefix"),
             F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ (1L << int(code & 63))) as bits"),
             F.when(
                 F.col("size") >= _WIDE_BITMAP_TOKENS,
@@ -132,28 +135,32 @@ def _profiles(docs: DataFrame, cells: int, share: Fraction) -> DataFrame:
     )
 
 
-def _hits(size: str) -> Column:
+def _hits(size: Column) -> Column:
     """How many tokens the prefix of a line of this size must share with that of a longer match."""
-    return F.expr(f"1 + {size} div {_TOKENS_PER_EXTRA_HIT}")
+    return 1 + (size / _TOKENS_PER_EXTRA_HIT).cast("int")
+
+
+def _with_earliest(lines: DataFrame, group: Column, min_lines: int) -> DataFrame:
+    """The later lines of groups with so many lines as `x`, each with the group's earliest as `y`."""
+    line = F.struct(*_LINE, "size", "bits", "upper_bits")
+    members = lines.select(group.alias("group"), line.alias("x"))
+    large = members.groupBy("group").count().where(F.col("count") >= min_lines)
+    grouped = members.join(store(large.select("group")).join_side(), "group", "semi")
+    anchors = store(grouped.groupBy("group").agg(F.min("x").alias("y")))
+    return members.join(anchors.join_side(), "group").where("x > y")
 
 
-def _first_of_each_set(profiles: DataFrame) -> DataFrame:
-    """The earliest line of each token set. Each task drops its own copies before the shuffle."""
-    copies = Window.partitionBy("set_hash", "bits").orderBy(*_LINE)
-    firsts = profiles.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return firsts.where("size > 0").drop("copy", "set_hash")
+def _later_copies(profiles: DataFrame) -> DataFrame:
+    """The lines whose token set an earlier line has too, by 128 bits of hash."""
+    copies = _with_earliest(profiles, F.col("set_hash"), 2).where("x.bits = y.bits")
+    return copies.select("x.doc_id", "x.line_no")
 
 
 def _family_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
     """Pair lines whose prefixes end alike, if they are many, with the earliest of them."""
     ending = F.xxhash64(F.try_element_at("prefix", F.lit(-2)), F.element_at("prefix", -1))
-    members = lines.withColumn("family", ending).drop("prefix")
-    crowded = members.groupBy("family").count().where(F.col("count") >= FAMILY_LINES)
-    members = store(members.join(store(crowded).join_side(), "family", "semi")).rows
-    earliest = F.min(F.struct(*_LINE, "size", "bits", "upper_bits")).alias("y")
-    anchors = store(members.groupBy("family").agg(earliest))
-    pairs = members.alias("x").join(anchors.join_side(), "family")
-    return _later_first(pairs.where(_y_is_earlier() & _bitmaps_allow(share)))
+    x, y, pairs = F.col("x"), F.col("y"), _with_earliest(lines, ending, FAMILY_LINES)
+    return pairs.where(_bitmaps_allow(x, y, share)).select(_later_first(x, y))
 
 
 def _candidate_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
@@ -161,35 +168,53 @@ def _candidate_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
 
     Line `x` probes with its whole prefix. Line `y`, which is no longer, is indexed by less.
     """
-    postings = (
-        lines.select("*", F.posexplode("prefix").alias("place", "code"))
-        .withColumn("reach", (F.col("size") - F.col("place") + _hits("size") - 1).cast("int"))
-        .drop("prefix", "place")
-    )
-    is_indexed = reaches(share, F.col("reach"), 2 * F.col("size"))
+    size = F.col("size")
+    postings = lines.select("*", F.posexplode("prefix").alias("place", "code"))
+    postings = postings.withColumn("reach", size - F.col("place") + _hits(size) - 1)
+    is_indexed = reaches(share, F.col("reach"), 2 * size)
     postings = _with_tile_counts(postings, is_indexed)
-    probes, index = in_partner_tiles(postings), in_own_tile(postings.where(is_indexed), F.hash(*_LINE))
-    x, y = (
-        side.withColumn("key", F.hash("code", "tile")).drop("code", "tile", "open")
-        for side in (probes, index)
-    )
-    both_sizes = F.expr("x.size + y.size")
+    probes, x = _packed(in_partner_tiles(postings), "x")
+    index, y = _packed(in_own_tile(postings.where(is_indexed), F.hash(*_LINE)), "y")
+    y_is_earlier = _position(y) < _position(x)
     may_match = (
-        reaches(share, F.least("x.reach", "y.reach", "y.size"), both_sizes)
-        & _bitmaps_allow(share)
-        & (F.expr("y.size < x.size") | F.expr("y.size = x.size") & _y_is_earlier())
-        & F.when(_y_is_earlier(), F.col("x.undecided")).otherwise(F.col("y.undecided"))
+        reaches(share, F.least(x["reach"], y["reach"]), x["size"] + y["size"])
+        & _bitmaps_allow(x, y, share)
+        & reaches(share, y["size"], x["size"] + y["size"])
+        & F.when(y["size"] == x["size"], y_is_earlier).otherwise(y["size"] < x["size"])
+        & F.when(y_is_earlier, x["undecided"]).otherwise(y["undecided"])
     )
-    hits = x.alias("x").join(y.alias("y"), F.expr("x.key = y.key") & may_match)
     return (
-        _later_first(hits, _hits("y.size").alias("needed"))
-        .groupBy(*_LINE, *_EARLIER, "needed")
+        probes.join(index, (x["key"] == y["key"]) & may_match)
+        .groupBy(*_later_first(x, y), _hits(y["size"]).alias("needed"))
         .count()
         .where("count >= needed")
         .drop("count", "needed")
     )
 
 
+def _packed(postings: DataFrame, side: str) -> tuple[DataFrame, Column]:
+    """The postings with two small numbers to a column, and a struct that unpacks them again.
+
+    A shuffled row spends eight bytes on every column, and postings are the bulk of all it moves.
+    """
+    packed = postings.selectExpr(
+        "doc_id",
+        "bits",
+        "upper_bits",
+        "bigint(hash(code, tile)) << 32 | reach as listed",
+        "bigint(size) << 32 | bigint(line_no) << 1 | int(undecided) as line",
+    )
+    unpacked = (
+        *(f"{side}.{name}" for name in ("doc_id", "bits", "upper_bits")),
+        f"{side}.listed >> 32 as key",
+        f"{side}.listed << 32 >> 32 as reach",
+        f"{side}.line >> 32 as size",
+        f"int({side}.line << 32 >>> 33) as line_no",
+        f"{side}.line & 1 = 1 as undecided",
+    )
+    return packed.alias(side), F.struct(*map(F.expr, unpacked))
+
+
 def _with_tile_counts(postings: DataFrame, is_indexed: Column) -> DataFrame:
     """Cut long lists into tiles. A short list is one tile, in which all members count as open."""
     may_be_long = F.shiftright("code", 56) >= _level(F.lit(TILE_MEMBERS))
@@ -211,26 +236,24 @@ def _with_tile_counts(postings: DataFrame, is_indexed: Column) -> DataFrame:
     )
 
 
-def _y_is_earlier() -> Column:
-    return F.expr("y.doc_id < x.doc_id or y.doc_id = x.doc_id and y.line_no < x.line_no")
+def _position(line: Column) -> Column:
+    return F.struct(*(line[name].alias(name) for name in _LINE))
 
 
-def _bitmaps_allow(share: Fraction) -> Column:
+def _bitmaps_allow(x: Column, y: Column, share: Fraction) -> Column:
     """Each bit in which two bitmaps differ stands for a token that only one of the lines has."""
-    upper = "coalesce(x.upper_bits ^ y.upper_bits, 0)"
-    differing = f"bit_count({upper}) + bit_count(x.bits ^ y.bits ^ {upper})"
-    overlap = F.expr(f"(x.size + y.size - ({differing})) >> 1")
-    return reaches(share, overlap, F.expr("x.size + y.size"))
-
-
-def _later_first(pairs: DataFrame, *more: Column) -> DataFrame:
-    x, y = (F.struct(f"{side}.doc_id", f"{side}.line_no") for side in "xy")
-    later, earlier = F.greatest(x, y), F.least(x, y)
-    return pairs.select(
-        *(later[name].alias(name) for name in _LINE),
-        *(earlier[name].alias(f"earlier_{name}") for name in _LINE),
-        *more,
-    )
+    upper = F.coalesce(x["upper_bits"].bitwiseXOR(y["upper_bits"]), F.lit(0))
+    lower = x["bits"].bitwiseXOR(y["bits"]).bitwiseXOR(upper)
+    both_sizes = x["size"] + y["size"]
+    overlap = F.shiftright(both_sizes - F.bit_count(upper) - F.bit_count(lower), 1)
+    return reaches(share, overlap, both_sizes)
+
+
+def _later_first(x: Column, y: Column) -> list[Column]:
+    later, earlier = (pick(_position(x), _position(y)) for pick in (F.greatest, F.least))
+    return [later[name].alias(name) for name in _LINE] + [
+        earlier[name].alias(f"earlier_{name}") for name in _LINE
+    ]
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, share: Fraction) -> Stored:
@@ -239,27 +262,26 @@ def _verified(docs: DataFrame, pairs: DataFrame, share: Fraction) -> Stored:
     if not count:
         return Stored(pairs.select(_LINE), 0)
     wanted = store(pairs.select(_LINE).union(pairs.select(_EARLIER)).distinct()).join_side()
-    texts = store(_lines(docs.join(wanted, "doc_id", "semi")).join(wanted, _LINE, "semi")).rows
-    paired = lookup(pairs, texts.toDF(*_EARLIER, "earlier"), _EARLIER, _LINE, "inner")
-    sets = lookup(paired, texts, _LINE, _EARLIER, "inner").withColumns(
-        {"x": F.array_distinct(_tokens("line")), "y": F.array_distinct(_tokens("earlier"))}
-    )
+    lines = _lines(docs.join(wanted, "doc_id", "semi")).join(wanted, _LINE, "semi")
+    sets = store(lines.select(*_LINE, _token_set("line").alias("x"))).rows
+    paired = lookup(pairs, sets.toDF(*_EARLIER, "y"), _EARLIER, _LINE, "inner")
     is_similar = reaches(share, F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y"))
-    verdicts = sets.groupBy(_LINE).agg(F.bool_or(is_similar).alias("is_similar"))
-    return store(verdicts.where("is_similar").select(_LINE))
+    matches = lookup(paired, sets, _LINE, _EARLIER, "inner").where(is_similar)
+    return store(matches.select(_LINE).distinct())
 
 
-def _without_other_lines(docs: DataFrame) -> DataFrame:
-    """Keep the lines whose numbers are in `kept`, and those without tokens."""
-    blank = F.transform("lines", lambda line, no: F.when(F.btrim(line, F.lit(" \t\v\f\r")) == "", no))
-    numbers = F.sort_array(F.concat(F.coalesce("kept", F.array()), F.array_compact(blank)))
+def _without_lines(docs: DataFrame, *unwanted: Stored) -> DataFrame:
+    """Each document without these lines. While they are few, the texts aren't shuffled."""
+    gone = reduce(DataFrame.union, (part.rows for part in unwanted))
+    by_doc = gone.groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
+    staying = "array_except(sequence(0, size(lines) - 1), coalesce(gone, array()))"
     return (
-        docs.withColumn("lines", F.split("text", "\n"))
-        .withColumn("staying", F.transform(numbers, lambda no: F.get("lines", no)))
+        docs.join(broadcast_if_few(by_doc, sum(part.size for part in unwanted)), "doc_id", "left")
+        .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",
             "coalesce(array_size(lines), 0L) as n_lines",
-            "coalesce(array_size(lines) - array_size(staying), 0L) as n_removed",
-            r"array_join(staying, '\n') as text",
+            "coalesce(array_size(gone), 0L) as n_removed",
+            rf"array_join(transform({staying}, no -> lines[no]), '\n') as text",
         )
     )

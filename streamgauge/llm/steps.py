@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.operators.joins import lookup
 from streamgauge.session import default_settings
 from streamgauge.storage.workspace import materialize_measured
 
@@ -23,7 +24,18 @@ class Stored(NamedTuple):
 
     def join_side(self) -> DataFrame:
         """The rows, marked for a broadcast if they are few. For rows of fixed width only."""
-        return F.broadcast(self.rows) if self.size <= MAX_BROADCAST_ROWS else self.rows
+        return broadcast_if_few(self.rows, self.size)
+
+    def looked_up_by(self, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+        """The facts joined to these rows: by a broadcast if they are few, else with hot keys salted."""
+        if self.size <= MAX_BROADCAST_ROWS:
+            return facts.join(self.join_side(), key, how)
+        return lookup(facts, self.rows, [key], [spread_by], how)
+
+
+def broadcast_if_few(rows: DataFrame, size: int) -> DataFrame:
+    """Mark the rows for a broadcast if they hold no more than `MAX_BROADCAST_ROWS` narrow ones."""
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
 
 
 def store(rows: DataFrame) -> Stored:

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from streamgauge.functions.clock import utc_date
 from streamgauge.operators import batches, counters
-from streamgauge.operators.dedup import drop_copies
 from streamgauge.storage.files import Location
+from streamgauge.storage.ledger import Ledger
 from streamgauge.storage.versioned import Transform, VersionedTable
 
 
@@ -19,11 +18,8 @@ class RunningTotals:
     """Adds each record to a table exactly once, however often it is delivered.
 
     `as_updates` turns records into rows of the table, and `combine` reduces such rows by key.
-    Name that key as `moving_key` if updates can move its row to another partition.
-
-    Counted records are kept in ledgers, one per delivery, and a ledger only takes effect through
-    the commit that adds its records to the table. Copies of a record share its `exported_at`, so
-    a delivery is checked against just the ledgers that overlap it in that time.
+    Name that key as `moving_key` if updates can move its row to another partition. Copies of a
+    record share its `exported_at`, by which the ledger of counted records is laid out.
     """
 
     table: VersionedTable
@@ -34,32 +30,14 @@ class RunningTotals:
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge the records that no earlier delivery had into the partitions that they touch."""
-        current = self.table.snapshot()
-        ledgers = current.notes.get("ledgers", [])
-        fresh = drop_copies(delivery, self.identity)
-        if overlapping := self._overlapping(ledgers, delivery):
-            fresh = fresh.join(self._read(overlapping, delivery), list(self.identity), "anti")
+        counted = VersionedTable(self.table.root / "ledger", utc_date("exported_at"))
+        Ledger(counted, self.identity, "exported_at").pass_on(delivery, self.table, self._merge)
 
-        folder, span = f"ledgers/{uuid4().hex}", Observation()
-        fresh.observe(span, *_export_span()).write.parquet((self.table.root / folder).path)
-        added = [{"folder": folder, **span.get}] if span.get["first"] is not None else []
-        if current.version and not added:
-            return
-        updates = self.as_updates(self._read(added, delivery))
+    def _merge(self, fresh: DataFrame, **notes: Any) -> None:
         if self.moving_key:
-            self.table.upsert(updates, self.moving_key, self.combine, ledgers=ledgers + added)
+            self.table.upsert(self.as_updates(fresh), self.moving_key, self.combine, **notes)
         else:
-            self.table.merge(updates, self.combine, ledgers=ledgers + added)
-
-    def _overlapping(self, ledgers: list[dict], delivery: DataFrame) -> list[dict]:
-        first, last = delivery.agg(*_export_span()).first() if ledgers else (None, None)
-        if first is None:
-            return []
-        return [ledger for ledger in ledgers if ledger["first"] <= last and first <= ledger["last"]]
-
-    def _read(self, ledgers: list[dict], like: DataFrame) -> DataFrame:
-        paths = [(self.table.root / ledger["folder"]).path for ledger in ledgers]
-        return like.sparkSession.read.schema(like.schema).parquet(*paths)
+            self.table.merge(self.as_updates(fresh), self.combine, **notes)
 
 
 def query_status(root: Location) -> RunningTotals:
@@ -74,8 +52,3 @@ def counter_hours(root: Location) -> RunningTotals:
     """The hourly roll-up of host counters. Takes usable samples with their `delivery` number."""
     table = VersionedTable(root, utc_date("hour_start"))
     return RunningTotals(table, ["sample_id"], counters.hourly_updates, counters.combine_hours)
-
-
-def _export_span() -> list[Column]:
-    micros = F.unix_micros("exported_at")
-    return [F.min(micros).alias("first"), F.max(micros).alias("last")]

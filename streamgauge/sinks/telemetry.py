@@ -4,14 +4,15 @@ from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions.clock import utc_date
 from streamgauge.operators.logs import DESTINATIONS, route
 from streamgauge.sources.tables import SCHEMAS, local_table
 from streamgauge.storage.files import Location
-from streamgauge.storage.versioned import VersionedTable
+from streamgauge.storage.ledger import unseen_rows
+from streamgauge.storage.versioned import DEFAULT_FILE_BYTES, Transform, VersionedTable
 
 
 class TelemetryStore:
@@ -25,17 +26,28 @@ class TelemetryStore:
         self.root = root
         self._logs = VersionedTable(root / "logs", F.concat_ws("/", "destination", "log_date"))
 
-    def export(self, records: DataFrame) -> None:
+    def export(self, records: DataFrame, export_no: Column | None = None) -> None:
         """Append each log record to the table for its level.
 
-        Records need `ts`, `level`, `message` and `dimensions`; other log columns are optional.
+        Records need `ts`, `level`, `message` and `dimensions`; other log columns are optional. A
+        backfill can write many exports in one pass, each `export_no` to files of its own.
         """
-        complete = self._no_records().unionByName(records, allowMissingColumns=True)
-        self._logs.append(route(complete))
+        self._logs.append(self._routed(records), export_no)
+
+    def export_once(self, records: DataFrame) -> None:
+        """Like `export`, without the records whose `record_id` is stored already.
+
+        A feed must have one writer at a time; other feeds and job logs may write beside it.
+        """
+        self._logs.append(unseen_rows(self._routed(records), self._logs, ["record_id"], "ts"))
+
+    def log_version(self) -> int:
+        """A number that rises whenever traces or exceptions change. Asking starts no Spark job."""
+        return self._logs.snapshot().version
 
     def records(self, *destinations: str) -> DataFrame:
         """The stored log records of the given destinations; by default of both."""
-        if not self._logs.snapshot().version:
+        if not self.log_version():
             return route(self._no_records())
         return self._logs.read(lambda label: label.startswith(destinations or DESTINATIONS))
 
@@ -59,10 +71,24 @@ class TelemetryStore:
         if any(map(has_expired_records, self._logs.snapshot().partitions)):
             self._logs.rewrite(has_expired_records, survivors)
 
-    def compact(self, max_folders: int = 8) -> None:
+    def compact(self, max_folders: int = 8, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
         """In every table, merge the small files of the days that got more than so many appends."""
         for table in self._tables():
-            table.compact(max_folders)
+            table.compact(max_folders, file_bytes)
+
+    def log_files(self) -> DataFrame:
+        """The number of data `files` and their `bytes`, for each `destination` and `log_date`."""
+        days = [
+            dict(zip(("label", "files", "bytes"), (label, *self._logs.files_and_bytes(names))))
+            for label, names in self._logs.snapshot().partitions.items()
+        ]
+        sizes = local_table(self.root.spark, days, "label string, files bigint, bytes bigint")
+        return sizes.selectExpr(
+            "split_part(label, '/', 1) as destination",
+            "try_cast(split_part(label, '/', 2) as date) as log_date",
+            "files",
+            "bytes",
+        )
 
     def reclaimable_folders(self) -> list[str]:
         """The folders of expired and rewritten days, for storage housekeeping to delete."""
@@ -73,6 +99,11 @@ class TelemetryStore:
         table = VersionedTable(self._custom_root(stream_name), utc_date(dated_by))
         table.append(rows, dated_by=dated_by)
 
+    def merge(self, stream_name: str, rows: DataFrame, dated_by: str, combine: Transform) -> None:
+        """Like `upload`, but `combine` reduces the rows by key with those stored for their day."""
+        table = VersionedTable(self._custom_root(stream_name), utc_date(dated_by))
+        table.merge(rows, combine, dated_by=dated_by)
+
     def has_custom_table(self, stream_name: str) -> bool:
         """Whether anything was ever uploaded to the stream."""
         return VersionedTable(self._custom_root(stream_name)).snapshot().version > 0
@@ -91,5 +122,8 @@ class TelemetryStore:
     def _custom_root(self, stream_name: str) -> Location:
         return self.root / "custom" / f"stream-{quote(stream_name, safe='')}"
 
+    def _routed(self, records: DataFrame) -> DataFrame:
+        return route(self._no_records().unionByName(records, allowMissingColumns=True))
+
     def _no_records(self) -> DataFrame:
         return local_table(self.root.spark, [], SCHEMAS["log_records"])

@@ -1,8 +1,12 @@
 """Files and folders on whatever file system Spark can reach (local, HDFS, object stores)."""
 
+import errno
+import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 from typing import Literal
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +18,11 @@ from streamgauge.session import default_settings
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB"}
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_READ_BYTES = 2**18
+
+# What a mounted file system answers if it has no hard links.
+_NO_LINKS = (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -57,6 +66,11 @@ class Location:
         names = [statuses[at].getPath().getName() for at in range(len(statuses))]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie in and below the folder, and their total size."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -65,14 +79,35 @@ class Location:
         finally:
             stream.close()
 
+    def lines_backwards(self) -> Iterator[str]:
+        """The lines of a UTF-8 file from the last on. Only as much is read as is asked for."""
+        end, unfinished = self._file_system.getFileStatus(self._hadoop_path).getLen(), b""
+        while end:
+            start, stream = max(0, end - _READ_BYTES), self._file_system.open(self._hadoop_path)
+            try:
+                stream.seek(start)
+                piece = bytes(stream.readNBytes(end - start))
+            finally:
+                stream.close()
+            unfinished, *lines = (piece + unfinished).split(b"\n")
+            yield from (line.decode() for line in reversed(lines))
+            end = start
+        yield unfinished.decode()
+
     def publish_text(self, content: str) -> None:
         """Like `publish_bytes`, in UTF-8."""
         self.publish_bytes(content.encode())
 
     def publish_bytes(self, content: bytes) -> None:
-        """Create the file so that readers see all of it or nothing. It must not exist yet."""
+        """Create the file so that readers see all of it or nothing.
+
+        Of several writers one succeeds and the others get `FileExistsError`, provided that the
+        file system has hard links or, like HDFS, a rename that refuses to overwrite.
+        """
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        if self._file_system.getScheme() == "file" and self._publish_by_link(content, draft.name):
+            return
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(content)
@@ -93,11 +128,27 @@ class Location:
             rows.write.save(self.path, file_format, mode, partitions, **_NO_MARKER, **options)
 
     def move_to(self, target: "Location") -> None:
-        """Rename this file or folder. Nothing is ever overwritten."""
+        """Rename this file or folder, unless the target exists."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             error = FileExistsError if target.exists() else OSError
             raise error(f"can't move {self.path} to {target.path}")
 
+    def _publish_by_link(self, content: bytes, draft_name: str) -> bool:
+        """A local rename replaces its target, but a link fails. False if there are no links."""
+        file = Path(self._file_system.makeQualified(self._hadoop_path).toUri().getPath())
+        self._file_system.mkdirs(self._hadoop_path.getParent())
+        draft = file.with_name(draft_name)
+        draft.write_bytes(content)
+        try:
+            os.link(draft, file)
+        except OSError as error:
+            if error.errno in _NO_LINKS:
+                return False
+            raise
+        finally:
+            draft.unlink()
+        return True
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -5,8 +5,12 @@ each change to a new folder, and one small manifest then says which folders make
 Untouched partitions aren't rewritten, and no file is ever deleted.
 """
 
-from collections.abc import Callable, Collection
+import random
+import time
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import count
+from math import ceil
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,10 +25,19 @@ from streamgauge.storage.history import History
 # Rows whose partition value is null get this label. It sorts after all dates.
 UNDATED = "undated"
 
+DEFAULT_FILE_BYTES = 128 * 2**20
+
 _LABEL = "partition_label"
+_MAX_PAUSE_SECONDS = 2.0
+
+# When a partition is compacted into several files, runs of so many rows stay together.
+_ROWS_PER_RUN = 4096
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The folders of each partition label, relative to the table's root.
+Folders = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -32,7 +45,7 @@ class Snapshot:
 
     version: int = 0
     schema: StructType = field(default_factory=StructType)
-    partitions: dict[str, list[str]] = field(default_factory=dict)
+    partitions: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -40,8 +53,8 @@ class VersionedTable:
     """A table at `root`, laid out by the `partition` expression, usually a day.
 
     Keyword arguments of the writing methods are notes that commit together with the rows, such
-    as how far the input was consumed. Appends may run side by side; a rewrite raises
-    `FileExistsError` and changes nothing if another writer committed in the meantime.
+    as how far the input was consumed. Appends and compactions may run side by side; any other
+    rewrite raises `FileExistsError` and changes nothing if another writer committed meanwhile.
     """
 
     def __init__(self, root: Location, partition: Column | None = None):
@@ -63,16 +76,28 @@ class VersionedTable:
         base = self.snapshot()
         if not base.version:
             raise FileNotFoundError(f"no table at {self.root.path}")
-        return self._read(base, list(filter(wanted, base.partitions)))
+        return self.read_folders(_chosen(base.partitions, wanted), base.schema)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows. New columns join the table, and older rows read them as null."""
-        written = self._write(rows)
-        while True:
-            try:
-                return self._commit(self.snapshot(), (), written, rows.schema, notes)
-            except FileExistsError:
-                continue
+    def read_folders(self, folders: Folders, schema: StructType) -> DataFrame:
+        """The rows in some of the table's folders."""
+        paths = [(self.root / name).path for name in _names(folders)]
+        return self.root.spark.read.schema(schema).parquet(*paths)
+
+    def append(self, rows: DataFrame, part: Column | None = None, **notes: Any) -> None:
+        """Add rows. New columns join the table, and older rows read them as null.
+
+        Each integer `part` gets files of its own, as if it had been appended alone.
+        """
+        self.commit_staged(self.stage(rows, part), rows.schema, **notes)
+
+    def stage(self, rows: DataFrame, part: Column | None = None) -> Folders:
+        """The first half of `append`: write the rows to folders that no reader sees yet."""
+        # Rebalancing gives small partitions one file each, and splits large ones over many tasks.
+        return self._write(self._labelled(rows, part).hint("rebalance", _LABEL), uuid4().hex)
+
+    def commit_staged(self, staged: Folders, schema: StructType, **notes: Any) -> None:
+        """The second half of `append`."""
+        self._commit_in_turn({}, staged, schema, notes)
 
     def rewrite(
         self,
@@ -82,9 +107,9 @@ class VersionedTable:
     ) -> None:
         """Replace the wanted partitions by `change(their rows)`; it gets None if there are none."""
         base = self.snapshot()
-        labels = list(filter(wanted, base.partitions))
-        rows = change(self._read(base, labels) if labels else None)
-        self._commit(base, labels, self._write(rows), rows.schema, notes)
+        replaced = _chosen(base.partitions, wanted)
+        rows = change(self.read_folders(replaced, base.schema) if replaced else None)
+        self._commit(base, replaced, self.stage(rows), rows.schema, notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
@@ -94,29 +119,54 @@ class VersionedTable:
         """Let `combine` reduce the rows by key, together with the partitions that they fall in."""
         self._merge(rows, combine, lambda: rows, notes)
 
-    def upsert(self, rows: DataFrame, key: str, combine: Transform, **notes: Any) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: str,
+        combine: Transform,
+        within: Callable[[str], bool] = lambda label: True,
+        **notes: Any,
+    ) -> None:
         """Like `merge`, for a layout in which a key's row moves, such as by its last activity.
 
-        A scan of the keys finds the partitions to rewrite, so those of dormant keys stay put.
+        A scan of the keys `within` the partitions that can hold them finds those to rewrite.
         """
         keys = rows.select(key).distinct()
-        self._merge(rows, combine, lambda: self.read().join(keys, key, "semi"), notes)
+        self._merge(rows, combine, lambda: self.read(within).join(keys, key, "semi"), notes)
+
+    def compact(self, max_folders: int = 8, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+        """Merge small files into ones of about `file_bytes`, in partitions of more folders.
 
-    def compact(self, max_folders: int = 8) -> None:
-        """Rewrite the partitions that many small appends have scattered over more folders."""
-        partitions = self.snapshot().partitions
-        scattered = {label for label, names in partitions.items() if len(names) > max_folders}
-        if scattered:
-            self.rewrite(lambda label: label in scattered, lambda stored: stored)
+        A partition stays as it is if its files average half that size, or if it has gained nothing
+        since it was compacted. Rows that are appended meanwhile stay beside the merged files.
+        """
+        base, mark, file_counts = self.snapshot(), f"compact-{file_bytes}-", {}
+        for label, names in base.partitions.items():
+            if len(names) > max_folders and not all(mark in name for name in names):
+                files, size = self.files_and_bytes(names)
+                if files > ceil(2 * size / file_bytes):
+                    file_counts[label] = ceil(size / file_bytes)
+        if not file_counts:
+            return
+        replaced = _chosen(base.partitions, lambda label: label in file_counts)
+        run = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index div {_ROWS_PER_RUN})")
+        counts = F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(file_counts.values())))
+        stored = self.read_folders(replaced, base.schema)
+        rows = self._labelled(stored, F.pmod(run, counts[self.label]))
+        by_file = rows.repartition(sum(file_counts.values()), _LABEL)
+        written = self._write(by_file, mark + uuid4().hex)
+        self._commit_in_turn(replaced, written, base.schema, {})
+
+    def files_and_bytes(self, names: Collection[str]) -> tuple[int, int]:
+        """How many data files some of the table's folders hold, and their total size."""
+        sizes = [(self.root / name).files_and_bytes() for name in names]
+        return sum(files for files, _ in sizes), sum(size for _, size in sizes)
 
     def unreferenced_folders(self) -> list[str]:
         """Folders outside the current version. Unless a job is using the table, they can go."""
-        in_use = {name for names in self.snapshot().partitions.values() for name in names}
-        written = [
-            name
-            for change in (self.root / "data").names()
-            for name in self._folders_of(f"data/{change}").values()
-        ]
+        in_use = set(_names(self.snapshot().partitions))
+        changes = (self.root / "data").names()
+        written = (name for change in changes for name in _names(self._folders_of(change)))
         return [(self.root / name).path for name in written if name not in in_use]
 
     def _merge(
@@ -135,40 +185,64 @@ class VersionedTable:
             **notes,
         )
 
-    def _read(self, base: Snapshot, labels: Collection[str]) -> DataFrame:
-        paths = [(self.root / name).path for label in labels for name in base.partitions[label]]
-        return self.root.spark.read.schema(base.schema).parquet(*paths)
+    def _labelled(self, rows: DataFrame, part: Column | None) -> DataFrame:
+        number = F.coalesce(F.lit(part), F.lit(0))
+        return rows.withColumn(_LABEL, F.concat_ws("~", self.label, number))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        change = f"data/{uuid4().hex}"
-        # Rebalancing gives small partitions one file each, and splits large ones over many tasks.
-        arranged = rows.withColumn(_LABEL, self.label).hint("rebalance", _LABEL)
-        (self.root / change).write_rows(arranged, _LABEL)
+    def _write(self, labelled: DataFrame, change: str) -> Folders:
+        (self.root / "data" / change).write_rows(labelled, _LABEL)
         return self._folders_of(change)
 
-    def _folders_of(self, change: str) -> dict[str, str]:
-        names = (self.root / change).names()
-        return {unquote(name.partition("=")[2]): f"{change}/{name}" for name in names}
+    def _folders_of(self, change: str) -> Folders:
+        folders: Folders = {}
+        for name in (self.root / "data" / change).names():
+            label = unquote(name.partition("=")[2]).rpartition("~")[0]
+            folders.setdefault(label, []).append(f"data/{change}/{name}")
+        return folders
+
+    def _commit_in_turn(
+        self, replaced: Folders, written: Folders, schema: StructType, notes: Mapping[str, Any]
+    ) -> None:
+        """Commit on top of whatever others commit first, unless they replace the same folders."""
+        for attempt in count():
+            base = self.snapshot()
+            if not set(_names(replaced)) <= set(_names(base.partitions)):
+                return
+            try:
+                return self._commit(base, replaced, written, schema, notes)
+            except FileExistsError:
+                time.sleep(random.uniform(0, min(0.02 * (attempt + 1) ** 2, _MAX_PAUSE_SECONDS)))
 
     def _commit(
         self,
         base: Snapshot,
-        replaced: Collection[str],
-        written: dict[str, str],
+        replaced: Folders,
+        written: Folders,
         schema: StructType,
-        notes: dict[str, Any],
+        notes: Mapping[str, Any],
     ) -> None:
-        partitions = {label: base.partitions[label] for label in base.partitions.keys() - replaced}
-        for label, name in written.items():
-            partitions[label] = [*partitions.get(label, []), name]
+        gone = set(_names(replaced))
+        partitions = {
+            label: [name for name in base.partitions.get(label, []) if name not in gone]
+            + written.get(label, [])
+            for label in sorted(base.partitions | written)
+        }
         manifest = {
             "schema": _with_new_columns(base.schema, schema).jsonValue(),
-            "partitions": dict(sorted(partitions.items())),
-            "notes": base.notes | notes,
+            "partitions": {label: names for label, names in partitions.items() if names},
+            "notes": {**base.notes, **notes},
         }
         self._history.publish(base.version + 1, manifest)
 
 
+def _chosen(folders: Folders, wanted: Callable[[str], bool]) -> Folders:
+    return {label: names for label, names in folders.items() if wanted(label)}
+
+
+def _names(folders: Folders) -> list[str]:
+    return [name for names in folders.values() for name in names]
+
+
 def _with_new_columns(stored: StructType, incoming: StructType) -> StructType:
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in incoming:

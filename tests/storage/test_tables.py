@@ -1,6 +1,8 @@
 """Versioned tables change all at once or not at all, and work folders are on shared storage."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -64,6 +66,50 @@ def test_a_rewrite_loses_no_row_of_a_concurrent_append(spark, table):
     assert table.read().count() == 5
 
 
+def test_writers_that_commit_at_the_same_moment_lose_no_row(spark, folder):
+    writers, appends = 6, 10
+    together = Barrier(writers)
+
+    def write(writer):
+        table = VersionedTable(folder / "shared")
+        for number in range(writer * appends, (writer + 1) * appends):
+            rows = spark.range(number, number + 1)
+            staged = table.stage(rows)
+            together.wait(timeout=120)
+            table.commit_staged(staged, rows.schema)
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(write, range(writers)))
+    assert tuples(VersionedTable(folder / "shared").read()) == [(number,) for number in range(60)]
+
+
+def test_compaction_aims_at_a_file_size_and_then_rests(spark, folder):
+    table, rows = VersionedTable(folder), spark.range(60_000).selectExpr("xxhash64(id) as id")
+    table.append(rows, part=F.pmod("id", 20))
+    files, size = table.files_and_bytes(*table.snapshot().partitions.values())
+    for _ in range(2):
+        table.compact(max_folders=0, file_bytes=size // 3 + 1)
+    assert (files, len(table.read().inputFiles()), table.snapshot().version) == (20, 3, 2)
+    assert table.read().count() == 60_000 and rows.exceptAll(table.read()).isEmpty()
+
+
+@pytest.mark.parametrize("rival", ["append", "compaction"])
+def test_compaction_neither_loses_nor_doubles_what_others_commit(spark, table, monkeypatch, rival):
+    table.append(amounts(spark, 4, 6))
+    other, read = VersionedTable(table.root, F.col("id") % 2), table.read_folders
+
+    def overtaken(folders, schema):
+        other.append(amounts(spark, 6, 8))
+        if rival == "compaction":
+            other.compact(max_folders=1)
+        return read(folders, schema)
+
+    monkeypatch.setattr(table, "read_folders", overtaken)
+    table.compact(max_folders=1)
+    assert tuples(other.read()) == tuples(amounts(spark, 0, 8))
+    assert len(other.read().inputFiles()) == (4 if rival == "append" else 2)
+
+
 def test_columns_can_be_added_but_not_retyped(spark, table):
     table.append(spark.range(4, 5).withColumn("note", F.lit("new")))
     assert tuples(table.read().where("id >= 3")) == [(3, 1, None), (4, None, "new")]
@@ -89,6 +135,12 @@ def test_a_history_finds_its_latest_version_and_overwrites_none(folder):
     assert history.read(3) == {"after": 2}
 
 
+def test_lines_are_read_backwards_across_reads(folder, monkeypatch):
+    monkeypatch.setattr("streamgauge.storage.files._READ_BYTES", 3)
+    (folder / "lines").publish_text("żółw 🐢\n\na\nlast one")
+    assert list((folder / "lines").lines_backwards()) == ["last one", "a", "", "żółw 🐢"]
+
+
 def test_a_plain_table_keeps_its_columns_when_empty_and_grows_by_appends(spark, folder):
     assert append_table(amounts(spark, 0, 0), folder / "plain", "id").columns == ["id", "amount"]
     append_table(amounts(spark, 0, 2), folder / "plain", "id")

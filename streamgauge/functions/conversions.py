@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _ZONED_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
 _SLASH_TIME = r"(\d\d)/(\d\d)/(\d{4}), (\d\d:\d\d:\d\d)"
 _WHOLE_NUMBER = r"-?(?:0|[1-9]\d*)"
-_JSON_NUMBER = rf"{_WHOLE_NUMBER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+JSON_NUMBER = rf"{_WHOLE_NUMBER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def iso_time(text: Column | str, padding: str = "") -> Column:
@@ -33,7 +33,7 @@ def bigint(text: Column, padding: str = "") -> Column:
 
 def double(text: Column, padding: str = "") -> Column:
     """Read a JSON number within the range of a double."""
-    return F.when(text.rlike(rf"\A{padding}{_JSON_NUMBER}\z"), finite(text.try_cast("double")))
+    return F.when(text.rlike(rf"\A{padding}{JSON_NUMBER}\z"), finite(text.try_cast("double")))
 
 
 def finite(number: Column) -> Column:

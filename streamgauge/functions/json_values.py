@@ -1,9 +1,10 @@
 """Schema-less access to JSON that is built on `from_json` and so stays in the JVM.
 
-Read as strings, `from_json` keeps every value whatever its type, but it has two blind spots: it
-ignores whatever follows the first document, and it returns "2" and 2 alike. Both are closed
-before parsing. The text is put inside a frame that only closes properly around exactly one
-document, and every JSON string gets a leading space as its mark.
+Read as strings, `from_json` keeps every value whatever its type, but it has three blind spots: it
+ignores whatever follows the first document, it returns "2" and 2 alike, and it respells numbers by
+way of a double. All are closed before parsing. The text is put inside a frame that only closes
+properly around exactly one document, every JSON string gets a leading space as its mark, and every
+number is put in quotes without that mark.
 
 So an *object* here maps marked names to marked *values*. Neither is meant to be stored: take a
 value with `field`, then ask for its `kind`, its `text` or a typed conversion. When an object
@@ -25,8 +26,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
-# The parser respells 1741082400.5 as 1.7410824005E9. Senders write such sizes without an exponent.
-_NEEDLESS_EXPONENT = r"\A-?[\d.]+E(?:-4|\d|1[0-5])\z"
+# All that comes before the next number outside strings, and that number if it stands as a value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]+|"(?:[^"\\]+|\\.)*+")*+)({conversions.JSON_NUMBER})(?=\s*[,\]}}])'
+_QUOTED_NUMBER = r'(?<=[:,\[])"(-?\d[\d.eE+-]*)"'
 
 
 def parse_object(document: Column | str, names: Iterable[str] | None = None) -> Column:
@@ -151,30 +153,25 @@ def bare_bigint(value: Column) -> Column:
 def bare_double(value: Column) -> Column:
     """The value if it is an unquoted number within the range of a double, else null."""
     number = value.try_cast("double")
-    # The parser has checked the range, except that of whole numbers with hundreds of digits.
-    in_range = F.when(F.octet_length(value) < 300, number).otherwise(conversions.finite(number))
+    # Only an exponent or hundreds of digits can lead out of the range, and checking casts twice.
+    is_modest = (F.octet_length(value) < 300) & ~value.contains("e") & ~value.contains("E")
+    in_range = F.when(is_modest, number).otherwise(conversions.finite(number))
     return F.when(_is_number(value), in_range)
 
 
 def text(value: Column) -> Column:
-    """A string's content, or the compact JSON text of any other value."""
+    """A string's content, or the compact JSON text of any other value, with numbers as sent."""
     # In compact JSON only an opening or an escaped quote can have a space after it. The escaped
     # ones get a spare space first, and then every quote loses one.
-    inner = _replaced(_replaced(value, '\\"', f'\\"{_MARK}'), f'"{_MARK}', '"')
-    digits = value.try_cast("decimal(38, 21)").cast("string")
-    return (
-        F.when(is_string(value), _unmarked(value))
-        .when(value.rlike(_NEEDLESS_EXPONENT), F.regexp_replace(digits, r"(?<!\.)0+\z", ""))
-        .otherwise(inner)
-    )
+    bare = F.regexp_replace(value, _QUOTED_NUMBER, "$1")
+    inner = _replaced(_replaced(bare, '\\"', f'\\"{_MARK}'), f'"{_MARK}', '"')
+    return F.when(is_string(value), _unmarked(value)).otherwise(inner)
 
 
 def json_text(value: Column) -> Column:
     """JSON text that parses to the value."""
     quoted = F.btrim(F.to_json(F.array(_unmarked(value))), F.lit("[]"))
-    # The parser spells numbers beyond the range of a double as an unmarked "Infinity".
-    spelt = F.regexp_replace(value, r'(?<!\\)"(-?)Infinity"', r"$1\1e999")
-    return F.when(is_string(value), quoted).otherwise(text(spelt))
+    return F.when(is_string(value), quoted).otherwise(text(value))
 
 
 def convert(value: Column, type_name: str) -> Column:
@@ -230,7 +227,7 @@ def _inner_fields(outer: Column) -> Column:
 
 
 def _is_number(value: Column) -> Column:
-    """Whether the value starts with a minus or a digit. The parser has checked the rest."""
+    """Whether the value starts with a minus or a digit. Parsing has checked the rest."""
     return value.between("-", ":")
 
 
@@ -260,6 +257,7 @@ def _parse(
     # and after an escaped quote it is taken out again.
     marked = _replaced(_replaced(document, '"', f'"{_MARK}'), f'\\"{_MARK}', '\\"')
     framed = F.concat(F.lit('{"content":['), marked, F.lit(',null],"closed":true}'))
+    quoted = F.regexp_replace(framed, _NEXT_NUMBER, '$1"$2"')
     frame_type = (
         T.StructType()
         .add("content", T.ArrayType(shape))
@@ -271,4 +269,4 @@ def _parse(
         is_whole = frame["broken"].isNull() & frame["closed"] & (F.size(frame["content"]) == 2)
         return F.when(is_whole, accept(frame["content"][0]))
 
-    return _bound(F.from_json(framed, frame_type, _STRICT), content)
+    return _bound(F.from_json(quoted, frame_type, _STRICT), content)

@@ -14,6 +14,7 @@ from streamgauge.operators.tracked_schema import TrackedSchema
 from streamgauge.operators.typed_rows import RowConverter
 from streamgauge.sinks.job_log import logging_failure
 from streamgauge.sources.landing import LandingFolder
+from streamgauge.storage.workspace import materialize_measured
 
 
 class MissingColumnError(LookupError):
@@ -41,7 +42,8 @@ def load_folder(
 
     `declared` columns exist, in that order, even if no line has them; `hints` only fix the types
     of fields that turn up. A time that doesn't convert is null, or fails the load if `strict`.
-    Success is logged only once the rows were read. A failure is logged and raised.
+    One pass infers the schema, and one converts, counts and stores the rows. Success is logged
+    only after that. A failure is logged and raised.
     """
     with logging_failure(logger, "Batch load of JSON files failed", read_data_files_error="true"):
         lines = source.read()
@@ -50,10 +52,10 @@ def load_folder(
         schema = TrackedSchema().with_fields(expected).widened(lines, {**(hints or {}), **as_text})
         converter = RowConverter(schema)
         rows = converter.prepared(object_lines(lines)).select(*converter.columns())
-        rows = retyped(rows, time_columns, strict)
-        # A bare count would let the optimizer skip the conversions, and their errors with them.
-        valid_times = (F.count(exact_column(name)).alias(f"valid_{name}") for name in time_columns)
-        counts = rows.agg(F.count("*").alias("row_count"), *valid_times).first().asDict()
+        valid_times = {f"valid_{name}": F.count(exact_column(name)) for name in time_columns}
+        rows, counts = materialize_measured(
+            retyped(rows, time_columns, strict), row_count=F.count("*"), **valid_times
+        )
     logger.info(
         "Batch load of JSON files succeeded",
         extra={"event": "batch_loaded", "taxidata_ingestion_status": "success", **counts},

@@ -88,6 +88,27 @@ def test_a_number_beyond_doubles_is_still_a_number(spark):
     assert (kind, number, json.loads(text)) == ("number", None, float("-inf"))
 
 
+def test_a_number_taken_as_text_keeps_its_spelling(spark):
+    sent = ["1.10", "12345678901234567890.5", "1e400", "-0", "2E+3", '[1.50,"2.50",{"3":-4e0}]']
+    parsed = object_lines(lines_of(spark, [f'{{"7 \\" 8,": 9, "v": {text} }}' for text in sent]))
+    texts = parsed.select("line_id", json_values.typed_field("record", "v"))
+    assert tuples(texts) == list(enumerate(sent))
+
+
+def test_what_is_nearly_a_number_makes_no_object(spark):
+    bodies = ["{1: 2}", *(f'{{"a": {text}}}' for text in ("1.", "-", "1e", "1 2", "+1", "1.2.3"))]
+    assert object_lines(lines_of(spark, bodies)).isEmpty()
+
+
+def test_a_long_string_of_escapes_is_read(spark):
+    body = {"note": '"1,\\' * 100_000, "v": 2.5}
+    parsed = object_lines(lines_of(spark, [body]))
+    assert parsed.select(*(json_values.typed_field("record", name) for name in body)).first() == (
+        body["note"],
+        "2.5",
+    )
+
+
 def test_a_repeated_name_gives_one_field(spark):
     fields = field_rows(object_lines(lines_of(spark, ['{"a": 1, "a": 2, "A": 3}'])))
     assert tuples(fields.select("name")) == [("A",), ("a",)]

@@ -14,8 +14,9 @@ from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.landing import LandingFolder, read_event_logs, read_whole_files
 from streamgauge.sources.rate import DEFAULT_ROWS_PER_SECOND
 from streamgauge.storage.files import Location
-from streamgauge.streaming import monitored_ingest, observed_stream
-from streamgauge.streaming.ingest import IngestLocations
+from streamgauge.streaming import observed_stream
+from streamgauge.streaming.ingest import DEFAULT_FORMAT, IngestLocations
+from streamgauge.streaming.monitored_ingest import resume_monitored_ingest, run_monitored_ingest
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,7 +43,8 @@ def _parser() -> ArgumentParser:
 
     ingest = command("ingest", _ingest)
     ingest.add_argument("--source", required=True, help="the folder in which JSON files land")
-    ingest.add_argument("--target", required=True, help="the folder of the Parquet table")
+    ingest.add_argument("--target", required=True, help="the folder of the table")
+    ingest.add_argument("--format", default=DEFAULT_FORMAT, help="the table's format, such as orc")
     ingest.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     ingest.add_argument("--schema", required=True, help="where the schema's versions are kept")
     ingest.add_argument("--max-bytes-per-batch", type=int, help="cut the input into micro-batches")
@@ -93,10 +95,8 @@ def _ingest(options: Namespace) -> None:
     source = LandingFolder(_location(options.source), None, options.max_bytes_per_batch)
     folders = map(_location, (options.target, options.checkpoint, options.schema))
     locations, store = IngestLocations(*folders), _store(options)
-    if options.incremental:
-        ingest = monitored_ingest.resume_monitored_ingest(source, locations, store)
-    else:
-        ingest = monitored_ingest.run_monitored_ingest(source, locations, store)
+    run = resume_monitored_ingest if options.incremental else run_monitored_ingest
+    ingest = run(source, locations, store, table_format=options.format)
     print(f"{ingest.table().count()} rows in {ingest.locations.target.path}")
 
 

@@ -54,10 +54,12 @@ def event_records(
     progress: DataFrame,
     run_ends: DataFrame,
     wording: Wording = ROW_COUNT_WORDING,
+    all_starts: DataFrame | None = None,
 ) -> DataFrame:
     """One log record for each start, measured batch and termination.
 
-    Terminated events carry no name, so theirs comes from the run's start.
+    Terminated events carry no name, so theirs comes from the run's start. If that may have been
+    logged before, give `all_starts` too.
     """
     starts = run_starts.select("run_id", "query_id", "query_name", "ts").distinct()
     ends = run_ends.selectExpr("run_id", "query_id", "seen_at as ts").distinct()
@@ -70,7 +72,8 @@ def event_records(
         reported["cnt"].alias("row_count"),
         reported["avg_value"].alias("avg_value"),
     )
-    named_ends = ends.join(starts.select("run_id", "query_name"), "run_id", "left")
+    names = (run_starts if all_starts is None else all_starts).select("run_id", "query_name")
+    named_ends = ends.join(names.distinct(), "run_id", "left")
     kinds = {"started": starts, "progress": measured, "terminated": named_ends}
     events = stacked(
         *(
@@ -95,10 +98,11 @@ def summary_records(summaries: DataFrame) -> DataFrame:
     return _info_records(stamped, message, "event", *summaries.columns)
 
 
-def payload_records(progress: DataFrame) -> DataFrame:
+def payload_records(progress: DataFrame, payload: Column | None = None) -> DataFrame:
     """One log record per measured batch, whose message is the whole progress record as JSON."""
     measured = drop_copies(progress.where(batches.metric().isNotNull()), ["run_id", "batch_id"])
-    payload = F.to_json(F.struct(*progress.columns), EXACT_TIMES)
+    if payload is None:
+        payload = F.to_json(F.struct(*progress.columns), EXACT_TIMES)
     stamped = measured.withColumn("event", F.lit("progress_payload"))
     return _info_records(stamped, payload, "event", "run_id", "batch_id")
 

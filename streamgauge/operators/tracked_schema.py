@@ -1,7 +1,10 @@
 """A schema that is inferred from JSON lines, stored in versions, and only ever grows."""
 
+import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +18,8 @@ from streamgauge.storage.history import History
 RESCUED = "_rescued"
 RESCUED_TYPE = T.ArrayType(T.StructType().add("path", "string").add("value", "string"))
 
-# A sender that uses ids as field names must not grow the table without end. Once a schema has
-# this many fields it is full, and further fields are kept in the rescued column.
-MAX_FIELDS = 1_000
+# A sender that uses ids as field names would grow the schema, which the driver holds, without end.
+MAX_FIELDS = 50_000
 
 Path = tuple[str, ...]
 
@@ -31,9 +33,13 @@ _LEAF_TYPES = {
 }
 
 
+class TooManyFieldsError(ValueError):
+    """The lines have more fields than a table can have columns. Nothing of them was loaded."""
+
+
 @dataclass(frozen=True)
 class TrackedField:
-    """A JSON field, its type, and its column, which is named differently only after a clash."""
+    """A JSON field, its type, and its column, which has its name wherever that can be."""
 
     path: Path
     type: str
@@ -58,11 +64,6 @@ class TrackedSchema:
         """Store this schema as the next version."""
         history.publish(history.latest_version() + 1, [vars(field) for field in self.fields])
 
-    @property
-    def is_full(self) -> bool:
-        """Whether the schema takes no more fields."""
-        return len(self.fields) >= MAX_FIELDS
-
     @property
     def types(self) -> dict[Path, str]:
         """Each field's type, in the form that `with_fields` takes."""
@@ -75,14 +76,17 @@ class TrackedSchema:
 
         `hints` fix types by dotted path, for fields whose values alone would mislead.
         """
-        dotted = F.array_join("path", ".")
+        tracked = F.from_json(F.lit(json.dumps(list(self.types))), "array<array<string>>")
+        is_hinted = F.array_join("path", ".").isin(*hints)
         found = (
             path_types(lines)
-            .orderBy(F.size("path"), ~dotted.isin(*hints), F.desc("lines_present"), "path")
-            .limit(2 * MAX_FIELDS)
+            .where(~F.array_contains(tracked, F.col("path")))
+            .orderBy(F.size("path"), ~is_hinted, F.desc("lines_present"), "path")
             .select("path", common_type(F.col("types")))
-            .collect()
+            .take(MAX_FIELDS + 1)
         )
+        if len(self.fields) + len(found) > MAX_FIELDS:
+            raise TooManyFieldsError(f"more than {MAX_FIELDS} fields, such as {found[-1].path}")
         types = {tuple(path): hints.get(".".join(path), inferred) for path, inferred in found}
         return self.with_fields(types, reserved)
 
@@ -91,18 +95,23 @@ class TrackedSchema:
     ) -> "TrackedSchema":
         """This schema plus the given fields, parents first, avoiding `reserved` column names."""
         known = {field.path: field for field in self.fields}
+        taken = defaultdict(set, {(): {name.lower() for name in (RESCUED, *reserved)}})
+        for field in self.fields:
+            taken[field.path[:-1]].add(field.column.lower())
         for path, type_name in types.items():
-            parent = path[:-1]
+            # Spark can write a backtick into the name of an ORC column, but not read it again.
+            parent, column = path[:-1], path[-1].replace("`", "_")
             has_place = not parent or (parent in known and known[parent].type == "struct")
-            if path not in known and has_place and len(known) < MAX_FIELDS:
-                taken = [field.column for field in known.values() if field.path[:-1] == parent]
-                taken += [] if parent else [RESCUED, *reserved]
-                known[path] = TrackedField(path, type_name, free_column_name(path[-1], taken))
+            if path not in known and has_place:
+                if not column or column.lower() in taken[parent]:
+                    column = free_column_name(column, taken[parent])
+                taken[parent].add(column.lower())
+                known[path] = TrackedField(path, type_name, column)
         return TrackedSchema(tuple(known.values()))
 
     def below(self, parent: Path) -> list[TrackedField]:
         """The fields directly inside an object; the empty path stands for the whole line."""
-        return [field for field in self.fields if field.path[:-1] == parent]
+        return self._children.get(parent, [])
 
     def stored_below(self, parent: Path) -> list[TrackedField]:
         """Those of them with a column. Parquet has no empty structs, so `{}` alone gets none."""
@@ -128,6 +137,13 @@ class TrackedSchema:
             value = value[by_path[path[:depth]].column]
         return value
 
+    @cached_property
+    def _children(self) -> dict[Path, list[TrackedField]]:
+        children = defaultdict(list)
+        for field in self.fields:
+            children[field.path[:-1]].append(field)
+        return children
+
     def _struct_below(self, parent: Path) -> T.StructType:
         struct = T.StructType()
         for field in self.stored_below(parent):

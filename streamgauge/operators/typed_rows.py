@@ -60,8 +60,6 @@ class RowConverter:
     def columns(self) -> list[Column]:
         """The table's columns. The last is the rescued column."""
         misfits = [self._misfits(group) for group in self._field_groups if group.type != "string"]
-        if self.schema.is_full:
-            misfits.append(self.unknown_fields())
         found = F.concat(F.array().cast(RESCUED_TYPE), *misfits)
         rescued = F.transform(
             F.filter(found, lambda misfit: misfit["value"].isNotNull()),
@@ -70,7 +68,7 @@ class RowConverter:
         return [*self._columns_below(()), rescued.alias(RESCUED)]
 
     def unknown_fields(self) -> Column:
-        """The `path` and `value` of each field, at any depth, that the schema doesn't have."""
+        """The dotted path of each field, at any depth, that the schema doesn't have."""
         object_groups = (group for group in self._members if group.type == "struct")
         return F.flatten(F.array_compact(F.concat(*map(self._unknown_inside, object_groups))))
 
@@ -106,9 +104,7 @@ class RowConverter:
         def unexpected(parsed: Column, known: Column) -> Column:
             return F.transform(
                 F.array_except(F.map_keys(parsed), known["keys"]),
-                lambda key: _located(
-                    F.concat_ws(".", known["path"], json_values.key_name(key)), parsed[key]
-                ),
+                lambda key: F.concat_ws(".", known["path"], json_values.key_name(key)),
             )
 
         known = _constant(expected, "struct<path: array<string>, keys: array<string>>")

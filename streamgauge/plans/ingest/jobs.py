@@ -21,9 +21,10 @@ from streamgauge.sinks import catalog
 from streamgauge.sinks.job_log import job_logger
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.replay import LineReplay, Replay, delivery_number, restore_lines
-from streamgauge.sources.tables import read_table
+from streamgauge.sources.tables import local_table, read_table
 from streamgauge.storage.workspace import new_folder
 from streamgauge.streaming import monitored_ingest
+from streamgauge.streaming.export import STATUS_SCHEMA, await_batches, exporting
 from streamgauge.streaming.ingest import (
     MALFORMED_LINE,
     IngestLocations,
@@ -83,7 +84,7 @@ def monitored_ingest_job(
     in_order = Window.orderBy(F.array_position(F.lit(INGEST_EVENTS), F.col("event")), "batch_id")
     return (
         stacked(logged, audits)
-        .where("event is not null")
+        .where(F.col("event").isin(INGEST_EVENTS))
         .withColumn("seq", F.row_number().over(in_order))
         .select("seq", "event", "destination", "row_count", "message")
     )
@@ -131,7 +132,6 @@ def trip_stream_resume(
     batch has been written but nothing is committed. Only runs that commit leave an audit row.
     """
     with _replayed(spark, data_dir, delivery_number("landed_at", [cutoff])) as job:
-        job.ingest.learn_schema(job.lines)
         later_lines = job.lines.where(F.col("landed_at") >= cutoff)
         is_last_line = F.col("line_id") == later_lines.agg(F.max("line_id")).first()[0]
         crashing = replace(job.ingest, fatal_error=F.when(is_last_line, "recovery drill"))
@@ -203,13 +203,43 @@ def trip_stream_audit_upload(
     the source, the sink and the query's identity. Without any batch there is none.
     """
     with _replayed(spark, data_dir, delivery_number("landed_at", cutoffs)) as job:
-        job.ingest.learn_schema(job.lines)
+        job.replay.deliver_next()
         job.ingest.run(job.monitor, feed=job.replay.deliver_next)
         table_name = catalog.own_table_name(spark)
         monitored_ingest.upload_audit(job.monitor, job.store, job.ingest.logger, table_name)
     return monitored_ingest.audit_rows(job.store)
 
 
+def live_ingest_telemetry(
+    spark: SparkSession,
+    data_dir: str,
+    table_format: str = "orc",
+    cutoffs: Sequence[datetime] = TRIP_CUTOFFS,
+) -> DataFrame:
+    """Ingest into a table of a chosen format, and show its telemetry arriving while it runs.
+
+    After each delivery has committed, and while the query is still running, a reader that shares
+    only the folders with the job looks at the table and the log store. One row per delivery with
+    what it saw: the table's rows, the progress and error records, and the newest batch's report.
+    """
+    seen = []
+    with _replayed(spark, data_dir, delivery_number("landed_at", cutoffs)) as job:
+        ingest = replace(job.ingest, table_format=table_format)
+        reader = TelemetryStore(job.store.root)
+
+        def look_and_deliver() -> bool:
+            if landed := job.replay.delivered:
+                status = await_batches(reader, len(landed))
+                seen.append(dict(status, delivery=landed[-1], table_rows=ingest.table().count()))
+            return job.replay.deliver_next()
+
+        job.replay.deliver_next()
+        with exporting(job.monitor.spool, job.store, seconds=0.2):
+            ingest.run(job.monitor, feed=look_and_deliver)
+    columns = f"delivery int, table_format string, table_rows bigint, {STATUS_SCHEMA}"
+    return local_table(spark, seen, columns).withColumn("table_format", F.lit(table_format))
+
+
 def observed_approx_metrics(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS
 ) -> DataFrame:
@@ -225,7 +255,7 @@ def observed_approx_metrics(
         "batch_no": F.max(delivery_number("landed_at", cutoffs)),
     }
     with _replayed(spark, data_dir, delivery_number("landed_at", cutoffs)) as job:
-        job.ingest.learn_schema(job.lines)
+        job.replay.deliver_next()
         replace(job.ingest, metric=metric).run(job.monitor, feed=job.replay.deliver_next)
     progress = job.monitor.events().query_progress
     return (

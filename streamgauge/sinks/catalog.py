@@ -25,9 +25,11 @@ def drop_result_table(spark: SparkSession, name: str) -> bool:
     return True
 
 
-def register_result_table(name: str, folder: Location, schema: StructType) -> bool:
-    """Make the Parquet table in the folder available under the name, if that can be freed."""
+def register_result_table(
+    name: str, folder: Location, schema: StructType, table_format: str = "parquet"
+) -> bool:
+    """Make the table in the folder available under the name, if that can be freed."""
     is_free = drop_result_table(folder.spark, name)
     if is_free:
-        folder.spark.catalog.createTable(name, path=folder.path, source="parquet", schema=schema)
+        folder.spark.catalog.createTable(name, path=folder.path, source=table_format, schema=schema)
     return is_free

@@ -3,7 +3,7 @@
 import logging
 import traceback
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from logging.handlers import BufferingHandler
 from typing import Any
@@ -11,13 +11,14 @@ from typing import Any
 from pyspark.sql import functions as F
 
 from streamgauge.sinks.telemetry import TelemetryStore
+from streamgauge.sinks.timer import EXPORT_SECONDS, repeated
 from streamgauge.sources.tables import SCHEMAS, local_table
 
 _STANDARD_ATTRIBUTES = {*vars(logging.makeLogRecord({})), "message", "asctime"}
 
 
 class TelemetryHandler(BufferingHandler):
-    """Exports log records in batches. Whatever is passed as `extra` becomes a dimension."""
+    """Exports log records in batches, and errors at once. What's in `extra` becomes a dimension."""
 
     def __init__(
         self,
@@ -29,6 +30,16 @@ class TelemetryHandler(BufferingHandler):
         self.store = store
         self.dimensions = dict(dimensions or {})
 
+    def emit(self, record: logging.LogRecord) -> None:
+        """A store that is away must not replace the error that the job is about to raise."""
+        try:
+            super().emit(record)
+        except Exception:
+            self.handleError(record)
+
+    def shouldFlush(self, record: logging.LogRecord) -> bool:
+        return record.levelno >= logging.ERROR or super().shouldFlush(record)
+
     def flush(self) -> None:
         """Append the buffered records to the store. They stay buffered if that fails."""
         with self.lock:
@@ -60,15 +71,15 @@ class TelemetryHandler(BufferingHandler):
 
 
 @contextmanager
-def job_logger(store: TelemetryStore, job_name: str, **dimensions: str) -> Iterator[logging.Logger]:
-    """A logger for one run of a job. Its records are stored by the end, also after a failure."""
+def job_logger(
+    store: TelemetryStore, job_name: str, export_seconds: float = EXPORT_SECONDS, **dimensions: str
+) -> Iterator[logging.Logger]:
+    """A logger for one run of a job, whose records are stored that often and at the end."""
     logger = logging.Logger(job_name, logging.INFO)
     handler = TelemetryHandler(store, {"notebook_name": job_name, **dimensions})
     logger.addHandler(handler)
-    try:
+    with closing(handler), repeated(handler.flush, export_seconds):
         yield logger
-    finally:
-        handler.close()
 
 
 @contextmanager

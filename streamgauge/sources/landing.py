@@ -1,5 +1,6 @@
 """Landing folders: files of JSON lines or whole JSON documents, read in batch or as a stream."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +14,10 @@ from streamgauge.storage.files import Location
 # JSON writers cut times to milliseconds unless told otherwise.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# A file that is moved in keeps its old time. Unless told otherwise, a stream would skip it without
+# a word if it is a week older than the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -34,23 +39,23 @@ class LandingFolder:
         columns = StructType([column for column in enveloped if column.name != "body"])
         return columns.add("source_file", "string").add("source_modified_at", "timestamp")
 
-    def read(self) -> DataFrame:
-        """All lines that have landed so far."""
-        return self._lines(self.folder.spark.read)
+    def read(self, files: Sequence[str] = ()) -> DataFrame:
+        """The lines of the given files, or all that have landed so far."""
+        return self._lines(self.folder.spark.read, list(files) or self.folder.path)
 
     def stream(self) -> DataFrame:
         """The lines as a stream in which each file is discovered once."""
-        reader = self.folder.spark.readStream
+        reader = self.folder.spark.readStream.options(**FILES_OF_ANY_AGE)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return self._lines(reader)
+        return self._lines(reader, self.folder.path)
 
-    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader, path: str | list) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
         if self.envelope:
-            lines, columns = reader.schema(self.envelope).json(self.folder.path), "*"
+            lines, columns = reader.schema(self.envelope).json(path), "*"
         else:
-            lines, columns = reader.text(self.folder.path, lineSep="\n"), "value as body"
+            lines, columns = reader.text(path, lineSep="\n"), "value as body"
         return lines.selectExpr(
             columns,
             "_metadata.file_path as source_file",

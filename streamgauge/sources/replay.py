@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.sources.landing import EXACT_TIMES, LandingFolder
+from streamgauge.sources.landing import EXACT_TIMES, FILES_OF_ANY_AGE, LandingFolder
 from streamgauge.storage.files import Location
 
 # Compressed lines can't be split between tasks, so no file may grow large.
@@ -73,7 +73,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as they land."""
-        reader = self.landing.spark.readStream.schema(self.schema)
+        reader = self.landing.spark.readStream.schema(self.schema).options(**FILES_OF_ANY_AGE)
         return reader.load(self.landing.path, self.file_format, recursiveFileLookup=True)
 
 

@@ -1,6 +1,8 @@
 """The start, progress and termination events of streaming queries, kept as tables."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import RLock
 from typing import Any, NamedTuple
@@ -30,6 +32,7 @@ class EventSpool:
         self.folder = folder
         self._lock = RLock()
         self._pending: dict[str, list[dict]] = {table: [] for table in QueryEvents._fields}
+        self._new_files: dict[str, list[str]] = {table: [] for table in QueryEvents._fields}
 
     def started(self, run_id: UUID | str, query_id: UUID | str, name: str | None, ts: str) -> None:
         """Note that a run began at the ISO time `ts`."""
@@ -64,6 +67,7 @@ class EventSpool:
                 "num_output_rows": report["sink"]["numOutputRows"],
             },
             observed_metrics=report.get("observedMetrics", {}),
+            report=json.dumps(report),
         )
 
     def terminated(
@@ -83,6 +87,22 @@ class EventSpool:
         self._flush()
         return QueryEvents(*map(self._table, QueryEvents._fields))
 
+    @contextmanager
+    def new_events(self) -> Iterator[QueryEvents | None]:
+        """The events since the last such block that ended well, if any. For one consumer only.
+
+        Progress records also have Spark's whole `report`, as JSON.
+        """
+        with self._lock:
+            self._flush()
+            files = {table: list(paths) for table, paths in self._new_files.items()}
+        read = self.folder.spark.read
+        tables = (read.json(files[table], f"{SCHEMAS[table]}, report string") for table in files)
+        yield QueryEvents(*tables) if any(files.values()) else None
+        with self._lock:
+            for table, paths in files.items():
+                del self._new_files[table][: len(paths)]
+
     def _note(self, table: str, run_id: UUID | str, query_id: UUID | str, **details: Any) -> None:
         with self._lock:
             events = self._pending[table]
@@ -94,8 +114,9 @@ class EventSpool:
         with self._lock:
             for table, events in self._pending.items():
                 if events:
-                    lines = "\n".join(map(json.dumps, events))
-                    (self.folder / table / f"{uuid4().hex}.json").publish_text(lines)
+                    file = self.folder / table / f"{uuid4().hex}.json"
+                    file.publish_text("\n".join(map(json.dumps, events)))
+                    self._new_files[table].append(file.path)
                     events.clear()
 
     def _table(self, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Incremental ingest of JSON files into a Parquet table whose schema follows the data."""
+"""Incremental ingest of JSON files into a table whose schema follows the data."""
 
 import logging
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -10,26 +9,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamgauge.functions.clock import HOUR
 from streamgauge.functions.conventions import SCHEMA_CHANGE_MARK
 from streamgauge.operators.json_lines import is_malformed, parsed_lines
 from streamgauge.operators.tracked_schema import TrackedSchema
 from streamgauge.operators.typed_rows import RowConverter
-from streamgauge.sources.landing import LandingFolder
+from streamgauge.sources.landing import EXACT_TIMES, LandingFolder
 from streamgauge.storage.files import Location
 from streamgauge.storage.history import History
+from streamgauge.streaming.file_log import FileLog
 from streamgauge.streaming.monitor import QueryMonitor
 from streamgauge.streaming.observe import observed
 
 QUERY_NAME = "nytaxi_query"
+DEFAULT_FORMAT = "parquet"
 
 # The step mark on the ingest's log records.
 STEP = {"notebook_cell_execution": "nytaxi data streaming query"}
 
 MALFORMED_LINE = "malformed line"
 
-_STOPPED_AT = re.compile(rf"{SCHEMA_CHANGE_MARK}: file (\S+) of (\d+) has")
-
 
 def malformed_line_error() -> Column:
     """A `fatal_error` for strict ingests: any line that is neither blank nor a JSON object."""
@@ -64,7 +62,8 @@ class JsonIngest:
 
     `hints` fix the types of fields by dotted path. `metric` holds aggregates to report with every
     batch, and `fatal_error` a message for the lines that must end the job. Both see the source's
-    columns and the parsed `record`.
+    columns and the parsed `record`. `table_format` is any streaming sink that writes to a path and
+    matches columns by name, such as `parquet`, `orc` or `json`.
     """
 
     source: LandingFolder
@@ -74,6 +73,7 @@ class JsonIngest:
     metric: Mapping[str, Column] = field(default_factory=dict)
     fatal_error: Column | None = None
     name: str = QUERY_NAME
+    table_format: str = DEFAULT_FORMAT
 
     def run(self, monitor: QueryMonitor, feed: Callable[[], bool] | None = None) -> None:
         """Ingest until the input is drained, restarting once for each new schema version.
@@ -88,8 +88,8 @@ class JsonIngest:
             except Exception as error:
                 self.logger.exception("Streaming ingest stopped", extra=STEP)
                 is_from_stream = isinstance(error, StreamingQueryException)
-                stop = _STOPPED_AT.search(str(error)) if is_from_stream else None
-                if not stop or not self.learn_schema(self._lines_near(stop[1], int(stop[2]))):
+                is_schema_stop = is_from_stream and SCHEMA_CHANGE_MARK in str(error)
+                if not is_schema_stop or not self.learn_schema(self._lines_of_last_batch()):
                     raise
 
     def log_success(self) -> int:
@@ -107,13 +107,7 @@ class JsonIngest:
 
     def learn_schema(self, lines: DataFrame) -> bool:
         """Store a new schema version if the lines have new fields, and say whether they did."""
-        known, reserved = self.schema(), self.source.origin.names
-        wider = known.widened(lines, self.hints, reserved)
-        if wider.is_full:
-            # This is the last chance for hinted fields that haven't turned up yet.
-            hinted = {tuple(path.split(".")): self.hints[path] for path in sorted(self.hints)}
-            wider = known.with_fields(hinted | wider.types, reserved)
-        return self._store(wider)
+        return self._store(self.schema().widened(lines, self.hints, self.source.origin.names))
 
     def adopt_schema(self, found: TrackedSchema) -> bool:
         """Like `learn_schema`, for fields that were already inferred elsewhere."""
@@ -122,7 +116,7 @@ class JsonIngest:
     def table(self) -> DataFrame:
         """The rows committed so far, with all columns. Older rows read newer columns as null."""
         target, columns = self.locations.target, self.schema().struct(self.source.origin)
-        return target.spark.read.schema(columns).parquet(target.path)
+        return target.spark.read.load(target.path, self.table_format, columns)
 
     def _store(self, wider: TrackedSchema) -> bool:
         is_new = wider != self.schema()
@@ -135,34 +129,27 @@ class JsonIngest:
         objects = lines.where(_unless_failing(F.lit(self.fatal_error), F.isnotnull("record")))
         converter = RowConverter(schema)
         rows = converter.prepared(observed(objects, {"cnt": F.count("*"), **self.metric}))
-        if not schema.is_full:
-            checked_file = _unless_failing(_unknown_field_error(converter), F.col("source_file"))
-            rows = rows.withColumn("source_file", checked_file)
+        checked_file = _unless_failing(_unknown_field_error(converter), F.col("source_file"))
         return (
-            rows.select(*self.source.origin.names, *converter.columns())
-            .writeStream.format("parquet")
+            rows.withColumn("source_file", checked_file)
+            .select(*self.source.origin.names, *converter.columns())
+            .writeStream.format(self.table_format)
+            .options(mergeSchema=True, **EXACT_TIMES)
             .queryName(self.name)
             .option("path", self.locations.target.path)
             .option("checkpointLocation", self.locations.checkpoint.path)
         )
 
-    def _lines_near(self, file: str, modified_at: int) -> DataFrame:
-        """The lines of a file and of those that landed with it. Older files aren't opened."""
-        return self.source.read().where(
-            F.col("source_file").startswith(file.rpartition("/")[0] + "/")
-            & (F.unix_seconds("source_modified_at") >= modified_at - HOUR)
-        )
+    def _lines_of_last_batch(self) -> DataFrame:
+        """The lines of the batch that the stream began last. The landing folder isn't listed."""
+        log = FileLog(self.locations.checkpoint / "sources" / "0")
+        return self.source.read(log.latest_paths(lambda entry: entry["batchId"] == log.last_batch))
 
 
 def _unknown_field_error(converter: RowConverter) -> Column:
-    names = converter.unknown_fields()["path"]
-    message = F.format_string(
-        f"{SCHEMA_CHANGE_MARK}: file %s of %d has the new fields %s",
-        "source_file",
-        F.unix_seconds("source_modified_at"),
-        F.to_json(names),
-    )
-    return F.when(F.size(names) > 0, message)
+    names = converter.unknown_fields()
+    template = f"{SCHEMA_CHANGE_MARK}: file %s has the new fields %s"
+    return F.when(F.size(names) > 0, F.format_string(template, "source_file", F.to_json(names)))
 
 
 def _unless_failing(error: Column, value: Column) -> Column:

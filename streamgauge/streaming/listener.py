@@ -16,11 +16,11 @@ from pyspark.sql.streaming.listener import (
     StreamingQueryListener,
 )
 
-from streamgauge.operators import records, runs
-from streamgauge.operators.joins import stacked
 from streamgauge.sinks.telemetry import TelemetryStore
+from streamgauge.sinks.timer import EXPORT_SECONDS
 from streamgauge.storage.workspace import new_folder
 from streamgauge.streaming.events import EventSpool
+from streamgauge.streaming.export import exporting
 
 # How long detaching waits for the last events of queries that have already stopped.
 DELIVERY_SECONDS = 30.0
@@ -55,25 +55,20 @@ class TelemetryListener(StreamingQueryListener):
 
 
 @contextmanager
-def capturing_queries(store: TelemetryStore) -> Iterator[TelemetryListener]:
-    """Listen to the session inside the block, then detach and store what was heard.
+def capturing_queries(
+    store: TelemetryStore, export_seconds: float = EXPORT_SECONDS
+) -> Iterator[TelemetryListener]:
+    """Listen to the session inside the block, and store what is heard that often and at the end.
 
     Traces get each start, measured batch and termination, the measured batches' whole progress
     records, and a summary of each run.
     """
     spark = store.root.spark
     listener = TelemetryListener(EventSpool(new_folder(spark, "events")))
-    spark.streams.addListener(listener)
-    try:
-        yield listener
-    finally:
-        listener.await_ends({str(query.runId) for query in spark.streams.active})
-        spark.streams.removeListener(listener)
-        events = listener.spool.tables()
-        store.export(
-            stacked(
-                records.event_records(*events),
-                records.payload_records(events.query_progress),
-                records.summary_records(runs.summaries(*events)),
-            )
-        )
+    with exporting(listener.spool, store, export_seconds, summaries=True):
+        spark.streams.addListener(listener)
+        try:
+            yield listener
+        finally:
+            listener.await_ends({str(query.runId) for query in spark.streams.active})
+            spark.streams.removeListener(listener)

@@ -49,7 +49,7 @@ class QueryMonitor:
         self.after_batches = after_batches
         self.batches = 0
         self._last_batch_id = -1
-        self._spool = EventSpool(folder)
+        self.spool = EventSpool(folder)
 
     def drain(self, writer: DataStreamWriter, feed: Callable[[], bool] | None = None) -> None:
         """Run the query until its input is drained.
@@ -80,15 +80,13 @@ class QueryMonitor:
 
     def events(self) -> QueryEvents:
         """The captured starts, progress records and ends."""
-        return self._spool.tables()
+        return self.spool.tables()
 
     @contextmanager
     def _watching(self, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
         spark, started_at = self.folder.spark, now_text()
-        # A stream keeps its first partition count for life, and no adaptive planning corrects it.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         with default_settings(spark, {RETENTION_SETTING: str(RETAINED_REPORTS)}):
-            with default_settings(spark, STREAM_SETTINGS | partitions):
+            with default_settings(spark, STREAM_SETTINGS):
                 query = writer.start()
             with self._recording(query, started_at):
                 yield query
@@ -96,7 +94,7 @@ class QueryMonitor:
     @contextmanager
     def _recording(self, query: StreamingQuery, started_at: str) -> Iterator[None]:
         self._last_batch_id = -1
-        self._spool.started(query.runId, query.id, query.name, started_at)
+        self.spool.started(query.runId, query.id, query.name, started_at)
         exception_text = error_class = None
         try:
             yield
@@ -109,12 +107,12 @@ class QueryMonitor:
             try:
                 self._poll(query)
             finally:
-                self._spool.terminated(query.runId, query.id, exception_text, error_class)
+                self.spool.terminated(query.runId, query.id, exception_text, error_class)
 
     def _poll(self, query: StreamingQuery) -> None:
         reports = self._new_reports(query)
         for report in reports:
-            self._spool.progressed(report)
+            self.spool.progressed(report)
             self._last_batch_id = report["batchId"]
             self.batches += 1
         if reports:

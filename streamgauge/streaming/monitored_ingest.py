@@ -11,10 +11,12 @@ from streamgauge.operators import records, trips
 from streamgauge.sinks import catalog
 from streamgauge.sinks.job_log import job_logger
 from streamgauge.sinks.telemetry import TelemetryStore
+from streamgauge.sinks.timer import EXPORT_SECONDS
 from streamgauge.sources.landing import LandingFolder
 from streamgauge.sources.tables import SCHEMAS, local_table
 from streamgauge.storage.workspace import new_folder
-from streamgauge.streaming.ingest import IngestLocations, JsonIngest
+from streamgauge.streaming.export import exporting
+from streamgauge.streaming.ingest import DEFAULT_FORMAT, IngestLocations, JsonIngest
 from streamgauge.streaming.monitor import QueryMonitor
 from streamgauge.streaming.observe import count_and_mean
 
@@ -29,6 +31,7 @@ def run_monitored_ingest(
     labels: records.AuditLabels = records.AuditLabels(),
     batch_source: LandingFolder | None = None,
     feed: Callable[[], bool] | None = None,
+    table_format: str = DEFAULT_FORMAT,
 ) -> JsonIngest:
     """Load the trips in one batch, stream them into the user's result table, and audit that.
 
@@ -39,7 +42,7 @@ def run_monitored_ingest(
     generation = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     with job_logger(store, JOB_NAME) as logger:
         loaded = load_trip_folder(batch_source or source, logger)
-        ingest = trip_ingest(source, locations.generation(generation), logger)
+        ingest = trip_ingest(source, locations.generation(generation), logger, table_format)
         ingest.adopt_schema(loaded.schema)
         run_and_publish(ingest, store, labels=labels, feed=feed)
     return ingest
@@ -50,20 +53,26 @@ def resume_monitored_ingest(
     locations: IngestLocations,
     store: TelemetryStore,
     labels: records.AuditLabels = records.AuditLabels(),
+    table_format: str = DEFAULT_FORMAT,
 ) -> JsonIngest:
     """Stream only the files that earlier calls on these locations haven't seen, and audit that."""
     with job_logger(store, JOB_NAME) as logger:
-        ingest = trip_ingest(source, locations, logger)
+        ingest = trip_ingest(source, locations, logger, table_format)
         run_and_publish(ingest, store, labels=labels)
     return ingest
 
 
 def trip_ingest(
-    source: LandingFolder, locations: IngestLocations, logger: logging.Logger
+    source: LandingFolder,
+    locations: IngestLocations,
+    logger: logging.Logger,
+    table_format: str = DEFAULT_FORMAT,
 ) -> JsonIngest:
     """The incremental ingest of trips, reporting each batch's count and mean total amount."""
     metric = count_and_mean(trips.typed("total_amount")["total_amount"])
-    return JsonIngest(source, locations, logger, trips.TYPE_HINTS, metric)
+    return JsonIngest(
+        source, locations, logger, trips.TYPE_HINTS, metric, table_format=table_format
+    )
 
 
 def run_and_publish(
@@ -72,14 +81,15 @@ def run_and_publish(
     *,
     labels: records.AuditLabels = records.AuditLabels(),
     feed: Callable[[], bool] | None = None,
+    export_seconds: float = EXPORT_SECONDS,
 ) -> None:
-    """Drain an ingest into the user's result table, then store its events and its audit row."""
-    spark = store.root.spark
-    monitor = QueryMonitor(new_folder(spark, "events"))
-    try:
+    """Drain an ingest into the user's result table, and store its audit row.
+
+    Its events and whole progress records reach the store while it runs.
+    """
+    monitor = QueryMonitor(new_folder(store.root.spark, "events"))
+    with exporting(monitor.spool, store, export_seconds):
         table_name = ingest_as_result_table(ingest, monitor, feed)
-    finally:
-        store.export(records.event_records(*monitor.events()))
     upload_audit(monitor, store, ingest.logger, table_name, labels)
 
 
@@ -91,7 +101,8 @@ def ingest_as_result_table(
     table_name = catalog.own_table_name(target.spark)
     catalog.drop_result_table(target.spark, table_name)
     ingest.run(monitor, feed)
-    if not catalog.register_result_table(table_name, target, ingest.table().schema):
+    columns = ingest.table().schema
+    if not catalog.register_result_table(table_name, target, columns, ingest.table_format):
         ingest.logger.warning("%s is no result of an ingest and was left as it is", table_name)
     ingest.log_success()
     return table_name

@@ -1,25 +1,21 @@
 """Watching any stream of values: a report for every micro-batch and a summary of the run."""
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from streamgauge.functions.conventions import dimension
-from streamgauge.operators import records, runs
+from streamgauge.operators.records import MEAN_VALUE_WORDING
 from streamgauge.sinks.telemetry import TelemetryStore
+from streamgauge.sinks.timer import EXPORT_SECONDS
 from streamgauge.sources.rate import DEFAULT_ROWS_PER_SECOND, counting_stream
-from streamgauge.storage.files import Location
 from streamgauge.storage.workspace import new_folder
+from streamgauge.streaming.export import exporting
 from streamgauge.streaming.monitor import QueryMonitor
 from streamgauge.streaming.observe import count_and_mean, observed
 
 QUERY_NAME = "Rate query"
 DEFAULT_SECONDS = 120
 
-# While a query runs, its new records go to the store this often.
-EXPORT_SECONDS = 60
-
 
 def watch_stream(
     stream: DataFrame,
@@ -31,6 +27,7 @@ def watch_stream(
     seconds: float | None = None,
     feed: Callable[[], bool] | None = None,
     summarize: bool = True,
+    export_seconds: float = EXPORT_SECONDS,
 ) -> None:
     """Pass the stream to a sink unchanged, logging each batch's row count and mean `value`.
 
@@ -38,7 +35,7 @@ def watch_stream(
     reach the store while it runs, and the last ones even if it fails.
     """
     folder = new_folder(stream.sparkSession, "watch")
-    log = _RunLog(folder / "events", store)
+    monitor = QueryMonitor(folder / "events")
     writer = (
         observed(stream, count_and_mean("value"))
         .writeStream.format(sink)
@@ -46,13 +43,18 @@ def watch_stream(
         .option("checkpointLocation", (folder / "checkpoint").path)
         .options(**(sink_options or {}))
     )
-    try:
+    with exporting(
+        monitor.spool,
+        store,
+        export_seconds,
+        MEAN_VALUE_WORDING,
+        payloads=False,
+        summaries=summarize,
+    ):
         if seconds is None:
-            log.monitor.drain(writer, feed)
+            monitor.drain(writer, feed)
         else:
-            log.monitor.run_for(writer, seconds)
-    finally:
-        log.export(summarize)
+            monitor.run_for(writer, seconds)
 
 
 def watch_counting_stream(
@@ -64,27 +66,3 @@ def watch_counting_stream(
     """Watch a live counting stream for a while: a check that telemetry flows end to end."""
     stream = counting_stream(store.root.spark, rows_per_second)
     watch_stream(stream, store, sink=sink, seconds=seconds)
-
-
-class _RunLog:
-    """Exports the events of a new query's run as log records, each of them once."""
-
-    def __init__(self, folder: Location, store: TelemetryStore):
-        self.monitor = QueryMonitor(folder, after_batches=self._export_if_due)
-        self._store = store
-        self._exported_batches, self._exported_at = 0, time.monotonic()
-
-    def export(self, summarize: bool = False) -> None:
-        events = self.monitor.events()
-        logged = records.event_records(*events, records.MEAN_VALUE_WORDING)
-        if self._exported_batches:
-            is_new_batch = dimension("batch_id").cast("bigint") >= self._exported_batches
-            logged = logged.where(is_new_batch | (dimension("event") == "terminated"))
-        if summarize:
-            logged = logged.unionByName(records.summary_records(runs.summaries(*events)))
-        self._store.export(logged)
-        self._exported_batches, self._exported_at = self.monitor.batches, time.monotonic()
-
-    def _export_if_due(self) -> None:
-        if time.monotonic() - self._exported_at >= EXPORT_SECONDS:
-            self.export()

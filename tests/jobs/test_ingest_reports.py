@@ -8,7 +8,7 @@ import pytest
 from streamgauge.operators import records
 from streamgauge.plans.counters.jobs import counter_file_ingest
 from streamgauge.plans.ingest import jobs
-from streamgauge.plans.periods import SECOND_WEEK
+from streamgauge.plans.periods import SECOND_WEEK, TRIP_CUTOFFS
 from streamgauge.plans.progress.jobs import progress_payload_archive
 from streamgauge.plans.trips.jobs import trip_batch_failure_capture
 from tests.support import plain
@@ -150,3 +150,18 @@ def test_progress_payloads_give_back_the_whole_records(spark, awkward_dir, awkwa
         assert row["sink_description"] == payload.get("sink", {}).get("description")
         first_source = (payload.get("sources") or [None])[0] or {}
         assert row["first_end_offset"] == first_source.get("end_offset")
+
+
+def test_live_ingest_telemetry(spark, awkward_dir, awkward):
+    deliveries = [[], [], []]
+    for line in awkward["trip_lines"]:
+        deliveries[sum(line["landed_at"] >= cutoff for cutoff in TRIP_CUTOFFS)].append(line)
+    objects = [len(plain.objects_in(lines)) for lines in deliveries]
+    seen = tuples(jobs.live_ingest_telemetry(spark, awkward_dir))
+    assert [row[:5] for row in seen] == [
+        (number, "orc", sum(objects[:number]), number, f"{count} rows were processed")
+        for number, count in enumerate(objects, start=1)
+    ]
+    reported = [(json.loads(row[5])["numInputRows"], row[6]) for row in seen]
+    assert reported == [(len(lines), len(lines)) for lines in deliveries]
+    assert [row[7] for row in seen[:2]] == [0, 1]

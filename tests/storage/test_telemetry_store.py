@@ -1,5 +1,6 @@
 """Log records reach the right table, expire on time, and never cost a user their data."""
 
+import time
 from datetime import timedelta
 
 import pytest
@@ -24,6 +25,18 @@ def test_a_job_log_is_stored_even_when_the_job_fails(store):
     assert 'raise KeyError("zone")' in error["stack"]
 
 
+def test_errors_are_stored_at_once_and_other_records_by_the_clock(store):
+    with job_logger(store, "nightly", export_seconds=3_600) as logger:
+        logger.error("disk full")
+        assert store.records(EXCEPTIONS).count() == 1
+    with job_logger(store, "nightly", export_seconds=0.1) as logger:
+        logger.info("still running")
+        deadline = time.monotonic() + 60
+        while store.log_version() < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert store.records(TRACES).count() == 1
+
+
 def test_a_new_store_is_empty(store):
     store.expire(at(), {TRACES: timedelta()})
     store.compact()

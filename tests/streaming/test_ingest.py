@@ -1,5 +1,6 @@
 """The evolving ingest on real files. The broken lines are made up for the tests."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -14,7 +15,7 @@ from streamgauge.streaming import monitored_ingest
 from streamgauge.streaming.ingest import IngestLocations, JsonIngest, malformed_line_error
 from streamgauge.streaming.monitor import QueryMonitor
 from tests.support.compare import dicts, tuples
-from tests.support.rows import land
+from tests.support.rows import at, land
 
 
 @pytest.fixture
@@ -78,22 +79,55 @@ def test_hundreds_of_fields_and_objects_get_their_columns(folder, ingest, monito
     assert tuples(tolls) == [(None, None), (0, 299)]
 
 
-def test_fields_beyond_a_full_schema_are_rescued(folder, ingest, monitor, monkeypatch):
-    monkeypatch.setattr(tracked_schema, "MAX_FIELDS", 4)
+def test_the_schema_still_grows_beyond_a_thousand_fields(folder, ingest, monitor):
+    land(folder, "in/wide.json", {"id": 2, **{f"gate_{number}": 1 for number in range(996)}})
     ingest.run(monitor)
-    land(folder, "in/second.json", {"a": 1, "b": {"c": 2}, "meter": {"d": "x"}})
+    land(folder, "in/later.json", {"id": 3, "fee": 2.5, "meter": {"firmware": "v1", "signal": 4}})
     ingest.run(monitor)
-    rescued = ingest.table().selectExpr("a", f"inline({tracked_schema.RESCUED})")
-    assert tuples(rescued) == [(1, "b", '{"c":2}'), (1, "meter.d", '"x"')]
+    newest = ingest.table().where("id = 3").select("fee", "meter.firmware", "meter.signal")
+    assert tuples(newest) == [(2.5, "v1", 4)]
+    assert (len(ingest.schema().fields), schema_versions(ingest)) == (1_002, 2)
 
 
-def test_a_schema_that_fills_up_keeps_room_for_hinted_fields(folder, ingest, monitor, monkeypatch):
-    monkeypatch.setattr(tracked_schema, "MAX_FIELDS", 3)
-    hinted = replace(ingest, hints={"tip": "double"})
-    hinted.run(monitor)
-    land(folder, "in/second.json", {"id": 2, "tip": "0.5"})
-    hinted.run(monitor)
-    assert tuples(hinted.table().select("id", "tip")) == [(1, None), (2, 0.5)]
+def test_more_fields_than_a_table_can_have_stop_the_job(folder, ingest, monitor, monkeypatch):
+    ingest.run(monitor)
+    land(folder, "in/second.json", {"id": 2, "a": 1, "b": 2})
+    with monkeypatch.context() as patch, pytest.raises(tracked_schema.TooManyFieldsError):
+        patch.setattr(tracked_schema, "MAX_FIELDS", 4)
+        ingest.run(monitor)
+    ingest.run(monitor)
+    assert tuples(ingest.table().select("id", "a", "b")) == [(1, None, None), (2, 1, 2)]
+
+
+def test_a_file_that_is_moved_in_with_an_old_time_lands_once(folder, ingest, monitor):
+    ingest.run(monitor)
+    land(folder, "in/old.json", {"id": 2})
+    os.utime(f"{folder.path}/in/old.json", (at().timestamp(),) * 2)
+    land(folder, "in/fresh.json", {"id": 3})
+    for _ in range(2):
+        ingest.run(monitor)
+    assert tuples(ingest.table().select("id")) == [(1,), (2,), (3,)]
+
+
+def test_a_stop_learns_from_the_failed_batch_only(folder, ingest, monitor):
+    by_file = replace(ingest, source=replace(ingest.source, max_bytes_per_batch=1))
+    by_file.run(monitor)
+    land(folder, "in/[a]{1}*.json", {"tip": 1})
+    land(folder, "in/b.json", {"toll": 2})
+    by_file.run(monitor)
+    assert schema_versions(by_file) == 3
+    assert tuples(by_file.table().select("tip", "toll")) == [(None, None), (None, 2), (1, None)]
+
+
+def test_the_table_may_have_another_format(spark, folder, ingest, store):
+    for line in ({"id": 2}, {"id": 3, "meter": {"signal": 4}}):
+        land(folder, f"in/{line['id']}.json", line)
+        monitored_ingest.resume_monitored_ingest(
+            ingest.source, ingest.locations, store, table_format="orc"
+        )
+    table = spark.table(catalog.own_table_name(spark))
+    assert tuples(table.select("id", "meter.signal")) == [(1, None), (2, None), (3, 4)]
+    assert all(file.endswith(".orc") for file in table.inputFiles())
 
 
 def test_another_error_is_raised_at_once_and_commits_nothing(folder, ingest, monitor):

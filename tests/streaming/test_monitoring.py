@@ -17,6 +17,7 @@ from streamgauge.sources.rate import counting_stream
 from streamgauge.sources.replay import Replay
 from streamgauge.streaming import monitor as monitor_module
 from streamgauge.streaming.events import EventSpool, now_text
+from streamgauge.streaming.export import await_batches
 from streamgauge.streaming.listener import TelemetryListener, capturing_queries
 from streamgauge.streaming.observe import count_and_mean, observed
 from streamgauge.streaming.observed_stream import watch_counting_stream, watch_stream
@@ -50,20 +51,43 @@ def test_a_run_may_have_more_batches_than_spark_keeps_reports(spark, store, repl
     assert not spark.streams.active
 
 
-def test_records_reach_the_store_during_the_run_and_only_once(store, replay, monkeypatch):
-    monkeypatch.setattr("streamgauge.streaming.observed_stream.EXPORT_SECONDS", 0)
+def test_records_reach_the_store_during_the_run_and_only_once(store, replay):
     stored_so_far = []
 
     def feed_twice():
+        await_batches(store, len(replay.delivered))
         stored_so_far.append(store.records().count())
         return len(replay.delivered) < 2 and replay.deliver_next()
 
-    watch_stream(replay.stream(), store, sink="noop", feed=feed_twice)
-    assert stored_so_far == [0, 2, 3]
+    replay.deliver_next()
+    watch_stream(replay.stream(), store, sink="noop", feed=feed_twice, export_seconds=0.1)
+    assert stored_so_far == [2, 3]
     counts = dict(tuples(store.records().groupBy("dimensions.event").count()))
     assert counts == {"started": 1, "progress": 2, "terminated": 1, "run_summary": 1}
 
 
+def test_a_stream_to_the_console_logs_its_start_mean_and_end(store, replay):
+    replay.deliver_next()
+    watch_stream(replay.stream(), store)
+    messages = dict(tuples(store.records().select("dimensions.event", "message")))
+    query_id = summary_in(store)["query_id"]
+    assert messages["started"] == f"'Rate query' [{query_id}] got started!"
+    assert messages["progress"] == "Recorded metric avg_value: 0.5"
+    assert messages["terminated"] == f"{query_id} got terminated!"
+
+
+def test_events_whose_export_failed_go_with_the_next(folder):
+    spool = EventSpool(folder)
+    spool.started("first", "query", None, now_text())
+    with pytest.raises(OSError), spool.new_events():
+        raise OSError("storage is away")
+    spool.started("second", "query", None, now_text())
+    with spool.new_events() as new:
+        assert tuples(new.run_starts.select("run_id")) == [("first",), ("second",)]
+    with spool.new_events() as new:
+        assert new is None
+
+
 def test_a_lost_report_is_an_error_and_no_smaller_total(spark, store, replay, monkeypatch):
     while replay.deliver_next():
         continue
@@ -114,7 +138,7 @@ def test_the_listener_stores_events_payloads_and_a_summary(spark, store, replay,
     assert messages["started"] == f"rides [{query.id}] started"
     assert messages["progress"] == "2 rows were processed"
     assert messages["terminated"] == f"rides [{query.id}] terminated"
-    assert json.loads(messages["progress_payload"])["num_input_rows"] == 2
+    assert json.loads(messages["progress_payload"])["numInputRows"] == 2
     assert summary_in(store)["overall_avg_value"] == "0.5"
 
 

@@ -12,6 +12,7 @@ from streamgauge.functions.conventions import end_status
 from streamgauge.operators import batches
 from streamgauge.operators.joins import lookup, stacked
 from streamgauge.operators.ordered import merge_spans, with_preceding
+from streamgauge.storage.workspace import materialize
 
 # The sweep over all runs has no key to spread it, so its chunks must be short enough for a rush.
 SWEEP_CHUNK_SECONDS = 30
@@ -82,30 +83,56 @@ def restart_history(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
     )
 
 
-def availability(run_starts: DataFrame, run_ends: DataFrame) -> DataFrame:
+def availability(run_starts: DataFrame, progress: DataFrame, run_ends: DataFrame) -> DataFrame:
     """Each query's time up, its time down after crashes, and the share of the first in both.
 
-    Only runs with a start and an end count as time up, and only crashes that were followed by a
-    restart as time down. The pause after a clean stop is planned, and counts as neither.
+    A query is up while any run of it is, and an open run is up until its last batch ends. When the
+    last active run crashes, the query is down until its next start, or else until the latest time
+    in the data. The pause after a clean stop is planned, and counts as neither.
     """
-    has_recovered = F.col("previous.status") != "finished"
-    up = F.greatest(clock.seconds_between("ts", "seen_at"), F.lit(0.0))
-    pause = F.greatest(clock.seconds_between("previous.seen_at", "ts"), F.lit(0.0))
-    down = F.when(has_recovered, pause)
-    up_seconds, down_seconds = F.sum(up), F.coalesce(F.sum(down), F.lit(0.0))
-    return (
-        _attempts(run_starts, run_ends)
-        .groupBy("query_id")
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(F.col("status") != "finished").alias("crashes"),
-            F.count_if(has_recovered).alias("recoveries"),
-            up_seconds.alias("up_seconds"),
-            down_seconds.alias("down_seconds"),
-            F.avg(down).alias("mean_recovery_seconds"),
-            F.try_divide(up_seconds, up_seconds + down_seconds).alias("availability"),
+    events = stacked(
+        run_starts.selectExpr("query_id", "run_id", "ts as started_at"),
+        progress.select(
+            "query_id", "run_id", "ts", clock.plus_millis("ts", "batch_duration").alias("batch_end")
+        ),
+        run_ends.selectExpr("query_id", "run_id", "seen_at", "isnotnull(exception_text) crashed"),
+    )
+    began = F.coalesce(F.min("started_at"), F.min("ts"), F.min("seen_at"))
+    spans = materialize(
+        events.groupBy("query_id", "run_id").agg(
+            began.alias("began"),
+            F.greatest(began, F.coalesce(F.max("seen_at"), F.max("batch_end"))).alias("ended"),
+            F.coalesce(F.max("crashed"), F.lit(False)).alias("crashed"),
         )
     )
+    now = spans.agg(F.max("ended")).scalar()
+    # At one instant starts come first, then clean stops, then crashes, then the end of the data.
+    start, stop, crash, last = range(4)
+    ending = f"if(crashed, {crash}, {stop})"
+    steps = spans.selectExpr(
+        "query_id", f"stack(2, began, {start}, 1, ended, {ending}, -1) as (ts, step, change)"
+    ).union(spans.select("query_id").distinct().select("query_id", now, F.lit(last), F.lit(0)))
+    swept = with_preceding(
+        steps,
+        ["query_id"],
+        order=["ts", "step"],
+        chunk=clock.slot_number("ts", 15 * clock.MINUTE),
+        active=(F.sum, F.col("change")),
+        previous=(F.max, F.struct("ts", "step")),
+    )
+    seconds = clock.seconds_between("previous.ts", "ts")
+    was_down = F.expr(f"active = 0 and previous.step = {crash}")
+    recovery = F.when(was_down & (F.col("step") == start), seconds)
+    up, down = (F.sum(F.when(was, seconds).otherwise(0)) for was in (F.col("active") > 0, was_down))
+    return swept.groupBy("query_id").agg(
+        F.count_if(F.col("step") == start).alias("runs"),
+        F.count_if(F.col("step") == crash).alias("crashes"),
+        F.count(recovery).alias("recoveries"),
+        up.alias("up_seconds"),
+        down.alias("down_seconds"),
+        F.avg(recovery).alias("mean_recovery_seconds"),
+        F.try_divide(up, up + down).alias("availability"),
+    )
 
 
 def root_causes(run_ends: DataFrame) -> DataFrame:

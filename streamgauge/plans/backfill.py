@@ -1,15 +1,17 @@
 """Filling a live table from the archive, with a stop and a restart on the way."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.plans.periods import WEEKLY_CUTOFFS
 from streamgauge.sources.replay import Replay, delivery_number
 from streamgauge.sources.tables import read_table
+from streamgauge.storage.sizing import estimated_bytes
 from streamgauge.storage.workspace import new_folder
+from streamgauge.streaming.journal import JournalledStream
+from streamgauge.streaming.live_table import LiveTable
 
 # The column that says when a row of each table reached the platform.
 ARRIVAL_TIMES = {
@@ -20,21 +22,15 @@ ARRIVAL_TIMES = {
     "run_ends": "seen_at",
 }
 
-
-class LiveJob(Protocol):
-    """A streaming job that resumes from its root folder."""
-
-    def drain(self, feed: Callable[[], bool] | None = None) -> None:
-        """Take in all input that has landed, and whatever `feed` lands, then stop."""
-
-    def read(self) -> DataFrame:
-        """The job's result so far."""
+# A backfilled table gets a bucket for so many bytes of archive, up to a limit.
+BYTES_PER_BUCKET = 2**31
+MAX_BUCKETS = 1024
 
 
 def backfilled(
     spark: SparkSession,
     data_dir: str,
-    make_job: Callable[..., LiveJob],
+    make_job: type[JournalledStream],
     cutoffs: Sequence[datetime] = WEEKLY_CUTOFFS,
     **tables: Sequence[str],
 ) -> DataFrame:
@@ -44,22 +40,20 @@ def backfilled(
     folder with it, then takes the other deliveries as one micro-batch each.
     """
     folder = new_folder(spark, "backfill")
+    archive = {name: read_table(spark, data_dir, name) for name in tables}
     replays = [
-        Replay(
-            read_table(spark, data_dir, name),
-            delivery_number(ARRIVAL_TIMES[name], cutoffs),
-            folder / name,
-            columns,
-        )
-        for name, columns in tables.items()
+        Replay(rows, delivery_number(ARRIVAL_TIMES[name], cutoffs), folder / name, tables[name])
+        for name, rows in archive.items()
     ]
+    buckets = min(MAX_BUCKETS, 1 + sum(map(estimated_bytes, archive.values())) // BYTES_PER_BUCKET)
+    options = {"buckets": buckets} if issubclass(make_job, LiveTable) else {}
 
     def deliver() -> bool:
         return sum(replay.deliver_next() for replay in replays) > 0
 
-    def start() -> LiveJob:
+    def start() -> JournalledStream:
         deliver()
-        return make_job(folder / "job", *(replay.stream() for replay in replays))
+        return make_job(folder / "job", *(replay.stream() for replay in replays), **options)
 
     start().drain()
     resumed = start()

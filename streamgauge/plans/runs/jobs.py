@@ -59,10 +59,11 @@ def query_restart_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query's availability and its mean time to recover from a crash.
 
-    One row per query. Time down runs from a crash to the next start; the pause after a clean stop
-    is planned and doesn't count.
+    One row per query. Time down runs from a crash to the next start, or to the end of the data if
+    there is none; the pause after a clean stop is planned and doesn't count.
     """
-    return runs.availability(*read_tables(spark, data_dir, "run_starts", "run_ends"))
+    tables = read_tables(spark, data_dir, "run_starts", "query_progress", "run_ends")
+    return runs.availability(*tables)
 
 
 def run_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def stream_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         live_runs.RunSummaries,
         run_starts=["run_id", "query_name", "ts"],
-        query_progress=["run_id", "batch_id", "observed_metrics"],
+        query_progress=["run_id", "batch_id", "ts", "observed_metrics"],
         run_ends=["run_id", "seen_at", "exception_text"],
     )
 

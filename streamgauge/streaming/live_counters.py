@@ -1,6 +1,5 @@
 """Jobs on the live stream of host counters: CPU alerts and silent computers."""
 
-from datetime import UTC, date, datetime, time
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,34 +12,39 @@ from streamgauge.operators.ordered import merge_spans, with_preceding
 from streamgauge.storage.files import Location
 from streamgauge.storage.versioned import UNDATED
 from streamgauge.storage.workspace import materialize
-from streamgauge.streaming.copies import without_copies
-from streamgauge.streaming.live_table import LiveTable
+from streamgauge.streaming.live_table import DEFAULT_BUCKETS, Layout, LiveTable
 
 
 class CpuAlerts(LiveTable):
     """Alerts that fire at a high CPU reading and resolve only at a clearly lower one.
 
     The table is laid out by the day of resolution, open alerts last. A late sample can change
-    everything after it, so a fold goes over its computer's journal again from that hour on. What
+    everything after it, so a fold goes over its computer's samples again from that hour on. What
     an alert saw before then isn't read again: it keeps one digest per hour, which stands in for
     that hour's samples as a single sample with a weight.
     """
 
     def __init__(
-        self, root: Location, samples: DataFrame, fire_at: float = 90, resolve_at: float = 70
+        self,
+        root: Location,
+        samples: DataFrame,
+        fire_at: float = 90,
+        resolve_at: float = 70,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         if resolve_at >= fire_at:
             raise ValueError("an alert must resolve below the value at which it fires")
         self.fire_at, self.resolve_at = fire_at, resolve_at
-        entries = without_copies(counters.cpu_readings(samples), ["sample_id"])
-        super().__init__(root, entries, clock.utc_date("resolved_at"))
+        layout = Layout("computer", buckets, dated_by="resolved_at")
+        super().__init__(root, counters.cpu_readings(samples), layout, ["sample_id"])
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         first_hour = clock.utc_hour(F.min("ts")).alias("redo_from")
         touched = materialize(fresh.groupBy("computer").agg(first_hour))
+        is_affected = self.layout.since(touched, "redo_from")
 
-        def recomputed(stored: DataFrame | None, first_day: date) -> DataFrame:
-            recent = self.journal().where(F.col("ts") >= datetime.combine(first_day, time(), UTC))
+        def recomputed(stored: DataFrame | None) -> DataFrame:
+            recent = self.entries(is_affected)
             samples = lookup(recent, touched, ["computer"], ["sample_id"], "inner").selectExpr(
                 "computer", "redo_from", "ts", "sample_id", "cpu_percent", "1L as weight"
             )
@@ -53,7 +57,7 @@ class CpuAlerts(LiveTable):
             revised = self._alerts(redone.unionByName(digests.where("ts < redo_from")))
             return revised.unionByName(alerts.where(is_settled).drop("redo_from"))
 
-        self.rewrite_since(fresh, clock.utc_date("ts"), recomputed, **notes)
+        self.table.rewrite(is_affected, recomputed, **notes)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("digests")
@@ -108,13 +112,19 @@ class ComputerSilences(LiveTable):
 
     The table holds each spell of steady heartbeats with the start of the next spell, laid out by
     the day of that start. A new heartbeat can't change a spell whose successor began before it.
-    Copies do no harm to spells, so the stream needs no state of its own.
+    Copies do no harm to spells, so no ledger of heartbeats is kept.
     """
 
-    def __init__(self, root: Location, samples: DataFrame, gap_seconds: int = 15 * clock.MINUTE):
+    def __init__(
+        self,
+        root: Location,
+        samples: DataFrame,
+        gap_seconds: int = 15 * clock.MINUTE,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.gap_seconds = gap_seconds
         heartbeats = counters.flattened(samples).selectExpr("computer", "event_time as ts").dropna()
-        super().__init__(root, heartbeats, clock.utc_date("resumed_at"))
+        super().__init__(root, heartbeats, Layout("computer", buckets, dated_by="resumed_at"))
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         # Heartbeats within one slot as long as the gap are in the same spell for certain.
@@ -124,16 +134,16 @@ class ComputerSilences(LiveTable):
             .drop("slot")
         )
 
-        def with_new_heartbeats(stored: DataFrame | None, _: date) -> DataFrame:
+        def with_new_heartbeats(stored: DataFrame | None) -> DataFrame:
             if stored is None:
                 return self._fused(new_spells)
             return self._fused(new_spells.unionByName(stored.drop("resumed_at")))
 
-        self.rewrite_since(fresh, clock.utc_date("ts"), with_new_heartbeats, **notes)
+        self.table.rewrite(self.layout.since(fresh, "ts"), with_new_heartbeats, **notes)
 
     def read(self) -> DataFrame:
         """After its last spell, a computer counts as silent up to the latest heartbeat of all."""
-        last_spells = self.table.read(lambda label: label == UNDATED)
+        last_spells = self.table.read(lambda label: label.endswith(UNDATED))
         now = last_spells.agg(F.max("silent_from")).scalar()
         return (
             self.table.read()

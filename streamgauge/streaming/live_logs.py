@@ -1,55 +1,48 @@
 """Jobs on the live stream of log records: routing, lateness, error rates and incidents."""
 
-from collections.abc import Callable
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
-from streamgauge.functions.conventions import dimension, is_error
-from streamgauge.operators.logs import route
+from streamgauge.functions.conventions import dimension, has_level, is_error
 from streamgauge.operators.ordered import merge_spans
+from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.storage.files import Location
-from streamgauge.streaming.copies import without_copies
-from streamgauge.streaming.live_table import LiveTable
-from streamgauge.streaming.monitor import QueryMonitor
+from streamgauge.streaming.journal import JournalledStream
+from streamgauge.streaming.live_table import DEFAULT_BUCKETS, Layout, LiveTable
 
 
-class LogRouter:
-    """Appends each whole record once to the traces or the exceptions table.
+class LogRouter(JournalledStream):
+    """Appends each whole record once to the traces or the exceptions table of a store.
 
-    The tables are the folders `destination=traces` and `destination=exceptions` of one sink, so
-    that a micro-batch commits to both or to neither.
+    The stored records are themselves the memory of what was seen, so a copy is recognised for as
+    long as its original is kept. By default the store lies under `root`.
     """
 
-    def __init__(self, root: Location, records: DataFrame):
-        self.root = root
-        self.monitor = QueryMonitor(root / "events")
-        self._routed = without_copies(route(records), ["record_id"])
-
-    def drain(self, feed: Callable[[], bool] | None = None) -> None:
-        """Route all records that have landed, and whatever `feed` lands, then stop."""
-        writer = (
-            self._routed.writeStream.format("parquet")
-            .partitionBy("destination")
-            .option("path", (self.root / "logs").path)
-            .option("checkpointLocation", (self.root / "checkpoint").path)
-        )
-        self.monitor.drain(writer, feed)
+    def __init__(self, root: Location, records: DataFrame, store: TelemetryStore | None = None):
+        self.store = store or TelemetryStore(root)
+        super().__init__(root, records.where(~has_level("debug")))
+
+    def take(self, entries: DataFrame) -> None:
+        self.store.export_once(entries)
 
     def read(self) -> DataFrame:
-        """The committed records of both tables. A filter on `destination` reads only one."""
-        return self.root.spark.read.schema(self._routed.schema).parquet((self.root / "logs").path)
+        """The stored records of both tables."""
+        return self.store.records()
 
 
 class HourlyLogCounts(LiveTable):
     """Records per hour, split by whether they were exported before the hour's grace ran out."""
 
-    journal_partitions = ("is_late",)
-
-    def __init__(self, root: Location, records: DataFrame, grace_seconds: int = 10 * clock.MINUTE):
+    def __init__(
+        self,
+        root: Location,
+        records: DataFrame,
+        grace_seconds: int = 10 * clock.MINUTE,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         is_late = clock.seconds_between("hour_start", "exported_at") > clock.HOUR + grace_seconds
         entries = records.withColumn("hour_start", clock.utc_hour("ts")).select(
             "record_id",
@@ -58,11 +51,12 @@ class HourlyLogCounts(LiveTable):
             F.when(is_late, F.struct(*records.columns)).alias("late_record"),
             is_late.alias("is_late"),
         )
-        super().__init__(root, without_copies(entries, ["record_id"]), clock.utc_date("hour_start"))
+        layout = Layout("hour_start", buckets, dated_by="hour_start", entry_time="hour_start")
+        super().__init__(root, entries, layout, ["record_id"], set_aside=F.col("is_late"))
 
     def late_records(self) -> DataFrame:
         """The side table: each late record once, and whole."""
-        return self.journal().where("is_late").select("late_record.*")
+        return self.entries_set_aside().select("late_record.*")
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         updates = fresh.selectExpr(
@@ -96,6 +90,7 @@ class ErrorRateAlerts(LiveTable):
         slide: str = "5 minutes",
         min_errors: int = 5,
         min_rate: float = 0.2,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self._window_start = F.window("ts", window, slide)["start"]
         self._is_alert = (F.col("errors") >= min_errors) & (F.col("error_rate") >= min_rate)
@@ -105,9 +100,8 @@ class ErrorRateAlerts(LiveTable):
             dimension("notebook_name").alias("notebook_name"),
             is_error().cast("bigint").alias("errors"),
         )
-        super().__init__(
-            root, without_copies(entries, ["record_id"]), clock.utc_date("window_start")
-        )
+        layout = Layout("notebook_name", buckets, dated_by="window_start")
+        super().__init__(root, entries, layout, ["record_id"])
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         updates = fresh.select(
@@ -136,11 +130,18 @@ class ErrorBursts(LiveTable):
     change incidents that end after it or just before.
     """
 
-    def __init__(self, root: Location, records: DataFrame, gap_seconds: int = 2 * clock.MINUTE):
+    def __init__(
+        self,
+        root: Location,
+        records: DataFrame,
+        gap_seconds: int = 2 * clock.MINUTE,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.gap_seconds = gap_seconds
         errors = records.where(is_error() & F.isnotnull("session_id"))
         entries = errors.select("record_id", "session_id", "ts", "exception_type")
-        super().__init__(root, without_copies(entries, ["record_id"]), clock.utc_date("ended_at"))
+        layout = Layout("session_id", buckets, dated_by="ended_at")
+        super().__init__(root, entries, layout, ["record_id"])
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         # Errors within one slot as long as the gap are in the same incident for certain.
@@ -155,11 +156,11 @@ class ErrorBursts(LiveTable):
             .drop("slot")
         )
 
-        def with_new_errors(stored: DataFrame | None, _: date) -> DataFrame:
+        def with_new_errors(stored: DataFrame | None) -> DataFrame:
             return self._incidents(spans if stored is None else spans.unionByName(_spans(stored)))
 
         reach = clock.plus_millis("ts", F.lit(-1_000 * self.gap_seconds))
-        self.rewrite_since(fresh, clock.utc_date(reach), with_new_errors, **notes)
+        self.table.rewrite(self.layout.since(fresh, reach), with_new_errors, **notes)
 
     def _incidents(self, spans: DataFrame) -> DataFrame:
         return merge_spans(

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
 from streamgauge.operators.batches import metric_figures
-from streamgauge.operators.joins import stacked
+from streamgauge.operators.joins import lookup, stacked
 from streamgauge.storage.files import Location
-from streamgauge.streaming.copies import DEFAULT_MEMORY, without_copies
-from streamgauge.streaming.live_table import LiveTable
+from streamgauge.streaming.live_table import DEFAULT_BUCKETS, Layout, LiveTable
+
+_EVENT = ("kind", "run_id", "batch_id")
 
 
 class RunSummaries(LiveTable):
@@ -21,19 +22,21 @@ class RunSummaries(LiveTable):
     """
 
     def __init__(
-        self, root: Location, run_starts: DataFrame, progress: DataFrame, run_ends: DataFrame
+        self,
+        root: Location,
+        run_starts: DataFrame,
+        progress: DataFrame,
+        run_ends: DataFrame,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        events = stacked(
-            run_starts.selectExpr("'started' as kind", "run_id", "query_name", "ts as started_at"),
-            progress.select(
-                F.lit("progress").alias("kind"), "run_id", "batch_id", *metric_figures()
-            ),
-            run_ends.selectExpr(
-                "'terminated' as kind", "run_id", "seen_at", "exception_text is not null as failed"
+        events = _of_kinds(
+            started=run_starts.selectExpr("run_id", "ts", "query_name", "ts as started_at"),
+            progress=progress.select("run_id", "ts", "batch_id", *metric_figures()),
+            terminated=run_ends.selectExpr(
+                "run_id", "seen_at as ts", "seen_at", "exception_text is not null as failed"
             ),
         )
-        entries = without_copies(events, ["kind", "run_id", "batch_id"])
-        super().__init__(root, entries, clock.utc_date("seen_at"))
+        super().__init__(root, events, Layout("run_id", buckets, dated_by="seen_at"), _EVENT)
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
         facts = ("query_name", "started_at", "seen_at", "failed")
@@ -50,6 +53,7 @@ class RunSummaries(LiveTable):
                 *(F.max(name).alias(name) for name in facts),
                 *(F.sum(name).alias(name) for name in totals),
             ),
+            within=self.layout.in_buckets_of(fresh),
             **notes,
         )
 
@@ -70,8 +74,8 @@ class RunSummaries(LiveTable):
 class FirstProgress(LiveTable):
     """Each start with the batches that its run reported soon after, if any.
 
-    A join of the two streams holds starts and progress until they meet, whichever comes first.
-    A start is listed at once, as silent, and turns to progressing with its first match.
+    Starts and progress wait in the ledger until they meet, whichever comes first and however late
+    the other. A start is listed at once, as silent, and turns to progressing with its first match.
     """
 
     def __init__(
@@ -80,37 +84,38 @@ class FirstProgress(LiveTable):
         run_starts: DataFrame,
         progress: DataFrame,
         within_seconds: int = clock.MINUTE,
-        memory: str = DEFAULT_MEMORY,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        starts = run_starts.selectExpr("run_id", "query_id", "ts as started_at")
-        # Joining on the time slot too spreads a long run over many tasks and state keys.
-        start_slot = clock.slot_number("started_at", within_seconds)
-        waiting = without_copies(starts, ["run_id"], memory).select(
-            *starts.columns,
-            F.col("arrived_at").alias("start_arrived_at"),
-            F.explode(F.array(start_slot, start_slot + 1)).alias("slot"),
-        )
-        batches = without_copies(
-            progress.select("run_id", "batch_id", "ts"), ["run_id", "batch_id"], memory
-        ).withColumn("slot", clock.slot_number("ts", within_seconds))
-        matches = (
-            waiting.join(batches, ["run_id", "slot"])
-            .where(clock.seconds_between("started_at", "ts").between(0, within_seconds))
-            .where(f"arrived_at >= start_arrived_at - interval {memory}")
-            .where(f"arrived_at <= start_arrived_at + interval {memory}")
-            .select(*starts.columns, F.struct("ts", "batch_id").alias("first_batch"))
+        if not 0 < within_seconds <= clock.DAY:
+            raise ValueError("progress can count as early for a day at most")
+        self.within_seconds = within_seconds
+        events = _of_kinds(
+            started=run_starts.select("run_id", "ts", "query_id"),
+            progress=progress.select("run_id", "ts", "batch_id"),
         )
-        super().__init__(root, stacked(starts, matches), clock.utc_date("started_at"))
+        super().__init__(root, events, Layout("run_id", buckets, dated_by="started_at"), _EVENT)
 
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
-        start = ("run_id", "query_id", "started_at")
-        self.table.merge(
-            fresh.selectExpr(*start, "bigint(first_batch is not null) as batches", "first_batch"),
-            lambda rows: rows.groupBy(*start).agg(
-                F.sum("batches").alias("batches"), F.min("first_batch").alias("first_batch")
-            ),
-            **notes,
+        earliest_start = clock.plus_millis("ts", F.lit(-1_000 * self.within_seconds))
+        next_day = clock.plus_millis("ts", F.lit(1_000 * clock.DAY))
+        is_affected = self.layout.on_days(fresh, earliest_start, "ts")
+        can_match = self.layout.on_days(fresh, earliest_start, "ts", next_day)
+        starts = (
+            self.entries(is_affected)
+            .where("kind = 'started'")
+            .selectExpr("run_id", "query_id", "ts as started_at")
+        )
+        batches = self.entries(can_match).where("kind = 'progress'").drop("query_id")
+        matches = lookup(batches, starts, ["run_id"], ["batch_id"], "inner").where(
+            clock.seconds_between("started_at", "ts").between(0, self.within_seconds)
         )
+        first_batch = F.min(F.when(F.isnotnull("ts"), F.struct("ts", "batch_id")))
+        joined = (
+            stacked(starts, matches)
+            .groupBy(*starts.columns)
+            .agg(F.count("ts").alias("batches"), first_batch.alias("first_batch"))
+        )
+        self.table.rewrite(is_affected, lambda stored: joined, **notes)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -122,3 +127,7 @@ class FirstProgress(LiveTable):
             "first_batch.ts as first_progress_at",
             "if(batches > 0, 'progressing', 'silent') as status",
         )
+
+
+def _of_kinds(**events: DataFrame) -> DataFrame:
+    return stacked(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in events.items()))

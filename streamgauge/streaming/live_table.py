@@ -1,103 +1,124 @@
 """Tables that a stream keeps current, and that late rows can still correct.
 
-A windowed streaming aggregate must drop rows behind its watermark before it can append to files.
-A live table avoids that in two steps. The stream appends what is new to a journal, exactly once.
-After each micro-batch, a batch job folds the journal's new part into the table, and notes in the
-same commit how far it got. A crash between the two steps is made up by the next fold.
+A windowed streaming aggregate must drop rows behind its watermark, and forget the rows that it
+has seen. A live table does neither. New entries go into a ledger, which drops copies, and are then
+folded into the table. Both are laid out by a bucket of the key and by day, so the work for a
+micro-batch depends on the keys and days that it touches, and not on the length of the history.
 """
 
-import time
-from abc import ABC, abstractmethod
-from collections.abc import Callable
-from datetime import date
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from streamgauge.functions.clock import utc_date
 from streamgauge.storage.files import Location
-from streamgauge.storage.versioned import VersionedTable
-from streamgauge.streaming.monitor import QueryMonitor
+from streamgauge.storage.ledger import Ledger
+from streamgauge.storage.versioned import UNDATED, VersionedTable
+from streamgauge.streaming.journal import JournalledStream
 
-# The journal's first partition column: when the micro-batch began, in epoch milliseconds.
-BATCH_STAMP = "batch_stamp"
+DEFAULT_BUCKETS = 8
 
+_ASIDE = "aside"
 
-class LiveTable(ABC):
-    """A table under `root`, laid out by `partition` and fed by the stream of `entries`.
+LabelTest = Callable[[str], bool]
 
-    A new instance on the same root resumes where the last one stopped.
+
+@dataclass(frozen=True)
+class Layout:
+    """Partitions named `<bucket of the key>/<day>`.
+
+    Rows of the table go by the day of their `dated_by` column, and entries by their `entry_time`.
     """
 
-    journal_partitions: tuple[str, ...] = ()
+    key: str
+    buckets: int
+    dated_by: str
+    entry_time: str = "ts"
+
+    def label(self, time: Column | str) -> Column:
+        """The partition for a row's key and that time."""
+        return F.concat_ws("/", self._bucket(), _day(time))
+
+    def in_buckets_of(self, rows: DataFrame) -> LabelTest:
+        """A test for all partitions of the rows' buckets."""
+        first_days = self._first_days(rows, self.entry_time)
+        return lambda label: label.partition("/")[0] in first_days
+
+    def since(self, rows: DataFrame, time: Column | str) -> LabelTest:
+        """A test for the partitions of the rows' buckets, from each bucket's first day on."""
+        first_days = self._first_days(rows, time)
+
+        def is_affected(label: str) -> bool:
+            bucket, _, day = label.partition("/")
+            return bucket in first_days and day >= first_days[bucket]
+
+        return is_affected
+
+    def on_days(self, rows: DataFrame, *times: Column | str) -> LabelTest:
+        """A test for the partitions in which the rows would lie at any of these times."""
+        touched = rows.select(F.explode(F.array(*map(self.label, times)))).distinct()
+        labels = {label for (label,) in touched.collect()}
+        return lambda label: label in labels
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), self.buckets).cast("string")
+
+    def _first_days(self, rows: DataFrame, time: Column | str) -> dict[str, str]:
+        return dict(rows.groupBy(self._bucket()).agg(_day(F.min(time))).collect())
+
 
-    def __init__(self, root: Location, entries: DataFrame, partition: Column):
-        self.root = root
-        self.table = VersionedTable(root / "table", partition)
-        self.monitor = QueryMonitor(root / "events", after_batches=self.refresh)
-        self._entries = entries.withColumn(BATCH_STAMP, F.unix_millis(F.current_timestamp()))
+class LiveTable(JournalledStream):
+    """A table under `root`, fed by a stream of entries of which each `identity` counts once.
+
+    Without an identity there is no ledger, and the fold itself must be blind to copies. Entries
+    that are `set_aside` get partitions of their own in the ledger, as a side table.
+    """
+
+    def __init__(
+        self,
+        root: Location,
+        entries: DataFrame,
+        layout: Layout,
+        identity: Sequence[str] = (),
+        set_aside: Column | bool = False,
+    ):
+        super().__init__(root, entries)
+        self.layout = layout
+        self.table = VersionedTable(root / "table", layout.label(layout.dated_by))
+        if self.table.snapshot().notes.get("buckets", layout.buckets) != layout.buckets:
+            raise ValueError(f"the table at {root.path} was laid out in another number of buckets")
+        label = F.concat_ws("/", layout.label(layout.entry_time), F.when(F.lit(set_aside), _ASIDE))
+        self._ledger = Ledger(VersionedTable(root / "ledger", label), identity, layout.entry_time)
 
     @abstractmethod
     def fold(self, fresh: DataFrame, **notes: Any) -> None:
-        """Apply new journal entries to the table, in one commit that carries the notes."""
+        """Apply new entries to the table, in one commit that carries the notes."""
+
+    def take(self, entries: DataFrame) -> None:
+        def fold(fresh: DataFrame, **notes: Any) -> None:
+            self.fold(fresh, buckets=self.layout.buckets, **notes)
+
+        if self._ledger.identity:
+            self._ledger.pass_on(entries, self.table, fold)
+        else:
+            fold(entries)
 
     def read(self) -> DataFrame:
         """The table as of the last fold."""
         return self.table.read()
 
-    def drain(self, feed: Callable[[], bool] | None = None) -> None:
-        """Take in all input that has landed, and whatever `feed` lands, then stop."""
-        batches_before = self.monitor.batches
-        self.monitor.drain(self._writer(), feed)
-        if self.monitor.batches == batches_before:
-            self.refresh()
-
-    def run_for(self, seconds: float) -> None:
-        """Follow live input for that long, then stop."""
-        self.monitor.run_for(self._writer(), seconds)
-        self.refresh()
-
-    def journal(self) -> DataFrame:
-        """All entries that the stream has committed."""
-        reader = self.root.spark.read.schema(self._entries.schema)
-        return reader.parquet((self.root / "journal").path)
-
-    def refresh(self) -> None:
-        """Fold whatever the journal has gained since the last fold."""
-        current = self.table.snapshot()
-        folded = current.notes.get("folded_through", 0)
-        fresh = self.journal().where(F.col(BATCH_STAMP) > folded)
-        latest = fresh.agg(F.max(BATCH_STAMP)).first()[0]
-        if latest or not current.version:
-            self.fold(fresh, folded_through=latest or folded)
-
-    def rewrite_since(
-        self,
-        fresh: DataFrame,
-        affected_day: Column,
-        change: Callable[[DataFrame | None, date], DataFrame],
-        **notes: Any,
-    ) -> None:
-        """Rewrite a table laid out by day from the first day that the fresh entries affect.
-
-        The work depends on how late the entries are, not on how long the history is.
-        """
-        first_day = date.min
-        if self.table.snapshot().version:
-            first_day = fresh.agg(F.min(affected_day)).first()[0]
-        self.table.rewrite(
-            lambda label: label >= first_day.isoformat(),
-            lambda stored: change(stored, first_day),
-            **notes,
-        )
-
-    def _writer(self) -> DataStreamWriter:
-        if time.time() * 1_000 <= self.table.snapshot().notes.get("folded_through", 0):
-            raise RuntimeError("this host's clock is behind the table, so batches would be skipped")
-        return (
-            self._entries.writeStream.format("parquet")
-            .partitionBy(BATCH_STAMP, *self.journal_partitions)
-            .option("path", (self.root / "journal").path)
-            .option("checkpointLocation", (self.root / "checkpoint").path)
-        )
+    def entries(self, wanted: LabelTest = lambda label: True) -> DataFrame:
+        """Each entry so far, once, from the wanted partitions of the ledger."""
+        return self._ledger.records.read(wanted)
+
+    def entries_set_aside(self) -> DataFrame:
+        """The side table."""
+        return self.entries(lambda label: label.endswith(_ASIDE))
+
+
+def _day(time: Column | str) -> Column:
+    return F.coalesce(utc_date(time).cast("string"), F.lit(UNDATED))

@@ -1,11 +1,18 @@
 """Live tables don't depend on arrival order, batch boundaries, copies, restarts or crashes."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from streamgauge.functions.conversions import iso_time
+from streamgauge.operators.logs import TRACES
+from streamgauge.session import default_settings
+from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.replay import Replay, delivery_number
 from streamgauge.sources.tables import read_table
+from streamgauge.storage.versioned import VersionedTable
+from streamgauge.streaming.journal import JournalledStream
 from streamgauge.streaming.live_counters import ComputerSilences, CpuAlerts
 from streamgauge.streaming.live_logs import (
     ErrorBursts,
@@ -53,7 +60,7 @@ def test_rows_and_their_copies_may_arrive_in_any_order(spark, awkward_dir, folde
         Replay(read_table(spark, awkward_dir, table), at_random, folder / table) for table in tables
     ]
     while sum(replay.deliver_next() for replay in replays):
-        job = make_job(folder / "job", *(replay.stream() for replay in replays))
+        job = make_job(folder / "job", *(replay.stream() for replay in replays), buckets=2)
         job.drain()
     assert_matches_sql(job.read().toArrow(), name, awkward_dir)
 
@@ -131,7 +138,7 @@ def test_a_live_table_follows_an_endless_stream_for_a_while(spark, folder):
     while not bursts.monitor.batches:
         bursts.run_for(seconds=5)
     ((count, first_id),) = tuples(bursts.read().select("errors", "first_record_id"))
-    assert (count, first_id) == (bursts.journal().count(), 0)
+    assert (count, first_id) == (bursts.entries().count(), 0)
 
 
 def test_a_crash_before_the_table_is_updated_is_made_up_for(after_each, monkeypatch):
@@ -145,3 +152,57 @@ def test_a_crash_before_the_table_is_updated_is_made_up_for(after_each, monkeypa
     (counts,) = after_each(HourlyLogCounts, "log_records", rows)
     assert tuples(counts.read()) == [(at(), 1, 1, 4_260.0)]
     assert tuples(counts.late_records().select("record_id", "message")) == [(2, "ok")]
+
+
+def test_a_late_sample_costs_only_its_own_bucket_and_days(after_each, monkeypatch):
+    history = [
+        cpu_sample(100 * day + host, at(days=day), 10.0 if day % 2 else 99.0, f"host {host}")
+        for day in range(6)
+        for host in range(5)
+    ]
+    late = cpu_sample(999, at(days=4, hours=1), 10.0, "host 0")
+    runs = after_each(CpuAlerts, "counter_samples", history, [late])
+    before = next(runs).table.snapshot().partitions
+    opened, read = set(), VersionedTable.read_folders
+
+    def watched_read(table, folders, schema):
+        opened.update(folders)
+        return read(table, folders, schema)
+
+    monkeypatch.setattr(VersionedTable, "read_folders", watched_read)
+    after = next(runs).table.snapshot().partitions
+    rewritten = {label for label in before | after if before.get(label) != after.get(label)}
+    buckets, days = map(set, zip(*(label.split("/") for label in opened | rewritten)))
+    assert len(buckets) == 1 < len({label.split("/")[0] for label in before})
+    assert rewritten and days == {"2025-03-07", "2025-03-08"}
+
+
+def test_a_table_keeps_the_buckets_that_it_began_with(spark, folder, after_each):
+    list(after_each(ErrorBursts, "log_records", [log_record(1, level="error")]))
+    with pytest.raises(ValueError, match="buckets"):
+        ErrorBursts(folder / "job", frame(spark, "log_records", []), buckets=3)
+
+
+def test_streamed_logs_are_in_the_store_and_no_timer_forgets_them(folder, after_each):
+    records = [log_record(number, at(days=number // 2)) for number in range(4)]
+    list(after_each(LogRouter, "log_records", records[:3], records[1:]))
+    assert "state" not in (folder / "job" / "checkpoint").names()
+    store = TelemetryStore(folder / "job")
+    store.compact(max_folders=1)
+    assert (store.records().count(), len(store.records().inputFiles())) == (4, 2)
+    store.expire(at(days=2), {TRACES: timedelta(days=1)})
+    assert tuples(store.records().select("record_id")) == [(2,), (3,)]
+
+
+def test_each_batch_is_taken_alone_also_where_spark_sums_up_its_log(spark, folder):
+    class Collector(JournalledStream):
+        def take(self, entries):
+            taken.append(tuples(entries))
+
+        def read(self):
+            raise NotImplementedError
+
+    taken, replay = [], Replay(spark.range(5), F.col("id"), folder / "input")
+    with default_settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        Collector(folder / "job é [1]", replay.stream()).drain(feed=replay.deliver_next)
+    assert taken == [[(number,)] for number in range(5)]

@@ -7,7 +7,7 @@ to shared storage, which keeps plans short and lets a pass survive the loss of e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.operators.joins import lookup
+from streamgauge.operators.joins import Hubs, lookup
 from streamgauge.storage.workspace import materialize, materialize_measured
 
 # A search stops doubling its stride before hubs would blow the jumps up beyond this factor.
@@ -25,8 +25,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     covered = longest = 1
     while longest == covered:
         heads = paths.where(F.col("hops") == covered).selectExpr("source", "target as middle")
+        tails = paths.withColumnRenamed("source", "onward")
+        hubs = Hubs.among(_degrees(paths, inward=f"int(hops = {covered})"))
         longer, figures = materialize_measured(
-            heads.join(paths.withColumnRenamed("source", "middle"), "middle")
+            hubs.join(heads, F.col("middle"), tails, F.col("onward"), "inner")
             .where("source != target")
             .groupBy("source", "target")
             .agg((F.min("hops") + covered).alias("hops"))
@@ -44,12 +46,14 @@ def distances_from(origins: DataFrame, edges: DataFrame, steps_per_pass: int = 8
     While that stays cheap, each pass doubles the stride of a step, so long chains take few passes.
     """
     jumps, sizes = materialize_measured(edges.distinct(), edges=F.count("*"))
-    visited = materialize(origins.distinct().selectExpr("origin", "origin as node", "0 as hops"))
+    starts = origins.distinct().selectExpr("origin", "origin as node", "0 as hops")
+    visited, counted = materialize_measured(starts, origins=F.count("*"))
     covered, stride, may_double = 0, 1, True
     while True:
         reached = visited.where(F.col("hops") > covered - stride).withColumn("is_new", F.lit(True))
+        hubs = Hubs.among(jumps.groupBy("source").agg(F.lit(counted["origins"]), F.count("*")))
         for _ in range(steps_per_pass):
-            reached = _search_step(reached, jumps, stride)
+            reached = _search_step(reached, jumps, hubs, stride)
         found, figures = materialize_measured(
             reached.drop("is_new").join(visited, ["origin", "node"], "anti"), deepest=F.max("hops")
         )
@@ -81,11 +85,11 @@ def components(edges: DataFrame) -> DataFrame:
     return links.selectExpr("high as node", "low as component")
 
 
-def _search_step(reached: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
+def _search_step(reached: DataFrame, jumps: DataFrame, hubs: Hubs, stride: int) -> DataFrame:
     """Add what the newest nodes jump to; afterwards only first-time nodes are new."""
     here_and_there = f"stack(2, node, hops, false, target, hops + {stride}, true)"
     return (
-        reached.join(jumps, F.expr("is_new and node = source"), "left")
+        hubs.join(reached, F.col("node"), jumps, F.col("source"), "left", only_if=F.col("is_new"))
         .selectExpr("origin", f"{here_and_there} as (node, hops, is_new)")
         .where("node is not null")
         .groupBy("origin", "node")
@@ -93,14 +97,18 @@ def _search_step(reached: DataFrame, jumps: DataFrame, stride: int) -> DataFrame
     )
 
 
-def _two_step_walks(jumps: DataFrame) -> int:
-    """How many rows `_doubled` would have to form, counted from the nodes' degrees."""
-    degrees = (
-        jumps.selectExpr("stack(2, target, 1, 0, source, 0, 1) as (node, inward, outward)")
+def _degrees(edges: DataFrame, inward: str = "1") -> DataFrame:
+    """Each `node` with its edges `inward`, of which each counts as given, and `outward`."""
+    return (
+        edges.selectExpr(f"stack(2, target, {inward}, 0, source, 0, 1) as (node, inward, outward)")
         .groupBy("node")
-        .agg((F.sum("inward") * F.sum("outward")).alias("walks"))
+        .agg(F.sum("inward").alias("inward"), F.sum("outward").alias("outward"))
     )
-    return degrees.agg(F.sum("walks")).first()[0]
+
+
+def _two_step_walks(jumps: DataFrame) -> int:
+    """How many rows `_doubled` would have to form, counted from the nodes' degrees."""
+    return _degrees(jumps).agg(F.expr("sum(inward * outward)")).first()[0]
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Ways to combine tables that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.storage.sizing import MAX_SKETCHES, fits_broadcast
+from streamgauge.storage.workspace import materialize
 
 # A key counts as hot from this share of the rows on, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
@@ -14,6 +16,9 @@ HOT_SHARE = 0.002
 # A hot key is spread over as many salts as the cluster has cores, but at least this many.
 MIN_SALTS = 256
 
+# In a many-to-many join, about this many rows of either side of a hub meet in one tile.
+TILE_ROWS = 250
+
 
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, null where a part lacks a column.
@@ -54,3 +59,55 @@ def lookup(
     salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts).cast("int")
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Hubs:
+    """The keys of a many-to-many join whose pairs are too many for one task, cut into tiles.
+
+    Adaptive planning splits by the bytes that go into a join, and so misses a key whose few rows
+    make very many pairs. Here only a hub's rows are repeated, once for each tile that they meet.
+    """
+
+    grids: DataFrame | None
+
+    @classmethod
+    def among(cls, sizes: DataFrame) -> "Hubs":
+        """From three columns: each key, and at most how many rows it has on the left and right."""
+        sizes = sizes.toDF("_hub", "_left", "_right")
+        grids = sizes.where(f"double(_left) * _right > {TILE_ROWS**2}").select(
+            "_hub", *(F.ceil(F.col(side) / TILE_ROWS).alias(side) for side in ("_left", "_right"))
+        )
+        return cls(None if grids.isEmpty() else materialize(grids))
+
+    def join(
+        self,
+        left: DataFrame,
+        left_key: Column,
+        right: DataFrame,
+        right_key: Column,
+        how: str,
+        only_if: Column | bool = True,
+    ) -> DataFrame:
+        """An inner or left join. In a left join, a hub's row may also appear without a partner."""
+        matches = (left_key == right_key) & only_if
+        if self.grids is None:
+            return left.join(right, matches, how)
+        left = self._tiled(left, left_key, "_left", "_right")
+        right = self._tiled(right, right_key, "_right", "_left")
+        in_same_tile = matches & F.expr("_left_tile = _right_tile")
+        return left.join(right.hint("merge"), in_same_tile, how).drop("_left_tile", "_right_tile")
+
+    def _tiled(self, rows: DataFrame, key: Column, own: str, other: str) -> DataFrame:
+        grids = F.broadcast(self.grids) if fits_broadcast(self.grids) else self.grids
+        places = {own: F.pmod(F.xxhash64(*rows.columns), own), other: F.col("_across")}
+        tile = places["_left"] * F.col("_right") + places["_right"]
+        # With a stated number of partitions, adaptive planning doesn't merge the small tiles again.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            rows.join(grids, key == F.col("_hub"), "left")
+            .fillna(1, [own, other])
+            .withColumn("_across", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(*rows.columns, tile.alias(f"{own}_tile"))
+            .repartition(partitions, key, f"{own}_tile")
+        )

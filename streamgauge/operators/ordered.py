@@ -112,9 +112,12 @@ def with_recent_events(
     now = F.unix_micros("ts")
     earliest = now - seconds * MICROS_PER_SECOND
     slot = slot_number("ts", seconds)
+    # Probes without a key meet no event, so they needn't share a timeline.
+    own_slot = F.when(F.isnull(key), F.xxhash64(*probes.columns)).otherwise(slot)
+    at = F.when(F.col("_step") == _OPENS, earliest).otherwise(now)
     marks = probes.withColumn(
         "_step", F.explode(F.lit([_OPENS, _CLOSES] if sums else [_CLOSES]))
-    ).withColumns({"_slot": slot, "_at": F.when(F.col("_step") == _OPENS, earliest).otherwise(now)})
+    ).withColumns({"_slot": own_slot, "_at": at})
     # An event can be recent for probes of its own slot and of the next.
     spread_events = events.where(F.col(key).isNotNull()).select(
         key,

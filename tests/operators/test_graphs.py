@@ -4,8 +4,10 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from streamgauge.operators import graphs
+from streamgauge.operators import graphs, joins
+from streamgauge.session import default_settings
 from streamgauge.sources.tables import local_table
 from tests.support.compare import assert_same_rows
 
@@ -32,7 +34,9 @@ def hops_from(origin, links):
     return hops
 
 
-def test_shortest_paths(edges):
+@pytest.mark.parametrize("tile_rows", [250, 4], ids=["whole hubs", "tiled hubs"])
+def test_shortest_paths(edges, monkeypatch, tile_rows):
+    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
     expected = [
         (origin, node, hops)
         for origin in dict(EDGES)
@@ -67,6 +71,26 @@ def test_strides_skip_no_node_of_a_long_circle_with_shortcuts(spark):
     assert_same_rows(reached.select("node", "hops"), hops_from(0, links).items())
 
 
+def test_a_search_through_a_tiled_hub_reaches_everything(spark, edges, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    expected = [(at, *found) for at in range(290, 299) for found in hops_from(at, EDGES).items()]
+    origins = spark.range(290, 299).selectExpr("int(id) as origin")
+    reached = graphs.distances_from(origins, edges, steps_per_pass=3)
+    assert_same_rows(reached.select("origin", "node", "hops"), expected)
+
+
+def test_the_pairs_of_a_hub_spread_over_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    writers = session.range(2_000).selectExpr("id as writer", "id div 2000 as output")
+    readers = session.range(2_000).selectExpr("id as reader", "id div 2000 as input")
+    with default_settings(session, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hubs = joins.Hubs.among(session.sql("values (0L, 2000, 2000)"))
+        pairs = hubs.join(writers, F.col("output"), readers, F.col("input"), "inner")
+        loads = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2_000**2 and len(loads) >= 6 and max(loads) < sum(loads) / 3
+
+
 def test_components(edges):
     both_ways = EDGES + [(target, source) for source, target in EDGES]
     lowest = {node: min(hops_from(node, both_ways)) for node in dict(both_ways)}

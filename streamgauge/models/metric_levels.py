@@ -7,30 +7,44 @@ from streamgauge.operators import batches
 from streamgauge.operators.joins import lookup
 from streamgauge.storage.workspace import materialize
 
+# In a normal distribution, the standard deviation is so many median and mean absolute deviations.
+MEDIAN_DEVIATIONS = 1.4826
+MEAN_DEVIATIONS = 1.2533
+
 
 def flag_outliers(
     progress: DataFrame,
     metric_name: str = batches.METRIC_NAME,
-    spreads: float = 3,
+    spreads: float = 3.5,
     min_batches: int = 12,
 ) -> DataFrame:
-    """Each measured batch's `score`: the standard deviations from its query's mean `avg_value`.
+    """Each measured batch's `score`: how many spreads it lies from its query's median `avg_value`.
 
-    Beyond `spreads` it is an outlier. A query with fewer than `min_batches` measured batches,
-    among which hardly any could stand out that far, or with a constant value, gets no scores.
+    The spread comes from the median absolute deviation, so outliers can move neither it nor the
+    level. If that is 0, since most batches agree exactly, the mean absolute deviation stands in.
+    Beyond `spreads` a batch is an outlier. A query with fewer than `min_batches` measured batches,
+    or with a constant value, gets no scores. Medians of very many batches are estimated.
     """
-    measured = batches.observed_metrics(progress, metric_name).where("avg_value is not null")
-    levels = materialize(
+    measured = materialize(
+        batches.observed_metrics(progress, metric_name).where("avg_value is not null")
+    )
+
+    def joined(per_query: DataFrame) -> DataFrame:
+        return lookup(measured, materialize(per_query), ["query_id"], ["run_id", "batch_id"])
+
+    levels = (
         measured.groupBy("query_id")
-        .agg(
-            F.count("*").alias("batches"),
-            F.avg("avg_value").alias("usual_value"),
-            F.stddev_samp("avg_value").alias("spread"),
-        )
-        .where((F.col("batches") >= min_batches) & (F.col("spread") > 0))
+        .agg(F.percentile_approx("avg_value", 0.5).alias("usual_value"), F.count("*").alias("n"))
+        .where(F.col("n") >= min_batches)
+    )
+    away = F.col("avg_value") - F.col("usual_value")
+    spread = F.coalesce(
+        F.nullifzero(F.percentile_approx(F.abs(away), 0.5)) * MEDIAN_DEVIATIONS,
+        F.avg(F.abs(away)) * MEAN_DEVIATIONS,
     )
-    score = F.try_divide(F.col("avg_value") - F.col("usual_value"), "spread")
-    return lookup(measured, levels, ["query_id"], spread_by=["run_id", "batch_id"]).select(
+    score = F.try_divide(away, "spread")
+    spreads_by_query = joined(levels).groupBy("query_id", "usual_value").agg(spread.alias("spread"))
+    return joined(spreads_by_query).select(
         *measured.columns,
         "usual_value",
         score.alias("score"),

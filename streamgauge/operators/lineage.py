@@ -1,6 +1,6 @@
 """Data lineage, read from the source and sink descriptions in progress records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.functions import clock
@@ -30,14 +30,20 @@ def flows(progress: DataFrame) -> DataFrame:
 def freshness(progress: DataFrame) -> DataFrame:
     """When each dataset last gained rows, and whether a query has read from it since.
 
-    Rows are written when their batch ends, and read when a batch starts. `age_seconds` runs up
-    to the end of the latest batch of all.
+    Rows are written when their batch ends, and read when a batch starts. Each source and the sink
+    go by their own count of rows, and by the batch's only if theirs is unknown. `age_seconds` runs
+    up to the end of the latest batch of all.
     """
-    moving = progress.where("num_input_rows > 0")
+
+    def has_rows(own_count: str) -> Column:
+        return F.expr(f"if({own_count} >= 0, {own_count}, num_input_rows) > 0")
+
     batch_end = clock.plus_millis("ts", "batch_duration")
+    writes = progress.where(has_rows("sink.num_output_rows"))
+    reads = progress.withColumn("one", F.explode("sources")).where(has_rows("one.num_input_rows"))
     uses = stacked(
-        moving.select("query_id", "sink.description", batch_end.alias("written_at")),
-        moving.selectExpr("query_id", "explode(sources.description) description", "ts as read_at"),
+        writes.select("query_id", "sink.description", batch_end.alias("written_at")),
+        reads.selectExpr("query_id", "one.description", "ts as read_at"),
     )
     written_at, read_at = F.max("written_at"), F.max("read_at")
     now = progress.agg(F.max(batch_end)).scalar()

@@ -5,7 +5,7 @@ writes AS (
         count(DISTINCT query_id) AS writers,
         max(ended_at) AS last_written_at
     FROM batches
-    WHERE num_input_rows > 0
+    WHERE coalesce(nullif(sink.num_output_rows, -1), num_input_rows) > 0
     GROUP BY dataset
 ),
 reads AS (
@@ -13,7 +13,8 @@ reads AS (
         $dataset(input.description) AS dataset,
         count(DISTINCT query_id) AS readers,
         max(ts) AS last_read_at
-    FROM (SELECT query_id, ts, unnest(sources) AS input FROM batches WHERE num_input_rows > 0)
+    FROM (SELECT query_id, ts, num_input_rows, unnest(sources) AS input FROM batches)
+    WHERE coalesce(nullif(input.num_input_rows, -1), num_input_rows) > 0
     GROUP BY dataset
 )
 SELECT

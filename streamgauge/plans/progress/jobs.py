@@ -181,8 +181,8 @@ def batch_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag batches whose observed mean is far from their query's usual one, a sign of bad data.
 
-    One row per batch with a mean. Its score is the distance in standard deviations, and beyond
-    three it is an outlier. Queries with few measured batches get no scores.
+    One row per batch with a mean. Its score is the distance from the median in robust standard
+    deviations, and beyond 3.5 it is an outlier. Queries with few measured batches get no scores.
     """
     return flag_outliers(_progress(spark, data_dir))
 

@@ -10,6 +10,7 @@ from streamgauge.operators import counters, event_logs
 from streamgauge.operators.json_lines import is_malformed, parsed_lines
 from streamgauge.sinks.parquet import append_table
 from streamgauge.storage.files import Location
+from streamgauge.storage.workspace import materialize
 
 
 def load_counter_dumps(files: DataFrame, table: Location, quarantine: Location) -> DataFrame:
@@ -36,3 +37,13 @@ def load_event_logs(
     counts = parsed_lines(lines, names=[]).agg(*figures).first().asDict()
     logger.info("%(lines)d lines read, %(malformed_lines)d malformed", counts, extra=counts)
     return stored
+
+
+def load_progress(lines: DataFrame, table: Location, quarantine: Location) -> DataFrame:
+    """Append the progress events in event-log lines to a progress table, and return the table.
+
+    Those that lack an id, their time, duration or row count go to the quarantine, which says so.
+    """
+    events = materialize(event_logs.checked_progress(lines))
+    append_table(events.where("lacking != ''"), quarantine)
+    return append_table(events.where("lacking = ''").drop("line_id", "lacking"), table)

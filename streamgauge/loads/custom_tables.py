@@ -106,15 +106,21 @@ def load_stream(
 
 
 def load_all_streams(uploads: DataFrame, rules: DataFrame, store: TelemetryStore) -> DataFrame:
-    """Append the uploads of every stream with a rule to its table, and return their elements.
+    """Append the uploads of every stream with a rule to its table, and return their elements."""
+    by_stream = read_rules(rules)
+    elements = elements_by_stream(uploads, list(by_stream))
+    for number, (stream_name, rule) in enumerate(by_stream.items()):
+        own = elements.where(F.col("stream_no") == number)
+        store.upload(stream_name, conformed_rows(own, rule), "sent_at")
+    return elements.drop("stream_no")
+
 
-    One pass sorts the uploads into a folder per stream, so that no stream scans the others.
+def elements_by_stream(uploads: DataFrame, stream_names: Sequence[str]) -> DataFrame:
+    """The elements of those streams' distinct uploads, with the `stream_no` from 0.
+
+    One pass parses them into a folder per stream, so that no stream scans the others.
     """
-    by_stream = read_rules(rules)
-    stream_no = F.array_position(F.lit(list(by_stream)).cast("array<string>"), F.col("stream_name"))
-    known = metric_uploads.distinct_uploads(uploads.where(stream_no > 0))
-    by_number = materialize(known.withColumn("stream_no", stream_no), "stream_no")
-    for number, (stream_name, rule) in enumerate(by_stream.items(), start=1):
-        elements = metric_uploads.element_rows(by_number.where(F.col("stream_no") == number))
-        store.upload(stream_name, conformed_rows(elements, rule), "sent_at")
-    return metric_uploads.element_rows(by_number)
+    place = F.array_position(F.lit(list(stream_names)).cast("array<string>"), F.col("stream_name"))
+    known = metric_uploads.distinct_uploads(uploads.where(place > 0))
+    elements = metric_uploads.element_rows(known).withColumn("stream_no", place - 1)
+    return materialize(elements, "stream_no")

@@ -92,20 +92,28 @@ def run_summaries(lines: DataFrame, add_up_sources: bool = False) -> DataFrame:
 
 
 def progress_records(lines: DataFrame) -> DataFrame:
-    """The progress events in the columns of the archived progress table.
+    """The complete progress events in the columns of the archived progress table.
 
     With these, every report on progress also covers jobs that export no telemetry of their own.
-    Events that lack a batch id, query id, time, duration or row count can't be used.
+    """
+    return checked_progress(lines).where("lacking = ''").drop("line_id", "lacking")
+
+
+def checked_progress(lines: DataFrame) -> DataFrame:
+    """All progress events in those columns, with their `line_id` and what each is `lacking`.
+
+    That is a list, often empty, of the columns that reports can't do without.
     """
     details = ("query_id", "query_name", "ts", "num_input_rows", *PROGRESS_FIELDS)
     structured = ("durationMs", "sources", "sink", "observedMetrics")
     events = _first_events(
         lines,
+        keep_unidentified=True,
         session_id=F.col("session_id"),
         **_typed(details, add_up_sources=True),
         **{name: json_values.field("event", name) for name in structured},
     )
-    required = ["batch_id", "query_id", "ts", "batch_duration", "num_input_rows"]
+    required = ("run_id", "batch_id", "query_id", "ts", "batch_duration", "num_input_rows")
     sources = F.transform(json_values.elements(F.col("sources")), _as_object)
     metrics = json_values.mapped(F.col("observedMetrics"), _as_object)
     unpacked = {
@@ -116,12 +124,12 @@ def progress_records(lines: DataFrame) -> DataFrame:
         "sources": F.transform(sources, lambda source: _as_struct(source, SOURCE_FIELDS)),
         "sink": _as_struct(_as_object(F.col("sink")), SINK_FIELDS),
         "observed_metrics": F.transform_values(metrics, lambda _, metric: _metric_texts(metric)),
+        "lacking": F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required)),
     }
     return (
         events.where("kind = 'progress'")
-        .dropna(subset=required)
         .withColumns(unpacked)
-        .select(StructType.fromDDL(SCHEMAS["query_progress"]).names)
+        .select(*StructType.fromDDL(SCHEMAS["query_progress"]).names, "line_id", "lacking")
     )
 
 
@@ -217,8 +225,13 @@ def _sum_over_sources(name: str, type_name: str) -> Column:
     return F.aggregate(parts, nothing, lambda total, part: F.coalesce(total + part, total, part))
 
 
-def _first_events(lines: DataFrame, **details: Column) -> DataFrame:
-    """The first line of each `kind`, `run_id` and `batch_id`, with details of its `event`."""
+def _first_events(
+    lines: DataFrame, keep_unidentified: bool = False, **details: Column
+) -> DataFrame:
+    """The first line of each `kind`, `run_id` and `batch_id`, with details of its `event`.
+
+    With `keep_unidentified`, every line stays that lacks one of the two ids.
+    """
     # Most lines are about jobs, stages and tasks, and aren't worth parsing. Only a Unicode escape
     # could hide an event's class from this search.
     could_be_event = F.col("body").contains("$Query") | F.col("body").contains("\\u")
@@ -233,11 +246,12 @@ def _first_events(lines: DataFrame, **details: Column) -> DataFrame:
     events = computed_once(log.withColumn("kind", kind).where("kind is not null"), "event", event)
     key = _typed(["run_id", "batch_id"])
     kept = [value.alias(name) for name, value in details.items() if name not in key]
+    stands_alone = F.expr("run_id is null or batch_id is null") & keep_unidentified
     return (
         events.withColumns(key)
-        .where("run_id is not null")
+        .where(F.isnotnull("run_id") | keep_unidentified)
         .select("kind", *key, F.struct("line_id", *kept).alias("first"))
-        .groupBy("kind", *key)
+        .groupBy("kind", *key, F.when(stands_alone, F.col("first.line_id")))
         .agg(F.min_by("first", "first.line_id").alias("first"))
         .select("kind", *key, "first.*")
     )

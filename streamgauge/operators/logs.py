@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamgauge.functions import clock, json_values
 from streamgauge.functions.conventions import dimension, has_level, is_error
 from streamgauge.functions.conversions import iso_or_slash_time
-from streamgauge.operators.json_lines import computed_once
+from streamgauge.operators.json_lines import computed_once, field_rows
 from streamgauge.operators.ordered import near_probes, with_recent_events
 
 TRACES = "traces"
@@ -64,10 +64,7 @@ def dimension_rows(records: DataFrame) -> DataFrame:
 
     An attribute hides the message's field of the same name.
     """
-    could_be_json = F.when(F.col("message").contains("{"), F.col("message"))
-    message = json_values.parse_object(could_be_json, ["custom_dimensions"])
-    with_body = computed_once(records, "body", json_values.field(message, "custom_dimensions"))
-    parsed = computed_once(with_body, "body", json_values.nested(F.col("body")))
+    parsed = _with_custom_dimensions(records)
     places = F.map_from_arrays(
         F.lit(["attribute", "body"]),
         F.array("dimensions", json_values.unique_fields(F.col("body"))),
@@ -89,6 +86,42 @@ def dimension_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def metric_series(records: DataFrame) -> DataFrame:
+    """Hourly figures of every number that messages carry as a custom dimension, by query."""
+    sent_id = json_values.field("body", "query_id")
+    query_id = F.when(json_values.is_string(sent_id), json_values.text(sent_id))
+    carried = ("record_id", "ts", "query_id")
+    parsed = _with_custom_dimensions(records).withColumn("query_id", query_id)
+    numbers = field_rows(parsed, *carried, source="body").select(
+        *carried,
+        F.col("name").alias("metric_name"),
+        json_values.bare_double(F.col("value")).alias("number"),
+    )
+    return (
+        numbers.where("number is not null")
+        .distinct()
+        .groupBy("query_id", "metric_name", clock.utc_hour("ts").alias("hour_start"))
+        .agg(
+            F.count("*").alias("points"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
+            F.avg("number").alias("mean_value"),
+            F.max_by("number", F.struct("ts", "record_id")).alias("last_value"),
+        )
+    )
+
+
+def daily_contents(stored: DataFrame, export_no: Column) -> DataFrame:
+    """What each destination holds of each day, in totals that no compaction may change."""
+    return stored.groupBy("destination", "log_date").agg(
+        F.size(F.collect_set(export_no)).cast("bigint").alias("exports"),
+        F.count("*").alias("records"),
+        F.count_distinct("record_id").alias("distinct_records"),
+        F.sum(F.coalesce(F.octet_length("message"), F.lit(0))).alias("message_bytes"),
+        F.sum(F.greatest(F.size("dimensions"), F.lit(0))).alias("dimension_entries"),
+    )
+
+
 def message_patterns(records: DataFrame) -> DataFrame:
     """Count messages by their first line with ids and numbers masked."""
     pattern = F.col("first_line")
@@ -114,25 +147,33 @@ def exception_trends(
 ) -> DataFrame:
     """Each problem's records in equal spans before and after a change, and its `trend`.
 
-    Without a real trend a record is as likely to fall on either side, and `score` is the
-    difference in standard deviations of that coin toss.
+    `score` is the z-score of the change in the problem's share of all records, so more traffic
+    alone raises nothing. Every trend but 'steady' needs a score of `min_score`, even 'new' and
+    'gone'. If a span has no records at all, or none but the problem's, the trend is 'unknown'.
     """
-    ts = F.col("ts")
-    errors = _located_errors(records.where((ts >= changed_at - span) & (ts < changed_at + span)))
-    before, after = F.count_if(ts < changed_at), F.count_if(ts >= changed_at)
-    score = (after - before) / F.sqrt(after + before)
+    ts, score = F.col("ts"), F.col("score")
+    in_spans = records.where((ts >= changed_at - span) & (ts < changed_at + span))
+    is_before = ts < changed_at
+    counts = F.count_if(is_before).alias("before"), F.count_if(~is_before).alias("after")
+    pooled = "((before + after) / (total.before + total.after))"
+    z_score = f"""try_divide(
+        after * double(total.before) - before * double(total.after),
+        sqrt({pooled} * (1 - {pooled}) * total.before * total.after * (total.before + total.after))
+    )"""
     trend = (
-        F.when(before == 0, "new")
-        .when(after == 0, "gone")
-        .when(score >= min_score, "rising")
-        .when(score <= -min_score, "falling")
+        F.when(score >= min_score, F.expr("if(before = 0, 'new', 'rising')"))
+        .when(score <= -min_score, F.expr("if(after = 0, 'gone', 'falling')"))
+        .when(score.isNull(), "unknown")
         .otherwise("steady")
     )
-    return errors.groupBy(*_PROBLEM).agg(
-        before.alias("records_before"),
-        after.alias("records_after"),
-        score.alias("score"),
-        trend.alias("trend"),
+    return (
+        _located_errors(in_spans)
+        .groupBy(*_PROBLEM)
+        .agg(*counts)
+        .withColumn("total", once(in_spans, "ts").agg(F.struct(*counts)).scalar())
+        .withColumn("score", F.expr(z_score))
+        .select(*_PROBLEM, "before", "after", "score", trend.alias("trend"))
+        .withColumnsRenamed({"before": "records_before", "after": "records_after"})
     )
 
 
@@ -284,3 +325,11 @@ def _reach() -> list[Column]:
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     ]
+
+
+def _with_custom_dimensions(records: DataFrame) -> DataFrame:
+    """Add as `body` the object that a JSON message holds under `custom_dimensions`, if any."""
+    could_be_json = F.when(F.col("message").contains("{"), F.col("message"))
+    message = json_values.parse_object(could_be_json, ["custom_dimensions"])
+    with_body = computed_once(records, "body", json_values.field(message, "custom_dimensions"))
+    return computed_once(with_body, "body", json_values.nested(F.col("body")))

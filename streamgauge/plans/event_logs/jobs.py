@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.loads.agent_files import load_event_logs
+from streamgauge.loads.agent_files import load_event_logs, load_progress
 from streamgauge.operators import event_logs
+from streamgauge.operators.spark_jobs import spark_jobs
 from streamgauge.sinks.job_log import job_logger
-from streamgauge.sinks.parquet import append_table
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.replay import LineReplay
 from streamgauge.sources.tables import read_table
@@ -42,14 +42,23 @@ def event_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_logs.run_summaries(_lines(spark, data_dir))
 
 
+def event_log_spark_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each Spark job's start and end and name its streaming run, to find slow or stuck jobs.
+
+    One row per start. Job ids recur when an application restarts, so an end belongs to the latest
+    start before it. A job without an end has no duration.
+    """
+    return spark_jobs(_lines(spark, data_dir))
+
+
 def event_log_progress_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a progress table from event logs, for jobs that export no telemetry themselves.
 
     The table has all columns of `query_progress`, so the other jobs can read it. The result shows
-    the main ones, one row per batch.
+    the main ones, one row per batch. Incomplete events are kept in a quarantine beside it.
     """
-    records = event_logs.progress_records(_lines(spark, data_dir))
-    return append_table(records, new_folder(spark, "progress")).select(
+    folder = new_folder(spark, "progress")
+    return load_progress(_lines(spark, data_dir), folder / "table", folder / "quarantine").select(
         "run_id",
         "batch_id",
         "query_id",

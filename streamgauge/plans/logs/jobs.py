@@ -1,23 +1,30 @@
 """Jobs that read `log_records`."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgauge.functions import clock
 from streamgauge.functions.conventions import dimension
 from streamgauge.models.log_templates import assign_templates
 from streamgauge.models.log_volume import forecast_volume
 from streamgauge.operators import logs, sketches
 from streamgauge.operators.dedup import drop_copies
+from streamgauge.operators.search import search_records
 from streamgauge.plans.backfill import backfilled
 from streamgauge.plans.periods import EXPORT_CUTOFFS, PURGE_TIME, SECOND_WEEK
 from streamgauge.sinks.parquet import append_table
 from streamgauge.sinks.telemetry import TelemetryStore
 from streamgauge.sources.tables import read_table
+from streamgauge.storage.versioned import DEFAULT_FILE_BYTES
 from streamgauge.storage.workspace import new_folder
 from streamgauge.streaming import live_logs
 
+# The searches that are saved for the engineer on call.
+SAVED_SEARCHES = ("StorageTimeoutError wait_for_end", "slow /lake/trips", "größe ÜBERSCHRITTEN")
+
 
 def log_export_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export errors to the exceptions table and all else from info upward to traces.
@@ -62,6 +69,45 @@ def log_retention_purge(
     return append_table(logs.purge_report(before, store.records()), store.root / "purge_counts")
 
 
+def log_store_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    file_bytes: int = DEFAULT_FILE_BYTES,
+    export_seconds: int = 6 * clock.HOUR,
+) -> DataFrame:
+    """Merge the small files that many short exports leave in the log store, changing no record.
+
+    Every six hours of the archive are stored as an export of their own, and then compacted. One row
+    per destination and day, with its files before and after and what they hold afterwards.
+    """
+    store = TelemetryStore(new_folder(spark, "telemetry"))
+    export_no, day = clock.slot_number("exported_at", export_seconds), ["destination", "log_date"]
+    store.export(drop_copies(_records(spark, data_dir), ["record_id"]), export_no)
+    before = store.log_files().selectExpr(*day, "files as files_before", "bytes as bytes_before")
+    store.compact(max_folders=0, file_bytes=file_bytes)
+    after = store.log_files().selectExpr(*day, "files as files_after")
+    return logs.daily_contents(store.records(), export_no).join(before, day).join(after, day)
+
+
+def log_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SAVED_SEARCHES
+) -> DataFrame:
+    """Search messages, exceptions and stacks for words, and list every hit, newest first.
+
+    One row per search and record from info upward that has all words of the search, in any case.
+    """
+    return search_records(_records(spark, data_dir), searches)
+
+
+def logged_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the numbers that listeners log as custom dimensions into hourly series per query.
+
+    For charts from the logs alone. One row per query, metric and hour, with the number of points,
+    their range and mean, and the last value.
+    """
+    return logs.metric_series(_records(spark, data_dir))
+
+
 def log_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each record's time in the two printed formats, and read one of them back.
 
@@ -116,8 +162,8 @@ def exception_trends(
 ) -> DataFrame:
     """Compare each problem's errors before and after a release, to catch regressions.
 
-    One row per exception type and innermost frame. It is new, gone, steady, or rising or falling
-    by more than chance would explain.
+    One row per exception type and innermost frame. It is steady, unless its share of all records
+    changed by more than chance would explain: then it is new, rising, falling or gone.
     """
     return logs.exception_trends(_records(spark, data_dir), changed_at, span)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.loads import custom_tables
+from streamgauge.loads.upload_replay import RuledUploads
 from streamgauge.operators import uploads
 from streamgauge.operators.records import AUDIT_STREAM
 from streamgauge.sinks.telemetry import TelemetryStore
@@ -59,6 +60,23 @@ def metric_rule_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rules.read().drop("declared_at")
 
 
+def metric_upload_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After rules were edited, replay refused uploads and fill the new columns of stored rows.
+
+    Uploads are first stored by the rule in force when they were sent, and then replayed under the
+    whole rule. One row per declared column, with its table's rows and its values before and after.
+    """
+    sent, rules = _uploads_and_rules(spark, data_dir)
+    tables = RuledUploads(TelemetryStore(new_folder(spark, "telemetry")), rules)
+    tables.load(sent)
+    before = tables.fill().withColumnsRenamed({"rows": "rows_before", "filled": "filled_before"})
+    tables.replay(sent)
+    after = tables.fill().withColumnsRenamed({"rows": "rows_after", "filled": "filled_after"})
+    return before.join(after, ["stream_name", "column_name"]).select(
+        "stream_name", "column_name", "rows_before", "rows_after", "filled_before", "filled_after"
+    )
+
+
 def metric_rule_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where senders and rules disagree: undeclared fields, unsent columns, wrong types.
 

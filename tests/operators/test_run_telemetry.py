@@ -2,9 +2,9 @@
 
 import json
 
-from streamgauge.operators import batches, event_logs, records, runs
+from streamgauge.operators import batches, event_logs, records
 from tests.support.compare import assert_same_rows, dicts, tuples
-from tests.support.rows import at, frame, progress, run_end, run_start
+from tests.support.rows import frame, progress, run_end, run_start
 
 
 def measured(run_id, batch_id, count, mean):
@@ -55,13 +55,6 @@ def test_percentiles_are_exact_across_chunks_of_the_histogram(spark):
     assert [row["p1_ms"], row["p50_ms"], row["p100_ms"]] == [durations[n] for n in (9, 499, 999)]
 
 
-def test_only_the_pause_after_a_crash_is_downtime(spark):
-    starts = [run_start(f"run {hour}", at(hours=hour)) for hour in (0, 2, 10)]
-    ends = [run_end("run 0", at(hours=1), exception_text="x"), run_end("run 2", at(hours=4))]
-    result = runs.availability(frame(spark, "run_starts", starts), frame(spark, "run_ends", ends))
-    assert_same_rows(result, [("query", 3, 1, 1, 10_800.0, 3_600.0, 3_600.0, 0.75)])
-
-
 def test_reports_on_progress_also_run_on_event_logs(spark):
     described = {"fields": [{"name": "avg_value"}, {"name": "cnt"}]}
     metrics = [

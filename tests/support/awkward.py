@@ -69,7 +69,7 @@ def awkward_tables(seed):
     """The rows of all tables. Keys are unique or copied just as the exporters guarantee."""
     chance = _Chance(seed)
     starts, progress, ends = _query_events(chance)
-    return {
+    tables = {
         "trip_lines": _trip_lines(chance),
         "rate_ticks": [
             {"value": value, "ts": at(), "batch_no": chance.choice([-1, 2, 10, 10])}
@@ -95,6 +95,9 @@ def awkward_tables(seed):
             rule_column("Unused", "Remark", "string", 1),
         ],
     }
+    tables["event_log_lines"] += _job_lines(chance)
+    tables["log_records"] += chance.with_copies(_telling_records(chance))
+    return tables
 
 
 class _Chance(Random):
@@ -281,6 +284,38 @@ def _log_records(chance):
     ]
 
 
+def _job_lines(chance):
+    times = [0, 5, 5, "7", 9, 600_001, 10**12, 253_402_300_799_999, 10**15, -1, 2.5, None]
+    fields = {
+        "Event": ["SparkListenerJobStart", "SparkListenerJobEnd"] * 4 + ["SparkListenerJobEnds"],
+        "Job ID": [0, 1, "1", 2, 1.5],
+        "Submission Time": times,
+        "Completion Time": times,
+        "Properties": [7, {}, *({"runId": f"run-{n}", "description": TEXTS[n]} for n in range(8))],
+    }
+    bodies = (chance.as_json(chance.fields(fields, 0.95)) for _ in range(160))
+    return [
+        {"line_id": line_id, "session_id": chance.randrange(2), "body": body}
+        for line_id, body in enumerate(bodies, start=1_000)
+    ]
+
+
+def _telling_records(chance):
+    """Records that saved searches find or narrowly miss, and those that carry metrics."""
+    phrases = [
+        *(None, "SLOW: /lake/trips/2025", "slow lake", "trips", "slowly /lake/trips"),
+        *("Größe überschritten!", "GRÖSSE ÜBERSCHRITTEN", "x.StorageTimeoutError", "end_for-wait"),
+    ]
+    metrics = {"query_id": ["q", "Q", 7, None], "rows": ANY_VALUES, "": [0.5, -1]}
+    return [
+        record
+        | {"record_id": record_id}
+        | {"message": json.dumps({"custom_dimensions": chance.fields(metrics)})}
+        | chance.fields(dict.fromkeys(["message", "exception_type", "stack"], phrases), 0.6)
+        for record_id, record in enumerate(_log_records(chance)[:120], start=1_000)
+    ]
+
+
 def _counter_samples(chance):
     context = {
         "instance_name": TEXTS,

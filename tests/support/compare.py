@@ -44,11 +44,16 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(actual, job_name, data_dir):
     """An Arrow table has the columns and the rows, at least one, that the job's SQL gives."""
+    assert_same_as_sql(actual, expected_sql(all_jobs()[job_name]), data_dir, SCHEMAS)
+
+
+def assert_same_as_sql(actual, sql, data_dir, tables):
+    """Like `assert_matches_sql`, for any SQL over the named tables."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(expected_sql(all_jobs()[job_name])).to_arrow_table()
+        expected = database.sql(sql).to_arrow_table()
     assert len(expected) > 0
     assert actual.column_names == expected.column_names
     _assert_same(_arrow_tuples(actual), _arrow_tuples(expected))

@@ -4,7 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -35,4 +35,5 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path, _, _ = urlsplit(uri)
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{path}")
+    in_ascii = quote(path, safe="/%")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{in_ascii}")

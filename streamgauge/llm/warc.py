@@ -78,7 +78,8 @@ def read_warc(
         folder.path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    splits = files.where("length > 0").select("path", F.explode(starts).alias("start"))
+    address = F.col("_metadata.file_path").alias("path")
+    splits = files.where("length > 0").select(address, F.explode(starts).alias("start"))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
     read = partial(_read_ranges, schema, split_bytes, skip_damaged)
     dealt = splits.repartition(task_count(spark), "path", "start")

@@ -84,7 +84,8 @@ class WindowTable:
         firsts = np.searchsorted(self._keys, keys)
         found = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
         counts = np.searchsorted(self._keys, keys[found], "right") - firsts[found]
-        given, stored = np.repeat(found % len(windows), counts), self._owners[ranges(firsts[found], counts)]
+        given = np.repeat(found % len(windows), counts)
+        stored = self._owners[ranges(firsts[found], counts)]
         return np.divmod(np.unique(given << 32 | stored), 2**32)
 
 
@@ -104,7 +105,8 @@ def closest_stretch(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
         free = ((equal & rises) + rises ^ rises) | equal | falls
         gains, drops = falls | ~(free | rises), free & rises
         distance += (gains >> last & 1) - (drops >> last & 1)
-        rises, falls = (drops << 1 | ~(free | gains << 1)) & everywhere, free & gains << 1 & everywhere
+        rises = (drops << 1 | ~(free | gains << 1)) & everywhere
+        falls = free & gains << 1 & everywhere
         if distance < best[0]:
             best = distance, end
     return best

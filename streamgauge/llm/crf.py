@@ -69,6 +69,7 @@ class ChainModel:
         for step, chains in enumerate(unfinished[1:-1]):
             rows = ends[:, :chains] + way * step
             belief = own[rows] + messages[side, rows]
-            passed_on = np.logaddexp(belief + self.coupling, 0) - np.logaddexp(belief, self.coupling)
+            if_one = np.logaddexp(belief + self.coupling, 0)
+            passed_on = if_one - np.logaddexp(belief, self.coupling)
             messages[side, rows + way] = passed_on
         return messages

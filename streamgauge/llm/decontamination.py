@@ -80,7 +80,8 @@ class ItemIndex:
         self._known_pairs[self._pair_cells(self._hashes)] = True
         by_length = defaultdict(list)
         for item in np.flatnonzero(words.counts >= min_words):
-            by_length[floor(log(words.bounds[item + 1] - words.bounds[item], _WIDTH_RATIO))].append(item)
+            length = words.bounds[item + 1] - words.bounds[item]
+            by_length[floor(log(length, _WIDTH_RATIO))].append(item)
         self._classes = []
         for members in map(np.array, by_length.values()):
             width, edits = int(words.counts[members].min()), int(self._max_edits[members].max())
@@ -98,7 +99,8 @@ class ItemIndex:
             if edits < closest.get((text, item), [self._max_edits[item] + 1])[0]:
                 closest[text, item] = edits, first + end - words.bounds[text]
         rows = [(doc_ids[t], self._item_ids[item], *found) for (t, item), found in closest.items()]
-        return pa.RecordBatch.from_pylist([dict(zip(_MATCHES.names, row)) for row in rows], _MATCHES)
+        named = [dict(zip(_MATCHES.names, row)) for row in rows]
+        return pa.RecordBatch.from_pylist(named, _MATCHES)
 
     def _pair_cells(self, hashes: np.ndarray) -> np.ndarray:
         return window_hashes(hashes, 2).view(np.int64) & (len(self._known_pairs) - 1)

@@ -27,7 +27,8 @@ def split_quotas(
             return
         middle = (first + beyond) // 2
         size = total * middle // shards - total * first // shards
-        left = multivariate_hypergeometric(np.random.default_rng([seed, first, beyond]), counts, size)
+        random = np.random.default_rng([seed, first, beyond])
+        left = multivariate_hypergeometric(random, counts, size)
         yield from descend(first, middle, starts, left)
         yield from descend(middle, beyond, starts + left, counts - left)
 

@@ -81,7 +81,7 @@ class LexiconAutomaton:
 
     @staticmethod
     def _moves(state: frozenset, letter: str) -> list[tuple[_Node, int]]:
-        """Reading a letter inserts it, or follows an edge as that edge's letter or instead of it."""
+        """A letter is inserted, or follows an edge as that edge's letter or in place of it."""
         fitting = {letter, STEM_MARK, *LOOK_ALIKES.get(letter, "")}
         return [(node, edits + 1) for node, edits in state] + [
             (child, edits + (label not in fitting))

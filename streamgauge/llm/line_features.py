@@ -69,7 +69,8 @@ class Lines(NamedTuple):
 
 
 def _measure(words: Words) -> np.ndarray:
-    counts, sizes, word_lengths = words.counts, np.diff(words.text_starts), words.ends - words.starts
+    counts, sizes = words.counts, np.diff(words.text_starts)
+    word_lengths = words.ends - words.starts
     owners = np.repeat(np.arange(len(counts)), counts)
     in_line = owners << 32 | (words.hashes() >> np.uint64(32)).view(np.int64)
 

@@ -22,7 +22,7 @@ from streamgauge.storage.sizing import spread_if_small
 
 # What is believed before any label is seen: a line is good unless it has much of these.
 _PRIOR_LOG_ODDS = 5.0
-_PRIOR_WEIGHTS = {"capitals": -6, "exclamations": -6, "symbols": -12, "lone_marks": -6, "stutters": -12}
+_PRIOR_WEIGHTS = dict(capitals=-6, exclamations=-6, symbols=-12, lone_marks=-6, stutters=-12)
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class QualityModel:
         learns which lines are typical of either kind, and the lines of a bad document are labelled
         by that. Without labels, the model holds its prior belief.
         """
-        lines, verdicts = _training_lines(labelled_sample(docs, labels, "quality", max_rows), max_lines)
+        sample = labelled_sample(docs, labels, "quality", max_rows)
+        lines, verdicts = _training_lines(sample, max_lines)
         features, inherited = lines.features(), np.repeat(verdicts, np.diff(lines.bounds))
         prior = np.array([_PRIOR_LOG_ODDS, *(_PRIOR_WEIGHTS.get(name, 0) for name in OWN_FEATURES)])
         own = features[:, : len(prior)]

@@ -54,7 +54,7 @@ def set_profiles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     counts = _count_shingles(docs, width)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     profile = partial(_profile, width, threshold, shared, int(np.median(counts)))
-    schema = "doc_id bigint, size int, fingerprint binary, prefix array<bigint>, list_lengths bigint"
+    schema = "doc_id long, size int, fingerprint binary, prefix array<long>, list_lengths long"
     return map_texts(docs, profile, ", ".join([schema, *map("{} bigint".format, BITMAP_COLUMNS)]))
 
 

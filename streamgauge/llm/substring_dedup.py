@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.llm.arrays import bounds_of, list_column, runs, window_hashes, window_minima
+from streamgauge.llm.arrays import list_column, runs, window_hashes, window_minima
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import one_row_per_key
 from streamgauge.llm.tasks import Batches, map_partitions, map_texts, task_count, text_batches

@@ -82,7 +82,8 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
         if label:
             toxic.update(terms)
     schema = pa.schema({"term": pa.string(), "docs": pa.int64(), "toxic": pa.int64()})
-    return pa.record_batch([list(docs), list(docs.values()), [toxic[term] for term in docs]], schema)
+    columns = [list(docs), list(docs.values()), [toxic[term] for term in docs]]
+    return pa.record_batch(columns, schema)
 
 
 def _vote(merits: dict[str, tuple], batch: pa.RecordBatch) -> pa.RecordBatch:

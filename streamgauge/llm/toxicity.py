@@ -29,7 +29,7 @@ QUOTATION_MARKS = '"“”„«»'
 
 # Words that aim a term at the reader, and words that show that it is only talked about.
 ADDRESS_WORDS = ["you", "your", "youre", "yourself"]
-REPORT_WORDS = ["called", "means", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote"]
+REPORT_WORDS = "called means quote quoted said says slur term word wrote".split()
 
 # What a term's weight is multiplied by in each kind of context.
 QUOTED, REPORTED, ADDRESSED = 0.1, 0.4, 2.0
@@ -41,7 +41,7 @@ _PRIOR_COEFFICIENTS = (-4.0, 6.0, 0.0)
 
 _SCORE_SCHEMA = """
     doc_id bigint, score double, abuse double, n_words bigint,
-    hits array<struct<word_no: bigint, word: string, term: string, edits: bigint, context: double>>"""
+    hits array<struct<word_no: long, word: string, term: string, edits: long, context: double>>"""
 
 
 class Term(NamedTuple):
@@ -68,7 +68,7 @@ class ToxicityModel:
         known_terms: Iterable[str] = INSULTS,
         max_rows: int = 20_000,
     ) -> "ToxicityModel":
-        """Learn from `labels.toxic`, on at most `max_rows` documents; without any, use what's known.
+        """Learn from `labels.toxic`, on at most `max_rows` documents. Without any, priors hold.
 
         Clean documents show which near spellings are ordinary words. The more of these were seen
         only once, the more must still be unseen, and the less that term's misspellings count.

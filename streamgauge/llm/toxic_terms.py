@@ -22,14 +22,17 @@ INSULTS = (
 
 STEM_LENGTHS = range(4, 10)
 
-# Of the documents that have a learned term, at least this share is toxic.
+# A document uses a stem once for each of its distinct words with it, but at most this often.
+MAX_USES = 4
+
+# Of the uses of a learned term, at least this share is in toxic documents.
 MIN_PRECISION = 0.6
 
 # The number of candidates that are sent to the tasks for the vote.
 MAX_CANDIDATES = 20_000
 
-# Each toxic document vouches for the terms behind so many of its most telling words.
-_VOTES = 2
+# A toxic document vouches for so many terms, if they have this share of its best one's evidence.
+_VOTES, _SHARE_OF_BEST = 3, 0.2
 
 
 def learned_terms(sample: DataFrame) -> dict[str, float]:
@@ -43,13 +46,13 @@ def learned_terms(sample: DataFrame) -> dict[str, float]:
     if toxic in (0, rows):
         return {}
     base = toxic / rows
-    evidence = f"""toxic * ln(toxic / docs / {base}D)
-        + coalesce((docs - toxic) * ln((1 - toxic / docs) / {1 - base}D), 0)"""
+    evidence = f"""toxic * ln(toxic / uses / {base}D)
+        + coalesce((uses - toxic) * ln((1 - toxic / uses) / {1 - base}D), 0)"""
     candidates = (
-        map_texts(sample, _count_terms, "term string, docs bigint, toxic bigint")
+        map_texts(sample, _count_terms, "term string, uses bigint, toxic bigint")
         .groupBy("term")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .select("term", F.expr("toxic / docs as precision"), F.expr(evidence).alias("evidence"))
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+        .select("term", F.expr("toxic / uses as precision"), F.expr(evidence).alias("evidence"))
         .where(F.col("precision") >= max(MIN_PRECISION, base))
         .where(F.col("evidence") >= log(rows))
         .orderBy(F.desc("evidence"), "term")
@@ -75,20 +78,22 @@ def _word_lists(batch: pa.RecordBatch) -> list:
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
-    docs, toxic = Counter(), Counter()
+    uses, toxic = Counter(), Counter()
     for words, label in zip(_word_lists(batch), batch["label"].to_pylist()):
-        terms = {term for word in set(words) if len(word) <= 40 for term in _terms_of(word)}
-        docs.update(terms)
+        found = Counter(term for word in set(words) if len(word) <= 40 for term in _terms_of(word))
+        terms = [term for term, times in found.items() for _ in range(min(times, MAX_USES))]
+        uses.update(terms)
         if label:
             toxic.update(terms)
-    schema = pa.schema({"term": pa.string(), "docs": pa.int64(), "toxic": pa.int64()})
-    columns = [list(docs), list(docs.values()), [toxic[term] for term in docs]]
+    schema = pa.schema({"term": pa.string(), "uses": pa.int64(), "toxic": pa.int64()})
+    columns = [list(uses), list(uses.values()), [toxic[term] for term in uses]]
     return pa.record_batch(columns, schema)
 
 
 def _vote(merits: dict[str, tuple], batch: pa.RecordBatch) -> pa.RecordBatch:
     elected = set()
     for words in _word_lists(batch):
-        best = (max(merits.get(term, ()) for term in _terms_of(word)) for word in words)
-        elected.update(merit[-1] for merit in nlargest(_VOTES, best) if merit)
+        found = {max(merits.get(term, ()) for term in _terms_of(word)) for word in set(words)}
+        best = nlargest(_VOTES, found - {()})
+        elected.update(merit[-1] for merit in best if merit[0] >= _SHARE_OF_BEST * best[0][0])
     return pa.record_batch({"term": pa.array(list(elected), pa.string())})

@@ -187,7 +187,7 @@ class VersionedTable:
 
     def _labelled(self, rows: DataFrame, part: Column | None) -> DataFrame:
         number = F.coalesce(F.lit(part), F.lit(0))
-        return rows.withColumn(_LABEL, F.concat_ws("~", self.label, number))
+        return rows.withColumn(_LABEL, F.concat_ws("~", number, self.label))
 
     def _write(self, labelled: DataFrame, change: str) -> Folders:
         (self.root / "data" / change).write_rows(labelled, _LABEL)
@@ -196,7 +196,7 @@ class VersionedTable:
     def _folders_of(self, change: str) -> Folders:
         folders: Folders = {}
         for name in (self.root / "data" / change).names():
-            label = unquote(name.partition("=")[2]).rpartition("~")[0]
+            label = unquote(name.partition("=")[2]).partition("~")[2]
             folders.setdefault(label, []).append(f"data/{change}/{name}")
         return folders
 

@@ -2,6 +2,8 @@
 
 import json
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,10 @@ from pyspark.sql import functions as F
 from streamgauge.functions import json_values
 from streamgauge.operators.tracked_schema import RESCUED, RESCUED_TYPE, Path, TrackedSchema
 
+# Up to this many fields, each gets an expression of its own, for which Spark generates code. A
+# wider schema would take long to plan that way, and is converted in loops instead.
+MAX_UNROLLED_FIELDS = 64
+
 
 class _Group(NamedTuple):
     """The fields of one depth and type, whose values travel in two working columns of arrays."""
@@ -35,7 +41,7 @@ _WHOLE_RECORD = _Group(0, "struct")
 
 
 class RowConverter:
-    """Converts the `record` of parsed lines, group by group, so that wide schemas plan quickly."""
+    """Converts the `record` of parsed lines, group by group."""
 
     def __init__(self, schema: TrackedSchema):
         self.schema = schema
@@ -48,23 +54,28 @@ class RowConverter:
             for position, path in enumerate(paths)
         }
         self._field_groups = sorted(self._members.keys() - {_WHOLE_RECORD})
+        self._is_unrolled = len(schema.fields) <= MAX_UNROLLED_FIELDS
 
     def prepared(self, objects: DataFrame) -> DataFrame:
         """Add the working columns from which `columns` and `unknown_fields` are computed."""
         objects = objects.withColumn(_WHOLE_RECORD.typed, F.array("record"))
         for group in self._field_groups:
             objects = objects.withColumn(group.sent, self._sent_values(group))
-            objects = objects.withColumn(group.typed, F.transform(group.sent, group.convert))
+            objects = objects.withColumn(group.typed, self._typed_values(group))
         return objects
 
     def columns(self) -> list[Column]:
         """The table's columns. The last is the rescued column."""
-        misfits = [self._misfits(group) for group in self._field_groups if group.type != "string"]
-        found = F.concat(F.array().cast(RESCUED_TYPE), *misfits)
+        fallible = [group for group in self._field_groups if group.type != "string"]
+        nothing = F.array().cast(RESCUED_TYPE)
+        found = F.concat(nothing, *map(self._misfits, fallible))
         rescued = F.transform(
             F.filter(found, lambda misfit: misfit["value"].isNotNull()),
             lambda misfit: _located(misfit["path"], json_values.json_text(misfit["value"])),
         )
+        if self._is_unrolled:
+            has_misfit = reduce(or_, map(self._has_misfit, fallible), F.lit(False))
+            rescued = F.when(has_misfit, rescued).otherwise(nothing)
         return [*self._columns_below(()), rescued.alias(RESCUED)]
 
     def unknown_fields(self) -> Column:
@@ -78,11 +89,24 @@ class RowConverter:
             {"parent": self._positions[path[:-1]], "key": json_values.key_of(path[-1])}
             for path in self._members[group]
         ]
+        if self._is_unrolled:
+            return F.array(*(parents[place["parent"]][place["key"]] for place in places))
         return F.transform(
             _constant(places, "struct<parent: int, key: string>"),
             lambda place: parents[place["parent"]][place["key"]],
         )
 
+    def _typed_values(self, group: _Group) -> Column:
+        if not self._is_unrolled:
+            return F.transform(group.sent, group.convert)
+        sent = F.col(group.sent)
+        return F.array(*(group.convert(sent[at]) for at in range(len(self._members[group]))))
+
+    def _has_misfit(self, group: _Group) -> Column:
+        places = range(len(self._members[group]))
+        lost = (f"isnotnull({group.sent}[{at}]) and isnull({group.typed}[{at}])" for at in places)
+        return F.expr(" or ".join(lost))
+
     def _misfits(self, group: _Group) -> Column:
         paths = _constant([".".join(path) for path in self._members[group]], "string")
 

@@ -18,7 +18,8 @@ def load_counter_dumps(files: DataFrame, table: Location, quarantine: Location)
 
     Unreadable files go to the quarantine, whole and with their path.
     """
-    dumps = counters.parsed_dumps(files)
+    unreadable_body = F.when(F.isnull("records"), F.col("body"))
+    dumps = materialize(counters.parsed_dumps(files).withColumn("body", unreadable_body))
     append_table(dumps.where("records is null").select("file_id", "file_path", "body"), quarantine)
     rows = counters.dump_rows(dumps).withColumn("event_date", utc_date("event_time"))
     return append_table(rows, table, "event_date")

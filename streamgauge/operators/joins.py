@@ -44,16 +44,18 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    costly: bool = False,
 ) -> DataFrame:
     """Join each fact to the dimension's row for its key.
 
     A small dimension is broadcast. With a large one, a pass over the facts finds the hot keys,
     null among them, and only their dimension rows are repeated for each salt. A fact's salt comes
     from its `spread_by` columns and its partition, which sets even exact copies apart, and is the
-    same when a lost task is run again.
+    same when a lost task is run again. Facts that are `costly` to compute are stored for that pass.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
+    facts = materialize(facts) if costly else facts
     hot_salts = max(MIN_SALTS, facts.sparkSession.sparkContext.defaultParallelism)
     salts = F.when(may_be_frequent(facts, on, HOT_SHARE), hot_salts).otherwise(1)
     salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts).cast("int")

@@ -235,7 +235,7 @@ def stalled(
         .where(clock.seconds_between("last_seen_at", "now") > quiet_after_seconds)
     )
     latest_starts = run_starts.groupBy("query_id").agg(F.max("ts").alias("latest_start"))
-    return lookup(quiet, latest_starts, ["query_id"], spread_by=["run_id"]).select(
+    return lookup(quiet, latest_starts, ["query_id"], spread_by=["run_id"], costly=True).select(
         "run_id",
         "query_id",
         "query_name",

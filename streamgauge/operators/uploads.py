@@ -76,7 +76,7 @@ def drift_report(uploads: DataFrame, rules: DataFrame) -> DataFrame:
     key = ["stream_name", "name"]
     declared = rules.selectExpr("stream_name", "column_name as name", "column_type")
     sent = (
-        lookup(_sent_fields(uploads), declared, key, spread_by=["upload_id"])
+        lookup(_sent_fields(uploads), declared, key, spread_by=["upload_id"], costly=True)
         .withColumns(_value_by_type())
         .groupBy(*key)
         .agg(
@@ -171,6 +171,7 @@ def reconciled_audits(uploads: DataFrame, progress: DataFrame) -> DataFrame:
         recorded,
         ["query_id", "reported_at"],
         spread_by=["upload_id", "row_no"],
+        costly=True,
     ).select(
         *claims.columns,
         "batch.run_id",

@@ -30,6 +30,9 @@ _STRICT = {
 _NEXT_NUMBER = rf'\G((?:[^"\d-]+|"(?:[^"\\]+|\\.)*+")*+)({conversions.JSON_NUMBER})(?=\s*[,\]}}])'
 _QUOTED_NUMBER = r'(?<=[:,\[])"(-?\d[\d.eE+-]*)"'
 
+# Strings, short whole numbers and fractions, as they stand between quotes, and one value of each.
+_STAND_INS = {rf'{_MARK}(?:[^"\\]+|\\.)++': f"{_MARK}x", r"-?\d{1,18}": "0", r"-?\d+\.\d+": "0.5"}
+
 
 def parse_object(document: Column | str, names: Iterable[str] | None = None) -> Column:
     """The object that the text holds, or null unless it is exactly one JSON object.
@@ -145,6 +148,21 @@ def kind(value: Column) -> Column:
     )
 
 
+def exemplar(value: Column) -> Column:
+    """One of few values that has the same fields, kinds and kinds of numbers as this one."""
+    blanked = value
+    for scalar, stand_in in _STAND_INS.items():
+        blanked = F.regexp_replace(blanked, f':"{scalar}"', f':"{stand_in}"')
+    return (
+        F.when(is_string(value) & is_filled(value), f"{_MARK}x")
+        .when(bare_bigint(value).isNotNull(), "0")
+        .when(_is_number(value), "0.5")
+        .when(is_object(value), blanked)
+        .when(value.startswith("["), "[]")
+        .otherwise(value)
+    )
+
+
 def bare_bigint(value: Column) -> Column:
     """The value if it is an unquoted whole number within 64 bits, else null."""
     return F.when(_is_number(value) & ~value.contains("."), value.try_cast("bigint"))

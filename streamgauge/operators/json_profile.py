@@ -31,18 +31,24 @@ def common_type(types: Column) -> Column:
 def path_types(lines: DataFrame) -> DataFrame:
     """Each `path` in the lines with its set of `types`, `lines_present` and `lines_null`.
 
-    Nulls and empty strings fit any column, so they bear no type.
+    Nulls and empty strings fit any column, so they bear no type. Values of one shape are counted
+    first, so that each shape of a nested object is opened only once.
     """
-    value = F.col("value")
+    value, lines_with_it = F.col("value"), F.col("count")
+    shapes = (
+        object_lines(lines)
+        .select(F.explode(json_values.unique_fields(F.col("record"))))
+        .groupBy("key", json_values.exemplar(value).alias("value"))
+        .count()
+        .select(F.create_map("key", "value").alias("record"), "count")
+    )
     return (
-        deep_field_rows(object_lines(lines))
-        .groupBy("key", F.when(json_values.is_filled(value), value_type(value)).alias("type"))
-        .agg(F.count("*").alias("present"), F.count_if(value.isNull()).alias("nulls"))
+        deep_field_rows(shapes, "count")
         .groupBy(json_values.key_path(F.col("key")).alias("path"))
         .agg(
-            F.collect_set("type").alias("types"),
-            F.sum("present").alias("lines_present"),
-            F.sum("nulls").alias("lines_null"),
+            F.collect_set(F.when(json_values.is_filled(value), value_type(value))).alias("types"),
+            F.sum(lines_with_it).alias("lines_present"),
+            F.sum(F.when(value.isNull(), lines_with_it).otherwise(0)).alias("lines_null"),
         )
     )
 

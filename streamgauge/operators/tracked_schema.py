@@ -18,7 +18,7 @@ from streamgauge.storage.history import History
 RESCUED = "_rescued"
 RESCUED_TYPE = T.ArrayType(T.StructType().add("path", "string").add("value", "string"))
 
-# A sender that uses ids as field names would grow the schema, which the driver holds, without end.
+# A sender that uses ids as field names would grow the schema, which is held in memory, for ever.
 MAX_FIELDS = 50_000
 
 Path = tuple[str, ...]

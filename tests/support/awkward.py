@@ -312,7 +312,7 @@ def _telling_records(chance):
         | {"record_id": record_id}
         | {"message": json.dumps({"custom_dimensions": chance.fields(metrics)})}
         | chance.fields(dict.fromkeys(["message", "exception_type", "stack"], phrases), 0.6)
-        for record_id, record in enumerate(_log_records(chance)[:120], start=1_000)
+        for record_id, record in enumerate(_log_records(chance)[:120], start=800)
     ]
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from streamgauge.llm.arrays import bounds_of, ranges, window_hashes
 from streamgauge.llm.cgk import Walks, WindowTable, closest_stretch
 from streamgauge.llm.steps import store
-from streamgauge.llm.tasks import map_texts, ship_library
+from streamgauge.llm.tasks import map_texts, spread_few_files
 from streamgauge.llm.words import Words
-from streamgauge.storage.sizing import spread_if_small
 
 # Items whose lengths differ by less than this factor are looked for in windows of one width.
 _WIDTH_RATIO = 1.3
@@ -51,8 +50,7 @@ def benchmark_matches(
     if not (0 <= edit_share <= 0.3 and 0 < recall < 1 and min_words >= 2):
         raise ValueError("expected edit_share from 0 to 0.3, recall below 1 and min_words from 2")
     spark = docs.sparkSession
-    ship_library(spark)
-    docs = spread_if_small(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+    docs = spread_few_files(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     weight = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     blocks = ceil(weight / block_bytes)

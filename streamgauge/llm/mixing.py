@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from streamgauge.llm.draws import permuted, split_quotas
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.llm.tasks import Batches, map_partitions, map_texts, task_count
+from streamgauge.llm.tasks import Batches, map_partitions, map_texts, spread_few_files, task_count
 from streamgauge.llm.words import WORD_PATTERN, Words
 from streamgauge.sources.tables import local_table
-from streamgauge.storage.sizing import spread_if_small
 
-# Sources are weighed on the driver and broadcast. More than this many are refused.
+# Sources are weighed in memory and then broadcast. More than this many are refused.
 MAX_SOURCES = 100_000
 
 Source = str | None
@@ -83,7 +82,7 @@ def mix_sources(
     out, and a repeated id counts once.
     """
     spark = docs.sparkSession
-    rows = spread_if_small(one_row_per_key(docs, "doc_id", "source", "text"), "doc_id")
+    rows = spread_few_files(one_row_per_key(docs, "doc_id", "source", "text"), "doc_id")
     sized = store(map_texts(rows, _count_words, "doc_id bigint, source string, size bigint")).rows
     sizes = _source_sizes(sized)
     weights = weights(list(sizes)) if callable(weights) else weights

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from streamgauge.llm.arrays import ranges
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.llm.tasks import Batches, map_partitions, ship_library
+from streamgauge.llm.tasks import Batches, map_partitions, prepare_session
 
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 1024
@@ -45,7 +45,7 @@ class PermutationIndex:
         cls, vectors: DataFrame, max_pivots: int = 1024, nearest_pivots: int = 96
     ) -> "PermutationIndex":
         """Index all of `usable_vectors(vectors)`. The pivots are a sample of them, by id hash."""
-        ship_library(vectors.sparkSession)
+        prepare_session(vectors.sparkSession)
         vectors = usable_vectors(vectors)
         shard_count = max(1, ceil(vectors.count() / SHARD_VECTORS))
         sample = vectors.orderBy(F.xxhash64("vec_id", F.lit("pivot"))).limit(max_pivots).toArrow()

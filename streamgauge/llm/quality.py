@@ -17,8 +17,7 @@ from streamgauge.llm.fitting import fit_logistic, sigmoid
 from streamgauge.llm.line_features import OWN_FEATURES, Lines
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import labelled_sample
-from streamgauge.llm.tasks import map_texts
-from streamgauge.storage.sizing import spread_if_small
+from streamgauge.llm.tasks import map_texts, spread_few_files
 
 # What is believed before any label is seen: a line is good unless it has much of these.
 _PRIOR_LOG_ODDS = 5.0
@@ -60,7 +59,7 @@ class QualityModel:
         `line_scores` has the probability of being good for each line that has words. A text that
         is null or has no words scores 0. Rows are scored one by one, whatever their ids.
         """
-        rows = spread_if_small(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+        rows = spread_few_files(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
         schema = "doc_id bigint, score double, good_share double, line_scores array<double>"
         return map_texts(rows, self._score_batch, schema)
 

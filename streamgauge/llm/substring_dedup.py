@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from streamgauge.llm.arrays import list_column, runs, window_hashes, window_minima
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.llm.tasks import Batches, map_partitions, map_texts, task_count, text_batches
+from streamgauge.llm.tasks import (
+    Batches,
+    map_partitions,
+    map_texts,
+    spread_few_files,
+    task_count,
+    text_batches,
+)
 from streamgauge.llm.words import Words
-from streamgauge.storage.sizing import spread_if_small
 
 MINIMISER_WORDS = 4
 
@@ -59,7 +65,7 @@ def remove_repeated_passages(
     if window_words < 2:
         raise ValueError("a window needs two words at least")
     spark = docs.sparkSession
-    docs = spread_if_small(one_row_per_key(docs, "doc_id", "text"), "doc_id")
+    docs = spread_few_files(one_row_per_key(docs, "doc_id", "text"), "doc_id")
     buckets, crowded = _plan_buckets(docs, window_words, crowded_words)
     send = partial(_send_windows, window_words, buckets, spark.sparkContext.broadcast(crowded))
     spans = (

@@ -12,17 +12,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 import streamgauge
+from streamgauge.storage.sizing import spread_if_small
 from streamgauge.storage.workspace import new_folder
 
 # Work on a batch of texts needs some thirty times its size in arrays.
 TEXT_BYTES_PER_BATCH = 3 * 2**20
 
+# Spark's own batches of up to 64 MB would be held outside the heap, and again by the worker.
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, also on executors that don't have this library installed."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -48,8 +52,21 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a small table of too few files to keep the cores busy. Any other stays put."""
+    has_few_files = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return spread_if_small(rows, key) if has_few_files else rows
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library to the executors, and bound Arrow batches unless the owner has done so."""
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, 2 * TEXT_BYTES_PER_BATCH)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Put the library's code on the executors' import path, by way of the shared folder."""
     package = Path(streamgauge.__file__).parent
     if not package.is_dir():

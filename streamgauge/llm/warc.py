@@ -18,11 +18,10 @@ from pyspark.sql.types import StructType
 from streamgauge.llm.shared_files import create_file, open_file
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.llm.tasks import Batches, map_partitions, task_count
+from streamgauge.llm.tasks import Batches, map_partitions, spread_few_files, task_count
 from streamgauge.llm.warc_records import Archive, Record, encode_record, payload_digest
 from streamgauge.operators.joins import lookup
 from streamgauge.storage.files import Location
-from streamgauge.storage.sizing import spread_if_small
 
 RECORD_SCHEMA = """
     path string, offset bigint, record_type string, record_id string, url string,
@@ -54,7 +53,7 @@ def write_warc(
     pages = one_row_per_key(pages, "page_id", "url", "payload")
     pages = pages.withColumn("payload", F.coalesce("payload", F.lit(b"")))
     revisits = store(_revisits(pages.where(F.length("payload") >= min_revisit_bytes)))
-    rows = spread_if_small(pages, "page_id").join(revisits.join_side(), "page_id", "left")
+    rows = spread_few_files(pages, "page_id").join(revisits.join_side(), "page_id", "left")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_archive, folder.uri, date)
     return store(map_partitions(rows, write, "path string, records bigint, bytes bigint")).rows

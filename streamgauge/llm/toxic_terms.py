@@ -28,6 +28,9 @@ MAX_USES = 4
 # Of the uses of a learned term, at least this share is in toxic documents.
 MIN_PRECISION = 0.6
 
+# Terms are picked for looking good, so their precision allows for so many harmless uses more.
+_UNSEEN_USES = 2
+
 # The number of candidates that are sent to the tasks for the vote.
 MAX_CANDIDATES = 20_000
 
@@ -38,7 +41,7 @@ _VOTES, _SHARE_OF_BEST = 3, 0.2
 def learned_terms(sample: DataFrame) -> dict[str, float]:
     """Words and stems that mark the toxic documents of the sample, each with its precision.
 
-    A candidate's likelihood ratio must be more than chance gives among so many. By chance, too,
+    A candidate's likelihood ratio must exceed the number of documents. Even so, by chance
     some words occur in toxic documents only, above all in copied ones. So a candidate stays only
     if some toxic document has hardly a better one.
     """
@@ -52,22 +55,29 @@ def learned_terms(sample: DataFrame) -> dict[str, float]:
         map_texts(sample, _count_terms, "term string, uses bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
-        .select("term", F.expr("toxic / uses as precision"), F.expr(evidence).alias("evidence"))
-        .where(F.col("precision") >= max(MIN_PRECISION, base))
+        .where(F.expr("toxic / uses") >= max(MIN_PRECISION, base))
+        .selectExpr("term", f"toxic / (uses + {_UNSEEN_USES})", f"{evidence} as evidence")
         .where(F.col("evidence") >= log(rows))
         .orderBy(F.desc("evidence"), "term")
         .take(MAX_CANDIDATES)
     )
-    # On equal evidence a whole word beats a stem, and a long stem a short one.
-    merits = {
-        term: (evidence, not term.endswith(STEM_MARK), len(term), term)
-        for term, _, evidence in candidates
-    }
+    merits = _merits({row.term: row.evidence for row in candidates})
     votes = map_texts(sample.where("label = 1"), partial(_vote, merits), "term string")
     elected = {row.term for row in votes.distinct().collect()}
     return {term: precision for term, precision, _ in candidates if term in elected}
 
 
+def _merits(evidence: dict[str, float]) -> dict[str, tuple]:
+    """What candidates are ranked by, without the stems that only dilute a better, longer term."""
+    diluted = {
+        stem
+        for term in evidence
+        for stem in _terms_of(term.removesuffix(STEM_MARK))[1:]
+        if evidence.get(stem, 0) <= evidence[term]
+    }
+    return {term: (evidence[term], term) for term in evidence.keys() - diluted}
+
+
 def _terms_of(word: str) -> list[str]:
     return [word, *(word[:size] + STEM_MARK for size in STEM_LENGTHS if size < len(word))]
 

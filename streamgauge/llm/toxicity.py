@@ -17,10 +17,9 @@ from streamgauge.llm.fitting import fit_logistic, sigmoid
 from streamgauge.llm.lexicon import LexiconAutomaton
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import labelled_sample
-from streamgauge.llm.tasks import map_texts
+from streamgauge.llm.tasks import map_texts, spread_few_files
 from streamgauge.llm.toxic_terms import INSULTS, learned_terms
 from streamgauge.llm.words import Words
-from streamgauge.storage.sizing import spread_if_small
 
 # A term's context is this many words on either side; quotation marks may be twice as far away.
 CONTEXT_WORDS = 5
@@ -40,7 +39,7 @@ MAX_HARMLESS_WORDS = 50_000
 _PRIOR_COEFFICIENTS = (-4.0, 6.0, 0.0)
 
 _SCORE_SCHEMA = """
-    doc_id bigint, score double, abuse double, n_words bigint,
+    doc_id bigint, score double, abuse double, doubt double, n_words bigint,
     hits array<struct<word_no: long, word: string, term: string, edits: long, context: double>>"""
 
 
@@ -74,7 +73,7 @@ class ToxicityModel:
         only once, the more must still be unseen, and the less that term's misspellings count.
         """
         sample = store(labelled_sample(docs, labels, "toxic", max_rows).repartition("doc_id")).rows
-        precisions = dict.fromkeys(known_terms, 1.0) | learned_terms(sample)
+        precisions = learned_terms(sample) | dict.fromkeys(known_terms, 1.0)
         near_misses = (
             cls(tuple(map(Term, precisions)))
             .score(sample.where("label = 0"))
@@ -89,18 +88,19 @@ class ToxicityModel:
         terms = (Term(t, p**2, p**2 / (1 + seen_once[t])) for t, p in precisions.items())
         model = cls(tuple(terms), frozenset(miss.word for miss in near_misses))
         scored = model.score(sample).join(sample.select("doc_id", "label"), "doc_id")
-        table = scored.select("doc_id", "abuse", "n_words", "label").toArrow().sort_by("doc_id")
-        _, abuse, n_words, verdicts = (column.to_numpy() for column in table.columns)
-        fitted = fit_logistic(_features(abuse, n_words), verdicts, np.array(_PRIOR_COEFFICIENTS))
+        table = scored.select("doc_id", "abuse", "doubt", "n_words", "label").toArrow()
+        _, *figures, verdicts = (column.to_numpy() for column in table.sort_by("doc_id").columns)
+        fitted = fit_logistic(_features(*figures), verdicts, np.array(_PRIOR_COEFFICIENTS))
         return replace(model, coefficients=tuple(fitted))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row its `doc_id`, a `score` from 0 to 1, and the `hits` that explain it.
 
-        `abuse` adds up each hit's weight times its `context` factor. A text that is null or empty
-        has no hits and a low score. Rows are scored one by one, whatever their ids.
+        `abuse` adds up each hit's weight times its `context` factor, and `doubt` is how far those
+        weights fall short of 1 on average. A text that is null or empty has no hits and a low
+        score. Rows are scored one by one, whatever their ids.
         """
-        rows = spread_if_small(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
+        rows = spread_few_files(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
         return map_texts(rows, self._score_batch, _SCORE_SCHEMA)
 
     def _score_batch(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,6 +115,8 @@ class ToxicityModel:
         contexts = _context_factors(words, coded, places)
         weights = np.array([term[1:] for term in self.terms]).reshape(-1, 2)[terms, np.sign(edits)]
         abuse = np.bincount(owners, weights * contexts, len(batch)).astype(float)
+        shortfall = np.bincount(owners, (1 - weights) * weights * contexts, len(batch))
+        doubt = np.clip(shortfall / np.maximum(abuse, 1e-9), 0, 1)
         hits = {
             "word_no": places - words.bounds[owners],
             "word": coded.dictionary.take(codes[places]),
@@ -125,8 +127,9 @@ class ToxicityModel:
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "score": sigmoid(_features(abuse, words.counts) @ self.coefficients),
+                "score": sigmoid(_features(abuse, doubt, words.counts) @ self.coefficients),
                 "abuse": abuse,
+                "doubt": doubt,
                 "n_words": words.counts,
                 "hits": list_column(
                     pa.record_batch(hits).to_struct_array(), np.searchsorted(places, words.bounds)
@@ -141,10 +144,11 @@ def _automaton(terms: tuple[str, ...]) -> LexiconAutomaton:
     return LexiconAutomaton(terms)
 
 
-def _features(abuse: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Length may only discount hits, which a long text collects by chance."""
+def _features(abuse: np.ndarray, doubt: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Length bears only on doubtful hits, which a long text collects by chance."""
     amount = np.log1p(abuse)
-    return np.column_stack((np.ones(len(abuse)), amount, np.tanh(amount) * np.log1p(n_words / 100)))
+    exposure = np.tanh(amount) * np.sqrt(doubt) * np.log1p(n_words / 100)
+    return np.column_stack((np.ones(len(abuse)), amount, exposure))
 
 
 def _context_factors(words: Words, coded: pa.DictionaryArray, places: np.ndarray) -> np.ndarray:

@@ -10,9 +10,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.llm.steps import Stored
+from streamgauge.operators.joins import lookup
+
 # A task meets at most about this many members of a list on either side of one join key.
 TILE_MEMBERS = 512
 
+# So few pairs are no burden for one task, even if one set is part of them all.
+UNSALTED_PAIRS = 50_000
+
 
 def exact_fraction(threshold: float) -> Fraction:
     """A Jaccard threshold as the decimal fraction that it is written as, so that ties count."""
@@ -47,3 +53,16 @@ def in_partner_tiles(members: DataFrame) -> DataFrame:
     lowest = F.when(F.col("open"), -F.col("settled_tiles")).otherwise(0)
     tiles = F.when(lowest < F.col("open_tiles"), F.sequence(lowest, F.col("open_tiles") - 1))
     return members.withColumn("tile", F.explode(tiles)).drop("open_tiles", "settled_tiles")
+
+
+def with_both_sets(pairs: Stored, sets: DataFrame, x: list[str], y: list[str]) -> DataFrame:
+    """The pairs, whose sides have the columns `x` and `y`, with an `x_set` and a `y_set` each.
+
+    `sets` has the columns that name a set, and then the set.
+    """
+    paired = pairs.rows
+    for own, other, name in ((y, x, "y_set"), (x, y, "x_set")):
+        side = sets.toDF(*own, name)
+        is_light = pairs.size <= UNSALTED_PAIRS
+        paired = paired.join(side, own) if is_light else lookup(paired, side, own, other, "inner")
+    return paired

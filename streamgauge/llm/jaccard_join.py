@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.llm.candidate_lists import (
@@ -23,18 +23,21 @@ from streamgauge.llm.candidate_lists import (
     in_partner_tiles,
     reaches,
     tiles_for,
+    with_both_sets,
 )
+from streamgauge.llm.forest import connected_nodes
 from streamgauge.llm.shingles import BITMAP_COLUMNS, SHARED_SHINGLES, set_profiles, whole_sets
-from streamgauge.llm.steps import Stored, store
+from streamgauge.llm.steps import Stored, broadcast_if_few, store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.llm.tasks import Batches, map_partitions
-from streamgauge.operators.graphs import components
-from streamgauge.operators.joins import lookup
-from streamgauge.storage.sizing import spread_if_small
+from streamgauge.llm.tasks import Batches, map_partitions, spread_few_files
 
 # A list is crowded if it would make more than this many pairs for each of its members.
 CROWDED_PAIRS = 128
 
+# Rare shingles are mostly shared by copying, and so together. The list of a pair is taken to
+# keep this share of the other sets in the list of one.
+_PAIR_LIST_SHARE = 0.25
+
 
 def similarity_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
@@ -50,8 +53,8 @@ def similarity_groups(
     repeated id counts once.
     """
     share = exact_fraction(threshold)
-    docs = spread_if_small(one_row_per_key(docs, "doc_id", "text"), "doc_id")
-    profiles = store(set_profiles(docs, shingle_words, share)).rows
+    docs = one_row_per_key(docs, "doc_id", "text")
+    profiles = store(set_profiles(spread_few_files(docs, "doc_id"), shingle_words, share)).rows
     copies = store(_later_copies(profiles))
     sets = profiles.where("size > 0").join(copies.join_side(), "doc_id", "anti")
     boundary = cheapest_boundary(sets, share) if boundary is None else boundary
@@ -61,7 +64,7 @@ def similarity_groups(
         profiles.join(copies.join_side(), "doc_id", "left")
         .withColumn("node", F.coalesce("original", "doc_id"))
         .select("doc_id", "size", "node")
-        .transform(lookup, groups, ["node"], ["doc_id"])
+        .transform(groups.looked_up_by, "node", "doc_id", "left")
         .select(
             "doc_id",
             F.col("size").cast("bigint").alias("n_shingles"),
@@ -73,11 +76,12 @@ def similarity_groups(
 
 def cheapest_boundary(sets: DataFrame, share: Fraction) -> int:
     """The size from which scanning lists pays, by the costs of eight size classes per doubling."""
+    thinned_lists = f"size(prefix) + {_PAIR_LIST_SHARE}D * (list_lengths - size(prefix))"
     classes = (
         sets.groupBy(F.floor(8 * F.log2("size")))
         .agg(
             F.max("size").alias("size"),
-            F.sum(F.expr("size(prefix) / 2 * (size(prefix) - 1)")).alias("subsets"),
+            F.sum(F.expr(f"(size(prefix) - 1) / 2 * ({thinned_lists})")).alias("subsets"),
             F.sum("list_lengths").alias("scans"),
         )
         .collect()
@@ -95,8 +99,10 @@ def cheapest_boundary(sets: DataFrame, share: Fraction) -> int:
 def _later_copies(profiles: DataFrame) -> DataFrame:
     """Each document whose set an earlier one has too, with the first of these as `original`."""
     marked = profiles.where("size > 0").select("doc_id", "fingerprint")
-    shared = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = lookup(marked, store(shared.where("n > 1")).rows, ["fingerprint"], ["doc_id"], "inner")
+    shared = marked.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
+    copies = store(shared.where("n > 1")).looked_up_by(marked, "fingerprint", "doc_id")
     return copies.where("doc_id != original").select("doc_id", "original")
 
 
@@ -154,7 +160,7 @@ class _Join:
         self._docs, self._shingle_words, self._share = docs, shingle_words, share
         self._groups = Stored(docs.selectExpr("doc_id as node", "doc_id as component").limit(0), 0)
 
-    def connect(self, postings: DataFrame) -> DataFrame:
+    def connect(self, postings: DataFrame) -> Stored:
         """Each linked `node` with its `component`, unless it is the lowest node of that.
 
         Crowded lists are tried against anchors for as long as that halves the pairs they'd make.
@@ -170,7 +176,7 @@ class _Join:
             self._link(self._anchor_pairs(members, attempt))
             crowded, pairs_before = members.select(postings.columns), pairs
         self._link(self._remaining_pairs(self._flagged(postings)))
-        return self._groups.rows
+        return self._groups
 
     def _flagged(self, postings: DataFrame) -> DataFrame:
         """Add each set's `component`, and call it `open` unless that is the largest in the list."""
@@ -192,20 +198,17 @@ class _Join:
     def _anchor_pairs(self, members: DataFrame, attempt: int) -> DataFrame:
         """Pair all members with two open ones: one by lot, and one with few rarer shingles."""
         lot = F.xxhash64("doc_id", F.lit(attempt))
-        by_lot = Window.partitionBy("key").orderBy(lot)
-        by_place = Window.partitionBy("key").orderBy(F.expr("size - reach"), lot)
-        first, second = (
-            members.where("open").withColumn("no", F.row_number().over(order)).where("no = 1")
-            for order in (by_lot, by_place)
-        )
-        anchors = store(first.union(second)).join_side()
+        member = F.struct("doc_id", "component", "size", *BITMAP_COLUMNS)
+        chosen = (F.min_by(member, order) for order in (lot, F.struct(F.expr("size - reach"), lot)))
+        picks = members.where("open").groupBy("key").agg(F.array(*chosen).alias("picks"))
+        anchors = store(picks.select("key", F.inline("picks"))).join_side()
         meetings = members.alias("x").join(anchors.alias("y"), "key").where(self._may_link())
-        return meetings.select(F.col("x.doc_id").alias("x"), F.col("y.doc_id").alias("y")).distinct()
+        return meetings.selectExpr("x.doc_id as x", "y.doc_id as y").distinct()
 
     def _remaining_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs across components that share enough of their prefixes; `y` is the smaller."""
         members = members.withColumns(
-            {"open_tiles": tiles_for(F.col("n_open")), "settled_tiles": tiles_for(F.col("n_settled"))}
+            {f"{kind}_tiles": tiles_for(F.col(f"n_{kind}")) for kind in ("open", "settled")}
         )
         x = in_partner_tiles(members)
         y = in_own_tile(members.where(_is_indexed(self._share)), F.hash("doc_id"))
@@ -231,16 +234,16 @@ class _Join:
 
     def _link(self, pairs: DataFrame) -> None:
         """Compare the whole sets of the pairs, and merge the components of those that link."""
-        pairs, size = store(pairs)
-        if not size:
+        stored = store(pairs)
+        if not stored.size:
             return
-        wanted = store(pairs.selectExpr("explode(array(x, y)) as doc_id").distinct())
-        docs = self._docs.join(wanted.join_side(), "doc_id", "semi")
-        sets = store(whole_sets(docs, self._shingle_words)).rows
-        paired = lookup(pairs, sets.toDF("y", "y_set"), ["y"], ["x"], "inner")
-        paired = lookup(paired, sets.toDF("x", "x_set"), ["x"], ["y"], "inner")
+        wanted = stored.rows.selectExpr("explode(array(x, y)) as doc_id")
+        wanted = broadcast_if_few(wanted.distinct(), 2 * stored.size)
+        sets = store(whole_sets(self._docs.join(wanted, "doc_id", "semi"), self._shingle_words))
+        paired = with_both_sets(stored, sets.rows, ["x"], ["y"])
         links = map_partitions(paired, partial(_similar, self._share), "x bigint, y bigint")
-        self._groups = store(components(links.union(self._groups.rows).toDF("source", "target")))
+        known = self._groups
+        self._groups = store(connected_nodes(links.union(known.rows), stored.size + known.size))
 
 
 def _similar(share: Fraction, batches: Batches) -> Batches:

@@ -26,8 +26,10 @@ class Stored(NamedTuple):
         """The rows, marked for a broadcast if they are few. For rows of fixed width only."""
         return broadcast_if_few(self.rows, self.size)
 
-    def looked_up_by(self, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-        """The facts joined to these rows: by a broadcast if they are few, else with hot keys salted."""
+    def looked_up_by(
+        self, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """The facts joined to these rows: by broadcast if they are few, else salting hot keys."""
         if self.size <= MAX_BROADCAST_ROWS:
             return facts.join(self.join_side(), key, how)
         return lookup(facts, self.rows, [key], [spread_by], how)

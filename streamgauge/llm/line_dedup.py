@@ -11,7 +11,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.llm.candidate_lists import (
@@ -21,25 +21,29 @@ from streamgauge.llm.candidate_lists import (
     in_partner_tiles,
     reaches,
     tiles_for,
+    with_both_sets,
 )
 from streamgauge.llm.steps import Stored, broadcast_if_few, store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.operators.joins import lookup
-from streamgauge.storage.sizing import estimated_bytes, spread_if_small
+from streamgauge.llm.tasks import spread_few_files
+from streamgauge.session import default_settings
+from streamgauge.storage.sizing import estimated_bytes
 
-# Tokens are counted in at most this many cells, and every task gets eight bytes for each.
-MAX_CELLS = 2**22
+# Tokens are counted in at most two to this power of cells. Every task gets eight bytes for each.
+MAX_CELL_BITS = 22
 
 # From this many lines on, a family of look-alikes is settled before the join.
 FAMILY_LINES = 8
 
 # From this many tokens on, a line has a bitmap of 128 bits instead of 64.
-_WIDE_BITMAP_TOKENS = 56
+_WIDE_BITMAP_TOKENS = 72
 
-# Bitmaps say little about long lines. So these must share one more token per so many that they have.
+# Bitmaps say little about long lines, so these must share a token more per so many that they have.
 _TOKENS_PER_EXTRA_HIT = 96
 
 _LEVELS_PER_DOUBLING = 3
+_ANCHORS_PER_LIST = 4
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
@@ -57,14 +61,16 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     share = exact_fraction(threshold)
     docs = one_row_per_key(docs, "doc_id", "text")
-    cells = min(MAX_CELLS, 2 ** (estimated_bytes(docs) // 1024 + 1024).bit_length())
-    docs = spread_if_small(docs, "doc_id")
-    profiles = store(_profiles(docs, cells, share)).rows.where("size > 0")
+    cell_bits = min(MAX_CELL_BITS, (estimated_bytes(docs) // 1024 + 1024).bit_length())
+    docs = spread_few_files(docs, "doc_id")
+    profiles = store(_profiles(docs, cell_bits, share)).rows.where("size > 0")
     copies = store(_later_copies(profiles))
-    lines = profiles.drop("set_hash").join(copies.join_side(), _LINE, "anti")
-    settled = _verified(docs, _family_pairs(lines, share), share)
-    flagged = lines.join(settled.join_side().withColumn("open", F.lit(False)), _LINE, "left")
-    matched = _verified(docs, _candidate_pairs(flagged.fillna(True, "open"), share), share)
+    lines = profiles.drop("set_hash").join(copies.join_side(), "line_id", "anti")
+    frequent = store(_postings(lines).where(_is_indexed(share) & _may_be_crowded())).rows
+    look_alikes = _family_pairs(lines, share).union(_anchor_pairs(frequent, share))
+    settled = _verified(docs, look_alikes.distinct(), share)
+    candidates = _candidate_pairs(_flagged(lines, settled), _flagged(frequent, settled), share)
+    matched = _verified(docs, candidates, share)
     return _without_lines(docs, copies, settled, matched)
 
 
@@ -73,7 +79,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _split_at_space(text: Column) -> Column:
-    """The tokens of a text without line feeds, and empty strings. One fixed separator is fastest."""
+    """The tokens of a line, and some empty strings. Splitting at one fixed character is fastest."""
     has_other_space = reduce(or_, map(text.contains, "\t\v\f\r"))
     return F.split(F.when(has_other_space, F.regexp_replace(text, r"\s", " ")).otherwise(text), " ")
 
@@ -88,50 +94,59 @@ def _level(count: Column) -> Column:
     return F.least(F.floor(F.log2(count + 1) * _LEVELS_PER_DOUBLING), F.lit(127))
 
 
-def _frequency_levels(docs: DataFrame, cells: int) -> Column:
-    """An array that tells for each cell how often its tokens occur in the whole corpus."""
-    unbroken = F.replace("text", F.lit("\n"), F.lit(" "))
-    tokens = docs.select(unbroken.alias("text")).select(F.explode_outer(_split_at_space(F.col("text"))))
-    counts = tokens.groupBy(F.xxhash64("col").bitwiseAND(cells - 1).alias("id")).count()
-    levels = (
-        docs.sparkSession.range(cells)
+def _code_table(docs: DataFrame, cell_bits: int) -> Column:
+    """For each cell, what turns the hashes of its tokens into codes by an exclusive or.
+
+    A cell is the leading bits of a hash. A code has the hash's leading byte replaced by the level
+    of how often the cell's tokens occur in the whole corpus, so codes sort by rarity. Any order
+    gives the same result, so the count doesn't bother to split at tabs and other rare spaces.
+    """
+    spark = docs.sparkSession
+    tokens = docs.select(F.explode_outer(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
+    counts = tokens.groupBy(_cell(F.xxhash64("col"), cell_bits).alias("id")).count()
+    change = _level(F.coalesce("count", F.lit(0))).bitwiseXOR(F.shiftright("id", cell_bits - 8))
+    entries = F.sort_array(F.collect_list(F.col("id") * 256 + change))
+    table = (
+        spark.range(2**cell_bits)
         .join(counts, "id", "left")
-        .select((F.col("id") * 128 + _level(F.coalesce("count", F.lit(0)))).alias("entry"))
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56)).alias("table"))
     )
-    table = levels.select(F.transform("entries", lambda entry: F.shiftleft(entry % 128, 56)))
-    return store(table.toDF("levels")).rows.scalar()
+    with default_settings(spark, {_FAST_MAP_BITS: str(min(cell_bits + 1, 20))}):
+        return store(table).rows.scalar()
 
 
-def _profiles(docs: DataFrame, cells: int, share: Fraction) -> DataFrame:
-    """Each line's `size`, `prefix` of rarest tokens, parity bitmaps and a hash of its set.
+def _cell(token: Column, cell_bits: int) -> Column:
+    return F.shiftrightunsigned(token, 64 - cell_bits)
 
-    A token is coded as its frequency level followed by its hash, so that codes sort by rarity.
-    """
+
+def _profiles(docs: DataFrame, cell_bits: int, share: Fraction) -> DataFrame:
+    """Each line's `size`, `prefix` of rarest token codes, parity bitmaps and a hash of its set."""
 
     def code(token: Column) -> Column:
         # Only an array that can hold no null is sorted without boxing its numbers.
-        level = F.coalesce(F.get("levels", token.bitwiseAND(cells - 1).cast("int")), F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(token, 8))
+        change = F.coalesce(F.get("table", _cell(token, cell_bits).cast("int")), F.lit(0))
+        return token.bitwiseXOR(change)
 
-    needed = F.expr(f"(size * {share.numerator}L + {share.denominator - 1}) div {share.denominator}")
+    size = F.col("size")
+    needed = F.ceil(size.cast("bigint") * share.numerator / share.denominator).cast("int")
+    parities = "aggregate(tokens, 0L, (bits, token) -> bits ^ ({} << int(token & 63)))"
+    upper_bits = F.when(size >= _WIDE_BITMAP_TOKENS, F.expr(parities.format("(token >> 6 & 1)")))
+    # The tokens are used several times and so stay a column of their own. Were they folded into the
+    # argument of a lambda, Spark would interpret their expression and not generate code for it.
     return (
         _lines(docs)
-        .withColumn("levels", _frequency_levels(docs, cells))
-        .select(*_LINE, F.sort_array(F.transform(_token_set("line"), code)))
-        .toDF(*_LINE, "codes")
-        .withColumn("size", F.size("codes"))
+        .select(*_LINE, _token_set("line").alias("tokens"))
+        .withColumns({"size": F.size("tokens"), "table": _code_table(docs, cell_bits)})
+        .withColumn("codes", F.sort_array(F.transform("tokens", code)))
         .select(
             *_LINE,
             "size",
             F.xxhash64("codes").alias("set_hash"),
-            F.slice("codes", 1, (F.col("size") - needed + _hits(F.col("size"))).cast("int")).alias("prefix"),
-            F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ (1L << int(code & 63))) as bits"),
-            F.when(
-                F.col("size") >= _WIDE_BITMAP_TOKENS,
-                F.expr("aggregate(codes, 0L, (bits, c) -> bits ^ ((c >> 6 & 1) << int(c & 63)))"),
-            ).alias("upper_bits"),
+            F.slice("codes", 1, size - needed + _hits(size)).alias("prefix"),
+            F.expr(parities.format("1L")).alias("bits"),
+            upper_bits.alias("upper_bits"),
         )
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
@@ -141,9 +156,8 @@ def _hits(size: Column) -> Column:
 
 
 def _with_earliest(lines: DataFrame, group: Column, min_lines: int) -> DataFrame:
-    """The later lines of groups with so many lines as `x`, each with the group's earliest as `y`."""
-    line = F.struct(*_LINE, "size", "bits", "upper_bits")
-    members = lines.select(group.alias("group"), line.alias("x"))
+    """In groups of at least so many lines, each later one as `x` with the earliest as `y`."""
+    members = lines.select(group.alias("group"), _in_brief().alias("x"))
     large = members.groupBy("group").count().where(F.col("count") >= min_lines)
     grouped = members.join(store(large.select("group")).join_side(), "group", "semi")
     anchors = store(grouped.groupBy("group").agg(F.min("x").alias("y")))
@@ -151,9 +165,9 @@ def _with_earliest(lines: DataFrame, group: Column, min_lines: int) -> DataFrame
 
 
 def _later_copies(profiles: DataFrame) -> DataFrame:
-    """The lines whose token set an earlier line has too, by 128 bits of hash."""
+    """The lines whose token set an earlier line has too, by their hashes and bitmaps."""
     copies = _with_earliest(profiles, F.col("set_hash"), 2).where("x.bits = y.bits")
-    return copies.select("x.doc_id", "x.line_no")
+    return copies.select("x.doc_id", "x.line_no", "x.line_id")
 
 
 def _family_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
@@ -163,24 +177,62 @@ def _family_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
     return pairs.where(_bitmaps_allow(x, y, share)).select(_later_first(x, y))
 
 
-def _candidate_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
+def _anchor_pairs(frequent: DataFrame, share: Fraction) -> DataFrame:
+    """Pair the members of lists that may be crowded with the earliest few of their list."""
+    members = frequent.select("code", _in_brief().alias("x"))
+    place = F.row_number().over(Window.partitionBy("code").orderBy("x.doc_id", "x.line_no"))
+    crowded = frequent.groupBy("code").count().where(F.col("count") > TILE_MEMBERS)
+    anchors = (
+        members.join(crowded, "code", "semi")
+        .withColumn("place", place)
+        .where(F.col("place") <= _ANCHORS_PER_LIST)
+        .selectExpr("code", "x as y")
+    )
+    x, y, pairs = F.col("x"), F.col("y"), members.join(store(anchors).join_side(), "code")
+    return pairs.where((x > y) & _bitmaps_allow(x, y, share)).select(_later_first(x, y))
+
+
+def _in_brief() -> Column:
+    return F.struct(*_LINE, "line_id", "size", "bits", "upper_bits")
+
+
+def _flagged(lines: DataFrame, settled: Stored) -> DataFrame:
+    """Add whether each line is still `open`, that is, not yet known to go."""
+    known = settled.join_side().withColumn("open", F.lit(False))
+    return lines.join(known, _LINE, "left").fillna(True, "open")
+
+
+def _postings(lines: DataFrame) -> DataFrame:
+    """A row per `code` of a prefix. If it's among the first shared, overlap is `reach` at most."""
+    postings = lines.select("*", F.posexplode("prefix").alias("place", "code"))
+    reach = F.col("size") - F.col("place") + _hits(F.col("size")) - 1
+    return postings.withColumn("reach", reach).drop("prefix", "place")
+
+
+def _is_indexed(share: Fraction) -> Column:
+    return reaches(share, F.col("reach"), 2 * F.col("size"))
+
+
+def _may_be_crowded() -> Column:
+    """No list is longer than its token is frequent."""
+    return F.shiftright("code", 56) >= _level(F.lit(TILE_MEMBERS))
+
+
+def _candidate_pairs(lines: DataFrame, frequent: DataFrame, share: Fraction) -> DataFrame:
     """All pairs that may be similar and whose later line is still open.
 
     Line `x` probes with its whole prefix. Line `y`, which is no longer, is indexed by less.
     """
-    size = F.col("size")
-    postings = lines.select("*", F.posexplode("prefix").alias("place", "code"))
-    postings = postings.withColumn("reach", size - F.col("place") + _hits(size) - 1)
-    is_indexed = reaches(share, F.col("reach"), 2 * size)
-    postings = _with_tile_counts(postings, is_indexed)
+    postings = _with_tile_counts(_postings(lines), frequent)
     probes, x = _packed(in_partner_tiles(postings), "x")
-    index, y = _packed(in_own_tile(postings.where(is_indexed), F.hash(*_LINE)), "y")
+    index, y = _packed(in_own_tile(postings.where(_is_indexed(share)), F.hash(*_LINE)), "y")
     y_is_earlier = _position(y) < _position(x)
     may_match = (
-        reaches(share, F.least(x["reach"], y["reach"]), x["size"] + y["size"])
+        (y["size"] <= x["size"])
+        & reaches(share, F.least(x["reach"], y["reach"]), x["size"] + y["size"])
         & _bitmaps_allow(x, y, share)
         & reaches(share, y["size"], x["size"] + y["size"])
-        & F.when(y["size"] == x["size"], y_is_earlier).otherwise(y["size"] < x["size"])
+        & ((y["size"] < x["size"]) | y_is_earlier)
         & F.when(y_is_earlier, x["undecided"]).otherwise(y["undecided"])
     )
     return (
@@ -215,12 +267,10 @@ def _packed(postings: DataFrame, side: str) -> tuple[DataFrame, Column]:
     return packed.alias(side), F.struct(*map(F.expr, unpacked))
 
 
-def _with_tile_counts(postings: DataFrame, is_indexed: Column) -> DataFrame:
+def _with_tile_counts(postings: DataFrame, frequent: DataFrame) -> DataFrame:
     """Cut long lists into tiles. A short list is one tile, in which all members count as open."""
-    may_be_long = F.shiftright("code", 56) >= _level(F.lit(TILE_MEMBERS))
     long_lists = (
-        postings.where(is_indexed & may_be_long)
-        .groupBy("code")
+        frequent.groupBy("code")
         .agg(F.count_if("open").alias("n_open"), F.count_if(~F.col("open")).alias("n_settled"))
         .where(F.expr("n_open + n_settled") > TILE_MEMBERS)
         .select(
@@ -257,22 +307,23 @@ def _later_first(x: Column, y: Column) -> list[Column]:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, share: Fraction) -> Stored:
-    """The later lines of those pairs whose real tokens are similar enough."""
-    pairs, count = store(pairs)
-    if not count:
-        return Stored(pairs.select(_LINE), 0)
-    wanted = store(pairs.select(_LINE).union(pairs.select(_EARLIER)).distinct()).join_side()
+    """The later lines of those pairs whose whole token sets are similar enough."""
+    stored = store(pairs)
+    later, earlier = stored.rows.select(_LINE), stored.rows.select(_EARLIER)
+    if not stored.size:
+        return Stored(later, 0)
+    wanted = store(later.union(earlier).distinct()).join_side()
     lines = _lines(docs.join(wanted, "doc_id", "semi")).join(wanted, _LINE, "semi")
-    sets = store(lines.select(*_LINE, _token_set("line").alias("x"))).rows
-    paired = lookup(pairs, sets.toDF(*_EARLIER, "y"), _EARLIER, _LINE, "inner")
-    is_similar = reaches(share, F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y"))
-    matches = lookup(paired, sets, _LINE, _EARLIER, "inner").where(is_similar)
+    sets = store(lines.select(*_LINE, _token_set("line").alias("tokens"))).rows
+    overlap = F.size(F.array_intersect("x_set", "y_set"))
+    is_similar = reaches(share, overlap, F.size("x_set") + F.size("y_set"))
+    matches = with_both_sets(stored, sets, _LINE, _EARLIER).where(is_similar)
     return store(matches.select(_LINE).distinct())
 
 
 def _without_lines(docs: DataFrame, *unwanted: Stored) -> DataFrame:
     """Each document without these lines. While they are few, the texts aren't shuffled."""
-    gone = reduce(DataFrame.union, (part.rows for part in unwanted))
+    gone = reduce(DataFrame.union, (part.rows.select(_LINE) for part in unwanted))
     by_doc = gone.groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
     staying = "array_except(sequence(0, size(lines) - 1), coalesce(gone, array()))"
     return (

@@ -7,8 +7,8 @@ from tokenizers import Tokenizer
 from streamgauge.llm.arrays import bounds_of, ranges
 from streamgauge.llm.words import Words
 
-# About 100 MB. Frequent words come early, so the memory isn't renewed once it is full.
-MAX_REMEMBERED_WORDS = 700_000
+# About 60 MB. Frequent words come early, so the memory isn't renewed once it is full.
+MAX_REMEMBERED_WORDS = 300_000
 
 _WORDS_PER_CALL = 2000
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 4\x0b\x0c.\r\n"

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,7 @@ Batches = Iterable[pa.RecordBatch]
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, also on executors that don't have this library installed."""
     prepare_session(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(partial(_releasing_memory, work), schema)
 
 
 def map_texts(
@@ -66,6 +66,13 @@ def prepare_session(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
+def _releasing_memory(work: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers outlive their tasks, and would each hold on to the most that any task has needed."""
+    yield from work(batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Put the library's code on the executors' import path, by way of the shared folder."""
     package = Path(streamgauge.__file__).parent

@@ -6,26 +6,31 @@ their ranks. A query reads the lists of its own nearest pivots, adds up Spearman
 distance to the vectors there, and measures the true distance only to the closest by that.
 
 The index is cut into shards by id, not by place, so that no cluster or copied vector can overload
-a task. Queries meet the shards in blocks.
+a task. A task takes one block of queries past a stretch of the stored shards, so neither side
+goes through the driver, and no shard is shuffled once it is built.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from streamgauge.llm.arrays import ranges
 from streamgauge.llm.steps import store
 from streamgauge.llm.tables import one_row_per_key
-from streamgauge.llm.tasks import Batches, map_partitions, prepare_session
+from streamgauge.llm.tasks import Batches, map_partitions, prepare_session, task_count
 
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 1024
+SHARDS_PER_TASK = 64
+
+# A shard is a row of some megabytes, and Parquet's writer and reader hold many rows of a file.
+_SHARDS_PER_FILE = 4
 
 _SHARD_SCHEMA = """
     shard bigint, ids binary, vectors binary, list_bounds binary, members binary, ranks binary"""
@@ -52,10 +57,9 @@ class PermutationIndex:
         points = np.unique(_matrix(sample["embedding"]), axis=0) if sample else np.empty((0, 0))
         pivots = vectors.sparkSession.sparkContext.broadcast(points)
         depth = min(nearest_pivots, len(points))
-        shards = (
-            vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shard_count))
-            .groupBy("shard")
-            .applyInArrow(lambda rows: _inverted_file(rows, pivots.value, depth), _SHARD_SCHEMA)
+        files = max(task_count(vectors.sparkSession), ceil(shard_count / _SHARDS_PER_FILE))
+        shards = _in_groups(vectors, "shard", shard_count, min(files, shard_count)).applyInArrow(
+            lambda rows: _inverted_file(rows, pivots.value, depth), _SHARD_SCHEMA
         )
         return cls(store(shards).rows, shard_count, pivots, depth)
 
@@ -68,13 +72,15 @@ class PermutationIndex:
         """
         queries = usable_vectors(queries, self.pivots.value.shape[1])
         block_count = max(1, ceil(queries.count() / BLOCK_QUERIES))
-        blocks = (
-            queries.groupBy(F.pmod(F.xxhash64("vec_id"), block_count).alias("block"))
-            .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shard_count - 1))))
+        blocks = _in_groups(queries, "block", block_count, block_count).agg(
+            F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+        )
+        stretches = max(
+            ceil(self.shard_count / SHARDS_PER_TASK),
+            ceil(task_count(queries.sparkSession) / block_count),
         )
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
-        meetings = self.shards.withColumn("block", every_block).join(blocks, ["shard", "block"])
+        # Left to itself, Spark takes a side of so few rows for small, and gathers it on the driver.
+        meetings = self.shards.coalesce(stretches).crossJoin(blocks.hint("shuffle_replicate_nl"))
         found = map_partitions(
             meetings,
             partial(_search_shards, self.pivots, self.depth, k, rerank_share),
@@ -114,6 +120,12 @@ def usable_vectors(vectors: DataFrame, dimensions: int | None = None) -> DataFra
     return usable.where(F.size("embedding") == F.lit(dimensions))
 
 
+def _in_groups(vectors: DataFrame, name: str, groups: int, partitions: int) -> GroupedData:
+    """The vectors in groups by id hash, which are dealt evenly over so many partitions."""
+    group = F.pmod(F.xxhash64("vec_id"), groups).cast("int")
+    return vectors.withColumn(name, group).repartitionById(partitions, name).groupBy(name)
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.stack(embeddings.to_numpy(zero_copy_only=False)).astype(np.float64)
 
@@ -133,47 +145,76 @@ def _inverted_file(rows: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
         "ids": rows["vec_id"].to_numpy(),
         "vectors": points,
         "list_bounds": np.searchsorted(posted[order], np.arange(len(pivots) + 1)),
-        "members": (order // depth).astype(np.int32),
-        "ranks": (order % depth).astype(np.int16),
+        "members": (order // depth).astype(np.min_scalar_type(len(rows))),
+        "ranks": (order % depth).astype(np.min_scalar_type(depth)),
     }
     packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return pa.table({"shard": rows["shard"][:1], **packed})
+    return pa.table({"shard": rows["shard"][:1].cast(pa.int64()), **packed})
 
 
 def _search_shards(
     pivots: Broadcast, depth: int, k: int, rerank_share: float, batches: Batches
 ) -> Batches:
-    for batch in batches:
-        for at in range(len(batch)):
-            meeting = {name: batch[name][at] for name in batch.column_names}
-            yield _search_shard(meeting, pivots.value, depth, k, rerank_share)
+    """The `k` nearest of each query in all the shards that this task brings it to."""
+    meetings = (
+        {name: batch[name][at] for name in batch.column_names}
+        for batch in batches
+        for at in range(len(batch))
+    )
+    for _, of_block in groupby(meetings, lambda meeting: meeting["block"].as_py()):
+        queries = []
+        for meeting in of_block:
+            queries = queries or _block_queries(meeting["queries"], pivots.value, depth)
+            _search_shard(meeting, queries, depth, k, rerank_share)
+        found = ((np.full(len(one.ids), one.query_id), one.ids, one.scores) for one in queries)
+        columns = list(map(np.concatenate, zip(*found)))
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
-def _search_shard(
-    meeting: dict[str, pa.Scalar], pivots: np.ndarray, depth: int, k: int, rerank_share: float
-) -> pa.RecordBatch:
-    def array(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(meeting[name].as_py(), dtype)
+class _Query:
+    """A query's point, the pivots whose lists it reads, and the nearest that it has found yet."""
 
-    ids, list_bounds = array("ids", np.int64), array("list_bounds", np.int64)
-    members, ranks = array("members", np.int32), array("ranks", np.int16)
-    vectors = array("vectors", np.float64).reshape(len(ids), -1)
-    query_ids, embeddings = meeting["queries"].values.flatten()
+    def __init__(self, query_id: int, point: np.ndarray, lists: np.ndarray):
+        self.query_id, self.point, self.lists = query_id, point, lists
+        self.ids, self.scores = np.empty(0, np.int64), np.empty(0)
+
+    def keep_nearest(self, ids: np.ndarray, scores: np.ndarray, k: int) -> None:
+        near = scores <= (self.scores[-1] if 0 < k == len(self.scores) else np.inf)
+        if near.any():
+            ids, scores = np.append(self.ids, ids[near]), np.append(self.scores, scores[near])
+            best = np.lexsort((ids, scores))[:k]
+            self.ids, self.scores = ids[best], scores[best]
+
+
+def _block_queries(block: pa.ListScalar, pivots: np.ndarray, depth: int) -> list[_Query]:
+    query_ids, embeddings = block.values.flatten()
     points = _matrix(embeddings)
+    return list(map(_Query, query_ids.to_numpy(), points, _nearest_pivots(points, pivots, depth)))
+
+
+def _search_shard(
+    shard: dict[str, pa.Scalar], queries: list[_Query], depth: int, k: int, rerank_share: float
+) -> None:
+    def array(name: str, dtype: type | np.dtype) -> np.ndarray:
+        return np.frombuffer(shard[name].as_py(), dtype)
+
+    ids, lengths = array("ids", np.int64), np.diff(array("list_bounds", np.int64))
+    members = array("members", np.min_scalar_type(len(ids)))
+    ranks = array("ranks", np.min_scalar_type(depth))
+    vectors = array("vectors", np.float64).reshape(len(ids), -1)
     measured = min(len(ids), max(4 * k, ceil(rerank_share * len(ids))))
-    found = []
-    for query_id, point, lists in zip(
-        query_ids.to_numpy(), points, _nearest_pivots(points, pivots, depth)
-    ):
-        lengths = list_bounds[lists + 1] - list_bounds[lists]
-        postings = ranges(list_bounds[lists], lengths)
-        # A pivot that one side lacks stands at rank `depth` there; each shared one saves this much.
-        savings = 2 * (depth - np.maximum(ranks[postings], np.repeat(np.arange(depth), lengths)))
-        footrule = depth * (depth + 1) - np.bincount(members[postings], savings, len(ids))
-        untied = footrule * len(ids) + np.arange(len(ids))
-        closest = np.sort(np.argpartition(untied, measured - 1)[:measured])
-        closest = closest[ids[closest] != query_id]
-        scores = np.sqrt(np.square(vectors[closest] - point).sum(axis=1))
-        best = np.argsort(scores, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), ids[closest[best]], scores[best]))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    # A pivot that one side lacks stands at rank `depth` there. A shared one shortens the footrule
+    # by twice the lesser of its two leads over that rank.
+    leads = np.zeros((len(lengths), len(ids)), ranks.dtype)
+    leads[np.repeat(np.arange(len(lengths)), lengths), members] = depth - ranks
+    own_leads = np.arange(depth, 0, -1).astype(ranks.dtype).repeat(len(ids)).reshape(depth, -1)
+    places, sum_type = np.arange(len(ids)), np.min_scalar_type(depth * (depth + 1) // 2)
+    for query in queries:
+        shared = leads.take(query.lists, axis=0)
+        saved = np.minimum(shared, own_leads, out=shared).sum(axis=0, dtype=sum_type)
+        untied = places - saved.astype(np.int64) * len(ids)
+        closest = np.argpartition(untied, measured - 1)[:measured]
+        closest = closest[ids[closest] != query.query_id]
+        gaps = vectors.take(closest, axis=0)
+        gaps -= query.point
+        query.keep_nearest(ids[closest], np.sqrt(np.square(gaps, out=gaps).sum(axis=1)), k)

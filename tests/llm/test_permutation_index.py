@@ -37,6 +37,24 @@ def test_recall_across_shards_and_blocks_with_a_much_copied_vector(spark, monkey
     assert [row[2] for row in found if row[0] == 150] == list(range(0, 30, 3))
 
 
+def test_many_shards_meet_the_queries_without_copies_on_the_driver(spark, monkeypatch, capsys):
+    monkeypatch.setattr(permutation_index, "SHARD_VECTORS", 8)
+    monkeypatch.setattr(permutation_index, "BLOCK_QUERIES", 4)
+    points = np.random.default_rng(5).integers(1, 5, size=(600, 4)).astype(float)
+    vectors = vector_table(spark, points.tolist())
+    found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), 10, 1.0)
+
+    expected = []
+    for query in range(0, 600, 50):
+        distances = np.linalg.norm(points - points[query], axis=1).tolist()
+        nearest = sorted((score, no) for no, score in enumerate(distances) if no != query)[:10]
+        expected += [(query, rank, no, score) for rank, (score, no) in enumerate(nearest, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Final Plan" in plan and "Broadcast" not in plan and "explode" not in plan
+
+
 def test_unusable_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf], [1.0, 1.0, 1.0]]
     vectors = untidy(vector_table(spark, [[1.0, 0.0], [4.0, 4.0], [-2.0, 4.0], *odd]), "vec_id")

@@ -1,15 +1,16 @@
 """Turning batches of texts into token ids with a vocabulary file of the `tokenizers` library."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from streamgauge.llm.arrays import bounds_of, ranges
+from streamgauge.llm.arrays import bounds_of, list_column
+from streamgauge.llm.word_memory import WordMemory
 from streamgauge.llm.words import Words
 
-# About 60 MB. Frequent words come early, so the memory isn't renewed once it is full.
-MAX_REMEMBERED_WORDS = 300_000
-
 _WORDS_PER_CALL = 2000
 _SPACING_PROBE = " It's  one,\ttwo\n\n3 4\x0b\x0c.\r\n"
 
@@ -25,7 +26,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._memory = WordMemory(self._encode_each)
         self._by_word = self._ignores_spacing()
 
     @property
@@ -57,26 +58,21 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(texts)
         coded = words.strings().dictionary_encode()
-        pieces = self._pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        codes = coded.indices.to_numpy()
-        lengths = sizes[codes]
-        ids = np.frombuffer(b"".join(pieces), np.uint32)[ranges(bounds_of(sizes)[codes], lengths)]
-        return ids, bounds_of(lengths)[words.bounds]
+        examples = np.empty(len(coded.dictionary), np.int64)
+        examples[coded.indices.to_numpy()] = np.arange(len(coded))
+        hashes = replace(words, starts=words.starts[examples], ends=words.ends[examples]).hashes()
+        ids = self._memory.ids_of(coded.dictionary, hashes).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
-    def _pieces(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit integers."""
-        pieces = list(map(self._remembered.get, words))
-        unknown = [at for at, piece in enumerate(pieces) if piece is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            new = [words[at] for at in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))).tolist()
-            for at, start, end in zip(places, cuts, cuts[1:]):
-                pieces[at] = ids[start:end]
-            if len(self._remembered) < MAX_REMEMBERED_WORDS:
-                short = (at for at in places if len(words[at]) <= 32)
-                self._remembered.update((words[at], pieces[at]) for at in short)
-        return pieces
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words cost the tokenizer less as one text than as a list."""
+        parts = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL)
+            text = pc.binary_join(list_column(some, np.array([0, len(some)])), " ")[0].as_py()
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            # A token that begins at a joining space belongs to the word after it.
+            spaces = bounds_of(pc.utf8_length(some).to_numpy() + 1) - 1
+            cuts = np.searchsorted([start for start, _ in encoding.offsets], spaces)
+            parts.append(list_column(np.array(encoding.ids, np.uint32), cuts))
+        return pa.concat_arrays(parts)

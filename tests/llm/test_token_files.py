@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from streamgauge.llm import word_memory
 from streamgauge.llm.bit_packing import PackedReader, PackedWriter, bits_for, pack, unpack
 from streamgauge.llm.encoder import Encoder
 from streamgauge.llm.token_files import read_token_files, write_token_files
+from streamgauge.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, untidy
 from tests.support.compare import dicts
 
@@ -73,6 +76,31 @@ def test_the_encoder_gives_the_ids_of_whole_texts(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_words_that_come_after_many_others_are_encoded_once_too():
+    encoder = Encoder(vocabulary_file("word_bpe_49k.json").read_text(encoding="utf-8"))
+    encoder.encode(pa.array([" ".join(f"{no:x}" for no in range(310_000))]), end_id=1)
+    late = pa.array(["words of another language"])
+    first, _ = encoder.encode(late, end_id=1)
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode(late, end_id=1)[0].tolist() == first.tolist()
+    assert encoder._tokenizer.mock_calls == []
+
+
+@pytest.mark.parametrize("hash_mask", [2**64 - 1, 3])
+def test_a_full_memory_and_equal_hashes_change_no_id(encoders, monkeypatch, hash_mask):
+    hashes, tokenizer = Words.hashes, encoders[1]
+    monkeypatch.setattr(Words, "hashes", lambda words: hashes(words) & np.uint64(hash_mask))
+    monkeypatch.setattr(word_memory, "MAX_REMEMBERED_BYTES", 8_000)
+    encoder, random = Encoder(tokenizer.to_str()), np.random.default_rng(4)
+    # Garbled text made up for the test, of characters that normalising splits, joins or drops.
+    characters = list("    aeS'1.İ😀\u00a0\u2003\u0301\u0323\u0344\u0f73\u1100\u1161")
+    for _ in range(100):
+        text = "".join(random.choice(characters, 300))
+        ids, _ = encoder.encode(pa.array([text]), end_id=1)
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert encoder._memory._bytes() <= 8_000
+
+
 def test_documents_follow_each_other_by_id_and_repeats_stay(spark, folder):
     texts, file = [Prose(18).text(40_000), *ODD_TEXTS], str(vocabulary_file("word_bpe_49k.json"))
     write_token_files(untidy(documents(spark, texts)), folder / "tokens", file, end_id=70_000)

@@ -7,10 +7,13 @@ bounds the overlap further (Sandes et al., 2020), and what passes is verified on
 sets. All of it is written in Spark's own functions, and runs no Python on the executors.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,21 +32,28 @@ from streamgauge.llm.tasks import spread_few_files
 from streamgauge.session import default_settings
 from streamgauge.storage.sizing import estimated_bytes
 
-# Tokens are counted in at most two to this power of cells. Every task gets eight bytes for each.
+# Tokens are counted in at most two to this power of cells. Every task gets a byte for each.
 MAX_CELL_BITS = 22
 
 # From this many lines on, a family of look-alikes is settled before the join.
 FAMILY_LINES = 8
 
+# A token that about so many lines hold has a list for each band of line sizes.
+BANDED_LINES = 128
+
 # From this many tokens on, a line has a bitmap of 128 bits instead of 64.
 _WIDE_BITMAP_TOKENS = 72
 
 # Bitmaps say little about long lines, so these must share a token more per so many that they have.
 _TOKENS_PER_EXTRA_HIT = 96
 
+_BAND_STARTS = (8, 16, 32, 64, 128, 256, 512, 1024)
 _LEVELS_PER_DOUBLING = 3
 _ANCHORS_PER_LIST = 4
+
+# Counting waits on memory, and so is fastest in one compact map that holds all cells.
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_COLUMNAR_MAP = {"spark.sql.codegen.aggregate.map.vectorized.enable": "true"}
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
@@ -63,10 +73,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     docs = one_row_per_key(docs, "doc_id", "text")
     cell_bits = min(MAX_CELL_BITS, (estimated_bytes(docs) // 1024 + 1024).bit_length())
     docs = spread_few_files(docs, "doc_id")
-    profiles = store(_profiles(docs, cell_bits, share)).rows.where("size > 0")
-    copies = store(_later_copies(profiles))
-    lines = profiles.drop("set_hash").join(copies.join_side(), "line_id", "anti")
-    frequent = store(_postings(lines).where(_is_indexed(share) & _may_be_crowded())).rows
+    lines, copies = _originals_and_copies(docs, cell_bits, share)
+    frequent = store(_index(lines, share).where(_is_frequent(TILE_MEMBERS))).rows
     look_alikes = _family_pairs(lines, share).union(_anchor_pairs(frequent, share))
     settled = _verified(docs, look_alikes.distinct(), share)
     candidates = _candidate_pairs(_flagged(lines, settled), _flagged(frequent, settled), share)
@@ -80,13 +88,17 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _split_at_space(text: Column) -> Column:
     """The tokens of a line, and some empty strings. Splitting at one fixed character is fastest."""
-    has_other_space = reduce(or_, map(text.contains, "\t\v\f\r"))
-    return F.split(F.when(has_other_space, F.regexp_replace(text, r"\s", " ")).otherwise(text), " ")
+    # Bytes are searched in half the time that a string takes.
+    found = (F.contains(text.cast("binary"), F.lit(space.encode())) for space in "\t\v\f\r")
+    spaced = F.when(reduce(or_, found), F.regexp_replace(text, r"\s", " ")).otherwise(text)
+    return F.split(spaced, " ")
 
 
-def _token_set(line: str) -> Column:
-    hashes = F.transform(_split_at_space(F.col(line)), lambda token: F.xxhash64(token))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+def _token_sets(lines: DataFrame) -> DataFrame:
+    """Each line with the hashes of its distinct `tokens`."""
+    hashes = F.transform(_split_at_space(F.col("line")), lambda token: F.xxhash64(token))
+    tokens = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return lines.select(*_LINE, tokens.alias("tokens"))
 
 
 def _level(count: Column) -> Column:
@@ -94,87 +106,132 @@ def _level(count: Column) -> Column:
     return F.least(F.floor(F.log2(count + 1) * _LEVELS_PER_DOUBLING), F.lit(127))
 
 
-def _code_table(docs: DataFrame, cell_bits: int) -> Column:
-    """For each cell, what turns the hashes of its tokens into codes by an exclusive or.
+def _code_table(sets: DataFrame, cell_bits: int) -> Column:
+    """For each cell, the byte that turns the hashes of its tokens into codes by an exclusive or.
 
     A cell is the leading bits of a hash. A code has the hash's leading byte replaced by the level
-    of how often the cell's tokens occur in the whole corpus, so codes sort by rarity. Any order
-    gives the same result, so the count doesn't bother to split at tabs and other rare spaces.
+    of how many lines of the whole corpus hold the cell's tokens, so codes sort by rarity.
     """
-    spark = docs.sparkSession
-    tokens = docs.select(F.explode_outer(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
-    counts = tokens.groupBy(_cell(F.xxhash64("col"), cell_bits).alias("id")).count()
+    spark = sets.sparkSession
+    # A line without tokens counts under -1, which is no cell.
+    cell = F.coalesce(_cell(F.col("col"), cell_bits).cast("int"), F.lit(-1))
+    counts = sets.select(F.explode_outer("tokens")).groupBy(cell.alias("id")).count()
     change = _level(F.coalesce("count", F.lit(0))).bitwiseXOR(F.shiftright("id", cell_bits - 8))
     entries = F.sort_array(F.collect_list(F.col("id") * 256 + change))
     table = (
         spark.range(2**cell_bits)
+        .select(F.col("id").cast("int"))
         .join(counts, "id", "left")
-        .agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56)).alias("table"))
+        .agg(F.transform(entries, _lowest_byte).alias("table"))
     )
-    with default_settings(spark, {_FAST_MAP_BITS: str(min(cell_bits + 1, 20))}):
+    with default_settings(spark, {_FAST_MAP_BITS: str(min(cell_bits + 1, 20)), **_COLUMNAR_MAP}):
         return store(table).rows.scalar()
 
 
+def _lowest_byte(number: Column) -> Column:
+    return F.shiftright(F.shiftleft(number, 56), 56).cast("tinyint")
+
+
 def _cell(token: Column, cell_bits: int) -> Column:
     return F.shiftrightunsigned(token, 64 - cell_bits)
 
 
-def _profiles(docs: DataFrame, cell_bits: int, share: Fraction) -> DataFrame:
-    """Each line's `size`, `prefix` of rarest token codes, parity bitmaps and a hash of its set."""
+def _originals_and_copies(
+    docs: DataFrame, cell_bits: int, share: Fraction
+) -> tuple[DataFrame, Stored]:
+    """The profile of the first line with each token set, and the places of the later ones.
+
+    Lines are split once, for counting and for ranking. Their token sets take much disk, so they
+    are let go before the profiles may be shuffled.
+    """
+    with ExitStack() as held:
+        with _on_disk(_token_sets(_lines(docs))) as sets:
+            profiles = held.enter_context(_on_disk(_profiles(sets, cell_bits, share)))
+            copies = store(_later_copies(profiles))
+        originals = profiles.drop("set_hash").join(copies.join_side(), _LINE, "anti")
+        return _store_hashes(originals), copies
+
+
+@contextmanager
+def _on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Inside the block, the rows are cached on the executors' disks."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist(blocking=True)
+
+
+def _store_hashes(rows: DataFrame) -> DataFrame:
+    """Hashes hardly repeat, so Parquet would build a dictionary of them only to give it up."""
+    with default_settings(rows.sparkSession, {"parquet.enable.dictionary": "false"}):
+        return store(rows).rows
+
+
+def _profiles(sets: DataFrame, cell_bits: int, share: Fraction) -> DataFrame:
+    """Each line's `size`, `prefix` of rarest codes, bitmaps, and hashes of its set and `ending`."""
 
     def code(token: Column) -> Column:
+        change = F.col("table")[_cell(token, cell_bits)].cast("bigint")
         # Only an array that can hold no null is sorted without boxing its numbers.
-        change = F.coalesce(F.get("table", _cell(token, cell_bits).cast("int")), F.lit(0))
-        return token.bitwiseXOR(change)
+        return F.coalesce(token.bitwiseXOR(F.shiftleft(change, 56)), F.lit(0))
 
     size = F.col("size")
-    needed = F.ceil(size.cast("bigint") * share.numerator / share.denominator).cast("int")
-    parities = "aggregate(tokens, 0L, (bits, token) -> bits ^ ({} << int(token & 63)))"
-    upper_bits = F.when(size >= _WIDE_BITMAP_TOKENS, F.expr(parities.format("(token >> 6 & 1)")))
-    # The tokens are used several times and so stay a column of their own. Were they folded into the
-    # argument of a lambda, Spark would interpret their expression and not generate code for it.
+    ending = F.xxhash64(F.try_element_at("prefix", F.lit(-2)), F.element_at("prefix", -1))
     return (
-        _lines(docs)
-        .select(*_LINE, _token_set("line").alias("tokens"))
-        .withColumns({"size": F.size("tokens"), "table": _code_table(docs, cell_bits)})
+        sets.withColumns({"size": F.size("tokens"), "table": _code_table(sets, cell_bits)})
+        .where(size > 0)
         .withColumn("codes", F.sort_array(F.transform("tokens", code)))
         .select(
             *_LINE,
             "size",
             F.xxhash64("codes").alias("set_hash"),
-            F.slice("codes", 1, size - needed + _hits(size)).alias("prefix"),
-            F.expr(parities.format("1L")).alias("bits"),
-            upper_bits.alias("upper_bits"),
+            F.slice("codes", 1, size - _least_overlap(size, share) + _hits(size)).alias("prefix"),
+            _parities(64).alias("bits"),
+            F.when(size >= _WIDE_BITMAP_TOKENS, _parities(128)).otherwise(0).alias("upper_bits"),
         )
-        .withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("ending", ending)
     )
 
 
+def _parities(classes: int) -> Column:
+    """The tokens dealt into so many classes, and for the last 64 whether their number is odd."""
+    flips = ", ".join(["0L"] * (classes - 64) + [f"shiftleft(1L, {bit})" for bit in range(64)])
+    flip = f"array({flips})[token & {classes - 1}]"
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})")
+
+
+def _least_overlap(size: Column, share: Fraction) -> Column:
+    """How many tokens a line of this size shares with any match, and so the least size of that."""
+    return F.ceil(size.cast("bigint") * share.numerator / share.denominator).cast("int")
+
+
 def _hits(size: Column) -> Column:
     """How many tokens the prefix of a line of this size must share with that of a longer match."""
     return 1 + (size / _TOKENS_PER_EXTRA_HIT).cast("int")
 
 
-def _with_earliest(lines: DataFrame, group: Column, min_lines: int) -> DataFrame:
-    """In groups of at least so many lines, each later one as `x` with the earliest as `y`."""
-    members = lines.select(group.alias("group"), _in_brief().alias("x"))
-    large = members.groupBy("group").count().where(F.col("count") >= min_lines)
-    grouped = members.join(store(large.select("group")).join_side(), "group", "semi")
-    anchors = store(grouped.groupBy("group").agg(F.min("x").alias("y")))
-    return members.join(anchors.join_side(), "group").where("x > y")
-
-
 def _later_copies(profiles: DataFrame) -> DataFrame:
     """The lines whose token set an earlier line has too, by their hashes and bitmaps."""
-    copies = _with_earliest(profiles, F.col("set_hash"), 2).where("x.bits = y.bits")
-    return copies.select("x.doc_id", "x.line_no", "x.line_id")
+    # Spark finds the least of numbers by hashing, but would sort for the least of structs.
+    place = F.col("doc_id").cast("decimal(19, 0)") * 2**31 + F.col("line_no")
+    firsts = (
+        profiles.groupBy("set_hash", F.col("bits").alias("first_bits"))
+        .agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        .where("count > 1")
+    )
+    copies = store(firsts.drop("count")).looked_up_by(profiles, "set_hash", "doc_id")
+    is_later = (F.col("bits") == F.col("first_bits")) & (place > F.col("first"))
+    return copies.where(is_later).select(_LINE)
 
 
 def _family_pairs(lines: DataFrame, share: Fraction) -> DataFrame:
     """Pair lines whose prefixes end alike, if they are many, with the earliest of them."""
-    ending = F.xxhash64(F.try_element_at("prefix", F.lit(-2)), F.element_at("prefix", -1))
-    x, y, pairs = F.col("x"), F.col("y"), _with_earliest(lines, ending, FAMILY_LINES)
-    return pairs.where(_bitmaps_allow(x, y, share)).select(_later_first(x, y))
+    large = lines.groupBy("ending").count().where(F.col("count") >= FAMILY_LINES)
+    grouped = lines.join(store(large.select("ending")).join_side(), "ending", "semi")
+    members = store(grouped.select("ending", _in_brief().alias("x"))).rows
+    anchors = store(members.groupBy("ending").agg(F.min("x").alias("y")))
+    x, y, pairs = F.col("x"), F.col("y"), members.join(anchors.join_side(), "ending")
+    return pairs.where((x > y) & _bitmaps_allow(x, y, share)).select(_later_first(x, y))
 
 
 def _anchor_pairs(frequent: DataFrame, share: Fraction) -> DataFrame:
@@ -193,7 +250,7 @@ def _anchor_pairs(frequent: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _in_brief() -> Column:
-    return F.struct(*_LINE, "line_id", "size", "bits", "upper_bits")
+    return F.struct(*_LINE, "size", "bits", "upper_bits")
 
 
 def _flagged(lines: DataFrame, settled: Stored) -> DataFrame:
@@ -209,13 +266,34 @@ def _postings(lines: DataFrame) -> DataFrame:
     return postings.withColumn("reach", reach).drop("prefix", "place")
 
 
-def _is_indexed(share: Fraction) -> Column:
-    return reaches(share, F.col("reach"), 2 * F.col("size"))
+def _index(lines: DataFrame, share: Fraction) -> DataFrame:
+    """The postings by which matches that are no shorter find a line, in the band of its size."""
+    band = F.when(_is_frequent(BANDED_LINES), _band(F.col("size"))).otherwise(0)
+    postings = _postings(lines).where(reaches(share, F.col("reach"), 2 * F.col("size")))
+    return postings.withColumn("code", F.col("code").bitwiseXOR(band))
+
+
+def _probes(lines: DataFrame, share: Fraction) -> DataFrame:
+    """All postings, in each band where the length and positional filters allow a match."""
+    size, scale = F.col("size"), share.numerator + share.denominator
+    longest = F.least(size, F.floor(F.col("reach").cast("bigint") * scale / share.numerator) - size)
+    bands = F.sequence(_band(F.col("shortest")), _band(F.col("longest")))
+    bands = F.when(_is_frequent(BANDED_LINES), bands).otherwise(F.array(F.lit(0)))
+    return (
+        _postings(lines)
+        .withColumns({"shortest": _least_overlap(size, share), "longest": longest})
+        .withColumn("band", F.explode(bands))
+        .withColumn("code", F.col("code").bitwiseXOR(F.col("band")))
+    )
+
 
+def _band(size: Column) -> Column:
+    return sum((size >= start).cast("int") for start in _BAND_STARTS)
 
-def _may_be_crowded() -> Column:
-    """No list is longer than its token is frequent."""
-    return F.shiftright("code", 56) >= _level(F.lit(TILE_MEMBERS))
+
+def _is_frequent(lines: int) -> Column:
+    """Whether so many lines may hold the token. No list is longer than its token is frequent."""
+    return F.shiftright("code", 56) >= _level(F.lit(lines))
 
 
 def _candidate_pairs(lines: DataFrame, frequent: DataFrame, share: Fraction) -> DataFrame:
@@ -223,12 +301,15 @@ def _candidate_pairs(lines: DataFrame, frequent: DataFrame, share: Fraction) ->
 
     Line `x` probes with its whole prefix. Line `y`, which is no longer, is indexed by less.
     """
-    postings = _with_tile_counts(_postings(lines), frequent)
-    probes, x = _packed(in_partner_tiles(postings), "x")
-    index, y = _packed(in_own_tile(postings.where(_is_indexed(share)), F.hash(*_LINE)), "y")
+    tiles = store(_long_lists(frequent))
+    probes, x = _packed(in_partner_tiles(_with_tile_counts(_probes(lines, share), tiles)), "x")
+    members = _with_tile_counts(_index(lines, share), tiles)
+    index, y = _packed(in_own_tile(members, F.hash(*_LINE)), "y")
     y_is_earlier = _position(y) < _position(x)
+    # The first test fails for nearly all pairs, which the CPU predicts. The sizes are a toss-up.
     may_match = (
-        (y["size"] <= x["size"])
+        _may_differ_by(F.bit_count(x["bits"].bitwiseXOR(y["bits"])), x, y, share)
+        & (y["size"] <= x["size"])
         & reaches(share, F.least(x["reach"], y["reach"]), x["size"] + y["size"])
         & _bitmaps_allow(x, y, share)
         & reaches(share, y["size"], x["size"] + y["size"])
@@ -258,7 +339,7 @@ def _packed(postings: DataFrame, side: str) -> tuple[DataFrame, Column]:
     )
     unpacked = (
         *(f"{side}.{name}" for name in ("doc_id", "bits", "upper_bits")),
-        f"{side}.listed >> 32 as key",
+        f"{side}.listed >>> 32 as key",
         f"{side}.listed << 32 >> 32 as reach",
         f"{side}.line >> 32 as size",
         f"int({side}.line << 32 >>> 33) as line_no",
@@ -267,9 +348,9 @@ def _packed(postings: DataFrame, side: str) -> tuple[DataFrame, Column]:
     return packed.alias(side), F.struct(*map(F.expr, unpacked))
 
 
-def _with_tile_counts(postings: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Cut long lists into tiles. A short list is one tile, in which all members count as open."""
-    long_lists = (
+def _long_lists(frequent: DataFrame) -> DataFrame:
+    """Into how many tiles of open and of settled members each long list is cut."""
+    return (
         frequent.groupBy("code")
         .agg(F.count_if("open").alias("n_open"), F.count_if(~F.col("open")).alias("n_settled"))
         .where(F.expr("n_open + n_settled") > TILE_MEMBERS)
@@ -279,8 +360,12 @@ def _with_tile_counts(postings: DataFrame, frequent: DataFrame) -> DataFrame:
             tiles_for(F.col("n_settled")).alias("settled_tiles"),
         )
     )
+
+
+def _with_tile_counts(postings: DataFrame, long_lists: Stored) -> DataFrame:
+    """A short list is one tile, in which all members count as open."""
     return (
-        postings.join(store(long_lists).join_side(), "code", "left")
+        postings.join(long_lists.join_side(), "code", "left")
         .withColumns({"undecided": F.col("open"), "open": F.expr("open or open_tiles is null")})
         .fillna({"open_tiles": 1, "settled_tiles": 0})
     )
@@ -292,11 +377,16 @@ def _position(line: Column) -> Column:
 
 def _bitmaps_allow(x: Column, y: Column, share: Fraction) -> Column:
     """Each bit in which two bitmaps differ stands for a token that only one of the lines has."""
-    upper = F.coalesce(x["upper_bits"].bitwiseXOR(y["upper_bits"]), F.lit(0))
+    are_wide = F.least(x["size"], y["size"]) >= _WIDE_BITMAP_TOKENS
+    upper = F.when(are_wide, x["upper_bits"].bitwiseXOR(y["upper_bits"])).otherwise(0)
     lower = x["bits"].bitwiseXOR(y["bits"]).bitwiseXOR(upper)
+    return _may_differ_by(F.bit_count(upper) + F.bit_count(lower), x, y, share)
+
+
+def _may_differ_by(tokens: Column, x: Column, y: Column, share: Fraction) -> Column:
+    """Whether two lines can be similar although so many tokens are in only one of them."""
     both_sizes = x["size"] + y["size"]
-    overlap = F.shiftright(both_sizes - F.bit_count(upper) - F.bit_count(lower), 1)
-    return reaches(share, overlap, both_sizes)
+    return reaches(share, F.shiftright(both_sizes - tokens, 1), both_sizes)
 
 
 def _later_first(x: Column, y: Column) -> list[Column]:
@@ -314,7 +404,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, share: Fraction) -> Stored:
         return Stored(later, 0)
     wanted = store(later.union(earlier).distinct()).join_side()
     lines = _lines(docs.join(wanted, "doc_id", "semi")).join(wanted, _LINE, "semi")
-    sets = store(lines.select(*_LINE, _token_set("line").alias("tokens"))).rows
+    sets = _store_hashes(_token_sets(lines))
     overlap = F.size(F.array_intersect("x_set", "y_set"))
     is_similar = reaches(share, overlap, F.size("x_set") + F.size("y_set"))
     matches = with_both_sets(stored, sets, _LINE, _EARLIER).where(is_similar)

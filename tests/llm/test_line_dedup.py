@@ -1,11 +1,15 @@
 """Line deduplication removes the lines that comparing all pairs removes."""
 
+import math
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamgauge.llm import candidate_lists, line_dedup, steps
 from streamgauge.llm.line_dedup import remove_similar_lines
+from streamgauge.sources.tables import local_table
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, untidy
 from tests.support.compare import tuples
@@ -55,3 +59,38 @@ def test_a_removed_line_removes_later_ones_and_no_step_runs_python(spark, monkey
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
     # As a column of its own, the table of frequencies would be copied into every row.
     assert "Subquery" in plans and not re.search(r"Subquery \S+ \[id=#\d+\] AS table", plans)
+
+
+def test_counting_and_ranking_share_one_pass_and_leave_nothing_cached(spark):
+    reads, cached = spark.sparkContext.accumulator(0), spark.sparkContext._jsc.getPersistentRDDs
+    counted = F.udf(lambda text: reads.add(1) or text)
+    prose, cached_before = Prose(5), set(cached())
+    texts = [f"{prose.text(20)}\n{prose.text(30)}" for _ in range(10)]
+    found = remove_similar_lines(documents(spark, texts).withColumn("text", counted("text")))
+    assert reads.value == len(texts)
+    assert set(cached()) <= cached_before
+    assert tuples(found) == plain.without_similar_lines(texts, 0.8)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.25])
+def test_matches_are_found_across_bands_of_sizes(spark, monkeypatch, threshold):
+    monkeypatch.setattr(line_dedup, "BANDED_LINES", 0)
+    for module in (line_dedup, candidate_lists):
+        monkeypatch.setattr(module, "TILE_MEMBERS", 3)
+    texts = corpus()
+    for size in (8, 9, 16, 19, 32, 39, 64, 75, 128, 155, 256, 512, 1024, 1275):
+        least = math.ceil(size * threshold)
+        for shorter, order in product((least - 1, least, size - 1), (1, -1)):
+            words = [f"{len(texts)}.{no}" for no in range(size)]
+            texts += [" ".join(words), " ".join(words[:shorter])][::order]
+    found = remove_similar_lines(documents(spark, texts), threshold)
+    assert tuples(found) == plain.without_similar_lines(texts, threshold)
+
+
+def test_the_first_copy_stays_whatever_the_ids(spark):
+    low, high = -(2**63), 2**63 - 1
+    texts = {low: "x\na b\nb\ta", -1: "a b", high - 1: "y\nc d", high: "d c c\na b"}
+    rows = [dict(doc_id=doc_id, text=text) for doc_id, text in texts.items()]
+    found = remove_similar_lines(local_table(spark, rows, "doc_id bigint, text string"))
+    kept = [(low, 3, 1, "x\na b"), (-1, 1, 1, ""), (high - 1, 2, 0, "y\nc d"), (high, 2, 2, "")]
+    assert sorted(tuples(found)) == kept
